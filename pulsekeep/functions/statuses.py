@@ -5,8 +5,6 @@ Ordinals sort as a machine's changes happened, so "the previous change" or "the
 change" is a plain `max`, which Spark can pre-aggregate before a shuffle.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +17,12 @@ TIE_ORDER = (UNHEALTHY, INITIALIZING, HEALTHY)
 
 def status_color(status: Column) -> Column:
     """The display colour of an exactly spelled status, else null."""
-    return _translate(status, STATUS_COLORS)
+    return F.coalesce(*[F.when(status == name, color) for name, color in STATUS_COLORS.items()])
 
 
 def change_ordinal(time: Column, status: Column) -> Column:
     """The ordinal of a change; null without a time or a known status."""
-    rank = _translate(status, {name: rank for rank, name in enumerate(TIE_ORDER)})
+    rank = F.coalesce(*[F.when(status == name, rank) for rank, name in enumerate(TIE_ORDER)])
     return F.unix_millis(time) * len(TIE_ORDER) + rank
 
 
@@ -44,7 +42,3 @@ def change_fault() -> Column:
         .when(F.col("status").isNull(), "no_status")
         .when(~F.col("status").isin(*STATUSES), "unknown_status")
     )
-
-
-def _translate(value: Column, table: Mapping) -> Column:
-    return F.coalesce(*[F.when(value == source, target) for source, target in table.items()])

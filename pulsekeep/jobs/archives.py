@@ -4,14 +4,14 @@ Every load adds just what the archive lacks, so it can be repeated or resumed at
 reads only the dates that its input touches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.statuses import change_fault
 from pulsekeep.functions.times import utc_date
 from pulsekeep.functions.wire import HEARTBEAT_FIELDS, STATUS_FIELDS
 from pulsekeep.model import HEARTBEAT_SCHEMA, POSITION, STATUS_SCHEMA
-from pulsekeep.operators.messages import parse_heartbeats, parse_statuses
+from pulsekeep.operators.messages import parse_heartbeats, triage_statuses
 from pulsekeep.operators.spool import ADDED, OUT_OF_RANGE, classify_ticks
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.sources.stores import append_missing
@@ -79,7 +79,8 @@ class HeartbeatArchive:
 
     def _add(self, heartbeats: DataFrame, load_id: str) -> None:
         rows = self._as_stored(heartbeats, load_id)
-        append_missing(rows, self._table, ["event_time", "machine_name"], "event_date")
+        key = ["event_time", "machine_name"]
+        append_missing(rows, self._table, key, dated_by=("event_time", "event_date"))
 
     @staticmethod
     def _as_stored(heartbeats: DataFrame, load_id: str | None) -> DataFrame:
@@ -105,38 +106,30 @@ class StatusChangelog:
 
     def merge(self, history: DataFrame, envelopes: DataFrame) -> None:
         """Add the changes of a decoded `history` and of raw feed messages, which may overlap."""
-        reason = F.col("reason")
+        reason, time = F.col("reason"), "last_status_change_time"
+        is_faulty = reason.isNotNull()
         rows = history.select(*STATUS_FIELDS, change_fault().alias("reason"))
-        messages = parse_statuses(envelopes).withColumnRenamed("fault", "reason")
-        append_missing(rows.where(reason.isNotNull()).distinct(), self.rejected_rows, STATUS_FIELDS)
-        rejects = messages.where(reason.isNotNull()).select(*POSITION, reason, "body")
-        append_missing(rejects.distinct(), self.rejected_messages, POSITION)
-
-        change_ms = F.unix_millis("last_status_change_time")
+        append_missing(rows.where(is_faulty).distinct(), self.rejected_rows, STATUS_FIELDS)
 
-        def valid(source: DataFrame, origin: str) -> DataFrame:
-            time = F.timestamp_millis(change_ms).alias("last_status_change_time")
-            return source.where(reason.isNull()).select(
-                "machine_name", time, "status", F.lit(origin == "feed").alias("from_feed")
-            )
+        messages = checkpoint(triage_statuses(envelopes))
+        rejects = messages.where(is_faulty).select(*POSITION, reason, "body")
+        append_missing(rejects.distinct(), self.rejected_messages, POSITION)
 
+        origin = (
+            F.when(F.count("partition_id") == F.count("*"), "feed")
+            .when(F.count("partition_id") > 0, "both")
+            .otherwise("history")
+        )
         changes = (
-            valid(rows, "history")
-            .union(valid(messages, "feed"))
+            rows.unionByName(messages, allowMissingColumns=True)
+            .where(~is_faulty)
+            .withColumn(time, F.timestamp_millis(F.unix_millis(time)))
             .groupBy(*STATUS_FIELDS)
-            .agg(utc_date(change_ms).alias("change_date"), _origin().alias("origin"))
+            .agg(utc_date(F.unix_millis(time)).alias("change_date"), origin.alias("origin"))
         )
-        append_missing(changes, self._table, STATUS_FIELDS, "change_date")
+        append_missing(changes, self._table, STATUS_FIELDS, dated_by=(time, "change_date"))
 
     def read(self) -> DataFrame:
         schema = f"{STATUS_SCHEMA}, origin string, change_date date"
         changes = self._spark.read.schema(schema).parquet(self._table)
         return changes.select(*STATUS_FIELDS, "change_date", "origin")
-
-
-def _origin() -> Column:
-    return (
-        F.when(F.bool_and("from_feed"), "feed")
-        .when(F.bool_or("from_feed"), "both")
-        .otherwise("history")
-    )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pulsekeep.model import GRACE_MS
 from pulsekeep.operators.beats import beat_gaps, beat_span
 from pulsekeep.primitives.ranks import percentile, rank_histogram
-from pulsekeep.workspace import checkpoint
 
 
 def adaptive_grace(
@@ -19,25 +18,25 @@ def adaptive_grace(
     The alarms are the later gaps that exceed the fixed and the learned value.
     """
     first_ms, last_ms = beat_span(heartbeats)
-    is_gap, trains = F.col("gap_ms").isNotNull(), F.col("to_ms") * 2 <= first_ms + last_ms
-    histogram = checkpoint(
+    gap_ms, trains = F.col("gap_ms"), F.col("to_ms") * 2 <= first_ms + last_ms
+    histogram = (
         beat_gaps(heartbeats)
-        .groupBy("machine_name", F.coalesce("gap_ms", F.lit(0)).alias("length_ms"))
+        .groupBy("machine_name", gap_ms)
         .agg(
-            F.count_if(is_gap & trains).alias("count"), F.count_if(is_gap & ~trains).alias("tests")
+            F.count(F.when(trains, gap_ms)).alias("count"),
+            F.count(F.when(~trains, gap_ms)).alias("tests"),
         )
     )
-    train_gaps = F.col("below") + F.col("count") + F.col("above")
-    over_fixed = F.col("length_ms") > fixed_ms
-    # A length exceeds the percentile exactly when the shorter training gaps already reach it.
+    train_gaps, over_fixed = F.col("total"), gap_ms > fixed_ms
+    # A gap exceeds the percentile exactly when the shorter training gaps already reach it.
     over_percentile = (train_gaps < min_gaps) | (F.col("below") * 100 >= train_gaps * percent)
-    learned_ms = F.when(F.sum("count") >= min_gaps, percentile("length_ms", percent))
+    learned_ms = F.when(F.sum("count") >= min_gaps, percentile("gap_ms", percent))
 
     def alarms(condition):
         return F.sum(F.when(condition, F.col("tests")).otherwise(0))
 
     return (
-        rank_histogram(histogram, ["machine_name"], "length_ms")
+        rank_histogram(histogram, ["machine_name"], "gap_ms")
         .groupBy("machine_name")
         .agg(
             F.sum("count").alias("train_gaps"),

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.times import MINUTE_MS, SECOND_MS, ceil_to
+from pulsekeep.functions.times import SECOND_MS, ceil_to
 from pulsekeep.operators.activity import SILENCE_MS
 from pulsekeep.operators.beats import beat_gaps, beat_span
 from pulsekeep.workspace import checkpoint_and_measure
@@ -18,7 +18,7 @@ MARK_MS = 5 * SECOND_MS
 FEATURES = ("slowdown", "last_slowdown", "quiet_s", "silence_rate")
 
 _ALIVE_WITHIN_MS = SECOND_MS
-_HABIT_MS = 5 * MINUTE_MS
+_HABIT_MARKS = 60
 _OUTCOME_KNOWN_AFTER_MS = MARK_MS + SILENCE_MS
 
 
@@ -63,7 +63,7 @@ def silence_cases(heartbeats: DataFrame) -> DataFrame:
         .agg(
             F.max("to_ms").alias("last_ms"),
             F.count(log_gap).alias("gaps"),
-            F.sum(log_gap).alias("log_sum"),
+            F.coalesce(F.sum(log_gap), F.lit(0.0)).alias("log_sum"),
             F.max_by(log_gap, "to_ms").alias("last_log_gap"),
             F.count(silent_from).alias("silences"),
             F.min(silent_from).alias("silent_from_ms"),
@@ -71,9 +71,13 @@ def silence_cases(heartbeats: DataFrame) -> DataFrame:
     )
     # One row per machine and mark is all that is ordered here, however much a name sends.
     in_order = Window.partitionBy("machine_name").orderBy("mark_ms")
-    past = in_order.rangeBetween(-_HABIT_MS, 0)
-    gaps, silences = F.sum("gaps").over(past), F.sum("silences").over(past)
-    habit = F.try_divide(F.sum("log_sum").over(past), gaps)
+    summed = ("gaps", "log_sum", "silences")
+    periods = periods.withColumns({f"all_{name}": F.sum(name).over(in_order) for name in summed})
+    gaps, log_sum, silences = (
+        F.col(f"all_{name}") - F.lag(f"all_{name}", _HABIT_MARKS, 0).over(in_order)
+        for name in summed
+    )
+    habit = F.try_divide(log_sum, gaps)
 
     def slower_than_habit(value):
         return F.least(F.greatest(value - habit, F.lit(0.0)), F.lit(1.0))

@@ -62,29 +62,29 @@ def sessions(heartbeats: DataFrame, max_gap_ms: int = GRACE_MS) -> DataFrame:
 
 
 def cadence(heartbeats: DataFrame, grace_ms: int = GRACE_MS) -> DataFrame:
-    """Exact statistics of each machine's gaps, and how many of them exceed the grace period."""
-    # The open ends land on gap 0 with count 0, which keeps machines that have a single beat.
-    histogram = checkpoint(
-        beat_gaps(heartbeats)
-        .groupBy("machine_name", F.coalesce("gap_ms", F.lit(0)).alias("length_ms"))
-        .agg(F.count("gap_ms").alias("count"))
-    )
-    length_ms, count = F.col("length_ms"), F.col("count")
-    gaps = F.sum(count)
-    total = F.sum(length_ms * count).cast("decimal(38,0)")
-    squares = F.sum(length_ms.cast("decimal(38,0)") * length_ms * count)
-    spread = F.sqrt(squares * gaps - total * total)
+    """Exact statistics of each machine's gaps, and how many of them exceed the grace period.
+
+    Ranks come from counts per gap length. A machine's gaps add up to at most the time span,
+    so even a year leaves room for only a quarter of a million distinct lengths.
+    """
+    gap_ms, count = F.col("gap_ms"), F.col("count")
+    lengths = beat_gaps(heartbeats).groupBy("machine_name", gap_ms)
+    histogram = lengths.agg(F.count(gap_ms).alias("count"))
+    gaps, span_ms = F.sum(count), F.sum(gap_ms * count)
+    squared_error = count * F.pow(gap_ms - F.col("mean_ms"), 2)
+    mean_ms = F.try_divide(span_ms.over(Window.partitionBy("machine_name")), "total")
     return (
-        rank_histogram(histogram, ["machine_name"], "length_ms")
+        rank_histogram(histogram, ["machine_name"], "gap_ms")
+        .withColumn("mean_ms", mean_ms)
         .groupBy("machine_name")
         .agg(
             gaps.alias("gaps"),
-            F.try_divide(total.cast("double"), gaps).alias("mean_gap_ms"),
-            F.try_divide(spread, gaps).alias("stddev_gap_ms"),
-            percentile("length_ms", 50).alias("p50_gap_ms"),
-            percentile("length_ms", 99).alias("p99_gap_ms"),
-            percentile("length_ms", 100).alias("max_gap_ms"),
-            F.sum(F.when(length_ms > grace_ms, count).otherwise(0)).alias("over_grace"),
+            F.max("mean_ms").alias("mean_gap_ms"),
+            F.sqrt(F.try_divide(F.sum(squared_error), gaps)).alias("stddev_gap_ms"),
+            percentile("gap_ms", 50).alias("p50_gap_ms"),
+            percentile("gap_ms", 99).alias("p99_gap_ms"),
+            F.max(gap_ms).alias("max_gap_ms"),
+            F.sum(F.when(gap_ms > grace_ms, count).otherwise(0)).alias("over_grace"),
         )
     )
 

@@ -1,6 +1,6 @@
 """A changelog of statuses read as each machine's timeline.
 
-All functions but the first take the result of `valid_changes`.
+An argument named `changes` is a result of `valid_changes`.
 """
 
 from collections.abc import Mapping
@@ -23,22 +23,26 @@ LEGAL_TRANSITIONS = (
     (UNHEALTHY, INITIALIZING),
 )
 
-TIMELINE_CHUNK_MS = 6 * HOUR_MS
+TIMELINE_CHUNK_MS = DAY_MS
 
 
-def valid_changes(statuses: DataFrame) -> DataFrame:
+def valid_changes(statuses: DataFrame, *aggregates: Column) -> DataFrame:
     """The distinct changes with a name, a time and an exactly spelled status.
 
-    The columns are `machine_name`, `ordinal`, `change_ms` and `status`.
+    The columns are `machine_name`, `ordinal`, `change_ms` and `status`, and any `aggregates`
+    over the copies of a change.
     """
-    time, status = F.col("last_status_change_time"), F.col("status")
-    ordinal = F.col("ordinal")
+    time, status, ordinal = F.col("last_status_change_time"), F.col("status"), F.col("ordinal")
+    is_valid = F.isnotnull("machine_name") & time.isNotNull() & status.isin(*STATUSES)
     return (
-        statuses.where(F.col("machine_name").isNotNull() & time.isNotNull())
-        .where(status.isin(*STATUSES))
-        .select("machine_name", change_ordinal(time, status).alias("ordinal"))
-        .distinct()
-        .withColumns({"change_ms": ordinal_ms(ordinal), "status": ordinal_status(ordinal)})
+        statuses.where(is_valid)
+        .withColumn("ordinal", change_ordinal(time, status))
+        .groupBy("machine_name", ordinal)
+        .agg(
+            ordinal_ms(ordinal).alias("change_ms"),
+            ordinal_status(ordinal).alias("status"),
+            *aggregates,
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.times import SECOND_MS
+from pulsekeep.functions.times import MINUTE_MS, SECOND_MS
 from pulsekeep.functions.wire import MACHINE_TIME_PATTERN, read_instant
 from pulsekeep.operators.messages import parse_heartbeats
 from pulsekeep.primitives.ordered import Fold, running
@@ -30,7 +30,7 @@ def clock_skew(readings: DataFrame) -> DataFrame:
     """The least, median and greatest skew of each machine."""
     histogram = readings.groupBy("machine_name", "skew_ms").count()
     return (
-        rank_histogram(histogram, ["machine_name"], "skew_ms")
+        rank_histogram(histogram, ["machine_name"], "skew_ms", chunk=MINUTE_MS)
         .groupBy("machine_name")
         .agg(
             F.sum("count").alias("readings"),

@@ -8,12 +8,15 @@ from pulsekeep.functions.times import HOUR_MS, iso_millis_text
 from pulsekeep.functions.wire import STATUS_FIELDS
 from pulsekeep.model import POSITION
 from pulsekeep.primitives.ordered import Fold, running
+from pulsekeep.workspace import checkpoint
 
 FEED_ORDER = ("enqueued_time", *POSITION)
 
 # The report line: position and head, then name, status and change time.
 LINE_FORMAT = "[%d/%d] Machine %s is %s at %s"
 
+_CHUNK_US = 6 * HOUR_MS * 1_000
+
 
 def status_lines(statuses: DataFrame) -> DataFrame:
     """One report row, with colour, lag and text, per decoded message that has its `head`."""
@@ -49,7 +52,7 @@ def current_status(statuses: DataFrame) -> DataFrame:
 
 def overtaken_messages(statuses: DataFrame) -> DataFrame:
     """Messages enqueued after a newer change of their machine, and how far they are behind."""
-    messages = (
+    messages = checkpoint(
         statuses.select(
             *POSITION,
             "machine_name",
@@ -64,7 +67,7 @@ def overtaken_messages(statuses: DataFrame) -> DataFrame:
         messages,
         ["machine_name"],
         ["enqueued_us", "change_ms"],
-        HOUR_MS * 1_000,
+        _CHUNK_US,
         before={"newest_ms": Fold(F.max, "change_ms")},
     )
     behind_ms = F.col("newest_ms") - F.col("change_ms")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions import wire
@@ -37,28 +37,34 @@ def encode_heartbeats(
 
 
 def parse_statuses(envelopes: DataFrame) -> DataFrame:
-    """Add the three status columns, `corrupt` and `fault` to status messages.
+    """Add the three status columns and `corrupt` to status messages.
 
     Missing fields are null. A message is corrupt if it is no JSON object or its time cannot
-    be read. `fault` says why it is no valid change, and is null if it is one.
+    be read.
     """
-    text = F.col("last_status_change_time")
-    time = F.timestamp_millis(F.unix_millis(wire.read_instant(text, wire.CHANGE_TIME_PATTERN)))
-    fault = (
+    text, change_ms = F.col("last_status_change_time"), F.col("_change_ms")
+    instant = wire.read_instant(text, wire.CHANGE_TIME_PATTERN)
+    return (
+        _with_fields(envelopes, wire.STATUS_FIELDS)
+        .withColumn("_change_ms", _computed_once(F.unix_millis(instant)))
+        .withColumn("corrupt", ~F.col("is_object") | (text.isNotNull() & change_ms.isNull()))
+        .withColumn("last_status_change_time", F.timestamp_millis(change_ms))
+        .drop("is_object", "_change_ms")
+    )
+
+
+def triage_statuses(envelopes: DataFrame) -> DataFrame:
+    """Positions and status columns; a message that is no valid change has `reason` and `body`."""
+    body = F.col("body")
+    reason = (
         F.when(~F.col("corrupt"), change_fault())
-        .when(wire.is_json_null(F.col("body")), "null_message")
+        .when(wire.is_json_null(body), "null_message")
         .otherwise("corrupt")
     )
     return (
-        _with_fields(envelopes, wire.STATUS_FIELDS)
-        .withColumns(
-            {
-                "last_status_change_time": time,
-                "corrupt": ~F.col("is_object") | (text.isNotNull() & time.isNull()),
-            }
-        )
-        .withColumn("fault", fault)
-        .drop("is_object")
+        parse_statuses(envelopes)
+        .select(*POSITION, *wire.STATUS_FIELDS, reason.alias("reason"), body)
+        .withColumn("body", F.when(F.isnotnull("reason"), body))
     )
 
 
@@ -109,13 +115,16 @@ def payload_quality(envelopes: DataFrame) -> DataFrame:
 
 
 def _with_fields(envelopes: DataFrame, names: Sequence[str]) -> DataFrame:
-    # Filters cannot move below a generator, where each would parse the body once more.
-    parse_once = F.explode(F.array(wire.json_fields(F.col("body"), names)))
     payload = F.col("_payload")
     is_object = wire.is_json_object(payload)
     fields = {name: F.when(is_object, payload[name]) for name in names}
     return (
-        envelopes.withColumn("_payload", parse_once)
+        envelopes.withColumn("_payload", _computed_once(wire.json_fields(F.col("body"), names)))
         .withColumns({**fields, "is_object": is_object})
         .drop("_payload")
     )
+
+
+def _computed_once(value: Column) -> Column:
+    """Filters cannot move below a generator, where each would compute `value` once more."""
+    return F.explode(F.array(value))

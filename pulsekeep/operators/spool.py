@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.times import slot_of
 from pulsekeep.model import SEND_INTERVAL_MS
 from pulsekeep.operators.beats import named_times
-from pulsekeep.primitives.joins import lookup
+from pulsekeep.primitives.joins import fits_broadcast, memory_bytes
+from pulsekeep.workspace import checkpoint_and_measure
 
 ADDED = "added"
 DELIVERED = "delivered"
@@ -28,11 +29,12 @@ def classify_ticks(
     cells = F.array(slot_of(at_ms - tolerance_ms, cell_ms), slot_of(at_ms + tolerance_ms, cell_ms))
     ticks = named_times(spool, "machine_time").drop("minute_ms").distinct()
     probes = ticks.withColumn("cell", F.explode(cells))
+    probes, size = checkpoint_and_measure(probes, bytes=memory_bytes(probes))
     heard = named_times(heartbeats).withColumn("cell", slot_of(at_ms, cell_ms))
-    edges = (
-        lookup(heard, probes.select(*cell_key).distinct(), cell_key, "semi")
-        .groupBy(*cell_key)
-        .agg(F.min(at_ms).alias("first_ms"), F.max(at_ms).alias("last_ms"))
+    if fits_broadcast(spool.sparkSession, size["bytes"]):
+        heard = heard.join(F.broadcast(probes.select(*cell_key)), cell_key, "semi")
+    edges = heard.groupBy(*cell_key).agg(
+        F.min(at_ms).alias("first_ms"), F.max(at_ms).alias("last_ms")
     )
     distance_ms = F.least(F.abs(F.col("first_ms") - at_ms), F.abs(F.col("last_ms") - at_ms))
     event_ms = F.unix_millis("event_time")

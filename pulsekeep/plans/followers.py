@@ -84,7 +84,7 @@ def heartbeat_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names with half a percent or more of all heartbeats, from a fixed-size summary."""
-    job = HeavySenders(spark, new_folder(spark, "heavy-senders"))
+    job = HeavySenders(spark, *_folders(spark, "heavy-senders"))
     return _follow(job, read_table(spark, data_dir, "heartbeat_log"))
 
 

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekeep.session import shuffle_partitions
-from pulsekeep.workspace import checkpoint, checkpoint_and_measure
+from pulsekeep.workspace import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.pulsekeep.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# With this many keys salted, no other key can hold more than a thousandth of the rows.
-SALTED_KEYS = 1_000
+# Every key with more than this share of the rows is salted.
+HOT_KEY_SHARE = 0.001
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,32 +26,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """Join many, possibly skewed `rows` to a `table` with one or a few flat rows per key.
 
     The table is computed once and measured. Within the broadcast limit it is broadcast and
-    `rows` are not shuffled at all; beyond it both sides are shuffled, with the most frequent
-    keys of `rows` salted. `how` is `inner`, `left`, `semi` or `anti`.
+    `rows` are not shuffled at all; beyond it both sides are shuffled, with the hot keys of
+    `rows` salted. `how` is `inner`, `left`, `semi` or `anti`.
     """
-    table, size = checkpoint_and_measure(table, bytes=F.sum(_row_bytes(table)))
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if (size["bytes"] or 0) <= int(limit):
+    table, size = checkpoint_and_measure(table, bytes=memory_bytes(table))
+    if fits_broadcast(rows.sparkSession, size["bytes"]):
         return join_on(rows, F.broadcast(table), on, how)
     return _salted_join(rows, table, on, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
-    frequent = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(SALTED_KEYS)
-    salted_keys = F.broadcast(checkpoint(frequent.select(*on, F.lit(salts).alias("_salts"))))
-    width = F.coalesce("_salts", F.lit(1))
+def memory_bytes(table: DataFrame) -> Column:
+    """Aggregate: an upper estimate of the size of a table with flat columns as a hash table."""
+    fixed = F.lit(32 + 16 * len(table.columns)).cast("bigint")
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    row = sum((2 * F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return F.coalesce(F.sum(row), F.lit(0))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on(side, salted_keys, on, "left").withColumn("_salt", salt).drop("_salts")
 
-    # Salting by partition also separates rows that are exact copies of each other.
-    spread = with_salt(rows, F.pmod(F.spark_partition_id(), width))
-    copies = with_salt(table, F.explode(F.sequence(F.lit(0), width - 1)))
-    return join_on(spread, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    fixed = F.lit(32 + 16 * len(table.columns)).cast("bigint")
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    return sum((2 * F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*[F.col(key).cast(table.schema[key].dataType) for key in on])
+    # One pass with a fixed number of counters misses no hot key; a false alarm does no harm.
+    hot = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # Salting by partition also separates rows that are exact copies of each other.
+    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(spread, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -10,7 +10,8 @@ from pulsekeep.functions.times import slot_of
 from pulsekeep.workspace import checkpoint_and_measure
 
 # A table without keys and with at most this many rows is ordered in one piece.
-SINGLE_CHUNK_ROWS = 100_000
+SINGLE_CHUNK_SETTING = "spark.pulsekeep.singleChunkRows"
+DEFAULT_SINGLE_CHUNK_ROWS = 100_000
 
 _RANGE_BLOCK = 4_096
 
@@ -57,7 +58,8 @@ def running(
     values = rows.withColumns({name: _column(fold.value) for name, fold in folds.items()})
     if not keys:
         values, size = checkpoint_and_measure(values, count=F.count("*"))
-        if size["count"] <= SINGLE_CHUNK_ROWS:
+        limit = rows.sparkSession.conf.get(SINGLE_CHUNK_SETTING, str(DEFAULT_SINGLE_CHUNK_ROWS))
+        if size["count"] <= int(limit):
             return accumulate(values, [], order)
 
     chunked = values.withColumn("_chunk", slot_of(F.col(order[0]), chunk))

@@ -2,25 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.primitives.ordered import Fold, running
 
-_VALUES_PER_CHUNK = 65_536
 
+def rank_histogram(
+    histogram: DataFrame, keys: Sequence[str], value: str, chunk: int | None = None
+) -> DataFrame:
+    """To rows of keys, a distinct `value` and its `count`, add the counts `below` and in `total`.
 
-def rank_histogram(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the counts `below` and `above` to rows of keys, a distinct `value` and its `count`."""
-    total = Fold(F.sum, "count")
-    ranked = running(
-        histogram, keys, [value], _VALUES_PER_CHUNK, before={"below": total}, after={"above": total}
-    )
-    return ranked.fillna(0, ["below", "above"])
+    Unless a key is known to have few distinct values, give the width of a `chunk` of values.
+    """
+    if chunk:
+        others = Fold(F.sum, "count")
+        ranked = running(histogram, keys, [value], chunk, {"below": others}, {"above": others})
+        total = F.col("below") + F.col("count") + F.col("above")
+        return ranked.fillna(0, ["below", "above"]).withColumn("total", total).drop("above")
+    of_key = Window.partitionBy(*keys)
+    below = F.sum("count").over(of_key.orderBy(value)) - F.col("count")
+    return histogram.withColumns({"below": below, "total": F.sum("count").over(of_key)})
 
 
 def percentile(value: str, percent: int) -> Column:
-    """Aggregate over `rank_histogram` rows: the value at rank ceil(n * percent / 100)."""
-    through = F.col("below") + F.col("count")
-    reached = through * 100 >= (through + F.col("above")) * percent
-    return F.min(F.when(reached & (F.col("count") > 0), F.col(value)))
+    """Aggregate over `rank_histogram` rows: the value at rank ceil(total * percent / 100)."""
+    reached = (F.col("below") + F.col("count")) * 100 >= F.col("total") * percent
+    return F.min(F.when(reached, F.col(value)))

@@ -22,9 +22,10 @@ from pulsekeep.sources.logs import EARLIEST, FolderLog, Start
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.workspace import new_folder
 
-_MIN_FILE_ROWS = 10_000
+_MIN_FILE_ROWS = 20_000
 _MAX_FILE_ROWS = 4_000_000
-_FILES_PER_CORE = 4
+_FILES_PER_CORE = 5
+_MIN_PARTITIONS = 2
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ def playback(messages: DataFrame) -> Iterator[Recording]:
         writer.option("maxRecordsPerFile", rows_per_file).parquet(str(waiting))
         batch_ids = tuple(waiting.numbers())
         files = max((len((waiting / f"fetch={b}").names()) for b in batch_ids), default=1)
-        partitions = min(shuffle_partitions(spark), max(cores, files))
+        partitions = min(shuffle_partitions(spark), max(files, _MIN_PARTITIONS))
         with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             yield Recording(messages, folder, batch_ids, files, rows_per_file)
     finally:

@@ -8,11 +8,12 @@ missing or does nothing. Each output expects one writer at a time.
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsekeep.primitives.joins import join_on, lookup
+from pulsekeep.functions.times import utc_date
+from pulsekeep.primitives.joins import fits_broadcast, join_on, memory_bytes
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.workspace import checkpoint_and_measure
 
@@ -27,7 +28,7 @@ class BatchFolder:
     ) -> None:
         self.root = SharedPath(spark, path)
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self._schema = f"{schema}, batch_no bigint"
+        self._schema = schema
         self._format = file_format
         self._written: set[int] = set()
 
@@ -58,12 +59,12 @@ class BatchFolder:
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of all or some batches, with their `batch_no`."""
-        if batches is None:
-            paths = [str(self.root)] if self.root.exists() else []
-        else:
-            paths = [f"{self.root}/batch_no={batch_no}" for batch_no in batches]
-        options = {"basePath": str(self.root)} if paths else {}
-        return self._reader().load(paths, **options)
+        numbers = self.batches() if batches is None else list(batches)
+        if not numbers:
+            return self._reader().load([]).withColumn("batch_no", F.lit(None).cast("bigint"))
+        root = str(self.root)
+        paths = root if batches is None else [f"{root}/batch_no={number}" for number in numbers]
+        return self._reader().schema(f"{self._schema}, batch_no bigint").load(paths, basePath=root)
 
     def note(self, batch_no: int) -> Any:
         return (self._batch_path(batch_no) / _NOTE).read_json()
@@ -86,10 +87,11 @@ class BatchFolder:
 
 
 class UpsertTable:
-    """A keyed table in which a later batch's row replaces an earlier one.
+    """A keyed table that is merged on read.
 
-    A batch stores only the rows that it changes. Every `compact_every` batches these are
-    folded into a snapshot, so that a read never has to merge more than that many.
+    A batch stores only its own rows. Of the rows with one key, the greatest by the
+    `precedence` columns counts, by default that of the latest batch. Every `compact_every`
+    batches are folded into a snapshot, so that a read never has to merge more than that many.
     """
 
     def __init__(
@@ -98,12 +100,12 @@ class UpsertTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        precedence: Sequence[str] = ("batch_no",),
         compact_every: int = 16,
     ) -> None:
         self._snapshots = BatchFolder(spark, f"{path}/snapshots", schema)
         self._upserts = BatchFolder(spark, f"{path}/upserts", schema)
-        self._key = key
-        self._compact_every = compact_every
+        self._key, self._precedence, self._compact_every = key, precedence, compact_every
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of `rows`, unless it has been started before."""
@@ -113,54 +115,64 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Insert or replace `rows`, which hold each key at most once."""
         self._upserts.append(rows, batch_no)
-        # The snapshot leaves this batch out, since a retry must still see the table without it.
-        base = max(self._snapshots.batches(), default=-1)
-        if batch_no - 1 - base >= self._compact_every:
+        if batch_no and batch_no % self._compact_every == 0:
+            # The snapshot leaves this batch out, since a retry must see the table without it.
             self._snapshots.append(self.read(before=batch_no), batch_no - 1)
             # The generation before the new snapshot stays for readers that are under way.
-            self._snapshots.forget_before(base)
-            self._upserts.forget_before(base + 1)
+            self._snapshots.forget_before(batch_no - self._compact_every - 1)
+            self._upserts.forget_before(batch_no - self._compact_every)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or its state before a batch.
-
-        `matching` has some of the key columns and narrows the read to those values before
-        anything is merged.
-        """
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The rows of the newest snapshot and all later batches, or of those before a batch."""
 
         def visible(folder: BatchFolder) -> list[int]:
             return [number for number in folder.batches() if before is None or number < before]
 
         base = visible(self._snapshots)[-1:]
         later = [number for number in visible(self._upserts) if number > max(base, default=-1)]
-        versions = self._upserts.read(later)
-        if base:
-            versions = versions.unionByName(self._snapshots.read(base))
-        if matching is not None:
-            versions = join_on(versions, matching, matching.columns, "semi")
+        upserts = self._upserts.read(later)
+        return upserts.union(self._snapshots.read(base)) if base else upserts
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table, or its state before a batch."""
         columns = self._upserts.columns
-        values = F.struct(*[name for name in columns if name not in self._key])
-        newest = versions.groupBy(*self._key).agg(F.max_by(values, "batch_no").alias("newest"))
-        return newest.select(*self._key, "newest.*").select(*columns)
+        others = [name for name in columns if name not in (*self._key, *self._precedence)]
+        winner = F.max(F.struct(*self._precedence, *others)).alias("winner")
+        merged = self.versions(before).groupBy(*self._key).agg(winner)
+        return merged.select(*self._key, "winner.*").select(*columns)
 
 
 def append_missing(
-    rows: DataFrame, path: str, key: Sequence[str], date_column: str | None = None
+    rows: DataFrame, path: str, key: Sequence[str], dated_by: tuple[str, str] | None = None
 ) -> None:
     """Append those `rows`, distinct by `key`, that the Parquet table at `path` lacks.
 
-    A write that broke off half way is thus completed by the next call. If the table is
-    divided by a `date_column`, only the dates that `rows` span are read.
+    A write that broke off half way is thus completed by the next call. `dated_by` names a
+    time column of the key and the column with its UTC date. The table is then divided by
+    that date, and only the stretch of time that `rows` span is read.
     """
     spark = rows.sparkSession
     if SharedPath(spark, path).exists():
         stored = spark.read.schema(rows.schema).parquet(path)
-        if date_column:
-            day = F.unix_date(date_column)
-            rows, days = checkpoint_and_measure(rows, first=F.min(day), last=F.max(day))
-            stored = stored.where(day.between(F.lit(days["first"]), F.lit(days["last"])))
-        known = lookup(stored.select(*key), rows.select(*key), key, "semi").distinct()
-        rows = join_on(rows, known, key, "anti")
+        if dated_by:
+            rows, stored = _narrow_to_overlap(rows, stored, key, *dated_by)
+        rows = join_on(rows, stored.select(*key).distinct(), key, "anti")
     # Rebalancing gathers a small date in one file and spreads a large one over many tasks.
-    dates = [date_column] if date_column else []
+    dates = dated_by[1:] if dated_by else ()
     rows.hint("rebalance", *dates).write.mode("append").partitionBy(*dates).parquet(path)
+
+
+def _narrow_to_overlap(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], time: str, date: str
+) -> tuple[DataFrame, DataFrame]:
+    """Compute `rows` once, and drop `stored` rows that cannot match before they are shuffled."""
+    time_us = F.unix_micros(time)
+    rows, extent = checkpoint_and_measure(
+        rows, first=F.min(time_us), last=F.max(time_us), bytes=memory_bytes(rows)
+    )
+    ends = [F.timestamp_micros(F.lit(extent[end]).cast("bigint")) for end in ("first", "last")]
+    dates = [utc_date(F.unix_millis(end)) for end in ends]
+    stored = stored.where(F.col(date).between(*dates) & F.col(time).between(*ends))
+    if fits_broadcast(rows.sparkSession, extent["bytes"]):
+        stored = join_on(stored, F.broadcast(rows.select(*key)), key, "semi")
+    return rows, stored

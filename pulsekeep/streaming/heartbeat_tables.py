@@ -137,6 +137,7 @@ class HeavySenders(FollowerJob):
     This is the mergeable Misra-Gries summary (Agarwal et al., PODS 2012): add a batch's
     counts to the counters, keep the largest, and lower them all by the largest that had to
     go. No estimate is too high, and none is too low by more than 1 / `counters` of all rows.
+    The summary is stored after each batch, and a restart continues from the one it needs.
     """
 
     name = "heavy_senders"
@@ -144,6 +145,7 @@ class HeavySenders(FollowerJob):
     def __init__(
         self,
         spark: SparkSession,
+        output: str,
         checkpoint: str,
         min_share: float = 0.005,
         counters: int = 2_000,
@@ -153,7 +155,7 @@ class HeavySenders(FollowerJob):
         super().__init__(checkpoint)
         self._min_share, self._counters = min_share, counters
         schema = "is_total boolean, machine_name string, count bigint"
-        self.summaries = BatchFolder(spark, f"{checkpoint}/summary", schema)
+        self.summaries = BatchFolder(spark, output, schema)
 
     def transform(self, envelopes: DataFrame) -> DataFrame:
         # Each row counts once for its sender and once for the total, which is a counter too.

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.statuses import ordinal_status
 from pulsekeep.functions.times import MINUTE_MS
 from pulsekeep.functions.wire import STATUS_FIELDS
-from pulsekeep.model import HEALTHY, POSITION, STATUS_SCHEMA, STATUSES, UNHEALTHY
+from pulsekeep.model import HEALTHY, STATUS_SCHEMA, STATUSES, UNHEALTHY
 from pulsekeep.operators.changes import along_timeline, newest_changes, valid_changes
-from pulsekeep.operators.messages import parse_statuses
+from pulsekeep.operators.messages import triage_statuses
 from pulsekeep.primitives.ordered import Fold
 from pulsekeep.sources.stores import BatchFolder, UpsertTable
 from pulsekeep.streaming.base import FollowerJob, cached
@@ -34,11 +34,7 @@ class ChangeFollower(FollowerJob):
         """Merge a batch of valid changes, which may hold repeats, into the stored result."""
 
     def transform(self, envelopes: DataFrame) -> DataFrame:
-        fault = F.col("fault")
-        kept_body = F.when(fault.isNotNull(), F.col("body"))
-        return parse_statuses(envelopes).select(
-            *POSITION, *STATUS_FIELDS, fault.alias("reason"), kept_body.alias("body")
-        )
+        return triage_statuses(envelopes)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         is_valid = F.col("reason").isNull()
@@ -54,26 +50,20 @@ class CurrentStatusTable(ChangeFollower):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(spark, output, checkpoint)
-        schema = f"{STATUS_SCHEMA}, ordinal bigint"
-        self._table = UpsertTable(spark, f"{output}/statuses", schema, ["machine_name"])
+        self._table = UpsertTable(
+            spark,
+            f"{output}/statuses",
+            f"{STATUS_SCHEMA}, ordinal bigint",
+            ["machine_name"],
+            precedence=["last_status_change_time", "ordinal"],
+        )
 
     def seed(self, statuses: DataFrame) -> None:
         """Start from a copy of a status table. Its rows yield to any change that is not older."""
         self._table.seed(statuses.withColumn("ordinal", F.lit(None).cast("bigint")))
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
-        stored = self._table.read(batch_no, changes.select("machine_name")).select(
-            "machine_name",
-            F.col("last_status_change_time").alias("stored_time"),
-            F.col("ordinal").alias("stored_ordinal"),
-        )
-        replaces = F.coalesce(
-            F.col("ordinal") > F.col("stored_ordinal"),
-            F.col("last_status_change_time") >= F.col("stored_time"),
-            F.lit(True),
-        )
-        newer = newest_changes(changes).join(stored, "machine_name", "left").where(replaces)
-        self._table.upsert(newer, batch_no)
+        self._table.upsert(newest_changes(changes), batch_no)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("ordinal")
@@ -99,35 +89,41 @@ class StatusIntervalTable(ChangeFollower):
         )
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
-        # Intervals that ended before a machine's earliest new change stay as they are.
-        reopened = (
-            self._table.read(batch_no, changes.select("machine_name"))
+        # An interval that ended before its machine's earliest new change stays as it is.
+        stored = (
+            self._table.versions(before=batch_no)
             .join(_earliest_per_machine(changes), "machine_name")
-            .where(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("earliest")))
-            .select("machine_name", F.col("valid_from").alias("last_status_change_time"), "status")
+            .selectExpr(
+                "machine_name",
+                "valid_from AS last_status_change_time",
+                "status",
+                "valid_to < earliest AS settled",
+            )
         )
-        status = F.col("status")
+        with cached(_unsettled(changes, stored)) as reopened:
+            self._table.upsert(self._intervals(reopened), batch_no)
+
+    def read(self) -> DataFrame:
+        intervals = self._table.read().where(~F.col("is_repeat")).drop("is_repeat")
+        return intervals.withColumn("is_current", F.col("valid_to").isNull())
+
+    @staticmethod
+    def _intervals(changes: DataFrame) -> DataFrame:
+        """Each change lasts until the next one with another status."""
+        status, change_ms = F.col("status"), F.col("change_ms")
         timeline = along_timeline(
-            valid_changes(changes.unionByName(reopened)),
+            changes,
             before={"previous": Fold(F.max, "ordinal")},
-            after={
-                f"next_{name}": Fold(F.min, F.when(status == name, F.col("change_ms")))
-                for name in STATUSES
-            },
+            after={name: Fold(F.min, F.when(status == name, change_ms)) for name in STATUSES},
         )
-        end_ms = F.least(*[F.when(status != name, F.col(f"next_{name}")) for name in STATUSES])
-        intervals = timeline.withColumns(
+        end_ms = F.least(*[F.when(status != name, F.col(name)) for name in STATUSES])
+        return timeline.withColumns(
             {
-                "valid_from": F.timestamp_millis("change_ms"),
+                "valid_from": F.timestamp_millis(change_ms),
                 "valid_to": F.timestamp_millis(end_ms),
                 "is_repeat": status.eqNullSafe(ordinal_status(F.col("previous"))),
             }
         )
-        self._table.upsert(intervals, batch_no)
-
-    def read(self) -> DataFrame:
-        intervals = self._table.read().where(~F.col("is_repeat")).drop("is_repeat")
-        return intervals.withColumn("is_current", F.col("valid_to").isNull())
 
 
 class SustainedOutageAlerts(ChangeFollower):
@@ -155,45 +151,69 @@ class SustainedOutageAlerts(ChangeFollower):
         )
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
-        time, status, state = F.col("last_status_change_time"), F.col("status"), F.col("state")
-        earlier_now_ms = self._recoveries.note(batch_no - 1) if batch_no else None
-        now_ms = changes.agg(F.greatest(F.unix_millis(F.max(time)), F.lit(earlier_now_ms))).first()[0]
+        was_ms = self._recoveries.note(batch_no - 1) if batch_no else None
+        newest_ms = F.unix_millis(F.max("last_status_change_time"))
+        now_ms = changes.agg(F.greatest(newest_ms, F.lit(was_ms))).first()[0]
+        status = F.col("status")
         self._recoveries.append(changes.where(status == HEALTHY), batch_no, note=lambda _: now_ms)
 
+        # A stored failure can change if its machine has news or if it has not come due yet.
         touched = _earliest_per_machine(changes)
-        earliest = F.col("earliest")
-        may_heal_sooner = earliest <= F.coalesce("resolved_at", earliest)
-        undecided = (
-            self.failures.read(batch_no)
-            .where(state != "withdrawn")
+        stored = (
+            self.failures.versions(before=batch_no)
             .join(touched, "machine_name", "left")
-            .where((state == "pending") | may_heal_sooner)
-            .select("machine_name", "failed_at", F.lit(UNHEALTHY))
+            .where(F.isnotnull("earliest") | (F.unix_millis("due_at") >= F.lit(was_ms)))
+            .selectExpr(
+                "machine_name",
+                "failed_at AS last_status_change_time",
+                f"'{UNHEALTHY}' AS status",
+                "state = 'withdrawn' OR resolved_at < earliest AS settled",
+            )
         )
-        recoveries = self._recoveries.read().join(touched, "machine_name").where(time >= earliest)
-        events = changes.where(status == UNHEALTHY).union(undecided)
-        timeline = along_timeline(
-            valid_changes(events.union(recoveries.select(*STATUS_FIELDS))),
-            after={"healthy_ms": Fold(F.min, F.when(status == HEALTHY, F.col("change_ms")))},
+        recoveries = (
+            self._recoveries.read()
+            .join(touched, "machine_name")
+            .where("last_status_change_time >= earliest")
+            .select(*STATUS_FIELDS)
+        )
+        events = changes.where(status == UNHEALTHY).union(recoveries)
+        with cached(_unsettled(events, stored)) as reopened:
+            self.failures.upsert(self._judged(reopened, now_ms), batch_no)
+
+    def read(self) -> DataFrame:
+        """The alerts that stand, open or resolved."""
+        return self.failures.read().where(F.col("state").isin("raised", "resolved")).drop("state")
+
+    def _judged(self, changes: DataFrame, now_ms: int | None) -> DataFrame:
+        status, change_ms, healthy_ms = F.col("status"), F.col("change_ms"), F.col("healthy_ms")
+        due_ms = change_ms + self._patience_ms
+        state = (
+            F.when(healthy_ms <= due_ms, "withdrawn")
+            .when(healthy_ms.isNotNull(), "resolved")
+            .when(due_ms < F.lit(now_ms), "raised")
+            .otherwise("pending")
         )
-        due_ms, healthy_ms = F.col("change_ms") + self._patience_ms, F.col("healthy_ms")
-        failures = timeline.where(status == UNHEALTHY).withColumns(
+        next_recovery = {"healthy_ms": Fold(F.min, F.when(status == HEALTHY, change_ms))}
+        failures = along_timeline(changes, after=next_recovery).where(status == UNHEALTHY)
+        return failures.withColumns(
             {
-                "failed_at": F.timestamp_millis("change_ms"),
+                "failed_at": F.timestamp_millis(change_ms),
                 "due_at": F.timestamp_millis(due_ms),
                 "resolved_at": F.timestamp_millis(healthy_ms),
-                "state": F.when(healthy_ms <= due_ms, "withdrawn")
-                .when(healthy_ms.isNotNull(), "resolved")
-                .when(due_ms < F.lit(now_ms), "raised")
-                .otherwise("pending"),
+                "state": state,
             }
         )
-        self.failures.upsert(failures, batch_no)
-
-    def read(self) -> DataFrame:
-        """The alerts that stand, open or resolved."""
-        return self.failures.read().where(F.col("state").isin("raised", "resolved")).drop("state")
 
 
 def _earliest_per_machine(changes: DataFrame) -> DataFrame:
     return changes.groupBy("machine_name").agg(F.min("last_status_change_time").alias("earliest"))
+
+
+def _unsettled(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new `changes` together with the `stored` ones that they can still affect.
+
+    An end only ever moves to an earlier time, so one `settled` version settles a change.
+    """
+    pooled = changes.unionByName(stored, allowMissingColumns=True)
+    merged = valid_changes(pooled, F.bool_or("settled").alias("settled"))
+    return merged.where("settled IS NOT TRUE").drop("settled")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.statuses import change_ordinal, ordinal_status, status_color
+from pulsekeep.functions.wire import is_json_null
 from pulsekeep.model import STATUS_SCHEMA, STATUSES
 from pulsekeep.operators.feed import current_status, status_lines
 from pulsekeep.operators.messages import decode_statuses, parse_statuses
@@ -28,7 +29,9 @@ class StatusReport(FollowerJob):
         )
 
     def transform(self, envelopes: DataFrame) -> DataFrame:
-        return parse_statuses(envelopes).drop("body")
+        # JSON nulls get no line, but they do move the head.
+        marked = envelopes.withColumn("is_shown", ~is_json_null(F.col("body")))
+        return parse_statuses(marked).drop("body")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         known = self._heads.read_previous(batch_no).withColumnRenamed("head", "sequence_number")
@@ -37,8 +40,8 @@ class StatusReport(FollowerJob):
             self._heads.append(last_positions(positions), batch_no)
             # Read back, the heads have a known size, by which Spark picks the kind of join.
             heads = self._heads.read([batch_no])
-            shown = batch.where(~F.col("fault").eqNullSafe("null_message"))
-            self._lines.append(status_lines(shown.join(heads, "partition_id")), batch_no)
+            placed = batch.where("is_shown").join(heads, "partition_id")
+            self._lines.append(status_lines(placed), batch_no)
         self._heads.forget_before(batch_no - 1)
 
     def read(self) -> DataFrame:
