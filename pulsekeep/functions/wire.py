@@ -19,6 +19,8 @@ CHANGE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 _JSON_WHITE_SPACE = " \t\r\n"
 _UNPARSED = "unparsed"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_PLAIN_HEARTBEAT = rf'\A\{{"machine_name":"({_UNESCAPED})","machine_time":"{_UNESCAPED}"\}}\z'
 
 
 def json_fields(body: Column, names: Sequence[str]) -> Column:
@@ -36,6 +38,11 @@ def is_json_object(fields: Column) -> Column:
     return fields.isNotNull() & fields[_UNPARSED].isNull()
 
 
+def plain_sender(body: Column) -> Column:
+    """The name in a heartbeat of the usual layout and without escapes; else empty text."""
+    return F.regexp_extract(body.cast("string"), _PLAIN_HEARTBEAT, 1)
+
+
 def is_json_null(body: Column) -> Column:
     return F.btrim(body.cast("string"), F.lit(_JSON_WHITE_SPACE)).eqNullSafe("null")
 

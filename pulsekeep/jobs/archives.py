@@ -11,7 +11,7 @@ from pulsekeep.functions.statuses import change_fault
 from pulsekeep.functions.times import utc_date
 from pulsekeep.functions.wire import HEARTBEAT_FIELDS, STATUS_FIELDS
 from pulsekeep.model import HEARTBEAT_SCHEMA, POSITION, STATUS_SCHEMA
-from pulsekeep.operators.messages import parse_heartbeats, triage_statuses
+from pulsekeep.operators.messages import to_heartbeats, triage_statuses
 from pulsekeep.operators.spool import ADDED, OUT_OF_RANGE, classify_ticks
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.sources.stores import append_missing
@@ -39,7 +39,7 @@ class HeartbeatArchive:
         unreadable = F.col("machine_name").isNull()
         evidence = [F.when(unreadable, F.col(name)).alias(name) for name in (*POSITION, "body")]
         parsed = checkpoint(
-            parse_heartbeats(envelopes).select("event_time", "machine_name", *evidence).distinct()
+            to_heartbeats(envelopes).select("event_time", "machine_name", *evidence).distinct()
         )
         rejects = parsed.where(unreadable).drop("machine_name")
         append_missing(rejects, self.rejected_messages, POSITION)

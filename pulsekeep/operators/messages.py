@@ -17,23 +17,33 @@ def parse_heartbeats(envelopes: DataFrame) -> DataFrame:
     Event time is the broker's, so a wrong machine clock has no effect on liveness. No row
     is dropped: an unreadable body gives null fields.
     """
-    parsed = _with_fields(envelopes, wire.HEARTBEAT_FIELDS)
+    parsed = _with_fields(envelopes, F.col("body"), wire.HEARTBEAT_FIELDS)
     return parsed.withColumn("event_time", F.col("enqueued_time"))
 
 
 def to_heartbeats(envelopes: DataFrame) -> DataFrame:
-    """Reduce heartbeat messages to `event_time`, `machine_name` and `batch_id`."""
-    parsed = _with_fields(envelopes, ["machine_name"])
-    return parsed.select(F.col("enqueued_time").alias("event_time"), "machine_name", "batch_id")
+    """Add just the `event_time` and `machine_name` of `parse_heartbeats`, at less cost.
+
+    Nearly all bodies have the one layout that senders write, so only the others go through
+    the JSON parser.
+    """
+    plain_name, body = F.col("_plain_name"), F.col("body")
+    is_plain = plain_name != ""
+    screened = envelopes.withColumn("_plain_name", _computed_once(wire.plain_sender(body)))
+    name = F.when(is_plain, plain_name).otherwise(F.col("machine_name"))
+    return (
+        _with_fields(screened, F.when(~is_plain, body), ["machine_name"])
+        .withColumns({"event_time": F.col("enqueued_time"), "machine_name": name})
+        .drop("_plain_name", "is_object")
+    )
 
 
 def encode_heartbeats(
     ticks: DataFrame, name: str = "machine_name", time: str = "machine_time"
 ) -> DataFrame:
-    """The `key` and `body` of the message that a machine sends at each tick."""
-    sender = F.col(name).cast("string")
-    body = wire.heartbeat_body(sender, F.col(time).cast("timestamp"))
-    return ticks.select(sender.alias("key"), body.alias("body"))
+    """The message that a machine sends at each tick: its `body`, and no `key`."""
+    body = wire.heartbeat_body(F.col(name).cast("string"), F.col(time).cast("timestamp"))
+    return ticks.select(F.lit(None).cast("string").alias("key"), body.alias("body"))
 
 
 def parse_statuses(envelopes: DataFrame) -> DataFrame:
@@ -45,7 +55,7 @@ def parse_statuses(envelopes: DataFrame) -> DataFrame:
     text, change_ms = F.col("last_status_change_time"), F.col("_change_ms")
     instant = wire.read_instant(text, wire.CHANGE_TIME_PATTERN)
     return (
-        _with_fields(envelopes, wire.STATUS_FIELDS)
+        _with_fields(envelopes, F.col("body"), wire.STATUS_FIELDS)
         .withColumn("_change_ms", _computed_once(F.unix_millis(instant)))
         .withColumn("corrupt", ~F.col("is_object") | (text.isNotNull() & change_ms.isNull()))
         .withColumn("last_status_change_time", F.timestamp_millis(change_ms))
@@ -80,8 +90,8 @@ def decode_statuses(envelopes: DataFrame) -> DataFrame:
 
 def encode_statuses(changes: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """The `key` and `body` of the feed message for each status change."""
-    body = wire.status_body(extra_fields)
-    return changes.select(F.col("machine_name").alias("key"), body.alias("body"))
+    key = F.coalesce("machine_name", F.lit(""))
+    return changes.select(key.alias("key"), wire.status_body(extra_fields).alias("body"))
 
 
 def payload_quality(envelopes: DataFrame) -> DataFrame:
@@ -114,12 +124,12 @@ def payload_quality(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(envelopes: DataFrame, names: Sequence[str]) -> DataFrame:
+def _with_fields(envelopes: DataFrame, body: Column, names: Sequence[str]) -> DataFrame:
     payload = F.col("_payload")
     is_object = wire.is_json_object(payload)
     fields = {name: F.when(is_object, payload[name]) for name in names}
     return (
-        envelopes.withColumn("_payload", _computed_once(wire.json_fields(F.col("body"), names)))
+        envelopes.withColumn("_payload", _computed_once(wire.json_fields(body, names)))
         .withColumns({**fields, "is_object": is_object})
         .drop("_payload")
     )

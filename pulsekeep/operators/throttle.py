@@ -24,7 +24,7 @@ from pulsekeep.model import UNHEALTHY
 from pulsekeep.operators.beats import by_minute
 from pulsekeep.workspace import checkpoint
 
-_QUIET_TIMES_PER_BLOCK = 24
+_QUIET_TIMES_PER_BLOCK = 12
 
 
 def throttle_alerts(statuses: DataFrame, quiet_ms: int = HOUR_MS) -> DataFrame:

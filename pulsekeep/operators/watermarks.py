@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import HOUR_MS, SECOND_MS
 from pulsekeep.model import DELAY_MS, POSITION
-from pulsekeep.operators.messages import parse_heartbeats, to_heartbeats
+from pulsekeep.operators.messages import to_heartbeats
 from pulsekeep.primitives.joins import lookup
 from pulsekeep.primitives.ordered import Fold, running
 from pulsekeep.workspace import checkpoint
@@ -119,7 +119,7 @@ def late_heartbeats(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame
     clock = recorded_clock(envelopes, delay_ms).select("batch_id", "cutoff_ms")
     event_ms = F.unix_millis("enqueued_time")
     late = lookup(envelopes, clock, ["batch_id"]).where(event_ms <= F.col("cutoff_ms"))
-    messages = parse_heartbeats(late.distinct()).select(
+    messages = to_heartbeats(late.distinct()).select(
         *POSITION,
         "batch_id",
         "machine_name",

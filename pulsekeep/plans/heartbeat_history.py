@@ -64,9 +64,10 @@ def stale_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct machines per minute, hour and day, over the archive and the raw log."""
-    recent = to_heartbeats(read_table(spark, data_dir, "heartbeat_log")).drop("batch_id")
+    history = _history(spark, data_dir)
+    recent = to_heartbeats(read_table(spark, data_dir, "heartbeat_log")).select(history.columns)
     sketches = ActiveMachineSketches(spark, new_folder(spark, "sketches"))
-    sketches.add(_history(spark, data_dir).unionByName(recent))
+    sketches.add(history.union(recent))
     return sketches.estimates()
 
 

@@ -22,15 +22,24 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    table_bytes: int | None = None,
+) -> DataFrame:
     """Join many, possibly skewed `rows` to a `table` with one or a few flat rows per key.
 
-    The table is computed once and measured. Within the broadcast limit it is broadcast and
-    `rows` are not shuffled at all; beyond it both sides are shuffled, with the hot keys of
-    `rows` salted. `how` is `inner`, `left`, `semi` or `anti`.
+    Unless `table_bytes` gives a bound on its size, the table is computed once and measured.
+    Within the broadcast limit it is broadcast and `rows` are not shuffled at all; beyond it
+    both sides are shuffled, with the hot keys of `rows` salted. `how` is `inner`, `left`,
+    `semi` or `anti`.
     """
-    table, size = checkpoint_and_measure(table, bytes=memory_bytes(table))
-    if fits_broadcast(rows.sparkSession, size["bytes"]):
+    if table_bytes is None:
+        table, size = checkpoint_and_measure(table, bytes=memory_bytes(table))
+        table_bytes = size["bytes"]
+    if fits_broadcast(rows.sparkSession, table_bytes):
         return join_on(rows, F.broadcast(table), on, how)
     return _salted_join(rows, table, on, how)
 

@@ -1,11 +1,12 @@
 """Message logs that the jobs follow and publish to."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsekeep.model import ENVELOPE_SCHEMA
 from pulsekeep.session import shuffle_partitions
@@ -43,7 +44,10 @@ class Sink(Protocol):
     """A place to publish messages to."""
 
     def publish(self, messages: DataFrame, batch_no: int) -> None:
-        """Publish one batch of rows with the text columns `key` and `body`."""
+        """Publish one batch of rows with the text columns `key` and `body`.
+
+        Messages with the same key stay in order; those with a null key are spread out.
+        """
 
 
 class JsonLinesFolder:
@@ -89,20 +93,21 @@ class FolderLog:
         reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
         if self._files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        messages = reader.parquet(str(self._folder.root))
-        start = self.pin(start)
-        return messages if start == EARLIEST else messages.where(F.col("enqueued_time") >= start)
+        return _since(reader.parquet(str(self._folder.root)), self.pin(start))
 
     def publish(self, messages: DataFrame, batch_no: int) -> None:
-        """Give each message the next position in its key's partition, so keys stay in order."""
+        """Give each message a partition and the next sequence number there."""
         if batch_no:
             next_numbers = self._folder.note(batch_no - 1)
         else:
             next_numbers = [0] * shuffle_partitions(self.spark)
-        partition = F.pmod(F.hash("key"), F.lit(len(next_numbers)))
+        anywhere = F.hash("body", F.spark_partition_id())
+        route = F.when(F.isnull("key"), anywhere).otherwise(F.hash("key"))
+        routed = messages.withColumn("partition", F.pmod(route, F.lit(len(next_numbers))))
+        partition = F.col("partition")
         rank = F.row_number().over(Window.partitionBy(partition).orderBy("key", "body"))
         first_number = F.get(F.from_json(F.lit(str(next_numbers)), "array<bigint>"), partition)
-        envelopes = messages.select(
+        envelopes = routed.select(
             partition.cast("string").alias("partition_id"),
             (first_number + rank - 1).alias("sequence_number"),
             F.current_timestamp().alias("enqueued_time"),
@@ -117,12 +122,54 @@ class FolderLog:
         self._folder.append(envelopes, batch_no, note=numbers_after)
 
 
-class KafkaLog:
-    """A topic on any broker that speaks the Kafka protocol; both a source and a sink.
+class ConnectorLog:
+    """A log behind any Spark connector; both a source and a sink.
+
+    `columns` are the connector's columns, or SQL expressions, for a message's partition,
+    sequence number, enqueue time and body. Messages are written as the column `body`. A
+    retried batch is published again, which subscribers that upsert do not notice.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        connector: str,
+        options: Mapping[str, str],
+        columns: Sequence[str] = ("partition_id", "sequence_number", "enqueued_time", "body"),
+    ) -> None:
+        self.spark = spark
+        self._connector, self._options, self._columns = connector, options, columns
+
+    def pin(self, start: Start) -> Start:
+        return datetime.now(UTC) if start == LATEST else start
+
+    def follow(self, start: Start = EARLIEST) -> DataFrame:
+        reader = self.spark.readStream.format(self._connector)
+        records = reader.options(**self.reader_options(start)).load()
+        return _since(self.to_envelopes(records), self.pin(start))
+
+    def publish(self, messages: DataFrame, batch_no: int) -> None:
+        writer = self.to_records(messages).write.format(self._connector).mode("append")
+        writer.options(**self._options).save()
+
+    def reader_options(self, start: Start) -> Mapping[str, str]:
+        """Override this where the connector can seek, so that it does not read the backlog."""
+        return self._options
+
+    def to_envelopes(self, records: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(ENVELOPE_SCHEMA)
+        sources = zip((*self._columns, "NULL"), fields, strict=True)
+        return records.select(*[F.expr(text).cast(f.dataType).alias(f.name) for text, f in sources])
+
+    def to_records(self, messages: DataFrame) -> DataFrame:
+        return messages.select("body")
+
+
+class KafkaLog(ConnectorLog):
+    """A topic on any broker that speaks the Kafka protocol.
 
     Needs the spark-sql-kafka package. The topic should use `LogAppendTime`, so that event
-    time is the broker's and not the sender's. A retried batch is published again, which
-    subscribers that upsert do not notice.
+    time is the broker's and not the sender's.
     """
 
     def __init__(
@@ -132,15 +179,15 @@ class KafkaLog:
         topic: str,
         options: Mapping[str, str] | None = None,
     ) -> None:
-        self.spark = spark
+        options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        super().__init__(spark, "kafka", options, ("`partition`", "`offset`", "timestamp", "value"))
         self._topic = topic
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def pin(self, start: Start) -> Start:
         """The connector itself records its first offsets in the checkpoint."""
         return start
 
-    def reader_options(self, start: Start) -> dict[str, str]:
+    def reader_options(self, start: Start) -> Mapping[str, str]:
         if isinstance(start, datetime):
             position = {
                 "startingTimestamp": str((start - EPOCH) // timedelta(milliseconds=1)),
@@ -150,25 +197,11 @@ class KafkaLog:
             position = {"startingOffsets": start}
         return {**self._options, "subscribe": self._topic, **position}
 
-    def read(self) -> DataFrame:
-        """All retained envelopes, as a table."""
-        reader = self.spark.read.format("kafka").options(**self.reader_options(EARLIEST))
-        return self.to_envelopes(reader.load())
+    def to_records(self, messages: DataFrame) -> DataFrame:
+        return messages.select(F.lit(self._topic), "key", "body").toDF("topic", "key", "value")
 
-    def follow(self, start: Start = EARLIEST) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options(start))
-        return self.to_envelopes(reader.load())
 
-    def publish(self, messages: DataFrame, batch_no: int) -> None:
-        records = messages.select(F.coalesce("key", F.lit("")), "body").toDF("key", "value")
-        records.write.format("kafka").options(**self._options, topic=self._topic).save()
-
-    @staticmethod
-    def to_envelopes(records: DataFrame) -> DataFrame:
-        return records.select(
-            F.col("partition").cast("string").alias("partition_id"),
-            F.col("offset").alias("sequence_number"),
-            F.col("timestamp").alias("enqueued_time"),
-            F.col("value").alias("body"),
-            F.lit(None).cast("bigint").alias("batch_id"),
-        )
+def _since(envelopes: DataFrame, start: Start) -> DataFrame:
+    if isinstance(start, datetime):
+        return envelopes.where(F.col("enqueued_time") >= start)
+    return envelopes

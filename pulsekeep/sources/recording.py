@@ -4,6 +4,7 @@ The liveness rules depend on batch boundaries, so a faithful rerun needs exactly
 micro-batch per recorded `batch_id`. Spark's file source takes a fixed number of files per
 batch, oldest first. The log is therefore copied into one folder per batch, in parallel and
 without a shuffle, and every folder is filled up with empty files to the same file count.
+That count follows the size of the cluster, not that of the log.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pulsekeep.sources.paths import SharedPath
 from pulsekeep.workspace import new_folder
 
 _MIN_FILE_ROWS = 20_000
-_MAX_FILE_ROWS = 4_000_000
 _FILES_PER_CORE = 5
 _MIN_PARTITIONS = 2
 
@@ -93,14 +93,19 @@ def playback(messages: DataFrame) -> Iterator[Recording]:
     Streams started in the block get no more state partitions than the batches can keep busy.
     """
     spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    even_share = messages.count() // (cores * _FILES_PER_CORE)
-    rows_per_file = min(max(even_share, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
+    pieces = spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+    rows_per_file = max(messages.count() // pieces, _MIN_FILE_ROWS)
     folder = SharedPath(spark, new_folder(spark, "playback"))
     waiting = folder / "waiting"
     try:
-        writer = messages.withColumn("fetch", F.col("batch_id")).write.partitionBy("fetch")
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(str(waiting))
+        (
+            messages.withColumn("fetch", F.col("batch_id"))
+            .coalesce(pieces)
+            .write.partitionBy("fetch")
+            .option("maxRecordsPerFile", rows_per_file)
+            .option("parquet.enable.dictionary", False)
+            .parquet(str(waiting))
+        )
         batch_ids = tuple(waiting.numbers())
         files = max((len((waiting / f"fetch={b}").names()) for b in batch_ids), default=1)
         partitions = min(shuffle_partitions(spark), max(files, _MIN_PARTITIONS))

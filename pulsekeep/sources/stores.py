@@ -5,7 +5,10 @@ run batch jobs twice. Nothing here overwrites stored data: a write either adds w
 missing or does nothing. Each output expects one writer at a time.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -18,6 +21,7 @@ from pulsekeep.sources.paths import SharedPath
 from pulsekeep.workspace import checkpoint_and_measure
 
 _NOTE = "_note.json"
+_TIERS = 5
 
 
 class BatchFolder:
@@ -90,8 +94,9 @@ class UpsertTable:
     """A keyed table that is merged on read.
 
     A batch stores only its own rows. Of the rows with one key, the greatest by the
-    `precedence` columns counts, by default that of the latest batch. Every `compact_every`
-    batches are folded into a snapshot, so that a read never has to merge more than that many.
+    `precedence` columns counts, by default that of the latest batch. Every `fan_in` batches
+    are compacted into one, every `fan_in` of those again, and so on. A read therefore opens
+    few folders, and a row is rewritten only a few times however long the job runs.
     """
 
     def __init__(
@@ -101,44 +106,52 @@ class UpsertTable:
         schema: str,
         key: Sequence[str],
         precedence: Sequence[str] = ("batch_no",),
-        compact_every: int = 16,
+        fan_in: int = 16,
     ) -> None:
-        self._snapshots = BatchFolder(spark, f"{path}/snapshots", schema)
-        self._upserts = BatchFolder(spark, f"{path}/upserts", schema)
-        self._key, self._precedence, self._compact_every = key, precedence, compact_every
+        self._tiers = [BatchFolder(spark, f"{path}/tier-{n}", schema) for n in range(_TIERS)]
+        self._key, self._precedence, self._fan_in = key, precedence, fan_in
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of `rows`, unless it has been started before."""
-        if not self._snapshots.batches() and not self._upserts.batches():
-            self._snapshots.append(rows, -1)
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Insert or replace `rows`, which hold each key at most once."""
-        self._upserts.append(rows, batch_no)
-        if batch_no and batch_no % self._compact_every == 0:
-            # The snapshot leaves this batch out, since a retry must see the table without it.
-            self._snapshots.append(self.read(before=batch_no), batch_no - 1)
-            # The generation before the new snapshot stays for readers that are under way.
-            self._snapshots.forget_before(batch_no - self._compact_every - 1)
-            self._upserts.forget_before(batch_no - self._compact_every)
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest snapshot and all later batches, or of those before a batch."""
-
-        def visible(folder: BatchFolder) -> list[int]:
-            return [number for number in folder.batches() if before is None or number < before]
-
-        base = visible(self._snapshots)[-1:]
-        later = [number for number in visible(self._upserts) if number > max(base, default=-1)]
-        upserts = self._upserts.read(later)
-        return upserts.union(self._snapshots.read(base)) if base else upserts
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, or its state before a batch."""
-        columns = self._upserts.columns
+        if not any(tier.batches() for tier in self._tiers):
+            self._tiers[-1].append(rows, -1)
+
+    def upsert(
+        self, rows: DataFrame, batch_no: int, note: Callable[[DataFrame], Any] | None = None
+    ) -> None:
+        """Insert or replace `rows`. `note` is as for `BatchFolder.append`."""
+        self._tiers[0].append(rows, batch_no, note)
+        # Compaction leaves this batch out, since a retry must see the table without it.
+        for level, (lower, upper) in enumerate(pairwise(self._tiers), start=1):
+            span = self._fan_in**level
+            if batch_no == 0 or batch_no % span:
+                break
+            parts = [number for number in lower.batches() if batch_no - span <= number < batch_no]
+            upper.append(self._merge(lower.read(parts)), batch_no - 1)
+            # What was compacted just now stays a while longer, for reads that are under way.
+            lower.forget_before(batch_no - span)
+
+    def note(self, batch_no: int) -> Any:
+        return self._tiers[0].note(batch_no)
+
+    def versions(self, before: float = math.inf) -> DataFrame:
+        """The stored rows, superseded ones included, of all batches or those before one."""
+        parts, covered = [], -math.inf
+        for tier in reversed(self._tiers):
+            if numbers := [number for number in tier.batches() if covered < number < before]:
+                parts.append(tier.read(numbers))
+                covered = numbers[-1]
+        return reduce(lambda left, right: left.union(right), parts or [self._tiers[0].read([])])
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table, or its state before a recent batch."""
+        return self._merge(self.versions(before))
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        columns = self._tiers[0].columns
         others = [name for name in columns if name not in (*self._key, *self._precedence)]
         winner = F.max(F.struct(*self._precedence, *others)).alias("winner")
-        merged = self.versions(before).groupBy(*self._key).agg(winner)
+        merged = versions.groupBy(*self._key).agg(winner)
         return merged.select(*self._key, "winner.*").select(*columns)
 
 

@@ -13,13 +13,10 @@ from pulsekeep.session import overriding
 from pulsekeep.sources.logs import Source
 from pulsekeep.sources.paths import SharedPath
 
-# On a mounted disk a plain rename is atomic, while the default way starts a process per file.
-_MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_RENAMING_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 def start_query(
@@ -38,8 +35,11 @@ def start_query(
     """
     spark = stream.sparkSession
     trigger = {"availableNow": True} if bounded else {"processingTime": "0 seconds"}
-    defaults = _MOUNTED_DISK_SETTINGS if SharedPath(spark, checkpoint).is_local() else {}
-    with overriding(spark, {**defaults, **(settings or {})}):
+    settings = dict(settings or {})
+    # On a mounted disk a plain rename is atomic, while the default starts a process per file.
+    if SharedPath(spark, checkpoint).is_local() and not spark.conf.get(_FILE_MANAGER_SETTING, None):
+        settings[_FILE_MANAGER_SETTING] = _RENAMING_FILE_MANAGER
+    with overriding(spark, settings):
         return (
             stream.writeStream.queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
             .outputMode(output_mode)

@@ -16,6 +16,7 @@ from pulsekeep.functions.wire import STATUS_FIELDS
 from pulsekeep.model import HEALTHY, STATUS_SCHEMA, STATUSES, UNHEALTHY
 from pulsekeep.operators.changes import along_timeline, newest_changes, valid_changes
 from pulsekeep.operators.messages import triage_statuses
+from pulsekeep.primitives.joins import lookup, memory_bytes
 from pulsekeep.primitives.ordered import Fold
 from pulsekeep.sources.stores import BatchFolder, UpsertTable
 from pulsekeep.streaming.base import FollowerJob, cached
@@ -89,16 +90,13 @@ class StatusIntervalTable(ChangeFollower):
         )
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
+        touched = _TouchedMachines(changes)
         # An interval that ended before its machine's earliest new change stays as it is.
-        stored = (
-            self._table.versions(before=batch_no)
-            .join(_earliest_per_machine(changes), "machine_name")
-            .selectExpr(
-                "machine_name",
-                "valid_from AS last_status_change_time",
-                "status",
-                "valid_to < earliest AS settled",
-            )
+        stored = touched.join(self._table.versions(before=batch_no)).selectExpr(
+            "machine_name",
+            "valid_from AS last_status_change_time",
+            "status",
+            "valid_to < earliest AS settled",
         )
         with cached(_unsettled(changes, stored)) as reopened:
             self._table.upsert(self._intervals(reopened), batch_no)
@@ -141,7 +139,7 @@ class SustainedOutageAlerts(ChangeFollower):
     ) -> None:
         super().__init__(spark, output, checkpoint)
         self._patience_ms = patience_ms
-        self._recoveries = BatchFolder(spark, f"{output}/recoveries", STATUS_SCHEMA)
+        self._recoveries = UpsertTable(spark, f"{output}/recoveries", STATUS_SCHEMA, STATUS_FIELDS)
         self.failures = UpsertTable(
             spark,
             f"{output}/failures",
@@ -151,17 +149,15 @@ class SustainedOutageAlerts(ChangeFollower):
         )
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
+        touched = _TouchedMachines(changes)
         was_ms = self._recoveries.note(batch_no - 1) if batch_no else None
-        newest_ms = F.unix_millis(F.max("last_status_change_time"))
-        now_ms = changes.agg(F.greatest(newest_ms, F.lit(was_ms))).first()[0]
+        now_ms = max((ms for ms in (was_ms, touched.newest_ms) if ms is not None), default=None)
         status = F.col("status")
-        self._recoveries.append(changes.where(status == HEALTHY), batch_no, note=lambda _: now_ms)
+        self._recoveries.upsert(changes.where(status == HEALTHY), batch_no, note=lambda _: now_ms)
 
         # A stored failure can change if its machine has news or if it has not come due yet.
-        touched = _earliest_per_machine(changes)
         stored = (
-            self.failures.versions(before=batch_no)
-            .join(touched, "machine_name", "left")
+            touched.join(self.failures.versions(before=batch_no), "left")
             .where(F.isnotnull("earliest") | (F.unix_millis("due_at") >= F.lit(was_ms)))
             .selectExpr(
                 "machine_name",
@@ -170,13 +166,9 @@ class SustainedOutageAlerts(ChangeFollower):
                 "state = 'withdrawn' OR resolved_at < earliest AS settled",
             )
         )
-        recoveries = (
-            self._recoveries.read()
-            .join(touched, "machine_name")
-            .where("last_status_change_time >= earliest")
-            .select(*STATUS_FIELDS)
-        )
-        events = changes.where(status == UNHEALTHY).union(recoveries)
+        recoveries = touched.join(self._recoveries.versions())
+        relevant = recoveries.where("last_status_change_time >= earliest").select(*STATUS_FIELDS)
+        events = changes.where(status == UNHEALTHY).union(relevant)
         with cached(_unsettled(events, stored)) as reopened:
             self.failures.upsert(self._judged(reopened, now_ms), batch_no)
 
@@ -205,8 +197,17 @@ class SustainedOutageAlerts(ChangeFollower):
         )
 
 
-def _earliest_per_machine(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("machine_name").agg(F.min("last_status_change_time").alias("earliest"))
+class _TouchedMachines:
+    """The machines of a batch of changes, each with the time of its `earliest` one."""
+
+    def __init__(self, changes: DataFrame) -> None:
+        time = "last_status_change_time"
+        self._machines = changes.groupBy("machine_name").agg(F.min(time).alias("earliest"))
+        extent = changes.agg(F.unix_millis(F.max(time)), memory_bytes(changes))
+        self.newest_ms, self._size_bound = extent.first()
+
+    def join(self, stored: DataFrame, how: str = "inner") -> DataFrame:
+        return lookup(stored, self._machines, ["machine_name"], how, self._size_bound)
 
 
 def _unsettled(changes: DataFrame, stored: DataFrame) -> DataFrame:

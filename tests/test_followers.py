@@ -160,6 +160,19 @@ def test_no_copy_gets_through_a_restart(spark, run_with_crash):
     assert rows_of(job.quarantine.read(), "sequence_number", "body") == [(3, b"oops")]
 
 
+def test_each_heartbeat_of_the_sample_data_is_a_copy_from_its_first_batch(spark, data_dir):
+    query = f"""
+        WITH {sql.statement("shared/logged_heartbeats")}
+        SELECT machine_name, machine_time, batch_id, enqueued_time FROM logged_heartbeats
+        WHERE machine_name IS NOT NULL AND machine_time IS NOT NULL
+        QUALIFY batch_id = min(batch_id) OVER (PARTITION BY machine_name, machine_time)
+    """
+    copies = {tuple(row.values()) for row in run_sql(query, data_dir).to_pylist()}
+    unique = rows_of(followers.heartbeat_dedup_stream(spark, data_dir))
+    assert set(unique) <= copies
+    assert [row[:2] for row in unique] == sorted({copy[:2] for copy in copies})
+
+
 def test_few_counters_find_heavy_senders_among_many_names(spark, run_with_crash):
     rng = random.Random(5)
     senders = [

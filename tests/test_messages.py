@@ -16,7 +16,10 @@ HEARTBEAT_BODIES = {
     b' {\n"machine_time" : "x", "x":{"machine_name":"b"}, "machine_name":" a"} ': (" a", "x"),
     b'{"machine_name":"\\u00e9\\t\\\\"}': ("é\t\\", None),
     b'{"machine_name":"a\xff"}': ("a�", None),
-    b'{"machine_name":""}': ("", None),
+    b'{"machine_name":"\xe2\x82","machine_time":"\xff"}': ("�", "�"),
+    b'{"machine_name":"a\\"","machine_time":"x"}': ('a"', "x"),
+    b'{"machine_name":"a","machine_time":"\t"}': (None, None),
+    b'{"machine_name":"","machine_time":""}': ("", ""),
     b'{"machine_name":7,"machine_time":[1, {"a": true}]}': ("7", '[1,{"a":true}]'),
     b'{"machine_name":null,"machine_time":"x"}': (None, "x"),
     b'{"machine_name":"a","unparsed":"x","_corrupt_record":"x"}': ("a", None),

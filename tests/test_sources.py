@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pulsekeep.sources.logs import EARLIEST, LATEST, FolderLog, KafkaLog, parse_start
+from pulsekeep.sources.logs import EARLIEST, LATEST, ConnectorLog, FolderLog, KafkaLog, parse_start
 from pulsekeep.sources.recording import playback
 from pulsekeep.sources.stores import BatchFolder, UpsertTable, append_missing
 from pulsekeep.streaming.base import start_query
@@ -35,10 +35,10 @@ def test_failed_write_leaves_no_batch(spark, tmp_path):
 
 
 def test_upsert_table_compacts_and_can_repeat_any_batch(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
     expected = {"seeded": 0, None: 99}
     table.seed(frame(spark, expected.items(), PAIRS))
-    for batch_no in range(7):
+    for batch_no in range(10):
         changed = {None: -batch_no, f"k{batch_no % 3}": batch_no}
         for _attempt in range(2):
             table.upsert(frame(spark, changed.items(), PAIRS), batch_no)
@@ -46,7 +46,8 @@ def test_upsert_table_compacts_and_can_repeat_any_batch(spark, tmp_path):
         expected |= changed
     table.seed(frame(spark, [("too late", 1)], PAIRS))
     assert dict(rows_of(table.read())) == expected
-    assert len(list(tmp_path.glob("*/batch_no=*"))) == 5
+    assert rows_of(table.versions().select("batch_no").distinct()) == [(-1,), (7,), (8,), (9,)]
+    assert len(list(tmp_path.glob("tier-0/batch_no=*"))) == 4
 
 
 def test_batches_of_an_earlier_run_are_never_removed(spark, tmp_path):
@@ -65,7 +66,7 @@ def test_append_missing_matches_null_keys(spark, tmp_path):
 
 
 def test_folder_log_numbers_without_holes_and_keeps_keys_in_order(spark, tmp_path):
-    keys = [None, *map(str, range(20))]
+    keys = list(map(str, range(20)))
     for batch_no in (0, 1, 1, 2):
         rows = [(key, f"{key} {batch_no}") for key in keys[batch_no:]]
         messages = frame(spark, rows, "key string, body string")
@@ -80,6 +81,12 @@ def test_folder_log_numbers_without_holes_and_keeps_keys_in_order(spark, tmp_pat
     assert all(found == list(range(len(found))) for found in [*numbers.values(), *places.values()])
 
 
+def test_folder_log_spreads_messages_without_a_key(spark, tmp_path):
+    log = FolderLog(spark, str(tmp_path))
+    log.publish(frame(spark, [(None, str(n)) for n in range(200)], "key string, body string"), 0)
+    assert log.read().select("partition_id").distinct().count() == 8
+
+
 def test_playback_gives_one_micro_batch_per_recorded_batch(spark, tmp_path):
     batch_id = F.when(F.col("id") == 7, 10).when(F.col("id") % 5 == 0, -2).otherwise(9)
     log = spark.range(0, 1_000, numPartitions=6).select(
@@ -101,7 +108,19 @@ def test_playback_gives_one_micro_batch_per_recorded_batch(spark, tmp_path):
 
 def test_combining_leaves_one_row_per_key_and_task(spark):
     rows = spark.range(0, 60_000, numPartitions=2).withColumn("key", F.lit(None).cast("string"))
-    assert rows_of(combine_in_task(rows, ["key"], {"id": "max"})) == [(None, 29_999), (None, 59_999)]
+    combined = combine_in_task(rows, ["key"], {"id": "max"})
+    assert rows_of(combined) == [(None, 29_999), (None, 59_999)]
+
+
+def test_any_connector_can_be_followed_from_a_time_and_published_to(spark, tmp_path):
+    columns = ("'0'", "value", "timestamp", "string(value)")
+    options = {"rowsPerBatch": "2", "startTimestamp": str(ORIGIN_MS)}
+    source = ConnectorLog(spark, "rate-micro-batch", options, columns)
+    sink = ConnectorLog(spark, "json", {"path": f"{tmp_path}/out"})
+    for run, start in enumerate([at(0), at(1), LATEST]):
+        messages = source.follow(start).select(F.col("body").cast("string"))
+        start_query(messages, sink.publish, "test", f"{tmp_path}/{run}", True).awaitTermination()
+    assert rows_of(spark.read.json(f"{tmp_path}/out")) == [("0",), ("1",)]
 
 
 def test_kafka_positions_and_envelopes(spark):
@@ -116,6 +135,8 @@ def test_kafka_positions_and_envelopes(spark):
     schema = "partition bigint, offset bigint, timestamp timestamp, value binary"
     records = frame(spark, [(3, 7, at(0), b"{}")], schema)
     assert rows_of(log.to_envelopes(records)) == [("3", 7, at(0), b"{}", None)]
+    sent = log.to_records(frame(spark, [("a", "{}")], "key string, body string"))
+    assert rows_of(sent, "topic", "key", "value") == [("beats", "a", "{}")]
 
 
 def test_start_positions_are_read_from_text():
