@@ -7,9 +7,9 @@ settings AS (
     )
 ),
 arrivals AS (
-    SELECT run, grace_ms, machine_name, ms,
-           dense_rank() OVER (PARTITION BY run ORDER BY floor(ms / slot_ms)) - 1 AS batch_no
-    FROM (SELECT *, unnest((SELECT list(run) FROM settings)) AS run FROM heard)
+    SELECT run, grace_ms, machine_name, greatest(h.ms, 1) AS ms,
+           dense_rank() OVER (PARTITION BY run ORDER BY floor(h.ms / slot_ms)) - 1 AS batch_no
+    FROM (SELECT *, unnest((SELECT list(run) FROM settings)) AS run FROM heard) h
     JOIN settings USING (run)
 ),
 {{liveness_rules}}

@@ -170,9 +170,12 @@ def append_missing(
         if dated_by:
             rows, stored = _narrow_to_overlap(rows, stored, key, *dated_by)
         rows = join_on(rows, stored.select(*key).distinct(), key, "anti")
-    # Rebalancing gathers a small date in one file and spreads a large one over many tasks.
-    dates = dated_by[1:] if dated_by else ()
-    rows.hint("rebalance", *dates).write.mode("append").partitionBy(*dates).parquet(path)
+    if dated_by:
+        # Ranges of time keep a small date in few files and spread a large one over many tasks.
+        time, date = dated_by
+        rows.repartitionByRange(time, *key).write.partitionBy(date).parquet(path, mode="append")
+    else:
+        rows.write.parquet(path, mode="append")
 
 
 def _narrow_to_overlap(
