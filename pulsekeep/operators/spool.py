@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.times import slot_of
 from pulsekeep.model import SEND_INTERVAL_MS
 from pulsekeep.operators.beats import named_times
-from pulsekeep.primitives.joins import fits_broadcast, memory_bytes
-from pulsekeep.workspace import checkpoint_and_measure
+from pulsekeep.primitives.joins import prefilter
+from pulsekeep.workspace import checkpoint
 
 ADDED = "added"
 DELIVERED = "delivered"
 OUT_OF_RANGE = "out_of_range"
 
+# Ticks come in bursts, so a short list of stretches tells which heartbeats are near any.
+_CELLS_PER_STRETCH = 8
+
 
 def classify_ticks(
     spool: DataFrame, heartbeats: DataFrame, tolerance_ms: int = SEND_INTERVAL_MS // 2
@@ -27,12 +30,13 @@ def classify_ticks(
     at_ms, cell_ms = F.col("at_ms"), max(2 * tolerance_ms, 1)
     cell_key = ["machine_name", "cell"]
     cells = F.array(slot_of(at_ms - tolerance_ms, cell_ms), slot_of(at_ms + tolerance_ms, cell_ms))
-    ticks = named_times(spool, "machine_time").drop("minute_ms").distinct()
+    ticks = checkpoint(named_times(spool, "machine_time").drop("minute_ms").distinct())
     probes = ticks.withColumn("cell", F.explode(cells))
-    probes, size = checkpoint_and_measure(probes, bytes=memory_bytes(probes))
-    heard = named_times(heartbeats).withColumn("cell", slot_of(at_ms, cell_ms))
-    if fits_broadcast(spool.sparkSession, size["bytes"]):
-        heard = heard.join(F.broadcast(probes.select(*cell_key)), cell_key, "semi")
+    heard = prefilter(
+        named_times(heartbeats).withColumn("cell", slot_of(at_ms, cell_ms)),
+        probes,
+        ["machine_name", slot_of(F.col("cell"), _CELLS_PER_STRETCH)],
+    )
     edges = heard.groupBy(*cell_key).agg(
         F.min(at_ms).alias("first_ms"), F.max(at_ms).alias("last_ms")
     )

@@ -44,6 +44,19 @@ def lookup(
     return _salted_join(rows, table, on, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Spare a later shuffle the `rows` whose key is not `wanted`, if a broadcast can do that.
+
+    This is only a saving: rows with other keys may remain.
+    """
+    key_hash = F.xxhash64(*key)
+    hashes = wanted.select(key_hash.alias("_hash")).distinct()
+    hashes, size = checkpoint_and_measure(hashes, bytes=memory_bytes(hashes))
+    if not fits_broadcast(rows.sparkSession, size["bytes"]):
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_hash"), "semi")
+
+
 def memory_bytes(table: DataFrame) -> Column:
     """Aggregate: an upper estimate of the size of a table with flat columns as a hash table."""
     fixed = F.lit(32 + 16 * len(table.columns)).cast("bigint")

@@ -92,7 +92,8 @@ class FolderLog:
         self._folder.root.make_folder()
         reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", True)
         if self._files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+            # A cached listing that runs out would give a batch of fewer files.
+            reader = reader.options(maxFilesPerTrigger=self._files_per_batch, maxCachedFiles=0)
         return _since(reader.parquet(str(self._folder.root)), self.pin(start))
 
     def publish(self, messages: DataFrame, batch_no: int) -> None:

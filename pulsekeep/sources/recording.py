@@ -12,12 +12,13 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekeep.functions.times import SECOND_MS
 from pulsekeep.session import overriding, shuffle_partitions
 from pulsekeep.sources.logs import EARLIEST, FolderLog, Start
 from pulsekeep.sources.paths import SharedPath
@@ -26,6 +27,7 @@ from pulsekeep.workspace import new_folder
 _MIN_FILE_ROWS = 20_000
 _FILES_PER_CORE = 5
 _MIN_PARTITIONS = 2
+_ROWS_PER_EXTRA_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class Recording:
     batch_ids: tuple[int, ...]
     files_per_batch: int
     rows_per_file: int
+    created_s: int = field(default_factory=lambda: int(time.time()))
 
     @property
     def spark(self) -> SparkSession:
@@ -71,18 +74,18 @@ class Recording:
         """
         waiting, landing = self.folder / "waiting", self.folder / "landing"
         landing.make_folder()
-        due = set(self.batch_ids) & set(waiting.numbers())
+        due = set(waiting.numbers())
         if since is not None:
             recent = self.messages.where(F.col("enqueued_time") >= since).select("batch_id")
             due &= {row.batch_id for row in recent.distinct().collect()}
-        modified_ms = 0
-        for batch_id in sorted(due):
+        for modified_s, batch_id in enumerate(self.batch_ids, start=self.created_s):
+            if batch_id not in due:
+                continue
             batch = waiting / f"fetch={batch_id}"
             files = batch.names()
             fillers = [f"filler-{number}" for number in range(len(files), self.files_per_batch)]
-            modified_ms = max(modified_ms + 1, time.time_ns() // 1_000_000)
             for name in files + fillers:
-                (batch / name).touch(modified_ms)
+                (batch / name).touch(modified_s * SECOND_MS)
             batch.move_to(landing / f"fetch={batch_id}")
 
 
@@ -93,7 +96,8 @@ def playback(messages: DataFrame) -> Iterator[Recording]:
     Streams started in the block get no more state partitions than the batches can keep busy.
     """
     spark = messages.sparkSession
-    pieces = spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+    cores = spark.sparkContext.defaultParallelism
+    pieces = cores * _FILES_PER_CORE
     rows_per_file = max(messages.count() // pieces, _MIN_FILE_ROWS)
     folder = SharedPath(spark, new_folder(spark, "playback"))
     waiting = folder / "waiting"
@@ -108,8 +112,11 @@ def playback(messages: DataFrame) -> Iterator[Recording]:
         )
         batch_ids = tuple(waiting.numbers())
         files = max((len((waiting / f"fetch={b}").names()) for b in batch_ids), default=1)
-        partitions = min(shuffle_partitions(spark), max(files, _MIN_PARTITIONS))
+        recording = Recording(messages, folder, batch_ids, files, rows_per_file)
+        by_volume = recording.max_batch_rows // _ROWS_PER_EXTRA_PARTITION
+        useful = max(_MIN_PARTITIONS, min(files, cores), by_volume)
+        partitions = min(shuffle_partitions(spark), useful)
         with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            yield Recording(messages, folder, batch_ids, files, rows_per_file)
+            yield recording
     finally:
         folder.remove()
