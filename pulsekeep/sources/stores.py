@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pulsekeep.functions.times import utc_date
 from pulsekeep.primitives.joins import fits_broadcast, join_on, memory_bytes
@@ -31,8 +31,8 @@ class BatchFolder:
         self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
     ) -> None:
         self.root = SharedPath(spark, path)
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
+        self.columns = self._schema.fieldNames()
         self._format = file_format
         self._written: set[int] = set()
 
@@ -65,10 +65,11 @@ class BatchFolder:
         """The rows of all or some batches, with their `batch_no`."""
         numbers = self.batches() if batches is None else list(batches)
         if not numbers:
-            return self._reader().load([]).withColumn("batch_no", F.lit(None).cast("bigint"))
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self.root.spark.range(0).select(*nulls, F.col("id").alias("batch_no"))
         root = str(self.root)
         paths = root if batches is None else [f"{root}/batch_no={number}" for number in numbers]
-        return self._reader().schema(f"{self._schema}, batch_no bigint").load(paths, basePath=root)
+        return self._reader().load(paths, basePath=root)
 
     def note(self, batch_no: int) -> Any:
         return (self._batch_path(batch_no) / _NOTE).read_json()
@@ -87,7 +88,8 @@ class BatchFolder:
         return self.root / f"batch_no={batch_no}"
 
     def _reader(self) -> DataFrameReader:
-        return self.root.spark.read.format(self._format).schema(self._schema)
+        schema = StructType([*self._schema, StructField("batch_no", LongType())])
+        return self.root.spark.read.format(self._format).schema(schema)
 
 
 class UpsertTable:

@@ -1,8 +1,7 @@
 """Tables kept from the status feed whose content does not depend on the order of arrival.
 
 A change may come days late, so there is no watermark and the history lives in the tables,
-not in streaming state. Each batch reworks only what it can affect and stores only the rows
-that it changes.
+not in streaming state. Each batch reworks and stores only the rows that it can affect.
 """
 
 from abc import abstractmethod
