@@ -14,7 +14,7 @@ from pulsekeep.model import HEARTBEAT_SCHEMA, POSITION, STATUS_SCHEMA
 from pulsekeep.operators.messages import to_heartbeats, triage_statuses
 from pulsekeep.operators.spool import ADDED, OUT_OF_RANGE, classify_ticks
 from pulsekeep.sources.paths import SharedPath
-from pulsekeep.sources.stores import append_missing
+from pulsekeep.sources.stores import append_missing, append_missing_by_date
 from pulsekeep.workspace import checkpoint
 
 
@@ -79,8 +79,7 @@ class HeartbeatArchive:
 
     def _add(self, heartbeats: DataFrame, load_id: str) -> None:
         rows = self._as_stored(heartbeats, load_id)
-        key = ["event_time", "machine_name"]
-        append_missing(rows, self._table, key, dated_by=("event_time", "event_date"))
+        append_missing_by_date(rows, self._table, ["machine_name"], "event_time", "event_date")
 
     @staticmethod
     def _as_stored(heartbeats: DataFrame, load_id: str | None) -> DataFrame:
@@ -127,7 +126,8 @@ class StatusChangelog:
             .groupBy(*STATUS_FIELDS)
             .agg(utc_date(F.unix_millis(time)).alias("change_date"), origin.alias("origin"))
         )
-        append_missing(changes, self._table, STATUS_FIELDS, dated_by=(time, "change_date"))
+        series = ["machine_name", "status"]
+        append_missing_by_date(changes, self._table, series, time, "change_date")
 
     def read(self) -> DataFrame:
         schema = f"{STATUS_SCHEMA}, origin string, change_date date"

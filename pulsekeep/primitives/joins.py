@@ -39,7 +39,7 @@ def lookup(
     if table_bytes is None:
         table, size = checkpoint_and_measure(table, bytes=memory_bytes(table))
         table_bytes = size["bytes"]
-    if fits_broadcast(rows.sparkSession, table_bytes):
+    if _fits_broadcast(rows.sparkSession, table_bytes):
         return join_on(rows, F.broadcast(table), on, how)
     return _salted_join(rows, table, on, how)
 
@@ -52,7 +52,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -
     key_hash = F.xxhash64(*key)
     hashes = wanted.select(key_hash.alias("_hash")).distinct()
     hashes, size = checkpoint_and_measure(hashes, bytes=memory_bytes(hashes))
-    if not fits_broadcast(rows.sparkSession, size["bytes"]):
+    if not _fits_broadcast(rows.sparkSession, size["bytes"]):
         return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("_hash"), "semi")
 
@@ -65,7 +65,7 @@ def memory_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row), F.lit(0))
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+def _fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 

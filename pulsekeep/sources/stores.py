@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from pulsekeep.functions.times import utc_date
-from pulsekeep.primitives.joins import fits_broadcast, join_on, memory_bytes
+from pulsekeep.functions.times import slot_of, utc_date
+from pulsekeep.primitives.joins import join_on, prefilter
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.workspace import checkpoint_and_measure
 
 _NOTE = "_note.json"
 _TIERS = 5
+_NEARBY_US = 10_000_000
 
 
 class BatchFolder:
@@ -157,40 +158,38 @@ class UpsertTable:
         return merged.select(*self._key, "winner.*").select(*columns)
 
 
-def append_missing(
-    rows: DataFrame, path: str, key: Sequence[str], dated_by: tuple[str, str] | None = None
-) -> None:
+def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     """Append those `rows`, distinct by `key`, that the Parquet table at `path` lacks.
 
-    A write that broke off half way is thus completed by the next call. `dated_by` names a
-    time column of the key and the column with its UTC date. The table is then divided by
-    that date, and only the stretch of time that `rows` span is read.
+    A write that broke off half way is thus completed by the next call.
     """
-    spark = rows.sparkSession
-    if SharedPath(spark, path).exists():
-        stored = spark.read.schema(rows.schema).parquet(path)
-        if dated_by:
-            rows, stored = _narrow_to_overlap(rows, stored, key, *dated_by)
+    if (stored := _stored(rows, path)) is not None:
         rows = join_on(rows, stored.select(*key).distinct(), key, "anti")
-    if dated_by:
-        # Ranges of time keep a small date in few files and spread a large one over many tasks.
-        time, date = dated_by
-        rows.repartitionByRange(time, *key).write.partitionBy(date).parquet(path, mode="append")
-    else:
-        rows.write.parquet(path, mode="append")
-
-
-def _narrow_to_overlap(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], time: str, date: str
-) -> tuple[DataFrame, DataFrame]:
-    """Compute `rows` once, and drop `stored` rows that cannot match before they are shuffled."""
-    time_us = F.unix_micros(time)
-    rows, extent = checkpoint_and_measure(
-        rows, first=F.min(time_us), last=F.max(time_us), bytes=memory_bytes(rows)
-    )
-    ends = [F.timestamp_micros(F.lit(extent[end]).cast("bigint")) for end in ("first", "last")]
-    dates = [utc_date(F.unix_millis(end)) for end in ends]
-    stored = stored.where(F.col(date).between(*dates) & F.col(time).between(*ends))
-    if fits_broadcast(rows.sparkSession, extent["bytes"]):
-        stored = join_on(stored, F.broadcast(rows.select(*key)), key, "semi")
-    return rows, stored
+    rows.write.parquet(path, mode="append")
+
+
+def append_missing_by_date(
+    rows: DataFrame, path: str, series: Sequence[str], time: str, date: str
+) -> None:
+    """Like `append_missing`, for a large table that is divided by `date`, the UTC date of `time`.
+
+    The key is the `series` columns and `time`, none of them null. Only the stretch of time
+    that `rows` span is read, and of that only what lies near one of them is shuffled.
+    """
+    key, time_us = [time, *series], F.unix_micros(time)
+    if (stored := _stored(rows, path)) is not None:
+        rows, span = checkpoint_and_measure(rows, first=F.min(time_us), last=F.max(time_us))
+        ends = [F.timestamp_micros(F.lit(span[end]).cast("bigint")) for end in ("first", "last")]
+        dates = [utc_date(F.unix_millis(end)) for end in ends]
+        overlap = stored.where(F.col(date).between(*dates) & F.col(time).between(*ends))
+        nearby = prefilter(overlap, rows, [*series, slot_of(time_us, _NEARBY_US)])
+        rows = rows.join(nearby.select(*key).distinct(), key, "anti")
+    # Ranges of time keep a small date in few files and spread a large one over many tasks.
+    rows.repartitionByRange(*key).write.partitionBy(date).parquet(path, mode="append")
+
+
+def _stored(like: DataFrame, path: str) -> DataFrame | None:
+    spark = like.sparkSession
+    if not SharedPath(spark, path).exists():
+        return None
+    return spark.read.schema(like.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulsekeep.primitives.components import component_roots
-from pulsekeep.primitives.joins import BROADCAST_LIMIT_SETTING, join_on, lookup
+from pulsekeep.primitives.joins import BROADCAST_LIMIT_SETTING, join_on, lookup, prefilter
 from pulsekeep.primitives.ordered import SINGLE_CHUNK_SETTING, Fold, fill_range, running
 from pulsekeep.primitives.ranks import percentile, rank_histogram
 from pulsekeep.primitives.runs import consecutive_runs
@@ -82,6 +82,14 @@ def test_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark):
         assert largest_task_share(lookup(rows, spark.range(9).toDF("key"), ["key"])) <= 0.5
 
 
+@pytest.mark.parametrize("settings, kept", [({}, [None, "a"]), (NO_SHORTCUTS, [None, "a", "b"])])
+def test_prefilter_never_loses_a_wanted_row(spark, settings, kept):
+    rows = frame(spark, [(None,), ("a",), ("b",)], "key string")
+    wanted = frame(spark, [(None,), ("a",), ("a",), ("c",)], "key string")
+    with overriding(spark, settings):
+        assert rows_of(prefilter(rows, wanted, ["key"])) == [(key,) for key in kept]
+
+
 def test_runs_cover_exactly_the_numbers_given(spark):
     rng = random.Random(1)
     extremes = {-(2**63), 2**63 - 1, *range(-130, 63), *range(65, 128), *range(192, 255)}
