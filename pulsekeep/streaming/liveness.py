@@ -55,9 +55,11 @@ def track_liveness(
     events = events.withColumn("signal", F.lit(None).cast("string"))
     if signals is not None:
         events = events.unionByName(signals)
-    name = F.col("machine_name")
+    name, event_ms = F.col("machine_name"), F.unix_millis("event_time")
     changes = (
-        events.withColumn("event_ms", F.coalesce(F.unix_millis("event_time"), F.lit(_NEVER_SEEN)))
+        # Watermarks are whole milliseconds, so the times compared with them must be too.
+        events.withColumn("event_time", F.timestamp_millis(event_ms))
+        .withColumn("event_ms", F.coalesce(event_ms, F.lit(_NEVER_SEEN)))
         .withColumn("key", F.pmod(F.xxhash64(name), F.lit(state_groups)) if state_groups else name)
         .withWatermark("event_time", f"{rules.delay_ms} milliseconds")
         .groupBy("key")

@@ -1,5 +1,6 @@
 """The liveness rules applied one batch and one machine at a time."""
 
+import math
 import random
 
 from pulsekeep.model import DEFAULT_RULES, HEALTHY, INITIALIZING, UNHEALTHY, LivenessRules
@@ -14,7 +15,8 @@ def expected_changes(
     """(batch number, machine, status) for batches of (machine, time); no batch is added."""
     status, seen, deadline, changes = {}, {}, {}, []
     watermark = cutoff = -ORIGIN_MS
-    for number, batch in enumerate(batches):
+    for number, rows in enumerate(batches):
+        batch = [(name, math.floor(ms)) for name, ms in rows]
         for name in {name for name, _ in batch} | set(status):
             times = [ms for sender, ms in batch if sender == name and ms > cutoff]
             before = status.get(name)

@@ -3,8 +3,10 @@
 import json
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pulsekeep.model import HEALTHY, INITIALIZING, STATUSES, UNHEALTHY, LivenessRules
 from pulsekeep.operators.messages import decode_statuses
@@ -27,7 +29,7 @@ SCENARIOS = {
     ),
     "promotion takes a second batch": ("a@0 a@500 a@1000", "0aI 1aU"),
     "late means at or before the previous watermark": (
-        "a@0 | a@100000 p@-40000 | a@100500 q@-30000 r@-29999 | a@101000 s@70000 u@70001",
+        "a@0 | a@100000 p@-40000 | a@100500 q@-30000 r@-29999 | a@101000 s@70000.9 u@70001",
         "0aI 1aH 1pI 2pU 2rI 3uI",
     ),
     "a heartbeat beats an overdue deadline": ("a@0 | a@500 | a@5000 | a@5500", "0aI 1aH"),
@@ -35,7 +37,7 @@ SCENARIOS = {
 
 
 def parse_batches(text: str) -> list[list[tuple]]:
-    return [[(beat[0], int(beat[2:])) for beat in batch.split()] for batch in text.split("|")]
+    return [[(beat[0], float(beat[2:])) for beat in batch.split()] for batch in text.split("|")]
 
 
 def parse_changes(text: str) -> list[tuple]:
@@ -84,6 +86,26 @@ def test_expired_machine_leaves_no_state(spark, tmp_path):
     assert [row.value.groupState.names for row in state.collect()] == [["a"]]
 
 
+def test_restart_repeats_only_the_unfinished_batch(spark, tmp_path):
+    batches, changes = SCENARIOS["deadline is exceeded, not just reached"]
+    offered = []
+
+    def publish_then_crash_once(messages, batch_no):
+        job.sink.publish(messages, batch_no)
+        offered.append(batch_no)
+        if offered == [0, 1, 2, 3, 4]:
+            raise RuntimeError("planned crash")
+
+    with playback(heartbeat_log(spark, parse_batches(batches))) as recording:
+        job = new_job(recording, tmp_path, fleet_size=10)
+        flaky = replace(job, sink=SimpleNamespace(publish=publish_then_crash_once))
+        with pytest.raises(StreamingQueryException, match="planned crash"):
+            flaky.catch_up()
+        replace(flaky, fleet_size=10**9).catch_up()
+    assert offered == [0, 1, 2, 3, 4, 4, 5, 6, 7]
+    assert published(job) == parse_changes(changes)
+
+
 def test_latest_skips_the_backlog_and_the_checkpoint_then_wins(spark, tmp_path):
     arrive(spark, tmp_path, "o@0")
     log = FolderLog(spark, f"{tmp_path}/log")
