@@ -1,6 +1,6 @@
 """Groups of machines that send alike, so that each group can get its own settings."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,18 @@ _NOISE = 1e-12
 def sending_profiles(heartbeats: DataFrame, min_gaps: int = 50) -> DataFrame:
     """Each machine's pace, jitter and share of gaps beyond the grace period."""
     gap_ms = F.col("gap_ms")
-    profiles = beat_gaps(heartbeats).groupBy("machine_name").agg(
-        F.count(gap_ms).alias("gaps"),
-        F.avg(F.log(gap_ms)).alias("log_mean"),
-        F.stddev_pop(F.log(gap_ms)).alias("log_spread"),
-        F.avg((gap_ms > GRACE_MS).cast("double")).alias("long_share"),
+    return (
+        beat_gaps(heartbeats)
+        .groupBy("machine_name")
+        .agg(
+            F.count(gap_ms).alias("gaps"),
+            F.avg(F.log(gap_ms)).alias("log_mean"),
+            F.stddev_pop(F.log(gap_ms)).alias("log_spread"),
+            F.avg((gap_ms > GRACE_MS).cast("double")).alias("long_share"),
+        )
+        .where(F.col("gaps") >= min_gaps)
+        .drop("gaps")
     )
-    return profiles.where(F.col("gaps") >= min_gaps).drop("gaps")
 
 
 def behaviour_clusters(profiles: DataFrame, clusters: int = 4, attempts: int = 2) -> DataFrame:
@@ -43,7 +48,7 @@ def behaviour_clusters(profiles: DataFrame, clusters: int = 4, attempts: int = 2
     kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=200, predictionCol="cluster_no")
     models = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
 
-    def quality(model):
+    def quality(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
     return max(models, key=quality).transform(points).drop("features")

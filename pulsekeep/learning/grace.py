@@ -1,6 +1,6 @@
 """A timeout for each machine, learned from its own sending habits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.model import GRACE_MS
@@ -32,7 +32,7 @@ def adaptive_grace(
     over_percentile = (train_gaps < min_gaps) | (F.col("below") * 100 >= train_gaps * percent)
     learned_ms = F.when(F.sum("count") >= min_gaps, percentile("gap_ms", percent))
 
-    def alarms(condition):
+    def alarms(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("tests")).otherwise(0))
 
     return (

@@ -21,6 +21,10 @@ _ALIVE_WITHIN_MS = SECOND_MS
 _HABIT_MARKS = 60
 _OUTCOME_KNOWN_AFTER_MS = MARK_MS + SILENCE_MS
 
+# A machine without a past is taken to pause once in a thousand gaps.
+_PRIOR_SILENCES = 0.1
+_PRIOR_GAPS = 100
+
 
 def predict_silences(heartbeats: DataFrame, train_percent: int = 70) -> DataFrame:
     """Train on the first `train_percent` of the time span and score every later case.
@@ -79,7 +83,7 @@ def silence_cases(heartbeats: DataFrame) -> DataFrame:
     )
     habit = F.try_divide(log_sum, gaps)
 
-    def slower_than_habit(value):
+    def slower_than_habit(value: Column) -> Column:
         return F.least(F.greatest(value - habit, F.lit(0.0)), F.lit(1.0))
 
     # A silence is listed in the period in which it ends, at most two rows on; the one after
@@ -98,7 +102,7 @@ def silence_cases(heartbeats: DataFrame) -> DataFrame:
         slower_than_habit(F.try_divide("log_sum", "gaps")).alias("slowdown"),
         slower_than_habit(F.col("last_log_gap")).alias("last_slowdown"),
         ((mark_ms - last_ms) / SECOND_MS).alias("quiet_s"),
-        F.log((silences + 0.1) / (gaps + 100)).alias("silence_rate"),
+        F.log((silences + _PRIOR_SILENCES) / (gaps + _PRIOR_GAPS)).alias("silence_rate"),
     )
     return cases.where(F.col("quiet_s") < _ALIVE_WITHIN_MS / SECOND_MS)
 

@@ -1,6 +1,6 @@
 """Who was sending when, and how regularly, from rows of `event_time` and `machine_name`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import MINUTE_MS, SECOND_MS, ceil_to, floor_to, slot_of
@@ -14,6 +14,8 @@ from pulsekeep.workspace import checkpoint
 SILENCE_MS = 2 * SECOND_MS
 GAP_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99, "p999_ms": 0.999}
 
+_SECONDS_PER_CHUNK = 86_400
+
 
 def latest_heartbeats(heartbeats: DataFrame) -> DataFrame:
     """Each machine's newest `event_time`. Works on a stream too, in update mode."""
@@ -28,11 +30,11 @@ def sessions(heartbeats: DataFrame, max_gap_ms: int = GRACE_MS) -> DataFrame:
     """
     times, cuts = F.col("times"), F.col("cuts")
 
-    def is_cut(index):
+    def is_cut(index: Column) -> Column:
         gap_ms = F.get(times, index) - F.get(times, index - 1)
         return F.coalesce(gap_ms > max_gap_ms, F.lit(True))
 
-    def piece(start, number):
+    def piece(start: Column, number: Column) -> Column:
         end = cuts[number + 1]
         return F.struct(
             times[start].alias("start_ms"),
@@ -131,8 +133,9 @@ def coverage(heartbeats: DataFrame, fill_minutes: int = 5) -> DataFrame:
 def live_machine_count(heartbeats: DataFrame, memory_s: int = 5) -> DataFrame:
     """Per second, the machines heard within the last `memory_s` seconds, and the turnover.
 
-    Only the seconds in which a machine appears or vanishes are counted; the number alive
-    is their running balance.
+    A machine's beats shrink to runs of seconds, of which a busy name has the fewest. Only
+    the seconds in which it appears or vanishes are counted; the number alive is their
+    running balance.
     """
     heard = named_times(heartbeats).withColumn(
         "second", slot_of(ceil_to(F.col("at_ms"), SECOND_MS), SECOND_MS)
@@ -156,7 +159,7 @@ def live_machine_count(heartbeats: DataFrame, memory_s: int = 5) -> DataFrame:
         turnover,
         [],
         ["second"],
-        chunk=86_400,
+        _SECONDS_PER_CHUNK,
         before={"was_live": Fold(F.sum, balance)},
         after={"next_second": Fold(F.min, "second")},
     ).withColumn("live", F.coalesce("was_live", F.lit(0)) + balance)

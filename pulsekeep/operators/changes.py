@@ -24,6 +24,7 @@ LEGAL_TRANSITIONS = (
 )
 
 TIMELINE_CHUNK_MS = DAY_MS
+_HOURS_PER_CHUNK = 24 * 365
 
 
 def valid_changes(statuses: DataFrame, *aggregates: Column) -> DataFrame:
@@ -131,8 +132,9 @@ def transition_audit(changes: DataFrame) -> DataFrame:
 def hourly_status_counts(changes: DataFrame) -> DataFrame:
     """The number of machines in each status at every full hour, quiet hours included.
 
-    Only a machine's last change before each hour matters. It moves the machine from one
-    count to another, and the counts are the running balance of these moves.
+    Only a machine's last change before each hour matters, so even a flapping one has at most
+    a row per hour. That change moves the machine from one count to another, and the counts
+    are the running balance of these moves.
     """
     hour = F.col("hour")
     last_changes = changes.groupBy(
@@ -140,7 +142,7 @@ def hourly_status_counts(changes: DataFrame) -> DataFrame:
     ).agg(ordinal_status(F.max("ordinal")).alias("status"))
     previous = F.lag("status").over(Window.partitionBy("machine_name").orderBy(hour))
 
-    def balance(status):
+    def balance(status: str) -> Column:
         arrivals = F.count_if(F.col("status") == status)
         return (arrivals - F.count_if(F.col("previous") == status)).alias(status.lower())
 
@@ -149,7 +151,7 @@ def hourly_status_counts(changes: DataFrame) -> DataFrame:
         last_changes.withColumn("previous", previous).groupBy(hour).agg(*map(balance, STATUSES)),
         [],
         ["hour"],
-        chunk=24 * 365,
+        _HOURS_PER_CHUNK,
         before={f"earlier_{name}": Fold(F.sum, name) for name in names},
         after={"next_hour": Fold(F.min, hour)},
     )

@@ -1,6 +1,6 @@
 """How the machines' own clocks compare with the broker's."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import MINUTE_MS, SECOND_MS
@@ -9,6 +9,8 @@ from pulsekeep.operators.messages import parse_heartbeats
 from pulsekeep.primitives.ordered import Fold, running
 from pulsekeep.primitives.ranks import percentile, rank_histogram
 
+_CHUNK_MS = 15 * SECOND_MS
+
 
 def clock_readings(envelopes: DataFrame) -> DataFrame:
     """Each distinct time that a machine reported, when it first reached the broker.
@@ -47,7 +49,7 @@ def clock_jumps(readings: DataFrame, tolerance_ms: int = SECOND_MS) -> DataFrame
     previous = {"previous": Fold(F.max, F.struct(*order))}
     jump_ms = F.col("skew_ms") - (F.col("previous.machine_ms") - F.col("previous.enqueued_ms"))
     return (
-        running(readings, ["machine_name"], order, 15 * SECOND_MS, previous)
+        running(readings, ["machine_name"], order, _CHUNK_MS, previous)
         .where(F.abs(jump_ms) > tolerance_ms)
         .select(
             "machine_name",
@@ -78,13 +80,13 @@ def clock_drift(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     )
     n = F.col("readings")
 
-    def from_origin(a):
+    def from_origin(a: str) -> Column:
         return F.col(a) - n * F.col(f"origin_{a}")
 
-    def mean(a):
+    def mean(a: str) -> Column:
         return from_origin(a).cast("double") / n
 
-    def covariance(a, b):
+    def covariance(a: str, b: str) -> Column:
         origin_a, origin_b = F.col(f"origin_{a}"), F.col(f"origin_{b}")
         products = F.col(a + b) - origin_a * F.col(b) - origin_b * from_origin(a)
         return products.cast("double") / n - mean(a) * mean(b)

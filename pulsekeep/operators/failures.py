@@ -17,6 +17,8 @@ from pulsekeep.primitives.ordered import Fold, running
 from pulsekeep.primitives.similarity import similar_pairs
 from pulsekeep.workspace import checkpoint
 
+_SLOTS_PER_CHUNK = 1 << 16
+
 
 def failure_times(statuses: DataFrame) -> DataFrame:
     """`machine_name` and `at_ms` of every failure."""
@@ -76,7 +78,8 @@ def mass_outages(
         .where((failed >= min_machines) & (failed * 100 >= fleet * min_percent))
     )
     # Adjacent slots keep the same distance to their rank.
-    ranked = running(alarming, [], ["slot"], 1 << 16, before={"rank": Fold(F.sum, F.lit(1))})
+    rank = {"rank": Fold(F.sum, F.lit(1))}
+    ranked = running(alarming, [], ["slot"], _SLOTS_PER_CHUNK, before=rank)
     incidents = ranked.select(slot, (slot - F.coalesce("rank", F.lit(0))).alias("incident"))
     machines = F.count_distinct("machine_name")
     return (

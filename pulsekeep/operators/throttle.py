@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import HOUR_MS, slot_of
@@ -49,24 +49,10 @@ def throttle_alerts(statuses: DataFrame, quiet_ms: int = HOUR_MS) -> DataFrame:
         .sortWithinPartitions("machine_name", "block")
         .mapInPandas(_link_blocks, f"{key}, quiet_until bigint, earlier_failures bigint")
     )
-
-    def step(chain, at_ms):
-        is_due = at_ms >= chain["quiet_until"]
-        notified = F.when(is_due, F.array_append(chain["notified"], chain["index"]))
-        return F.struct(
-            F.when(is_due, at_ms + quiet_ms).otherwise(chain["quiet_until"]).alias("quiet_until"),
-            (chain["index"] + 1).alias("index"),
-            notified.otherwise(chain["notified"]).alias("notified"),
-        )
-
-    start = F.struct(
-        "quiet_until", F.lit(0).alias("index"), F.array().cast("array<int>").alias("notified")
-    )
-    notified = F.aggregate("times", start, step, lambda chain: chain["notified"])
     earlier = F.col("earlier_failures")
     notifications = (
         blocks.join(entries, ["machine_name", "block"])
-        .withColumn("index", F.explode_outer(notified))
+        .withColumn("index", F.explode_outer(_notified_indexes(quiet_ms)))
         .select(
             "machine_name",
             F.timestamp_millis(F.get("times", F.col("index"))).alias("notified_at"),
@@ -74,6 +60,7 @@ def throttle_alerts(statuses: DataFrame, quiet_ms: int = HOUR_MS) -> DataFrame:
             (earlier + F.size("times")).alias("block_end"),
         )
     )
+    # By now a machine has at most one row per quiet time.
     machine = Window.partitionBy("machine_name")
     next_rank = F.coalesce(
         F.lead("rank").over(machine.orderBy("rank")), F.max("block_end").over(machine)
@@ -83,6 +70,24 @@ def throttle_alerts(statuses: DataFrame, quiet_ms: int = HOUR_MS) -> DataFrame:
     ).dropna(subset=["silenced"])
 
 
+def _notified_indexes(quiet_ms: int) -> Column:
+    """Which of a block's `times` are notified, given that it is entered `quiet_until`."""
+
+    def step(chain: Column, at_ms: Column) -> Column:
+        is_due = at_ms >= chain["quiet_until"]
+        notified = F.when(is_due, F.array_append(chain["notified"], chain["index"]))
+        return F.struct(
+            F.when(is_due, at_ms + quiet_ms).otherwise(chain["quiet_until"]).alias("quiet_until"),
+            (chain["index"] + 1).alias("index"),
+            notified.otherwise(chain["notified"]).alias("notified"),
+        )
+
+    start = F.struct(
+        "quiet_until", F.lit(0).alias("index"), F.array().cast("array<int>").alias("notified")
+    )
+    return F.aggregate("times", start, step)["notified"]
+
+
 def _summarise_blocks(frames: Iterator[pd.DataFrame], quiet_ms: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         entries, exits = zip(*(_entries_and_exits(times, quiet_ms) for times in frame["times"]))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -171,7 +171,7 @@ def _running(job: LivenessJob) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-def _published(feed: JsonLinesFolder, *more_columns) -> DataFrame:
+def _published(feed: JsonLinesFolder, *more_columns: Column | str) -> DataFrame:
     return decode_statuses(feed.read()).select(
         "machine_name", "batch_no", "last_status_change_time", "status", *more_columns
     )

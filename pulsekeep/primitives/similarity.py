@@ -1,6 +1,6 @@
 """Exact set-similarity self-join by prefix filtering (Chaudhuri et al., ICDE 2006)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import slot_of
@@ -25,7 +25,7 @@ def similar_pairs(members: DataFrame, min_shared: int, min_percent: int) -> Data
     tokens = _split_tails(members, min_shared, min_percent)
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
 
-    def qualifies(shared):
+    def qualifies(shared: Column) -> Column:
         either = F.col("size_a") + F.col("size_b") - shared
         return (shared >= min_shared) & (shared * 100 >= either * min_percent)
 
@@ -91,7 +91,7 @@ def _head_matches(heads: DataFrame) -> DataFrame:
     described = ["owner", "size", "head_crowd", "tail_size"]
     last_salt = slot_of(F.col("crowd"), _MEMBERS_PER_SALT)
 
-    def side(suffix, salt):
+    def side(suffix: str, salt: Column) -> DataFrame:
         renamed = [F.col(name).alias(f"{name}_{suffix}") for name in described]
         return heads.select("token", salt.alias("salt"), *renamed)
 
