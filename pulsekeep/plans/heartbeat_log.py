@@ -8,7 +8,7 @@ from pulsekeep.jobs.archives import HeartbeatArchive
 from pulsekeep.jobs.exports import export_late_heartbeats
 from pulsekeep.jobs.publishing import publish_heartbeats
 from pulsekeep.model import POSITION
-from pulsekeep.operators import clocks, messages, positions, watermarks
+from pulsekeep.operators import clocks, delivery, messages, positions, watermarks
 from pulsekeep.sources.logs import JsonLinesFolder
 from pulsekeep.sources.tables import read_table
 from pulsekeep.workspace import new_folder
@@ -45,6 +45,11 @@ def payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.payload_quality(_log(spark, data_dir))
 
 
+def heartbeat_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each machine sends a heartbeat again, and how long after the first time."""
+    return delivery.resends(_log(spark, data_dir))
+
+
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost messages: the holes in the numbering of the heartbeat log and the status feed."""
     heartbeats, statuses = (

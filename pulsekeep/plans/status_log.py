@@ -7,7 +7,7 @@ from pulsekeep.jobs.archives import StatusChangelog
 from pulsekeep.jobs.exports import export_current_status
 from pulsekeep.jobs.publishing import publish_statuses
 from pulsekeep.model import POSITION
-from pulsekeep.operators import audits, feed, messages, positions
+from pulsekeep.operators import audits, delivery, feed, messages, positions
 from pulsekeep.sources.logs import JsonLinesFolder
 from pulsekeep.sources.tables import read_table
 from pulsekeep.workspace import new_folder
@@ -51,6 +51,11 @@ def feed_reordering(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.overtaken_messages(_decoded(spark, data_dir))
 
 
+def feed_publishing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long status changes took to reach the feed."""
+    return delivery.publishing_delays(_log(spark, data_dir))
+
+
 def status_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean changelog from the status archive and the feed that overlaps it."""
     changelog = StatusChangelog(spark, new_folder(spark, "changelog"))

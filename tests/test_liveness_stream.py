@@ -1,6 +1,8 @@
 """The liveness job as a real stream."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
@@ -160,6 +162,19 @@ def test_watchdog_reports_total_silence_once_and_lets_machines_return(spark, tmp
     assert history[:4] == [INITIALIZING, HEALTHY, UNHEALTHY, INITIALIZING]
 
 
+def test_guard_runs_on_the_wall_clock_until_the_job_stops(spark, tmp_path):
+    with playback(heartbeat_log(spark, parse_batches("a@0 | a@500"))) as recording:
+        job = new_job(recording, tmp_path)
+        query, give_up = job.launch(), time.monotonic() + 120
+        with ThreadPoolExecutor() as pool:
+            guard = pool.submit(SilenceWatchdog(job, query, patience_s=0.2).guard)
+            while len(published(job)) < 3 and time.monotonic() < give_up:
+                time.sleep(0.2)
+            query.stop()
+            guard.result()
+    assert [status for _, _, status in published(job)] == [INITIALIZING, HEALTHY, UNHEALTHY]
+
+
 def test_unreadable_heartbeats_are_one_machine_without_a_name(spark, tmp_path):
     with playback(heartbeat_log(spark, [[(None, 0)], [(None, 500)]])) as recording:
         job = new_job(recording, tmp_path, stamp="watermark")
@@ -176,7 +191,7 @@ def test_live_plan_publishes_the_usual_changes_on_the_wall_clock(spark, data_dir
     columns = ["machine_name", "batch_no", "status"]
     usual = run_sql(sql.statement("liveness_processor"), data_dir)
     assert_same_rows(changes.select(columns), usual.select(columns))
-    stamps = [time for _, time in rows_of(changes, "batch_no", "last_status_change_time")]
+    stamps = [stamp for _, stamp in rows_of(changes, "batch_no", "last_status_change_time")]
     assert [started, *stamps] == sorted([started, *stamps])
     assert stamps[-1] <= datetime.now(UTC)
 
