@@ -1,105 +1,158 @@
-"""Exact set-similarity self-join by prefix filtering (Chaudhuri et al., ICDE 2006)."""
+"""An exact set-similarity self-join that never pairs up the holders of a crowded token.
+
+A token's *crowd* is the number of owners that hold it. Candidates are found in two ways.
+
+- An owner that needs n shared tokens must share one outside its n - 1 most crowded, which
+  are its *tail*; the others are its *head* (prefix filtering, Chaudhuri et al., ICDE 2006).
+  Owners meet on head tokens, as long as these have small crowds.
+- Two owners that both have crowded tokens even in their heads meet on *pairs* of tokens
+  instead, which far fewer owners have in common.
+
+The tokens that took no part in a meeting are counted afterwards, for the few candidates
+that can still qualify.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import slot_of
 from pulsekeep.primitives.joins import lookup
-from pulsekeep.workspace import checkpoint
+from pulsekeep.workspace import checkpoint, checkpoint_and_measure
 
+_OWNER = ("owner", "size", "head_crowd", "uncounted")
 _MEMBERS_PER_SALT = 512
 
 
-def similar_pairs(members: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
+def similar_pairs(
+    members: DataFrame, min_shared: int, min_percent: int, max_crowd: int = 50
+) -> DataFrame:
     """Pairs of owners whose token sets overlap enough.
 
     `members` has distinct rows of `owner` and `token`. The result has `owner_a` < `owner_b`,
     `shared` (tokens in both) and `either` (tokens in at least one) for every pair with
     `shared` at least `min_shared` and at least `min_percent` percent of `either`.
 
-    Owners are not paired on every token. An owner that needs n shared tokens must share one
-    outside its n - 1 most crowded, so those form its *tail* and are only consulted for
-    pairs that met elsewhere and can still qualify. A token that nearly everybody holds
-    therefore yields no candidates, yet counts in full.
+    `max_crowd` is the largest crowd that counts as small; it has no effect on the result.
+    Meeting on pairs of tokens takes a `min_shared` of at least three.
     """
-    tokens = _split_tails(members, min_shared, min_percent)
-    pair = ["owner_a", "owner_b", "size_a", "size_b"]
 
-    def qualifies(shared: Column) -> Column:
-        either = F.col("size_a") + F.col("size_b") - shared
-        return (shared >= min_shared) & (shared * 100 >= either * min_percent)
+    def needed(size: Column) -> Column:
+        return F.greatest(F.lit(min_shared), slot_of(size * min_percent + 99, 100))
 
-    # The shared tokens not counted yet all lie in the tail that starts at the lower crowd.
-    a_first = F.col("head_crowd_a") <= F.col("head_crowd_b")
-    uncounted = F.when(a_first, F.col("tail_size_a")).otherwise(F.col("tail_size_b"))
-    candidates = checkpoint(
-        _head_matches(tokens.where(~F.col("in_tail") & (F.col("crowd") > 1)))
-        .where(qualifies(F.least(F.col("shared") + uncounted, "size_a", "size_b")))
-        .select(
-            *pair,
-            "shared",
-            F.when(a_first, F.col("owner_a")).otherwise(F.col("owner_b")).alias("owner"),
-            F.when(a_first, F.col("owner_b")).otherwise(F.col("owner_a")).alias("partner"),
-        )
+    def is_small(crowd: Column) -> Column:
+        return (crowd <= max_crowd) | F.lit(min_shared < 3)
+
+    crowd, head_crowd, shared = F.col("crowd"), F.col("head_crowd"), F.col("shared")
+    tokens = checkpoint(_with_crowds(checkpoint(members), "left").fillna(1, ["crowd"]))
+    owners = _heads(tokens, needed(F.col("size"))).withColumn(
+        "uncounted", F.when(is_small(head_crowd), F.col("tail_size")).otherwise(F.col("size"))
     )
-    tail_matches = (
-        candidates.join(tokens.where("in_tail").select("owner", "token"), "owner")
-        .join(tokens.select(F.col("owner").alias("partner"), "token"), ["partner", "token"], "semi")
-        .select(*pair, F.lit(1).alias("shared"))
+    tokens, found = checkpoint_and_measure(
+        lookup(tokens.where(crowd > 1), owners.select(*_OWNER), ["owner"]),
+        crowded_heads=F.count_if(~is_small(head_crowd)),
     )
-    shared = F.col("shared")
+
+    meetings = _meetings(tokens.where((crowd <= head_crowd) & is_small(crowd)))
+    meetings = meetings.where(is_small(F.least("head_crowd_a", "head_crowd_b")))
+    if found["crowded_heads"]:
+        token_pairs = _token_pairs(tokens.where(~is_small(head_crowd)), needed(F.col("size")))
+        on_pairs = _meetings(_with_crowds(token_pairs, "inner"))
+        meetings = meetings.union(on_pairs.withColumn("shared", F.lit(0)))
+
+    sizes = F.col("size_a") + F.col("size_b")
+    at_best = F.least(shared + _of_lower_head("uncounted"), "size_a", "size_b")
+    candidates = checkpoint(meetings.where(at_best >= needed(sizes - at_best)))
+    uncounted = tokens.where((crowd > head_crowd) | ~is_small(head_crowd))
     return (
-        candidates.select(*pair, "shared")
-        .unionByName(tail_matches)
-        .groupBy(*pair)
-        .agg(F.sum(shared).alias("shared"))
-        .where(qualifies(shared))
-        .select(*pair[:2], shared, (F.col("size_a") + F.col("size_b") - shared).alias("either"))
+        _count_the_rest(candidates, uncounted, tokens)
+        .where(shared >= needed(sizes - shared))
+        .select("owner_a", "owner_b", shared, (sizes - shared).alias("either"))
     )
 
 
-def _split_tails(members: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
-    """Add each token's `crowd` and `in_tail`, and its owner's sizes and greatest head crowd."""
-    members = checkpoint(members)
-    crowds = members.groupBy("token").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    crowded = checkpoint(lookup(members, crowds, ["token"], "left").fillna(1, ["crowd"]))
-
-    # An owner has one row per distinct crowd size here, however many tokens it holds.
-    levels = crowded.groupBy("owner", "crowd").count()
-    by_owner = Window.partitionBy("owner")
-    levels = levels.withColumns(
-        {
-            "size": F.sum("count").over(by_owner),
-            "from_top": F.sum("count").over(by_owner.orderBy(F.desc("crowd"))),
-        }
-    )
-    from_top = F.col("from_top")
-    owners = (
-        levels.where((from_top >= min_shared) & (from_top * 100 >= F.col("size") * min_percent))
+def _with_crowds(members: DataFrame, how: str) -> DataFrame:
+    """Join on the `crowd` of each token that more than one owner holds."""
+    crowds = members.groupBy("token").agg(F.count("*").alias("crowd"))
+    return lookup(members, crowds.where(F.col("crowd") > 1), ["token"], how)
+
+
+def _heads(tokens: DataFrame, needed: Column) -> DataFrame:
+    """Each owner's `size`, the greatest crowd in its head, and its `tail_size`.
+
+    An owner has one row per distinct crowd in the window, however many tokens it holds.
+    """
+    by_owner, from_top = Window.partitionBy("owner"), F.col("from_top")
+    return (
+        tokens.groupBy("owner", "crowd")
+        .count()
+        .withColumn("size", F.sum("count").over(by_owner))
+        .withColumn("from_top", F.sum("count").over(by_owner.orderBy(F.desc("crowd"))))
+        .where(from_top >= needed)
         .groupBy("owner", "size")
         .agg(
             F.max("crowd").alias("head_crowd"),
             F.min(from_top - F.col("count")).alias("tail_size"),
         )
     )
-    in_tail = F.col("crowd") > F.col("head_crowd")
-    return lookup(crowded, owners, ["owner"]).withColumn("in_tail", in_tail)
 
 
-def _head_matches(heads: DataFrame) -> DataFrame:
-    """Count the head tokens that two owners share, splitting crowded tokens over salts."""
-    described = ["owner", "size", "head_crowd", "tail_size"]
+def _token_pairs(tokens: DataFrame, needed: Column) -> DataFrame:
+    """Pairs of an owner's tokens, each as one new `token`, of which any match shares one.
+
+    Tokens are dealt into 2^level classes, so few that a match has three in one class. Two of
+    those remain when the class's most crowded is left out. Pairing within classes keeps the
+    number of pairs in proportion to the owner's size. The owner that needs more sets the
+    level, so each takes part at all levels up to that of needing every token it has.
+    """
+
+    def level(shared: Column) -> Column:
+        return F.floor(F.log2((shared - 1) / 2))
+
+    held = F.col("held")
+    token_class = F.pmod(F.xxhash64("token"), F.pow(2, F.col("level")).cast("bigint"))
+    return (
+        tokens.withColumn("level", F.explode(F.sequence(level(needed), level(F.col("size")))))
+        .groupBy(*_OWNER, "level", token_class)
+        .agg(F.sort_array(F.collect_list(F.struct("crowd", "token")))["token"].alias("held"))
+        .select("*", F.posexplode(F.slice(held, 1, F.size(held) - 1)).alias("index", "second"))
+        .withColumn("first", F.explode(F.slice(held, 1, F.col("index"))))
+        .select(*_OWNER, F.xxhash64("level", "first", "second").alias("token"))
+    )
+
+
+def _meetings(tokens: DataFrame) -> DataFrame:
+    """Count as `shared` the tokens on which two owners meet. Large crowds are salted."""
     last_salt = slot_of(F.col("crowd"), _MEMBERS_PER_SALT)
 
     def side(suffix: str, salt: Column) -> DataFrame:
-        renamed = [F.col(name).alias(f"{name}_{suffix}") for name in described]
-        return heads.select("token", salt.alias("salt"), *renamed)
+        renamed = [F.col(name).alias(f"{name}_{suffix}") for name in _OWNER]
+        return tokens.select("token", salt.alias("salt"), *renamed)
 
     left = side("a", F.pmod(F.xxhash64("owner"), last_salt + 1))
     right = side("b", F.explode(F.sequence(F.lit(0), last_salt)))
     return (
         left.join(right.hint("merge"), ["token", "salt"])
         .where(F.col("owner_a") < F.col("owner_b"))
-        .groupBy(*[f"{name}_{suffix}" for name in described for suffix in "ab"])
+        .groupBy(*[f"{name}_{suffix}" for name in _OWNER for suffix in "ab"])
         .agg(F.count("*").alias("shared"))
     )
+
+
+def _of_lower_head(name: str, sides: str = "ab") -> Column:
+    """A column of the owner whose head ends first, or with `sides="ba"` of the other one."""
+    a_first = F.col("head_crowd_a") <= F.col("head_crowd_b")
+    return F.when(a_first, F.col(f"{name}_{sides[0]}")).otherwise(F.col(f"{name}_{sides[1]}"))
+
+
+def _count_the_rest(candidates: DataFrame, uncounted: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Complete `shared`. What is missing is `uncounted` for the owner whose head ends first."""
+    pair = ["owner_a", "owner_b", "size_a", "size_b"]
+    roles = {"owner": _of_lower_head("owner"), "partner": _of_lower_head("owner", "ba")}
+    further = (
+        candidates.withColumns(roles)
+        .join(uncounted.select("owner", "token"), "owner")
+        .join(tokens.select(F.col("owner").alias("partner"), "token"), ["partner", "token"], "semi")
+        .select(*pair, F.lit(1).alias("shared"))
+    )
+    counts = candidates.select(*pair, "shared").union(further)
+    return counts.groupBy(*pair).agg(F.sum("shared").alias("shared"))

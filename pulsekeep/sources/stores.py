@@ -35,7 +35,7 @@ class BatchFolder:
         self._schema = StructType.fromDDL(schema)
         self.columns = self._schema.fieldNames()
         self._format = file_format
-        self._written: set[int] = set()
+        self._written: list[int] = []
 
     def batches(self) -> list[int]:
         return self.root.numbers()
@@ -48,7 +48,7 @@ class BatchFolder:
         `rows` are computed either way, because that is what commits a stream's state. `note`
         may derive a small JSON value from the written rows, to be stored with them.
         """
-        if self._batch_path(batch_no + 1).exists():
+        if batch_no < max(self._written[-1:] or self.batches(), default=batch_no):
             raise ValueError(
                 f"{self.root} already holds batches after {batch_no}, so it belongs to "
                 "another checkpoint; write to a new folder"
@@ -60,7 +60,7 @@ class BatchFolder:
                 (draft / _NOTE).write_json(note(self._reader().load(str(draft))))
 
         if self._batch_path(batch_no).create_once(write):
-            self._written.add(batch_no)
+            self._written.append(batch_no)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of all or some batches, with their `batch_no`."""
@@ -81,9 +81,8 @@ class BatchFolder:
 
     def forget_before(self, batch_no: int) -> None:
         """Remove superseded batches, but only those that this object wrote itself."""
-        for old in [written for written in self._written if written < batch_no]:
-            self._batch_path(old).remove()
-            self._written.remove(old)
+        while self._written and self._written[0] < batch_no:
+            self._batch_path(self._written.pop(0)).remove()
 
     def _batch_path(self, batch_no: int) -> SharedPath:
         return self.root / f"batch_no={batch_no}"

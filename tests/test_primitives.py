@@ -114,12 +114,15 @@ def members_of(spark, sets: dict):
     return frame(spark, rows, "owner string, token bigint")
 
 
-@pytest.mark.parametrize("min_shared, min_percent", [(3, 10), (1, 25), (5, 0)])
-def test_similar_pairs_equal_all_pairs_compared(spark, min_shared, min_percent):
-    rng = random.Random(min_shared)
+@pytest.mark.parametrize(
+    "min_shared, min_percent, max_crowd",
+    [(3, 10, 999), (3, 10, 8), (3, 10, 0), (3, 40, 0), (1, 25, 8), (5, 0, 20)],
+)
+def test_similar_pairs_equal_all_pairs_compared(spark, min_shared, min_percent, max_crowd):
+    rng, draws = random.Random(min_shared + max_crowd), [2, 5, 20, 90, 600]
     sets = {
-        f"m{n:03}": {int(rng.paretovariate(0.4)) % 300 for _ in range(rng.choice([2, 5, 20, 90]))}
-        for n in range(120)
+        f"m{n:03}": {int(rng.paretovariate(0.3)) % 900 for _ in range(rng.choice(draws))}
+        for n in range(150)
     }
     overlaps = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
@@ -128,7 +131,18 @@ def test_similar_pairs_equal_all_pairs_compared(spark, min_shared, min_percent):
         row for row in overlaps if row[2] >= min_shared and row[2] * 100 >= row[3] * min_percent
     ]
     assert expected
-    assert rows_of(similar_pairs(members_of(spark, sets), min_shared, min_percent)) == expected
+    pairs = similar_pairs(members_of(spark, sets), min_shared, min_percent, max_crowd)
+    assert rows_of(pairs) == expected
+
+
+@pytest.mark.parametrize("max_crowd", [0, 999])
+def test_pairs_that_only_just_qualify_are_found_at_every_size(spark, max_crowd):
+    sets = {}
+    for shared in range(3, 40):
+        tokens = range(shared * 1_000, shared * 1_010)
+        sets |= {f"{shared:02} large": tokens, f"{shared:02} small": tokens[-shared:]}
+    pairs = similar_pairs(members_of(spark, sets), 3, 10, max_crowd)
+    assert rows_of(pairs, "shared", "either") == [(n, n * 10) for n in range(3, 40)]
 
 
 def test_tokens_that_everybody_holds_count_without_pairing_everybody(spark):

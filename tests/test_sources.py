@@ -34,6 +34,14 @@ def test_failed_write_leaves_no_batch(spark, tmp_path):
     assert folder.batches() == []
 
 
+def test_draft_of_a_killed_writer_is_never_read(spark, tmp_path):
+    log = FolderLog(spark, str(tmp_path))
+    log.publish(frame(spark, [("a", "whole")], "key string, body string"), 0)
+    frame(spark, [(b"partial",)], "body binary").write.parquet(f"{tmp_path}/_drafts/abandoned")
+    assert rows_of(log.read(), "body") == [(b"whole",)]
+    assert rows_of(BatchFolder(spark, str(tmp_path), "body binary").read()) == [(b"whole", 0)]
+
+
 def test_upsert_table_compacts_and_can_repeat_any_batch(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
     expected = {"seeded": 0, None: 99}
@@ -57,6 +65,8 @@ def test_batches_of_an_earlier_run_are_never_removed(spark, tmp_path):
         resumed.append(frame(spark, [], PAIRS), batch_no)
     resumed.forget_before(2)
     assert resumed.batches() == [0, 2]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        BatchFolder(spark, str(tmp_path), PAIRS).append(frame(spark, [], PAIRS), 0)
 
 
 def test_append_missing_matches_null_keys(spark, tmp_path):
