@@ -41,7 +41,7 @@ def predict_silences(heartbeats: DataFrame, train_percent: int = 70) -> DataFram
         silences=F.count_if(trains & F.col("went_silent")),
     )
     if 0 < training["silences"] < training["cases"]:
-        risk = _fit_risk(cases.where(trains))
+        risk = fit_risk(cases.where(trains))
     else:
         risk = F.lit((training["silences"] + 1) / (training["cases"] + 2))
     return cases.where(mark_ms > cut_ms).select(
@@ -107,8 +107,8 @@ def silence_cases(heartbeats: DataFrame) -> DataFrame:
     return cases.where(F.col("quiet_s") < _ALIVE_WITHIN_MS / SECOND_MS)
 
 
-def _fit_risk(cases: DataFrame) -> Column:
-    """Fit the regression and return its probability as a plain column expression."""
+def fit_risk(cases: DataFrame) -> Column:
+    """Fit the regression; the result is a column expression that scores any `silence_cases`."""
     labelled = cases.withColumn("label", F.col("went_silent").cast("double"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(vectors)

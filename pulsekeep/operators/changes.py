@@ -23,7 +23,8 @@ LEGAL_TRANSITIONS = (
     (UNHEALTHY, INITIALIZING),
 )
 
-TIMELINE_CHUNK_MS = DAY_MS
+# Changes are distinct, so one machine's hour holds at most 10.8 million, however it flaps.
+TIMELINE_CHUNK_MS = HOUR_MS
 _HOURS_PER_CHUNK = 24 * 365
 
 

@@ -15,7 +15,7 @@ FEED_ORDER = ("enqueued_time", *POSITION)
 # The report line: position and head, then name, status and change time.
 LINE_FORMAT = "[%d/%d] Machine %s is %s at %s"
 
-_CHUNK_US = 6 * HOUR_MS * 1_000
+_CHUNK_US = HOUR_MS * 1_000
 
 
 def status_lines(statuses: DataFrame) -> DataFrame:
