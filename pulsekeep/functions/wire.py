@@ -53,6 +53,7 @@ def read_instant(text: Column, pattern: str) -> Column:
 
 
 def heartbeat_body(name: Column, time: Column) -> Column:
+    """The message that a machine sends, with the time of its own clock."""
     values = (name, iso_text(time))
     return F.to_json(F.struct(*[value.alias(f) for value, f in zip(values, HEARTBEAT_FIELDS)]))
 

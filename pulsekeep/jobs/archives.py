@@ -114,6 +114,7 @@ class StatusChangelog:
         rejects = messages.where(is_faulty).select(*POSITION, reason, "body")
         append_missing(rejects.distinct(), self.rejected_messages, POSITION)
 
+        # Only the copies that come from the feed have a position.
         origin = (
             F.when(F.count("partition_id") == F.count("*"), "feed")
             .when(F.count("partition_id") > 0, "both")

@@ -57,24 +57,9 @@ def silence_cases(heartbeats: DataFrame) -> DataFrame:
 
     It `went_silent` if a silence begins between that last beat and the next mark.
     """
-    gap_ms, mark_ms, last_ms = F.col("gap_ms"), F.col("mark_ms"), F.col("last_ms")
-    log_gap = F.when(gap_ms <= SILENCE_MS, F.log(gap_ms))
-    silent_from = F.when(gap_ms > SILENCE_MS, F.col("from_ms"))
-    periods = (
-        beat_gaps(heartbeats)
-        .dropna(subset=["to_ms"])
-        .groupBy("machine_name", ceil_to(F.col("to_ms"), MARK_MS).alias("mark_ms"))
-        .agg(
-            F.max("to_ms").alias("last_ms"),
-            F.count(log_gap).alias("gaps"),
-            F.coalesce(F.sum(log_gap), F.lit(0.0)).alias("log_sum"),
-            F.max_by(log_gap, "to_ms").alias("last_log_gap"),
-            F.count(silent_from).alias("silences"),
-            F.min(silent_from).alias("silent_from_ms"),
-        )
-    )
+    mark_ms, last_ms, periods = F.col("mark_ms"), F.col("last_ms"), _periods(heartbeats)
     # One row per machine and mark is all that is ordered here, however much a name sends.
-    in_order = Window.partitionBy("machine_name").orderBy("mark_ms")
+    in_order = Window.partitionBy("machine_name").orderBy(mark_ms)
     summed = ("gaps", "log_sum", "silences")
     periods = periods.withColumns({f"all_{name}": F.sum(name).over(in_order) for name in summed})
     gaps, log_sum, silences = (
@@ -114,3 +99,23 @@ def fit_risk(cases: DataFrame) -> Column:
     model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(vectors)
     weighted = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+
+
+def _periods(heartbeats: DataFrame) -> DataFrame:
+    """Per machine and mark, a summary of the ordinary gaps and silences that ended up to it."""
+    gap_ms = F.col("gap_ms")
+    log_gap = F.when(gap_ms <= SILENCE_MS, F.log(gap_ms))
+    silent_from = F.when(gap_ms > SILENCE_MS, F.col("from_ms"))
+    return (
+        beat_gaps(heartbeats)
+        .dropna(subset=["to_ms"])
+        .groupBy("machine_name", ceil_to(F.col("to_ms"), MARK_MS).alias("mark_ms"))
+        .agg(
+            F.max("to_ms").alias("last_ms"),
+            F.count(log_gap).alias("gaps"),
+            F.coalesce(F.sum(log_gap), F.lit(0.0)).alias("log_sum"),
+            F.max_by(log_gap, "to_ms").alias("last_log_gap"),
+            F.count(silent_from).alias("silences"),
+            F.min(silent_from).alias("silent_from_ms"),
+        )
+    )

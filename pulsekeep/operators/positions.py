@@ -81,6 +81,26 @@ def partition_lag(envelopes: DataFrame) -> DataFrame:
         batch_clock(messages).withColumn("now_ms", F.greatest("newest_ms", "earlier_ms")),
         batches=F.count("*"),
     )
+    progress = running(
+        checkpoint(_cells(messages, clock, size["batches"])),
+        ["partition_id"],
+        ["batch_no"],
+        _BATCHES_PER_CHUNK,
+        before={"earlier_head": Fold(F.max, "head"), "earlier_backlog": Fold(F.sum, "step")},
+        after={"oldest_unread_ms": Fold(F.min, "oldest_ms")},
+    ).fillna(0, ["fetched", "step", "earlier_backlog"])
+    return lookup(progress, clock.select("batch_no", "batch_id", "now_ms"), ["batch_no"]).select(
+        "batch_id",
+        "partition_id",
+        "fetched",
+        F.greatest("head", "earlier_head").alias("read_to"),
+        (F.col("earlier_backlog") + F.col("step")).alias("backlog"),
+        F.greatest(F.col("now_ms") - F.col("oldest_unread_ms"), F.lit(0)).alias("lag_ms"),
+    )
+
+
+def _cells(messages: DataFrame, clock: DataFrame, batches: int) -> DataFrame:
+    """What happened on each partition in each batch, also where that is nothing."""
     words = pack_numbers(
         messages,
         ["partition_id", "batch_id"],
@@ -92,32 +112,15 @@ def partition_lag(envelopes: DataFrame) -> DataFrame:
     fetches = words.groupBy("partition_id", "batch_id").agg(
         packed_count().alias("fetched"), *extremes
     )
-    grid = fill_range(
-        messages.select("partition_id").distinct(), "batch_no", F.lit(0), F.lit(size["batches"] - 1)
-    )
-    cells = checkpoint(
+    partitions = messages.select("partition_id").distinct()
+    every_cell = fill_range(partitions, "batch_no", F.lit(0), F.lit(batches - 1))
+    return (
         lookup(fetches, clock.select("batch_id", "batch_no"), ["batch_id"])
         .unionByName(_backlog_steps(messages, clock), allowMissingColumns=True)
-        .unionByName(grid, allowMissingColumns=True)
+        .unionByName(every_cell, allowMissingColumns=True)
         .groupBy("partition_id", "batch_no")
         .agg(F.sum("fetched").alias("fetched"), F.sum("step").alias("step"), *extremes)
     )
-    progress = running(
-        cells,
-        ["partition_id"],
-        ["batch_no"],
-        _BATCHES_PER_CHUNK,
-        before={"earlier_head": Fold(F.max, "head"), "earlier_backlog": Fold(F.sum, "step")},
-        after={"oldest_unread_ms": Fold(F.min, "oldest_ms")},
-    ).fillna(0, ["fetched", "step", "earlier_backlog"])
-    return lookup(progress, clock.select("batch_no", "batch_id", "now_ms"), ["batch_no"]).select(
-        "batch_id",
-        "partition_id",
-        "fetched",
-        F.greatest("head", "earlier_head").alias("read_to"),
-        (F.col("earlier_backlog") + F.col("step")).alias("backlog"),
-        F.greatest(F.col("now_ms") - F.col("oldest_unread_ms"), F.lit(0)).alias("lag_ms"),
-    )
 
 
 def _backlog_steps(messages: DataFrame, clock: DataFrame) -> DataFrame:

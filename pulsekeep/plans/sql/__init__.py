@@ -17,5 +17,6 @@ def stated_plans() -> list[str]:
 
 
 def statement(name: str) -> str:
+    """The complete SQL for a plan, with its markers filled in."""
     text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
     return re.sub(r"\{\{(\w+)\}\}", lambda marker: statement(f"shared/{marker[1]}"), text)

@@ -1,5 +1,7 @@
 """The wire formats. The broken bodies are made up for these tests."""
 
+import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -85,6 +87,25 @@ def test_heartbeat_bodies(spark):
     assert rows_of(messages.to_heartbeats(log), "machine_name") == names
 
 
+def test_damaged_bodies_are_read_as_the_json_module_reads_them(spark):
+    rng, expected = random.Random(7), {}
+    for _ in range(5_000):
+        body = bytearray('{"machine_name":"büro-1","machine_time":"12:00"}'.encode())
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(body))
+            body[place : place + rng.randint(0, 2)] = rng.sample(b'\\"{}[]:, \t\0nu7\xc3\xf0', 1)
+        try:
+            value = json.loads(body.decode(errors="replace"))
+        except json.JSONDecodeError as error:
+            if error.msg == "Extra data":
+                continue
+            value = None
+        expected[bytes(body)] = value.get("machine_name") if isinstance(value, dict) else None
+    for parse in (messages.parse_heartbeats, messages.to_heartbeats, messages.decode_statuses):
+        names = [name for (name,) in by_position(parse(log_of(spark, expected)), "machine_name")]
+        assert dict(zip(expected, names, strict=True)) == expected
+
+
 def test_status_bodies(spark):
     decoded = messages.decode_statuses(log_of(spark, [b"null", *STATUS_BODIES, b" null\r\n"]))
     rows = by_position(decoded, "machine_name", "last_status_change_time", "status", "corrupt")
