@@ -160,7 +160,7 @@ def _stays(present: DataFrame, deadlines: DataFrame, settings: Sequence[str] = (
     in_order = Window.partitionBy(*settings, "machine_name").orderBy("first")
     expiry = F.col("expiry_batch_id")
     return (
-        lookup(stays, deadlines, [*batching, "last"])
+        lookup(stays, deadlines, [*batching, "last"], costly_rows=True)
         .withColumn("next_first", F.lead("first").over(in_order))
         .withColumn("expires", F.coalesce(expiry < F.col("next_first"), expiry.isNotNull()))
         .withColumn("opens", F.lag("expires", default=True).over(in_order))
@@ -186,7 +186,9 @@ def _changes(stays: DataFrame) -> DataFrame:
 
 def _stamp(changes: DataFrame, clock: DataFrame) -> DataFrame:
     time = F.timestamp_millis("watermark_ms").alias("last_status_change_time")
-    stamped = lookup(changes, clock.select("batch_id", "batch_no", time), ["batch_id"])
-    return stamped.select(
-        "machine_name", "batch_id", "batch_no", "last_status_change_time", "status"
-    )
+    return lookup(
+        changes.select("machine_name", "batch_id", "status"),
+        clock.select("batch_id", "batch_no", time),
+        ["batch_id"],
+        costly_rows=True,
+    ).select("machine_name", "batch_id", "batch_no", "last_status_change_time", "status")

@@ -89,7 +89,8 @@ def sightings(envelopes: DataFrame, clock: DataFrame) -> DataFrame:
         .groupBy("machine_name", "batch_id")
         .agg(F.min(event_ms).alias("oldest_ms"), F.max(event_ms).alias("newest_ms"))
     )
-    return lookup(spans, clock.select("batch_id", "cutoff_ms"), ["batch_id"]).select(
+    cutoffs = clock.select("batch_id", "cutoff_ms")
+    return lookup(spans, cutoffs, ["batch_id"], costly_rows=True).select(
         "machine_name",
         "batch_id",
         (F.col("oldest_ms") <= F.col("cutoff_ms")).alias("any_late"),
@@ -132,7 +133,7 @@ def late_heartbeats(envelopes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame
         .where("any_late")
         .select("machine_name", "batch_id", F.col("all_late").alias("hid_machine"))
     )
-    return lookup(messages, affected, ["machine_name", "batch_id"])
+    return lookup(messages, affected, ["machine_name", "batch_id"], costly_rows=True)
 
 
 def delay_sweep(envelopes: DataFrame, delays_s: Sequence[int]) -> DataFrame:
@@ -157,8 +158,9 @@ def delay_sweep(envelopes: DataFrame, delays_s: Sequence[int]) -> DataFrame:
                 F.coalesce(F.sum(lost), F.lit(0)).alias("lost_sightings"),
             )
         )
+    heartbeats = to_heartbeats(envelopes).select("machine_name", "event_time", "batch_id")
     return (
-        lookup(to_heartbeats(envelopes), clock, ["batch_id"])
+        lookup(heartbeats, clock, ["batch_id"], costly_rows=True)
         .groupBy("machine_name", "batch_id")
         .agg(*per_batch)
         .groupBy("machine_name")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekeep.session import shuffle_partitions
-from pulsekeep.workspace import checkpoint_and_measure
+from pulsekeep.workspace import checkpoint, checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.pulsekeep.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -28,20 +28,22 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     table_bytes: int | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join many, possibly skewed `rows` to a `table` with one or a few flat rows per key.
 
     Unless `table_bytes` gives a bound on its size, the table is computed once and measured.
     Within the broadcast limit it is broadcast and `rows` are not shuffled at all; beyond it
-    both sides are shuffled, with the hot keys of `rows` salted. `how` is `inner`, `left`,
-    `semi` or `anti`.
+    both sides are shuffled, with the hot keys of `rows` salted. Finding those takes a pass
+    of its own, so `costly_rows` are then checkpointed instead of being computed twice.
+    `how` is `inner`, `left`, `semi` or `anti`.
     """
     if table_bytes is None:
         table, size = checkpoint_and_measure(table, bytes=memory_bytes(table))
         table_bytes = size["bytes"]
     if _fits_broadcast(rows.sparkSession, table_bytes):
         return join_on(rows, F.broadcast(table), on, how)
-    return _salted_join(rows, table, on, how)
+    return _salted_join(checkpoint(rows) if costly_rows else rows, table, on, how)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:

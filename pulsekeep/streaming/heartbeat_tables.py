@@ -10,7 +10,6 @@ from pulsekeep.operators.activity import latest_heartbeats
 from pulsekeep.operators.messages import parse_heartbeats, to_heartbeats
 from pulsekeep.sources.stores import BatchFolder, UpsertTable
 from pulsekeep.streaming.base import FollowerJob, cached
-from pulsekeep.streaming.combine import combine_in_task
 
 
 class LastSeenTable(FollowerJob):
@@ -80,7 +79,7 @@ class HeartbeatRates(FollowerJob):
 
 
 class UniqueHeartbeats(FollowerJob):
-    """Appends each heartbeat once, in the batch that first brings it.
+    """Appends each heartbeat once, with its earliest time in the batch that first brings it.
 
     Copies have the same name and machine time and may be any distance apart, so the state
     remembers every heartbeat and is kept on disk. Messages that lack either field cannot be
@@ -88,7 +87,6 @@ class UniqueHeartbeats(FollowerJob):
     """
 
     name = "unique_heartbeats"
-    output_mode = "append"
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -115,9 +113,18 @@ class UniqueHeartbeats(FollowerJob):
         messages = parse_heartbeats(envelopes).withColumns(
             {name: F.when(incomplete, F.col(name)) for name in (*POSITION, "body")}
         )
-        identity = [*HEARTBEAT_FIELDS, *POSITION]
-        firsts = dict.fromkeys(("batch_id", "event_time", "body"), "min")
-        return combine_in_task(messages, identity, firsts).dropDuplicates(identity)
+        # Unlike dropDuplicates, an aggregation merges copies before the shuffle and always keeps
+        # the same one. A heartbeat is new while all its copies carry one batch's timestamp.
+        return (
+            messages.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*HEARTBEAT_FIELDS, *POSITION, "body")
+            .agg(
+                F.min("batch_id").alias("batch_id"),
+                F.min("event_time").alias("event_time"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+            .where("is_new")
+        )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         is_complete = F.col("partition_id").isNull()
