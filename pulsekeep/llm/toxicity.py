@@ -32,7 +32,7 @@ _MAX_CLEAN_WORDS = 200_000
 _MINING_PASSES = 3
 _CLEAN_WORDS_PER_PASS = 2_000
 _ERROR_COST = 5.0
-_POOLING_SHARPNESS = 3.0
+_TELLING_WORDS = 3
 _EVIDENCE = ["peak_margin", "toxic_mass", "toxic_density"]
 
 
@@ -193,14 +193,14 @@ def _with_evidence(docs: DataFrame, svm: KernelSvm) -> DataFrame:
 def _pool_margins(texts: pa.Array, svm: KernelSvm) -> dict[str, np.ndarray]:
     """Per text: its worst sentence's margin, and how many toxic words it has, in all and in 100.
 
-    Words count softly, from not at all at margin -1 to fully at margin 1.
+    A word counts from not at all at margin 0 to fully at margin 1. The total soon levels off, so
+    that sheer length cannot make a text look worse than any that was labelled.
     """
     pieces, ids, owner, _ = _read_words(texts)
     has_letters = pc.binary_length(pieces).to_numpy() > 0
     margins = np.where(has_letters, np.clip(svm.margins(pieces), -1, 1), -1)
-    weights = np.expm1(_POOLING_SHARPNESS * (margins + 1)) / np.expm1(2 * _POOLING_SHARPNESS)
     peak = np.full(len(texts), -1.0)
     np.maximum.at(peak, owner, margins[ids])
-    mass = np.bincount(owner, weights[ids], len(texts))
+    mass = np.bincount(owner, np.maximum(margins, 0)[ids], len(texts))
     density = 100 * mass / np.maximum(np.bincount(owner, minlength=len(texts)), 100)
-    return dict(zip(_EVIDENCE, (peak, np.log1p(mass), np.log1p(density))))
+    return dict(zip(_EVIDENCE, (peak, np.log1p(mass.clip(max=_TELLING_WORDS)), np.log1p(density))))
