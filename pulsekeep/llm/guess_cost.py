@@ -68,12 +68,16 @@ class GuessModel:
     def cost(self, value: str) -> float:
         return sum(segment.cost for segment in self.cheapest_reading(value))
 
+    def matches(self, value: str) -> Iterator[Segment]:
+        """All parts of `value` that follow a pattern; they may overlap."""
+        for find in (self._words, _dates, self._repeats, _walks):
+            yield from find(value)
+
     def cheapest_reading(self, value: str) -> list[Segment]:
         """The chain of least total cost that covers `value`, by dynamic programming."""
         ending_at = defaultdict(list)
-        for matches in (self._words(value), _dates(value), self._repeats(value), _walks(value)):
-            for match in matches:
-                ending_at[match.end].append(match)
+        for match in self.matches(value):
+            ending_at[match.end].append(match)
         least, last = [0.0], [None]
         for end in range(1, len(value) + 1):
             options = [Segment(_BRUTE_FORCE, end - 1, end, _BRUTE_FORCE_COST), *ending_at[end]]

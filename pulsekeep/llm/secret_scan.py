@@ -31,8 +31,8 @@ SHAPE_KINDS = tuple(_SHAPES)
 _GUESS = "guess"
 
 _CREDENTIAL_NAME = (
-    r"pass(?:word|wd|phrase|wort|code)?|pwd|secret|token|credentials?|auth|mot de passe|contraseña"
-    r"|(?:api|access|private|secret)[_ -]?key"
+    r"pass(?:word|wd|phrase|wort|code)|(?:\b|_)pass|pwd|secret|token|credentials?|auth"
+    r"|(?:api|access|private|secret)[_ -]?key|mot de passe|contraseña"
 )
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"',.;)]))"""
 _CREDENTIAL_PLACES = (
