@@ -3,33 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.functions.statuses import change_fault
 from pulsekeep.functions.times import MINUTE_MS, utc_date
-from pulsekeep.functions.wire import HEARTBEAT_FIELDS
+from pulsekeep.functions.wire import HEARTBEAT_FIELDS, STATUS_FIELDS
 from pulsekeep.model import POSITION
 from pulsekeep.operators.messages import parse_heartbeats, parse_statuses
 from pulsekeep.primitives.ranks import percentile, rank_histogram
 
 
 def publishing_delays(envelopes: DataFrame) -> DataFrame:
-    """Per UTC day of arrival, the time from a status change until the feed had its message.
+    """Per UTC day of arrival, the time from a valid status change until the feed first had it.
 
-    This is how stale a subscriber's view can be even if it keeps up with the feed.
+    This is how stale a subscriber's view can be even if it keeps up with the feed. A change that
+    is sent again tells nothing new, so only its first message counts.
     """
-    enqueued_ms = F.unix_millis("enqueued_time")
+    arrived_ms, change_ms = F.col("arrived_ms"), F.unix_millis("last_status_change_time")
     histogram = (
         parse_statuses(envelopes)
-        .dropna(subset=["last_status_change_time"])
-        .groupBy(
-            utc_date(enqueued_ms).alias("feed_date"),
-            (enqueued_ms - F.unix_millis("last_status_change_time")).alias("delay_ms"),
-        )
-        .agg(F.count_distinct(*POSITION).alias("count"))
+        .where(change_fault().isNull())
+        .groupBy(*STATUS_FIELDS)
+        .agg(F.unix_millis(F.min("enqueued_time")).alias("arrived_ms"))
+        .groupBy(utc_date(arrived_ms).alias("feed_date"), (arrived_ms - change_ms).alias("delay_ms"))
+        .count()
     )
     return (
         rank_histogram(histogram, ["feed_date"], "delay_ms", chunk=MINUTE_MS)
         .groupBy("feed_date")
         .agg(
-            F.sum("count").alias("messages"),
+            F.sum("count").alias("changes"),
             percentile("delay_ms", 50).alias("p50_delay_ms"),
             percentile("delay_ms", 99).alias("p99_delay_ms"),
             F.max("delay_ms").alias("max_delay_ms"),

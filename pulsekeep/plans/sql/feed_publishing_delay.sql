@@ -1,13 +1,14 @@
 WITH {{logged_statuses}}
-SELECT epoch_ms(ms)::DATE AS feed_date, count(*) AS messages,
-       list(delay ORDER BY delay)[(messages + 1) // 2] AS p50_delay_ms,
-       list(delay ORDER BY delay)[(99 * messages + 99) // 100] AS p99_delay_ms,
+SELECT epoch_ms(ms)::DATE AS feed_date, count(*) AS changes,
+       list(delay ORDER BY delay)[(changes + 1) // 2] AS p50_delay_ms,
+       list(delay ORDER BY delay)[(99 * changes + 99) // 100] AS p99_delay_ms,
        max(delay) AS max_delay_ms
 FROM (
-    SELECT DISTINCT partition_id, sequence_number,
-           epoch_ms(date_trunc('millisecond', enqueued_time)) AS ms,
+    SELECT epoch_ms(date_trunc('millisecond', min(enqueued_time))) AS ms,
            ms - epoch_ms(last_status_change_time) AS delay
     FROM logged_statuses
-    WHERE last_status_change_time IS NOT NULL
+    WHERE machine_name IS NOT NULL AND last_status_change_time IS NOT NULL
+      AND status IN ('Initializing', 'Healthy', 'Unhealthy')
+    GROUP BY machine_name, last_status_change_time, status
 )
 GROUP BY feed_date
