@@ -94,7 +94,8 @@ class HeartbeatArchive:
 class StatusChangelog:
     """Distinct valid status changes by `change_date`.
 
-    `origin` says where the merge that added a change found it: `history`, `feed` or `both`.
+    A change is stored once for each source that has it. Its `origin`, which is `history`, `feed`
+    or `both`, therefore does not depend on how the inputs were divided among merges.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -115,22 +116,21 @@ class StatusChangelog:
         append_missing(rejects.distinct(), self.rejected_messages, POSITION)
 
         # Only the copies that come from the feed have a position.
-        origin = (
-            F.when(F.count("partition_id") == F.count("*"), "feed")
-            .when(F.count("partition_id") > 0, "both")
-            .otherwise("history")
-        )
+        source = F.when(F.isnull("partition_id"), "history").otherwise("feed").alias("source")
         changes = (
             rows.unionByName(messages, allowMissingColumns=True)
             .where(~is_faulty)
             .withColumn(time, F.timestamp_millis(F.unix_millis(time)))
-            .groupBy(*STATUS_FIELDS)
-            .agg(utc_date(F.unix_millis(time)).alias("change_date"), origin.alias("origin"))
+            .select(*STATUS_FIELDS, source, utc_date(F.unix_millis(time)).alias("change_date"))
+            .distinct()
         )
-        series = ["machine_name", "status"]
+        series = ["machine_name", "status", "source"]
         append_missing_by_date(changes, self._table, series, time, "change_date")
 
     def read(self) -> DataFrame:
-        schema = f"{STATUS_SCHEMA}, origin string, change_date date"
-        changes = self._spark.read.schema(schema).parquet(self._table)
-        return changes.select(*STATUS_FIELDS, "change_date", "origin")
+        schema = f"{STATUS_SCHEMA}, source string, change_date date"
+        from_feed = F.col("source") == "feed"
+        origin = F.when(F.every(from_feed), "feed").when(F.some(from_feed), "both")
+        copies = self._spark.read.schema(schema).parquet(self._table)
+        changes = copies.groupBy(*STATUS_FIELDS, "change_date")
+        return changes.agg(origin.otherwise("history").alias("origin"))
