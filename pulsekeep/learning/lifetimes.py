@@ -15,7 +15,7 @@ from pulsekeep.operators.outages import episode_lengths
 from pulsekeep.primitives.joins import lookup
 from pulsekeep.workspace import checkpoint
 
-# Spells whose shortfalls agree to this relative precision are pooled at their mean. That
+# For the start value, spells whose shortfalls agree to this relative precision are pooled. That
 # bounds a machine's summary whatever its number of spells, at an error of about its square.
 _POOLING_PRECISION = 1e-4
 _BISECTIONS = 50
@@ -26,7 +26,8 @@ def uptime_weibull(changes: DataFrame, min_ended: int = 5) -> DataFrame:
 
     A spell that is still running counts as censored. Machines need `min_ended` ended spells,
     not all of one length. The likelihood is written in *shortfalls*, ln(longest / length),
-    whose exponentials cannot overflow for any shape.
+    whose exponentials cannot overflow for any shape. A start value from pooled spells is finished
+    by a Newton step over every single spell, which squares its error.
     """
     length_ms, longest_ms = F.col("length_ms"), F.col("longest_ms")
     spells = checkpoint(episode_lengths(changes, HEALTHY, UNHEALTHY).where(length_ms > 0))
@@ -38,32 +39,50 @@ def uptime_weibull(changes: DataFrame, min_ended: int = 5) -> DataFrame:
         .dropna()
     )
     shortfall = F.log1p((longest_ms - length_ms) / length_ms)
+    measured = lookup(spells, machines, ["machine_name"]).withColumn("shortfall", shortfall)
+    return _newton_step(lookup(measured, _start_values(measured), ["machine_name"]))
+
+
+def _start_values(spells: DataFrame) -> DataFrame:
+    shortfall = F.col("shortfall")
     summaries = (
-        lookup(spells, machines, ["machine_name"])
-        .groupBy("machine_name", longest_ms, F.floor(F.log(shortfall) / _POOLING_PRECISION))
+        spells.groupBy("machine_name", F.floor(F.log(shortfall) / _POOLING_PRECISION))
         .agg(
             F.count("*").alias("spells"),
             F.avg(shortfall).alias("shortfall"),
             F.count_if("ended").alias("failures"),
             F.sum(F.when(F.col("ended"), shortfall)).alias("failure_shortfall"),
         )
-        .groupBy("machine_name", longest_ms)
+        .groupBy("machine_name")
         .agg(
-            F.sum("failures").alias("ended"),
-            (F.sum("spells") - F.sum("failures")).alias("censored"),
             (F.sum("failure_shortfall") / F.sum("failures")).alias("mean_shortfall"),
             F.sort_array(F.collect_list(F.struct("shortfall", "spells"))).alias("pools"),
         )
     )
-    solve = F.pandas_udf(_solve, "shape double, mass double")
-    fit = solve("pools.shortfall", "pools.spells", "mean_shortfall")
-    scale_ms = longest_ms * F.pow(F.col("fit.mass") / F.col("ended"), 1 / F.col("fit.shape"))
-    return summaries.withColumn("fit", fit).select(
-        "machine_name", "ended", "censored", "fit.shape", (scale_ms / SECOND_MS).alias("scale_s")
+    start = F.pandas_udf(_solve, "double")("pools.shortfall", "pools.spells", "mean_shortfall")
+    return summaries.select("machine_name", start.alias("start"))
+
+
+def _newton_step(spells: DataFrame) -> DataFrame:
+    """Improve the shape `start` by the equation of `_solve`, and derive the scale from it."""
+    shortfall, start = F.col("shortfall"), F.col("start")
+    weight = F.exp(-start * shortfall)
+    mass, ended = F.sum(weight), F.count_if("ended")
+    mean = F.sum(weight * shortfall) / mass
+    variance = F.sum(weight * shortfall * shortfall) / mass - mean * mean
+    excess = 1 / start + mean - F.avg(F.when(F.col("ended"), shortfall))
+    step = excess / (1 / (start * start) + variance)
+    scale_ms = F.col("longest_ms") * F.pow(mass * F.exp(-step * mean) / ended, 1 / (start + step))
+    fits = spells.groupBy("machine_name", "longest_ms", "start").agg(
+        ended.alias("ended"),
+        (F.count("*") - ended).alias("censored"),
+        (start + step).alias("shape"),
+        (scale_ms / SECOND_MS).alias("scale_s"),
     )
+    return fits.drop("longest_ms", "start")
 
 
-def _solve(shortfalls: pd.Series, counts: pd.Series, mean_of_ended: pd.Series) -> pd.DataFrame:
+def _solve(shortfalls: pd.Series, counts: pd.Series, mean_of_ended: pd.Series) -> pd.Series:
     """Bisect the likelihood equation for the shape, for many machines at once.
 
     With weights exp(-shape * shortfall), which sum to `mass`, the equation says that 1 / shape
@@ -80,4 +99,4 @@ def _solve(shortfalls: pd.Series, counts: pd.Series, mean_of_ended: pd.Series) -
         mass = np.bincount(machine, weight)
         too_low = 1 / shape + np.bincount(machine, weight * shortfall) / mass > target
         low, high = np.where(too_low, shape, low), np.where(too_low, high, shape)
-    return pd.DataFrame({"shape": shape, "mass": mass})
+    return pd.Series(shape)
