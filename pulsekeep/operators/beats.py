@@ -39,21 +39,17 @@ def beat_gaps(heartbeats: DataFrame) -> DataFrame:
     """
     pairs = F.size("times") - 1
     neighbours = F.arrays_zip(F.slice("times", 1, pairs), F.slice("times", 2, pairs))
-    within_minutes = by_minute(heartbeats).select(
-        "machine_name", F.inline(neighbours).alias("from_ms", "to_ms")
-    )
+    # Both parts read the same arrays, so Spark scans and shuffles the heartbeats only once.
+    beats = by_minute(heartbeats)
+    within_minutes = beats.select("machine_name", F.inline(neighbours).alias("from_ms", "to_ms"))
 
     in_order = Window.partitionBy("machine_name").orderBy("minute_ms")
-    minutes = (
-        named_times(heartbeats)
-        .groupBy("machine_name", "minute_ms")
-        .agg(F.min("at_ms").alias("first_ms"), F.max("at_ms").alias("last_ms"))
-        .withColumns(
-            {
-                "previous_ms": F.lag("last_ms").over(in_order),
-                "next_ms": F.lead("first_ms").over(in_order),
-            }
-        )
+    ends = {"first_ms": F.array_min("times"), "last_ms": F.array_max("times")}
+    minutes = beats.withColumns(ends).withColumns(
+        {
+            "previous_ms": F.lag("last_ms").over(in_order),
+            "next_ms": F.lead("first_ms").over(in_order),
+        }
     )
     entering = F.struct(F.col("previous_ms").alias("from_ms"), F.col("first_ms").alias("to_ms"))
     leaving = F.struct(F.col("last_ms").alias("from_ms"), F.col("next_ms").alias("to_ms"))
