@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from pulsekeep.functions.times import MINUTE_MS, SECOND_MS
 from pulsekeep.functions.wire import MACHINE_TIME_PATTERN, read_instant
 from pulsekeep.operators.messages import parse_heartbeats
-from pulsekeep.primitives.ordered import Fold, running
+from pulsekeep.primitives.ordered import Fold, Rows, running
 from pulsekeep.primitives.ranks import percentile, rank_histogram
 
-_CHUNK_MS = 15 * SECOND_MS
-
 
 def clock_readings(envelopes: DataFrame) -> DataFrame:
     """Each distinct time that a machine reported, when it first reached the broker.
@@ -49,7 +47,7 @@ def clock_jumps(readings: DataFrame, tolerance_ms: int = SECOND_MS) -> DataFrame
     previous = {"previous": Fold(F.max, F.struct(*order))}
     jump_ms = F.col("skew_ms") - (F.col("previous.machine_ms") - F.col("previous.enqueued_ms"))
     return (
-        running(readings, ["machine_name"], order, _CHUNK_MS, previous)
+        running(readings, ["machine_name"], order, Rows(), previous)
         .where(F.abs(jump_ms) > tolerance_ms)
         .select(
             "machine_name",

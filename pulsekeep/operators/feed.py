@@ -1,22 +1,21 @@
 """Views of the decoded status feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.statuses import status_color
-from pulsekeep.functions.times import HOUR_MS, iso_millis_text
+from pulsekeep.functions.times import iso_millis_text
 from pulsekeep.functions.wire import STATUS_FIELDS
 from pulsekeep.model import POSITION
-from pulsekeep.primitives.ordered import Fold, running
-from pulsekeep.workspace import checkpoint
+from pulsekeep.primitives.ordered import Fold, Rows, running
 
 FEED_ORDER = ("enqueued_time", *POSITION)
 
 # The report line: position and head, then name, status and change time.
 LINE_FORMAT = "[%d/%d] Machine %s is %s at %s"
 
-_CHUNK_US = HOUR_MS * 1_000
-
 
 def status_lines(statuses: DataFrame) -> DataFrame:
     """One report row, with colour, lag and text, per decoded message that has its `head`."""
@@ -35,13 +34,13 @@ def status_lines(statuses: DataFrame) -> DataFrame:
     )
 
 
-def current_status(statuses: DataFrame) -> DataFrame:
-    """Each machine's last readable message in feed order, and its number of `messages`.
+def current_status(statuses: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """Each machine's last readable message in feed `order`, and its number of `messages`.
 
     This is what a subscriber holds that upserts messages as they come. Change times play
     no part, because they can tie.
     """
-    message = F.struct(*FEED_ORDER, "status", "last_status_change_time")
+    message = F.struct(*order, "status", "last_status_change_time")
     return (
         statuses.where(~F.col("corrupt") & F.col("status").isNotNull())
         .groupBy("machine_name")
@@ -52,7 +51,7 @@ def current_status(statuses: DataFrame) -> DataFrame:
 
 def overtaken_messages(statuses: DataFrame) -> DataFrame:
     """Messages enqueued after a newer change of their machine, and how far they are behind."""
-    messages = checkpoint(
+    messages = (
         statuses.select(
             *POSITION,
             "machine_name",
@@ -67,7 +66,7 @@ def overtaken_messages(statuses: DataFrame) -> DataFrame:
         messages,
         ["machine_name"],
         ["enqueued_us", "change_ms"],
-        _CHUNK_US,
+        Rows(),
         before={"newest_ms": Fold(F.max, "change_ms")},
     )
     behind_ms = F.col("newest_ms") - F.col("change_ms")

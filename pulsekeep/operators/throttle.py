@@ -1,128 +1,80 @@
 """Throttling failure notifications to one per machine and quiet time.
 
-Whether a failure is notified depends on the notification before it, so the rule is
-sequential. To keep one machine's history out of a single task, it is cut into blocks of
-time and handled in three steps:
-
-1. In parallel, each block works out where the chain of notifications would leave it for
-   every failure at which the chain could enter it.
-2. Per machine, these short summaries are linked up to find each block's real entry.
-3. In parallel again, each block follows the chain from that entry.
+Whether a failure is notified depends on the notification before it, so the rule is sequential.
+To keep one machine's history out of a single task, each failure points to the one that would be
+notified after it. A failure that follows a whole quiet time without any is notified for certain.
+From those, the pointers are followed in strides that double, so a chain of n notifications takes
+about log n joins, and the failures of calm machines drop out at once.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.times import HOUR_MS, slot_of
-from pulsekeep.model import UNHEALTHY
-from pulsekeep.operators.beats import by_minute
-from pulsekeep.workspace import checkpoint
+from pulsekeep.functions.times import HOUR_MS
+from pulsekeep.operators.failures import failure_times
+from pulsekeep.primitives.ordered import Fold, Rows, running
+from pulsekeep.workspace import checkpoint, checkpoint_and_measure
 
-_QUIET_TIMES_PER_BLOCK = 12
+_FAILURE = ["machine_name", "at_ms"]
 
 
-def throttle_alerts(statuses: DataFrame, quiet_ms: int = HOUR_MS) -> DataFrame:
+def throttle_alerts(
+    statuses: DataFrame, quiet_ms: int = HOUR_MS, chunk: Rows = Rows()
+) -> DataFrame:
     """The failures that come `quiet_ms` or more after the machine's last notified one.
 
-    `silenced` counts the failures between a notification and the next.
+    `silenced` counts the failures between a notification and the next. `chunk` bounds the rows
+    of one machine that are ordered together, and has no effect on the result.
     """
-    minutes = by_minute(statuses.where(F.col("status") == UNHEALTHY), "last_status_change_time")
-    block = slot_of(F.col("minute_ms"), _QUIET_TIMES_PER_BLOCK * quiet_ms)
-    blocks = checkpoint(
-        minutes.groupBy("machine_name", block.alias("block")).agg(
-            F.flatten(F.sort_array(F.collect_list("times"))).alias("times")
-        )
-    )
-    key = "machine_name string, block bigint"
-    entries = (
-        blocks.mapInPandas(
-            partial(_summarise_blocks, quiet_ms=quiet_ms),
-            f"{key}, failures bigint, entries array<bigint>, exits array<bigint>",
-        )
-        .repartition("machine_name")
-        .sortWithinPartitions("machine_name", "block")
-        .mapInPandas(_link_blocks, f"{key}, quiet_until bigint, earlier_failures bigint")
-    )
-    earlier = F.col("earlier_failures")
-    notifications = (
-        blocks.join(entries, ["machine_name", "block"])
-        .withColumn("index", F.explode_outer(_notified_indexes(quiet_ms)))
-        .select(
-            "machine_name",
-            F.timestamp_millis(F.get("times", F.col("index"))).alias("notified_at"),
-            (earlier + F.col("index")).alias("rank"),
-            (earlier + F.size("times")).alias("block_end"),
-        )
-    )
-    # By now a machine has at most one row per quiet time.
-    machine = Window.partitionBy("machine_name")
-    next_rank = F.coalesce(
-        F.lead("rank").over(machine.orderBy("rank")), F.max("block_end").over(machine)
-    )
-    return notifications.select(
-        "machine_name", "notified_at", (next_rank - F.col("rank") - 1).alias("silenced")
-    ).dropna(subset=["silenced"])
+    failures = checkpoint(_pointers(failure_times(statuses), quiet_ms, chunk))
+    followed = failures.join(_followers(failures), _FAILURE, "semi")
+    notified = failures.where("notified").union(followed)
+    return notified.select("machine_name", F.timestamp_millis("at_ms").alias("notified_at"), "silenced")
 
 
-def _notified_indexes(quiet_ms: int) -> Column:
-    """Which of a block's `times` are notified, given that it is entered `quiet_until`."""
+def _pointers(failures: DataFrame, quiet_ms: int, chunk: Rows) -> DataFrame:
+    """Per failure: whether it is `notified` for certain, how many it would have `silenced`, and
+    `next_ms`, the first failure after its quiet time unless that is notified for certain itself.
 
-    def step(chain: Column, at_ms: Column) -> Column:
-        is_due = at_ms >= chain["quiet_until"]
-        notified = F.when(is_due, F.array_append(chain["notified"], chain["index"]))
-        return F.struct(
-            F.when(is_due, at_ms + quiet_ms).otherwise(chain["quiet_until"]).alias("quiet_until"),
-            (chain["index"] + 1).alias("index"),
-            notified.otherwise(chain["notified"]).alias("notified"),
-        )
-
-    start = F.struct(
-        "quiet_until", F.lit(0).alias("index"), F.array().cast("array<int>").alias("notified")
+    A marker at the end of each quiet time is sorted in among the failures to find these.
+    """
+    at_ms, is_failure = F.col("at_ms"), F.col("is_failure")
+    moments = F.stack(F.lit(2), at_ms, F.lit(True), at_ms + quiet_ms, F.lit(False))
+    failure_ms = F.when(is_failure, at_ms)
+    placed = running(
+        failures.select(*_FAILURE, moments.alias("moment_ms", "is_failure")),
+        ["machine_name"],
+        ["moment_ms", "is_failure"],
+        chunk,
+        before={"rank": Fold(F.sum, is_failure.cast("bigint")), "last_ms": Fold(F.max, failure_ms)},
+        after={"coming_ms": Fold(F.min, failure_ms)},
+    )
+    rank = F.coalesce("rank", F.lit(0))
+    after_calm = F.coalesce(failure_ms, "coming_ms") - F.col("last_ms") >= quiet_ms
+    return placed.groupBy(*_FAILURE).agg(
+        F.some(is_failure & F.coalesce(after_calm, F.lit(True))).alias("notified"),
+        (F.sum(F.when(is_failure, -rank).otherwise(rank)) - 1).alias("silenced"),
+        F.max(F.when(~is_failure & ~after_calm, F.col("coming_ms"))).alias("next_ms"),
     )
-    return F.aggregate("times", start, step)["notified"]
-
-
-def _summarise_blocks(frames: Iterator[pd.DataFrame], quiet_ms: int) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        entries, exits = zip(*(_entries_and_exits(times, quiet_ms) for times in frame["times"]))
-        yield frame[["machine_name", "block"]].assign(
-            failures=frame["times"].map(len), entries=list(entries), exits=list(exits)
-        )
-
-
-def _entries_and_exits(times: np.ndarray, quiet_ms: int) -> tuple[np.ndarray, np.ndarray]:
-    """A chain that enters by `entries[i]`, and after the entry before, is quiet to `exits[i]`."""
-    if len(times) == 1:
-        return times, times + quiet_ms
-    successor = np.searchsorted(times, times + quiet_ms)
-    entries = np.arange(min(successor[0] + 1, len(times)))
-    jump = np.where(successor < len(times), successor, np.arange(len(times)))
-    last = entries
-    while ((ahead := jump[last]) != last).any():
-        last = ahead
-    differs_from_next = np.append(last[:-1] != last[1:], True)
-    return times[entries[differs_from_next]], times[last[differs_from_next]] + quiet_ms
 
 
-def _link_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Carry the quiet time and the failure count through summaries sorted by machine and block."""
-    machine, quiet_until, seen = None, 0, 0
-    for frame in frames:
-        linked = []
-        for block in frame.itertuples():
-            if block.machine_name != machine:
-                machine, quiet_until, seen = block.machine_name, np.iinfo(np.int64).min, 0
-            linked.append((machine, block.block, quiet_until, seen))
-            entry = bisect_left(block.entries, quiet_until)
-            if entry < len(block.entries):
-                quiet_until = block.exits[entry]
-            seen += block.failures
-        yield pd.DataFrame(
-            linked, columns=["machine_name", "block", "quiet_until", "earlier_failures"]
+def _followers(failures: DataFrame) -> DataFrame:
+    """The failures that pointers lead to from those that are notified for certain."""
+    links = failures.where(F.isnotnull("next_ms")).drop("silenced")
+    found = links.select(*_FAILURE).limit(0)
+    while True:
+        links, left = checkpoint_and_measure(links, chains=F.count_if("notified"))
+        if not left["chains"]:
+            return found
+        reached = links.where("notified").select("machine_name", F.col("next_ms").alias("at_ms"))
+        found = found.union(reached)
+        onward = links.select(*_FAILURE, "next_ms").toDF("machine_name", "next_ms", "beyond_ms")
+        links = (
+            links.join(reached.withColumn("reached", F.lit(True)), _FAILURE, "left")
+            .join(onward, ["machine_name", "next_ms"])
+            .select(
+                *_FAILURE,
+                F.coalesce("reached", "notified").alias("notified"),
+                F.col("beyond_ms").alias("next_ms"),
+            )
         )

@@ -1,6 +1,7 @@
 """Joins in which null is a key like any other and hot keys are spread out."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,31 @@ def lookup(
     return _salted_join(checkpoint(rows) if costly_rows else rows, table, on, how)
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 512) -> DataFrame:
+    """Inner join in which a key may have many rows on both sides. Each side is read twice.
+
+    The pairs of such a key are cut into tiles of about `tile_rows` by `tile_rows`, for many tasks.
+    """
+    sides = {"_rows": left, "_columns": right}
+    keys = union_all([side.select(on, F.lit(axis).alias("axis")) for axis, side in sides.items()])
+    extents = [F.ceil(F.count_if(F.col("axis") == axis) / tile_rows).alias(axis) for axis in sides]
+    grids = keys.groupBy(on).agg(*extents).where(F.greatest(*sides) > 1)
+    grids, size = checkpoint_and_measure(grids, bytes=memory_bytes(grids))
+
+    def spread(own: str, other: str) -> DataFrame:
+        rows = lookup(sides[own], grids, [on], "left", size["bytes"]).fillna(1, list(sides))
+        tile = F.pmod(F.xxhash64(*sides[own].columns), F.col(own))
+        placed = rows.where(F.col(other) > 0).withColumn(own, tile)
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    tiles = spread("_rows", "_columns").join(spread("_columns", "_rows").hint("merge"), [on, *sides])
+    return tiles.drop(*sides)
+
+
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.union(right), tables)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     """Spare a later shuffle the `rows` whose key is not `wanted`, if a broadcast can do that.
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import slot_of
-from pulsekeep.workspace import checkpoint_and_measure
+from pulsekeep.primitives.joins import lookup, memory_bytes
+from pulsekeep.workspace import checkpoint, checkpoint_and_measure
 
 # A table without keys and with at most this many rows is ordered in one piece.
 SINGLE_CHUNK_SETTING = "spark.pulsekeep.singleChunkRows"
@@ -23,11 +24,17 @@ class Fold(NamedTuple):
     value: Column | str
 
 
+class Rows(NamedTuple):
+    """Chunks of about `limit` rows, for orders in which no width bounds the rows of a key."""
+
+    limit: int = 1_000_000
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    chunk: int,
+    chunk: int | Rows,
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
 ) -> DataFrame:
@@ -35,9 +42,9 @@ def running(
 
     Each entry of `before` and `after` becomes a column, null where there is no such row.
     A key's rows are cut into chunks of `chunk` units of the first `order` column, which
-    must be a whole number and not null. Each chunk is sorted on its own and learns about
-    the others from one carry row, so all that meets in one task for a hot key is a single
-    total per chunk.
+    must be a whole number and not null, or into chunks of so many `Rows`. Each chunk is sorted
+    on its own and learns about the others from one carry row, so all that meets in one task
+    for a hot key is a single total per chunk.
     """
     before, after = before or {}, after or {}
     folds = {**before, **after}
@@ -62,7 +69,10 @@ def running(
         if size["count"] <= int(limit):
             return accumulate(values, [], order)
 
-    chunked = values.withColumn("_chunk", slot_of(F.col(order[0]), chunk))
+    if isinstance(chunk, Rows):
+        chunked = cut_by_rows(values, keys, order, chunk.limit)
+    else:
+        chunked = values.withColumn("_chunk", slot_of(F.col(order[0]), chunk))
     totals = chunked.groupBy(*keys, "_chunk").agg(
         *[fold.aggregate(name).alias(name) for name, fold in folds.items()]
     )
@@ -72,6 +82,22 @@ def running(
     return accumulate(together, [*keys, "_chunk"], order, is_data).where(is_data).drop("_chunk")
 
 
+def cut_by_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """Add a `_chunk` number that rises along the whole `order`, about every `limit` rows of a key.
+
+    Only the keys with more rows than that pay for a shuffle into ranges.
+    """
+    rows = checkpoint(rows)
+    hot = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    hot, size = checkpoint_and_measure(hot, rows=F.sum("count"), bytes=memory_bytes(hot))
+    if not size["rows"]:
+        return rows.withColumn("_chunk", F.lit(0))
+    cut, whole = (lookup(rows, hot.select(*keys), keys, how, size["bytes"]) for how in ("semi", "anti"))
+    ranges = cut.repartitionByRange(-(-size["rows"] // limit), *keys, *order)
+    numbered = checkpoint(ranges.withColumn("_chunk", F.spark_partition_id()))
+    return numbered.union(whole.withColumn("_chunk", F.lit(0)))
+
+
 def fill_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every number from `first` through `last`, as column `name`.
 

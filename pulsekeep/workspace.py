@@ -37,7 +37,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(
+    rows: DataFrame, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `checkpoint`, and evaluate the named aggregates in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]

@@ -36,6 +36,21 @@ def test_per_message_reports_do_not_shuffle_the_log(explain, name):
     assert "hashpartitioning" not in explain(name)
 
 
+@pytest.mark.parametrize("name", ["heartbeat_cadence", "approx_gap_quantiles"])
+def test_gaps_take_one_scan_of_the_heartbeats(spark, data_root, capsys, name):
+    result = PLANS[name](spark, str(data_root / "sf0.001"))
+    result.collect()
+    result.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_throttle_stays_in_the_jvm(spark, data_root, monkeypatch, capsys):
+    checkpoint = type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    PLANS["alert_throttle"](spark, str(data_root / "sf0.001")).explain()
+    assert not re.search("Python|Pandas|Arrow|collect_", capsys.readouterr().out)
+
+
 def test_validity_filters_reach_the_scan(explain):
     pushed = re.findall("PushedFilters: .*", explain("outage_episodes"))
     assert pushed

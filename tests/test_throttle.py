@@ -4,6 +4,7 @@ import pytest
 
 from pulsekeep.model import HEALTHY, UNHEALTHY
 from pulsekeep.operators.throttle import throttle_alerts
+from pulsekeep.primitives.ordered import Rows
 from tests.builders import at, in_order, rows_of, statuses
 
 
@@ -17,19 +18,19 @@ def notifications(times: set[int], quiet_ms: int) -> dict[int, int]:
     return silenced
 
 
-@pytest.mark.parametrize("quiet_ms", [1_000, 7_000, 3_600_000])
-def test_blocks_give_the_same_chain_as_one_pass(spark, quiet_ms):
+@pytest.mark.parametrize("quiet_ms, chunk", [(1_000, Rows()), (7_000, Rows(500)), (3_600_000, Rows())])
+def test_pointers_give_the_same_chain_as_one_pass(spark, quiet_ms, chunk):
     rng, span = random.Random(quiet_ms), 200 * quiet_ms
     failures = {
         "dense": {rng.randrange(-span, span) for _ in range(5_000)},
         "sparse": {rng.randrange(-span, span) for _ in range(300)},
         "periodic": set(range(-span, span, quiet_ms // 4)),
-        "silenced across a block border": {-1, 0, 1},
+        "silenced across midnight": {-1, 0, 1},
         "": {5},
     }
     rows = [(name, ms, UNHEALTHY) for name, times in failures.items() for ms in times]
     rows += [*rows[:50], (None, 0, UNHEALTHY), ("dense", None, UNHEALTHY), ("well", 0, HEALTHY)]
-    assert rows_of(throttle_alerts(statuses(spark, rows), quiet_ms)) == in_order(
+    assert rows_of(throttle_alerts(statuses(spark, rows), quiet_ms, chunk)) == in_order(
         (name, at(ms), silenced)
         for name, times in failures.items()
         for ms, silenced in notifications(times, quiet_ms).items()
