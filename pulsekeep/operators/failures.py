@@ -11,10 +11,9 @@ from pulsekeep.functions.times import MINUTE_MS, SECOND_MS, slot_of, utc_date
 from pulsekeep.model import UNHEALTHY
 from pulsekeep.operators.beats import named_times
 from pulsekeep.operators.changes import TIMELINE_CHUNK_MS
-from pulsekeep.primitives.components import component_roots
 from pulsekeep.primitives.joins import lookup
 from pulsekeep.primitives.ordered import Fold, running
-from pulsekeep.primitives.similarity import similar_pairs
+from pulsekeep.primitives.similarity import Overlap, similar_groups, similar_pairs
 from pulsekeep.workspace import checkpoint
 
 _SLOTS_PER_CHUNK = 1 << 16
@@ -133,10 +132,7 @@ def co_failing_pairs(statuses: DataFrame, min_shared: int = 3, min_percent: int
     They must share at least `min_shared` seconds, and at least `min_percent` percent of the
     seconds in which either fails.
     """
-    seconds = failure_times(statuses).select(
-        F.col("machine_name").alias("owner"), slot_of(F.col("at_ms"), SECOND_MS).alias("token")
-    )
-    return similar_pairs(seconds.distinct(), min_shared, min_percent).select(
+    return similar_pairs(_failure_seconds(statuses), Overlap(min_shared, min_percent)).select(
         F.col("owner_a").alias("machine_a"),
         F.col("owner_b").alias("machine_b"),
         F.col("shared").alias("shared_seconds"),
@@ -146,16 +142,18 @@ def co_failing_pairs(statuses: DataFrame, min_shared: int = 3, min_percent: int
 
 def failure_groups(statuses: DataFrame, min_shared: int = 3, min_percent: int = 10) -> DataFrame:
     """Every failing machine with its group: all that a chain of co-failing pairs links it to."""
-    links = co_failing_pairs(statuses, min_shared, min_percent).select(
-        F.col("machine_a").alias("low"), F.col("machine_b").alias("high")
-    )
-    roots = component_roots(links).withColumnRenamed("node", "machine_name")
+    roots = similar_groups(_failure_seconds(statuses), Overlap(min_shared, min_percent))
     members = checkpoint(
         failure_times(statuses)
         .select("machine_name")
         .distinct()
-        .join(roots, "machine_name", "left")
+        .join(roots.withColumnRenamed("node", "machine_name"), "machine_name", "left")
         .select("machine_name", F.coalesce("root", "machine_name").alias("group_name"))
     )
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_name"])
+
+
+def _failure_seconds(statuses: DataFrame) -> DataFrame:
+    second = slot_of(F.col("at_ms"), SECOND_MS)
+    return failure_times(statuses).select("machine_name", second).toDF("owner", "token").distinct()

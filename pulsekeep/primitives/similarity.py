@@ -2,157 +2,191 @@
 
 A token's *crowd* is the number of owners that hold it. Candidates are found in two ways.
 
-- An owner that needs n shared tokens must share one outside its n - 1 most crowded, which
-  are its *tail*; the others are its *head* (prefix filtering, Chaudhuri et al., ICDE 2006).
-  Owners meet on head tokens, as long as these have small crowds.
-- Two owners that both have crowded tokens even in their heads meet on *pairs* of tokens
-  instead, which far fewer owners have in common.
-
-The tokens that took no part in a meeting are counted afterwards, for the few candidates
-that can still qualify.
+- Owners meet on each token with a small crowd, which gives a holder only few partners.
+- Owners that share crowded tokens alone meet on *pairs* of those, which far fewer have in common.
+  An owner that needs n shared tokens may leave out its most crowded ones, nearly n of them (prefix
+  filtering, Chaudhuri et al., ICDE 2006). The smaller owner of a pair needs the larger share of its
+  tokens, so it takes part only if a partner of its own size could qualify. Tokens that everybody
+  holds therefore bring owners together only where they make up most of a match.
+
+The crowded tokens are counted afterwards, for the candidates that can still qualify.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import slot_of
-from pulsekeep.primitives.joins import lookup
+from pulsekeep.primitives.components import component_roots
+from pulsekeep.primitives.joins import grid_join, lookup
+from pulsekeep.primitives.ordered import Fold, Rows, running
 from pulsekeep.workspace import checkpoint, checkpoint_and_measure
 
-_OWNER = ("owner", "size", "head_crowd", "uncounted")
-_MEMBERS_PER_SALT = 512
-
+_OWNER = ("owner", "size", "crowded")
 
-def similar_pairs(
-    members: DataFrame, min_shared: int, min_percent: int, max_crowd: int = 50
-) -> DataFrame:
-    """Pairs of owners whose token sets overlap enough.
 
-    `members` has distinct rows of `owner` and `token`. The result has `owner_a` < `owner_b`,
-    `shared` (tokens in both) and `either` (tokens in at least one) for every pair with
-    `shared` at least `min_shared` and at least `min_percent` percent of `either`.
+@dataclass(frozen=True)
+class Overlap:
+    """Two sets match if they share `min_shared` tokens and `min_percent` percent of their union.
 
     `max_crowd` is the largest crowd that counts as small; it has no effect on the result.
-    Meeting on pairs of tokens takes a `min_shared` of at least three.
+    Meeting on pairs of tokens takes a `min_shared` of at least two.
     """
 
-    def needed(size: Column) -> Column:
-        return F.greatest(F.lit(min_shared), slot_of(size * min_percent + 99, 100))
+    min_shared: int
+    min_percent: int
+    max_crowd: int = 50
 
-    def is_small(crowd: Column) -> Column:
-        return (crowd <= max_crowd) | F.lit(min_shared < 3)
+    def needed(self, sizes: Column) -> Column:
+        """The tokens that two sets must share if their sizes add up to `sizes`."""
+        return self._at_least(sizes, 100 + self.min_percent)
 
-    crowd, head_crowd, shared = F.col("crowd"), F.col("head_crowd"), F.col("shared")
-    tokens = checkpoint(_with_crowds(checkpoint(members), "left").fillna(1, ["crowd"]))
-    owners = _heads(tokens, needed(F.col("size"))).withColumn(
-        "uncounted", F.when(is_small(head_crowd), F.col("tail_size")).otherwise(F.col("size"))
-    )
-    tokens, found = checkpoint_and_measure(
-        lookup(tokens.where(crowd > 1), owners.select(*_OWNER), ["owner"]),
-        crowded_heads=F.count_if(~is_small(head_crowd)),
-    )
+    def needed_by_any(self, size: Column) -> Column:
+        """The tokens that a set must share even with one of its subsets."""
+        return self._at_least(size, 100)
 
-    meetings = _meetings(tokens.where((crowd <= head_crowd) & is_small(crowd)))
-    meetings = meetings.where(is_small(F.least("head_crowd_a", "head_crowd_b")))
-    if found["crowded_heads"]:
-        token_pairs = _token_pairs(tokens.where(~is_small(head_crowd)), needed(F.col("size")))
-        on_pairs = _meetings(_with_crowds(token_pairs, "inner"))
-        meetings = meetings.union(on_pairs.withColumn("shared", F.lit(0)))
+    def is_crowded(self) -> Column:
+        return (F.col("crowd") > max(self.max_crowd, 1)) & F.lit(self.min_shared >= 2)
+
+    def _at_least(self, size: Column, whole: int) -> Column:
+        share = slot_of(size * self.min_percent + whole - 1, whole)
+        return F.greatest(F.lit(self.min_shared), share)
 
-    sizes = F.col("size_a") + F.col("size_b")
-    at_best = F.least(shared + _of_lower_head("uncounted"), "size_a", "size_b")
-    candidates = checkpoint(meetings.where(at_best >= needed(sizes - at_best)))
-    uncounted = tokens.where((crowd > head_crowd) | ~is_small(head_crowd))
-    return (
-        _count_the_rest(candidates, uncounted, tokens)
-        .where(shared >= needed(sizes - shared))
-        .select("owner_a", "owner_b", shared, (sizes - shared).alias("either"))
-    )
 
+def similar_pairs(members: DataFrame, overlap: Overlap) -> DataFrame:
+    """Pairs of owners whose token sets match.
 
-def _with_crowds(members: DataFrame, how: str) -> DataFrame:
-    """Join on the `crowd` of each token that more than one owner holds."""
-    crowds = members.groupBy("token").agg(F.count("*").alias("crowd"))
-    return lookup(members, crowds.where(F.col("crowd") > 1), ["token"], how)
+    `members` has distinct rows of `owner` and `token`. The result has `owner_a` < `owner_b`,
+    `shared` (tokens in both) and `either` (tokens in at least one).
+    """
+    members = checkpoint(members)
+    return _matches(*_profile(members, _sizes(members), overlap), overlap)
 
 
-def _heads(tokens: DataFrame, needed: Column) -> DataFrame:
-    """Each owner's `size`, the greatest crowd in its head, and its `tail_size`.
+def similar_groups(members: DataFrame, overlap: Overlap) -> DataFrame:
+    """Map each `node` to `root`, the least owner that a chain of matches links it to.
 
-    An owner has one row per distinct crowd in the window, however many tokens it holds.
+    Owners of one size that differ only in tokens that nobody else holds are twins and match the
+    same owners. One of them stands for all, so a clique of twins never has its pairs listed.
     """
-    by_owner, from_top = Window.partitionBy("owner"), F.col("from_top")
-    return (
-        tokens.groupBy("owner", "crowd")
-        .count()
-        .withColumn("size", F.sum("count").over(by_owner))
-        .withColumn("from_top", F.sum("count").over(by_owner.orderBy(F.desc("crowd"))))
-        .where(from_top >= needed)
-        .groupBy("owner", "size")
-        .agg(
-            F.max("crowd").alias("head_crowd"),
-            F.min(from_top - F.col("count")).alias("tail_size"),
-        )
+    members = checkpoint(members)
+    tokens, owners = _profile(members, _sizes(members), overlap)
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "token")) for half in range(2)]
+    kinds = checkpoint(
+        tokens.groupBy("owner")
+        .agg(F.count("*").alias("shareable"), F.concat_ws(" ", *halves).alias("digest"))
+        .join(owners, "owner")
     )
+    kind = ["size", "shareable", "digest"]
+    twins = checkpoint(lookup(kinds, kinds.groupBy(kind).agg(F.min("owner").alias("low")), kind))
+    leaders = twins.where(F.col("owner") == F.col("low")).select("owner", "size")
+
+    theirs = lookup(tokens.select("owner", "token"), leaders.select("owner"), ["owner"], "semi")
+    links = checkpoint(_matches(*_profile(theirs, leaders, overlap), overlap).select("owner_a", "owner_b"))
+    linked = links.select(F.explode(F.array("owner_a", "owner_b")).alias("low")).distinct()
+    alike = F.col("shareable") >= overlap.needed(2 * F.col("size"))
+    followers = lookup(twins, linked.withColumn("linked", F.lit(True)), ["low"], "left").where(
+        (F.col("owner") != F.col("low")) & (alike | F.col("linked"))
+    )
+    return component_roots(followers.select("low", F.col("owner").alias("high")).union(links))
 
 
-def _token_pairs(tokens: DataFrame, needed: Column) -> DataFrame:
-    """Pairs of an owner's tokens, each as one new `token`, of which any match shares one.
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("owner").agg(F.count("*").alias("size"))
 
-    Tokens are dealt into 2^level classes, so few that a match has three in one class. Two of
-    those remain when the class's most crowded is left out. Pairing within classes keeps the
-    number of pairs in proportion to the owner's size. The owner that needs more sets the
-    level, so each takes part at all levels up to that of needing every token it has.
-    """
 
-    def level(shared: Column) -> Column:
-        return F.floor(F.log2((shared - 1) / 2))
+def _profile(members: DataFrame, sizes: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The members whose token has a `crowd` above one, and their owners' `size` and `crowded` ones."""
+    crowds = members.groupBy("token").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    tokens = checkpoint(lookup(members, crowds, ["token"]))
+    crowded = tokens.groupBy("owner").agg(F.count_if(overlap.is_crowded()).alias("crowded"))
+    return tokens, sizes.join(crowded, "owner")
 
-    held = F.col("held")
-    token_class = F.pmod(F.xxhash64("token"), F.pow(2, F.col("level")).cast("bigint"))
+
+def _matches(tokens: DataFrame, owners: DataFrame, overlap: Overlap) -> DataFrame:
+    leads = overlap.is_crowded() & (F.col("crowded") >= overlap.needed(2 * F.col("size")))
+    tokens, found = checkpoint_and_measure(lookup(tokens, owners, ["owner"]), leads=F.count_if(leads))
+    crowded = tokens.where(overlap.is_crowded())
+    calm = tokens.where(~overlap.is_crowded())
+    meetings = _meetings(calm, calm).withColumn("shared", F.lit(1))
+    if found["leads"]:
+        on_pairs = _meetings(*_token_pairs(crowded, overlap))
+        meetings = meetings.union(on_pairs.withColumn("shared", F.lit(0)))
+
+    shared, sizes = F.col("shared"), F.col("size_a") + F.col("size_b")
+    pair = [name for name in meetings.columns if name != "shared"]
+    candidates = checkpoint(
+        meetings.groupBy(pair)
+        .agg(F.sum(shared).alias("shared"))
+        .where(shared + F.least("crowded_a", "crowded_b") >= overlap.needed(sizes))
+    )
     return (
-        tokens.withColumn("level", F.explode(F.sequence(level(needed), level(F.col("size")))))
-        .groupBy(*_OWNER, "level", token_class)
-        .agg(F.sort_array(F.collect_list(F.struct("crowd", "token")))["token"].alias("held"))
-        .select("*", F.posexplode(F.slice(held, 1, F.size(held) - 1)).alias("index", "second"))
-        .withColumn("first", F.explode(F.slice(held, 1, F.col("index"))))
-        .select(*_OWNER, F.xxhash64("level", "first", "second").alias("token"))
+        candidates.union(_shared_crowded_tokens(candidates, crowded))
+        .groupBy(pair)
+        .agg(F.sum(shared).alias("shared"))
+        .where(shared >= overlap.needed(sizes))
+        .select(
+            F.least("owner_a", "owner_b").alias("owner_a"),
+            F.greatest("owner_a", "owner_b").alias("owner_b"),
+            shared,
+            (sizes - shared).alias("either"),
+        )
     )
 
 
-def _meetings(tokens: DataFrame) -> DataFrame:
-    """Count as `shared` the tokens on which two owners meet. Large crowds are salted."""
-    last_salt = slot_of(F.col("crowd"), _MEMBERS_PER_SALT)
+def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """A row for each token on which an owner `a` meets an owner `b` that is no smaller."""
+    left, right = (
+        side.select("token", *[F.col(name).alias(f"{name}_{suffix}") for name in _OWNER])
+        for side, suffix in ((smaller, "a"), (larger, "b"))
+    )
+    a, b = (F.struct(F.col(f"size_{x}").alias("size"), F.col(f"owner_{x}").alias("owner")) for x in "ab")
+    return grid_join(left, right, "token").where(a < b).drop("token")
 
-    def side(suffix: str, salt: Column) -> DataFrame:
-        renamed = [F.col(name).alias(f"{name}_{suffix}") for name in _OWNER]
-        return tokens.select("token", salt.alias("salt"), *renamed)
 
-    left = side("a", F.pmod(F.xxhash64("owner"), last_salt + 1))
-    right = side("b", F.explode(F.sequence(F.lit(0), last_salt)))
-    return (
-        left.join(right.hint("merge"), ["token", "salt"])
-        .where(F.col("owner_a") < F.col("owner_b"))
-        .groupBy(*[f"{name}_{suffix}" for name in _OWNER for suffix in "ab"])
-        .agg(F.count("*").alias("shared"))
-    )
+def _token_pairs(crowded: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """Pairs of tokens, each as one new `token`, for owners in the smaller and in the larger role.
 
+    Tokens are dealt into 2^level classes and paired within these, which keeps the number of pairs
+    in proportion to an owner's size. Of the 2^level + 1 least crowded tokens that a match shares,
+    two are in one class. The larger owner sets the level, so the smaller one takes part at every
+    level up to that of needing all the crowded tokens it has.
+    """
+    size, level, held = F.col("size"), F.col("level"), F.col("held")
+    classes = F.pow(2, level).cast("bigint")
+    more_crowded = {"above": Fold(F.sum, F.lit(1))}
+    ranked = checkpoint(running(crowded, ["owner"], ["crowd", "token"], Rows(), after=more_crowded))
+
+    def level_for(needed: Column) -> Column:
+        return F.floor(F.log2(needed / 2))
+
+    def pairs(rows: DataFrame, needed: Column) -> DataFrame:
+        prefix = rows.where(F.coalesce("above", F.lit(0)) >= needed - classes - 1)
+        return (
+            checkpoint(
+                prefix.groupBy(*_OWNER, level, F.pmod(F.xxhash64("token"), classes).alias("class"))
+                .agg(F.sort_array(F.collect_list("token")).alias("held"))
+            )
+            .select("*", F.posexplode(held).alias("index", "second"))
+            .withColumn("first", F.explode(F.slice(held, 1, F.col("index"))))
+            .select(*_OWNER, F.xxhash64(level, "first", "second").alias("token"))
+        )
 
-def _of_lower_head(name: str, sides: str = "ab") -> Column:
-    """A column of the owner whose head ends first, or with `sides="ba"` of the other one."""
-    a_first = F.col("head_crowd_a") <= F.col("head_crowd_b")
-    return F.when(a_first, F.col(f"{name}_{sides[0]}")).otherwise(F.col(f"{name}_{sides[1]}"))
+    as_larger, as_smaller = overlap.needed_by_any(size), overlap.needed(2 * size)
+    levels = F.explode(F.sequence(level_for(as_larger), level_for(F.col("crowded"))))
+    smaller = ranked.where(F.col("crowded") >= as_smaller).withColumn("level", levels)
+    larger = ranked.where(F.col("crowded") >= as_larger).withColumn("level", level_for(as_larger))
+    return pairs(smaller, F.greatest(as_smaller, 2 * classes)), pairs(larger, as_larger)
 
 
-def _count_the_rest(candidates: DataFrame, uncounted: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Complete `shared`. What is missing is `uncounted` for the owner whose head ends first."""
-    pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    roles = {"owner": _of_lower_head("owner"), "partner": _of_lower_head("owner", "ba")}
-    further = (
-        candidates.withColumns(roles)
-        .join(uncounted.select("owner", "token"), "owner")
-        .join(tokens.select(F.col("owner").alias("partner"), "token"), ["partner", "token"], "semi")
-        .select(*pair, F.lit(1).alias("shared"))
+def _shared_crowded_tokens(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each candidate once more for every crowded token of its smaller owner that the other has."""
+    held = crowded.select("owner", "token")
+    both_crowded = candidates.where(F.least("crowded_a", "crowded_b") > 0)
+    return (
+        grid_join(both_crowded, held.toDF("owner_a", "token"), "owner_a")
+        .join(held.toDF("owner_b", "token"), ["owner_b", "token"], "semi")
+        .withColumn("shared", F.lit(1))
+        .select(candidates.columns)
     )
-    counts = candidates.select(*pair, "shared").union(further)
-    return counts.groupBy(*pair).agg(F.sum("shared").alias("shared"))

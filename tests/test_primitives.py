@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pulsekeep.primitives import similarity
 from pulsekeep.primitives.components import component_roots
 from pulsekeep.primitives.joins import BROADCAST_LIMIT_SETTING, join_on, lookup, prefilter
-from pulsekeep.primitives.ordered import SINGLE_CHUNK_SETTING, Fold, fill_range, running
+from pulsekeep.primitives.ordered import SINGLE_CHUNK_SETTING, Fold, Rows, cut_by_rows, fill_range, running
 from pulsekeep.primitives.ranks import percentile, rank_histogram
 from pulsekeep.primitives.runs import consecutive_runs
-from pulsekeep.primitives.similarity import similar_pairs
+from pulsekeep.primitives.similarity import Overlap, similar_groups, similar_pairs
 from pulsekeep.session import overriding
 from tests.builders import frame, rows_of
 from tests.comparison import assert_same_rows
@@ -116,7 +117,7 @@ def members_of(spark, sets: dict):
 
 @pytest.mark.parametrize(
     "min_shared, min_percent, max_crowd",
-    [(3, 10, 999), (3, 10, 8), (3, 10, 0), (3, 40, 0), (1, 25, 8), (5, 0, 20)],
+    [(3, 10, 999), (3, 10, 8), (3, 10, 0), (3, 40, 0), (1, 25, 8), (2, 15, 3), (5, 0, 20)],
 )
 def test_similar_pairs_equal_all_pairs_compared(spark, min_shared, min_percent, max_crowd):
     rng, draws = random.Random(min_shared + max_crowd), [2, 5, 20, 90, 600]
@@ -131,7 +132,7 @@ def test_similar_pairs_equal_all_pairs_compared(spark, min_shared, min_percent,
         row for row in overlaps if row[2] >= min_shared and row[2] * 100 >= row[3] * min_percent
     ]
     assert expected
-    pairs = similar_pairs(members_of(spark, sets), min_shared, min_percent, max_crowd)
+    pairs = similar_pairs(members_of(spark, sets), Overlap(min_shared, min_percent, max_crowd))
     assert rows_of(pairs) == expected
 
 
@@ -141,22 +142,74 @@ def test_pairs_that_only_just_qualify_are_found_at_every_size(spark, max_crowd):
     for shared in range(3, 40):
         tokens = range(shared * 1_000, shared * 1_010)
         sets |= {f"{shared:02} large": tokens, f"{shared:02} small": tokens[-shared:]}
-    pairs = similar_pairs(members_of(spark, sets), 3, 10, max_crowd)
+    pairs = similar_pairs(members_of(spark, sets), Overlap(3, 10, max_crowd))
     assert rows_of(pairs, "shared", "either") == [(n, n * 10) for n in range(3, 40)]
 
 
 def test_tokens_that_everybody_holds_count_without_pairing_everybody(spark):
     # Pairing all holders of a token would take five billion rows.
     sets = {f"m{n:06}": {-1, -2, n // 2} for n in range(100_000)}
-    pairs = similar_pairs(members_of(spark, sets), 3, 10)
+    pairs = similar_pairs(members_of(spark, sets), Overlap(3, 10))
     assert rows_of(pairs.groupBy("shared", "either").count()) == [(3, 3, 50_000)]
 
 
 def test_crowded_tokens_are_split_without_losing_or_repeating_pairs(spark):
-    pairs = similar_pairs(members_of(spark, {f"m{n}": {1, 2, 3} for n in range(600)}), 3, 10)
+    pairs = similar_pairs(members_of(spark, {f"m{n}": {1, 2, 3} for n in range(600)}), Overlap(3, 10))
     assert rows_of(pairs.groupBy("shared", "either").count()) == [(3, 3, 600 * 599 // 2)]
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """The number of rows that each meeting of owners gives."""
+    counts, meet = [], similarity._meetings
+
+    def counted(smaller, larger):
+        counts.append(meet(smaller, larger).count())
+        return meet(smaller, larger)
+
+    monkeypatch.setattr(similarity, "_meetings", counted)
+    return counts
+
+
+def fleet(spark, owners: int, other_tokens: int, holders: int):
+    """Owners that all hold the same three tokens, and others with only so many `holders`."""
+    place = F.explode(F.sequence(F.lit(-3), F.lit(other_tokens - 1))).alias("place")
+    token = F.expr(f"if(place < 0, place, owner div {holders} * 100 + place)")
+    return spark.range(owners).toDF("owner").select("owner", place).select("owner", token.alias("token"))
+
+
+@pytest.mark.parametrize("holders", [1, 2])
+def test_a_few_fleet_wide_tokens_give_no_candidates(spark, meetings, holders):
+    pairs = similar_pairs(fleet(spark, 100_000, 17, holders), Overlap(3, 10))
+    assert pairs.count() == 50_000 * (holders - 1)
+    assert sum(meetings) == 17 * pairs.count()
+
+
+def test_a_clique_is_grouped_without_listing_its_pairs(spark, meetings):
+    roots = similar_groups(fleet(spark, 100_000, 5, holders=1), Overlap(3, 10))
+    assert rows_of(roots.groupBy("root").count()) == [(0, 99_999)]
+    assert sum(meetings) == 0
+
+
+def test_twins_too_large_to_match_each_other_are_grouped_through_a_common_match(spark):
+    def twins(name, shared, first):
+        return {f"{name}{n}": {*shared, *range(first + 20 * n, first + 20 * n + 17)} for n in range(2)}
+
+    sets = {**twins("a", (1, 2, 3), 100), **twins("b", (4, 5, 6), 200), "c": {1, 2, 3}}
+    assert rows_of(similar_groups(members_of(spark, sets), Overlap(3, 10))) == [("a1", "a0"), ("c", "a0")]
+
+
+@pytest.mark.parametrize("hot_rows", [5_000, 50_000])
+def test_largest_chunk_of_a_hot_key_does_not_grow_with_its_rows(spark, hot_rows):
+    key = F.when(F.col("id") >= hot_rows, F.col("id") % 10)
+    rows = spark.range(hot_rows + 100).withColumns({"key": key, "time": F.lit(0)})
+    chunks = cut_by_rows(rows, ["key"], ["time", "id"], 1_000).groupBy("key", "_chunk").count()
+    assert chunks.agg(F.max("count")).first()[0] < 1_500
+    ordered = running(rows, ["key"], ["time", "id"], Rows(1_000), {"previous": Fold(F.max, "id")})
+    previous = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
+    assert_same_rows(ordered, rows.withColumn("previous", previous))
+
+
 def test_components_of_a_long_shuffled_chain_a_clique_and_a_star(spark):
     chain = random.Random(4).sample(range(100), 100)
     star = [(leaf, 300) for leaf in range(200, 210)]
