@@ -1,7 +1,7 @@
 """Run the liveness jobs and reports.
 
-A LOG is a folder of Parquet envelopes or kafka://HOST:PORT/TOPIC. A SINK is a LOG, or
-jsonl:FOLDER for plain text files with one message per line.
+A LOG is a folder of Parquet envelopes, kafka://HOST:PORT/TOPIC, or connector:FORMAT for any
+other Spark connector. A SINK is a LOG, or jsonl:FOLDER for text files with one message per line.
 """
 
 import argparse
@@ -11,9 +11,11 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from pulsekeep.jobs.exports import export_replayed_changelog
+from pulsekeep.jobs.housekeeping import IDLE_LIMIT_MS, RETENTION_MS, Retirement, thin_feed
 from pulsekeep.jobs.publishing import publish_heartbeats, publish_statuses
 from pulsekeep.model import (
     DELAY_MS,
+    ENVELOPE_SCHEMA,
     GRACE_MS,
     HEARTBEAT_SCHEMA,
     SEND_INTERVAL_MS,
@@ -22,7 +24,19 @@ from pulsekeep.model import (
 )
 from pulsekeep.plans.catalog import PLANS
 from pulsekeep.session import build_session
-from pulsekeep.sources.logs import LATEST, FolderLog, JsonLinesFolder, KafkaLog, Sink, parse_start
+from pulsekeep.sources.backlog import Backlog
+from pulsekeep.sources.logs import (
+    ENVELOPE_COLUMNS,
+    LATEST,
+    ConnectorLog,
+    FolderLog,
+    JsonLinesFolder,
+    KafkaLog,
+    Sink,
+    Source,
+    parse_start,
+)
+from pulsekeep.sources.stores import VersionedTable
 from pulsekeep.streaming import heartbeat_tables, status_tables, subscribers
 from pulsekeep.streaming.liveness import Anchor, Stamp
 from pulsekeep.streaming.processor import LivenessJob
@@ -58,15 +72,16 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a heartbeat log into a feed of status changes."""
     stored = args.initial_statuses
     job = LivenessJob(
-        _open_log(spark, args.source, args),
-        _open_sink(spark, args.sink, args),
+        _open_source(spark, args, f"{args.checkpoint_root}/liveness"),
+        _open_sink(spark, args),
         args.checkpoint_root,
         LivenessRules(args.delay_ms, args.grace_ms),
         stamp=args.stamp,
         anchor=args.anchor,
         start=args.start,
         initial_statuses=spark.read.schema(STATUS_SCHEMA).parquet(stored) if stored else None,
-        fleet_size=args.fleet_size,
+        state_partitions=args.state_partitions,
+        state_groups=args.state_groups,
     )
     query = job.launch(args.bounded)
     if args.watchdog_s:
@@ -77,13 +92,14 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a report or table up to date from the status feed or the heartbeat log."""
     job = FOLLOWERS[args.job](spark, args.output, args.checkpoint)
-    job.start(_open_log(spark, args.source, args), args.bounded).awaitTermination()
+    source = _open_source(spark, args, args.checkpoint)
+    job.start(source, args.bounded, args.state_partitions).awaitTermination()
     job.read().show(truncate=False)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a Parquet table of machine ticks as heartbeat messages."""
-    ticks, sink = spark.read.parquet(args.table), _open_sink(spark, args.sink, args)
+    ticks, sink = spark.read.parquet(args.table), _open_sink(spark, args)
     publish_heartbeats(
         ticks, sink, args.quarantine, args.name_column, args.time_column, args.batch_no
     )
@@ -92,7 +108,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a Parquet table of statuses as feed messages."""
     statuses = spark.read.schema(STATUS_SCHEMA).parquet(args.table)
-    publish_statuses(statuses, _open_sink(spark, args.sink, args), args.batch_no)
+    publish_statuses(statuses, _open_sink(spark, args), args.batch_no)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,6 +118,29 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     export_replayed_changelog(history, args.output, args.slot_ms, rules)
 
 
+def _thin_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the old, superseded messages of a versioned copy of the status feed."""
+    feed = VersionedTable(spark, args.feed, ENVELOPE_SCHEMA)
+    thin_feed(feed, args.retention_ms)
+    _list_superseded(feed)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the rows of long idle machines from the versioned status tables to an archive."""
+    paths = {"machine_status": args.statuses, "status_history": args.history}
+    tables = {name: VersionedTable(spark, path, STATUS_SCHEMA) for name, path in paths.items()}
+    heartbeats = spark.read.schema(HEARTBEAT_SCHEMA).parquet(args.heartbeats)
+    feed = FolderLog(spark, args.feed).read()
+    Retirement(tables, args.archive).purge(feed, heartbeats, args.idle_limit_ms)
+    _list_superseded(*tables.values())
+
+
+def _list_superseded(*tables: VersionedTable) -> None:
+    for table in tables:
+        for path in table.superseded():
+            print(f"no longer needed: {path}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
     result = PLANS[args.plan](spark, args.data_dir)
@@ -111,18 +150,69 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _open_log(spark: SparkSession, address: str, args: argparse.Namespace) -> FolderLog | KafkaLog:
-    if not address.startswith("kafka://"):
-        return FolderLog(spark, address)
+def _open_source(spark: SparkSession, args: argparse.Namespace, checkpoint: str) -> Source:
+    address, options = args.source, dict(args.source_option)
+    if address.startswith("kafka://"):
+        limit = {"maxOffsetsPerTrigger": str(args.batch_size)} if args.batch_size else {}
+        return _kafka_log(spark, address, limit | options)
+    if address.startswith("connector:"):
+        if args.batch_size:
+            raise SystemExit("limit a connector's batches by its own --source-option")
+        connector = address.removeprefix("connector:")
+        return ConnectorLog(spark, connector, options, args.source_columns, args.source_schema)
+    log = FolderLog(spark, address, args.files_per_batch)
+    if not args.batch_size:
+        return log
+    if not args.bounded:
+        raise SystemExit("a folder is cut by --batch-size only in --bounded runs")
+    return Backlog(log, args.batch_size, f"{checkpoint}/backlog")
+
+
+def _open_sink(spark: SparkSession, args: argparse.Namespace) -> Sink:
+    address, options = args.sink, dict(args.sink_option)
+    if address.startswith("kafka://"):
+        return _kafka_log(spark, address, options)
+    if address.startswith("connector:"):
+        return ConnectorLog(spark, address.removeprefix("connector:"), options)
+    if address.startswith("jsonl:"):
+        return JsonLinesFolder(spark, address.removeprefix("jsonl:"))
+    return FolderLog(spark, address, partitions=args.sink_partitions)
+
+
+def _kafka_log(spark: SparkSession, address: str, options: dict[str, str]) -> KafkaLog:
     servers, _, topic = address.removeprefix("kafka://").partition("/")
-    options = dict(option.split("=", 1) for option in args.kafka_option)
     return KafkaLog(spark, servers, topic, options)
 
 
-def _open_sink(spark: SparkSession, address: str, args: argparse.Namespace) -> Sink:
-    if address.startswith("jsonl:"):
-        return JsonLinesFolder(spark, address.removeprefix("jsonl:"))
-    return _open_log(spark, address, args)
+def _option(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _source_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    add = parser.add_argument
+    add("--batch-size", type=int, help="messages per batch, for Kafka or a folder's backlog")
+    add("--files-per-batch", type=int, help="files of a folder per batch")
+    add("--source-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
+    add("--source-schema", metavar="DDL", help="for connectors that cannot tell their own")
+    add(
+        "--source-columns",
+        nargs=4,
+        default=ENVELOPE_COLUMNS,
+        metavar=("PARTITION", "NUMBER", "TIME", "BODY"),
+        help="a connector's columns, or SQL expressions, for the parts of an envelope",
+    )
+    add("--state-partitions", type=int, help="tasks that share the state; fixed at the first start")
+    return parser
+
+
+def _sink_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    add = parser.add_argument
+    add("--sink-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
+    add("--sink-partitions", type=int, help="partitions of a folder log that is begun")
+    return parser
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,9 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--delay-ms", type=int, default=DELAY_MS, help="allowance for late rows")
     rules.add_argument("--grace-ms", type=int, default=GRACE_MS, help="absence that is tolerated")
-    logs = argparse.ArgumentParser(add_help=False)
-    logs.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
-    publishing = argparse.ArgumentParser(add_help=False)
+    publishing = argparse.ArgumentParser(add_help=False, parents=[_sink_options()])
     publishing.add_argument("table")
     publishing.add_argument("sink", metavar="SINK")
     publishing.add_argument("--batch-no", type=int, default=0, help="a folder takes each once")
@@ -145,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    process = command("process", _process, rules, logs)
+    process = command("process", _process, rules, _source_options(), _sink_options())
     process.add_argument("source", metavar="LOG")
     process.add_argument("sink", metavar="SINK")
     process.add_argument("checkpoint_root")
@@ -155,30 +243,39 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--stamp", choices=get_args(Stamp), default="emission")
     process.add_argument("--anchor", choices=get_args(Anchor), default="watermark")
     process.add_argument("--initial-statuses", metavar="TABLE", help="warm start from this table")
-    process.add_argument("--fleet-size", type=int, help="generous estimate; speeds up large fleets")
+    process.add_argument("--state-groups", type=int, help="state rows; one per 10,000 machines")
     ending = process.add_mutually_exclusive_group()
     ending.add_argument("--bounded", action="store_true", help=bounded_help)
     ending.add_argument("--watchdog-s", type=float, help="report total silence after this long")
 
-    follow = command("follow", _follow, logs)
+    follow = command("follow", _follow, _source_options())
     follow.add_argument("job", choices=FOLLOWERS)
     follow.add_argument("source", metavar="LOG")
     follow.add_argument("output")
     follow.add_argument("checkpoint")
     follow.add_argument("--bounded", action="store_true", help=bounded_help)
 
-    backfill = command("backfill", _backfill, publishing, logs)
+    backfill = command("backfill", _backfill, publishing)
     backfill.add_argument("quarantine")
     backfill.add_argument("--name-column", default="machine_name")
     backfill.add_argument("--time-column", default="machine_time")
 
-    command("republish", _republish, publishing, logs)
+    command("republish", _republish, publishing)
 
     replay = command("replay", _replay, rules)
     replay.add_argument("history")
     replay.add_argument("output")
     replay.add_argument("--slot-ms", type=int, default=SEND_INTERVAL_MS, help="width of a batch")
 
+    thin = command("thin-feed", _thin_feed)
+    thin.add_argument("feed")
+    thin.add_argument("--retention-ms", type=int, default=RETENTION_MS)
+
+    purge = command("purge", _purge)
+    for folder in ("statuses", "history", "feed", "heartbeats", "archive"):
+        purge.add_argument(folder)
+    purge.add_argument("--idle-limit-ms", type=int, default=IDLE_LIMIT_MS)
+
     run = command("run", _run)
     run.add_argument("plan", choices=PLANS, metavar="QUERY")
     run.add_argument("data_dir")

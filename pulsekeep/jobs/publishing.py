@@ -1,14 +1,14 @@
 """Publishing the rows of a table as messages.
 
 Folder sinks take each `batch_no` once, so a job can be run again after a failure. Publish
-further tables to the same folder under the following numbers.
+further tables to the same folder under higher numbers; under a used one they are refused.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.operators.messages import encode_heartbeats, encode_statuses
-from pulsekeep.sources.logs import Sink
+from pulsekeep.sources.logs import Sink, StoringSink
 from pulsekeep.sources.stores import BatchFolder
 
 
@@ -23,10 +23,32 @@ def publish_heartbeats(
     """Send one heartbeat per row of `ticks`; rows without a name or a time are quarantined."""
     is_complete = F.col(name).isNotNull() & F.col(time).isNotNull()
     rejects = BatchFolder(ticks.sparkSession, quarantine, ticks.schema.toDDL())
+    messages = encode_heartbeats(ticks.where(is_complete), name, time)
+    _refuse_other_messages(sink, messages, batch_no)
+    if batch_no in rejects.batches():
+        _refuse_mismatch(rejects.read([batch_no]), ticks.where(~is_complete), batch_no)
     rejects.append(ticks.where(~is_complete), batch_no)
-    sink.publish(encode_heartbeats(ticks.where(is_complete), name, time), batch_no)
+    sink.publish(messages, batch_no)
 
 
 def publish_statuses(statuses: DataFrame, sink: Sink, batch_no: int = 0) -> None:
     """Send each row of a status table as a feed message, such as to prime a new subscriber."""
-    sink.publish(encode_statuses(statuses), batch_no)
+    messages = encode_statuses(statuses)
+    _refuse_other_messages(sink, messages, batch_no)
+    sink.publish(messages, batch_no)
+
+
+def _refuse_other_messages(sink: Sink, messages: DataFrame, batch_no: int) -> None:
+    if isinstance(sink, StoringSink) and (stored := sink.stored_bodies(batch_no)) is not None:
+        _refuse_mismatch(stored, messages.select("body"), batch_no)
+
+
+def _refuse_mismatch(stored: DataFrame, offered: DataFrame, batch_no: int) -> None:
+    """Compare row counts and a hash of the content that does not depend on row order."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*offered.columns))).cast("decimal(20, 0)")
+    before, now = (rows.agg(F.count("*"), F.sum(row_hash)).first() for rows in (stored, offered))
+    if before != now:
+        raise ValueError(
+            f"batch {batch_no} already holds {before[0]} rows of another table; "
+            "publish this one under a higher batch number"
+        )

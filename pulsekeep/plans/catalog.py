@@ -9,12 +9,21 @@ from pulsekeep.plans import (
     followers,
     heartbeat_history,
     heartbeat_log,
+    housekeeping,
     liveness,
     status_history,
     status_log,
 )
 
-MODULES = (liveness, followers, heartbeat_log, heartbeat_history, status_log, status_history)
+MODULES = (
+    liveness,
+    followers,
+    heartbeat_log,
+    heartbeat_history,
+    status_log,
+    status_history,
+    housekeeping,
+)
 
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member

@@ -1,10 +1,10 @@
 """The liveness job and its table forms, run on the stored heartbeats."""
 
-import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsekeep.jobs.exports import export_liveness_state, export_replayed_changelog
 from pulsekeep.operators import replay
 from pulsekeep.operators.messages import decode_statuses
+from pulsekeep.operators.positions import feed_heads
 from pulsekeep.sources.logs import EARLIEST, EPOCH, LATEST, FolderLog, JsonLinesFolder, Sink
 from pulsekeep.sources.recording import Recording, playback
 from pulsekeep.sources.tables import read_table
@@ -25,7 +26,8 @@ from pulsekeep.workspace import new_folder
 
 BACKLOG = timedelta(seconds=60)
 BATCHES_PER_SCHEDULED_RUN = 4
-WATCHDOG_PATIENCE_S = 0.5
+CATCH_UP_BATCHES = 16
+WATCHDOG_PATIENCE_S = 20
 SWEPT_SLOTS_MS = (500, 1_000, 5_000)
 SWEPT_GRACES_MS = (1_000, 2_000, 5_000, 30_000)
 
@@ -67,15 +69,31 @@ def liveness_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liveness_processor_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job as in production, endless and on the wall clock, while the log arrives."""
+    """Run the job as in production, endless and on the wall clock, on a log that then fills."""
     with _recorded_job(spark, data_dir) as (job, recording, feed):
         live = replace(job, source=recording.landing, start=LATEST, stamp="emission")
+        # Batches that landed one by one under a running query would race with its empty ones.
+        live.prepare()
+        recording.deliver()
         with _running(live) as query:
-            recording.deliver()
             wait_until_idle(query)
     return _published(feed, "body")
 
 
+def liveness_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the stored log from the command line, in sixteen batches that the job cuts itself."""
+    # The command line lists these plans, so it cannot be imported before them.
+    from pulsekeep.cli import main
+
+    heads = feed_heads(read_table(spark, data_dir, "heartbeat_log"))
+    batch_size = -(-(heads.agg(F.sum("messages")).first()[0] or 1) // CATCH_UP_BATCHES)
+    folder = new_folder(spark, "catch-up")
+    places = [f"{data_dir}/heartbeat_log.parquet", f"jsonl:{folder}/feed", f"{folder}/checkpoints"]
+    options = f"--start earliest --batch-size {batch_size} --stamp watermark --bounded"
+    main(["process", *places, *options.split()], spark)
+    return _published(JsonLinesFolder(spark, f"{folder}/feed"))
+
+
 def liveness_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the stored statuses, so known machines stay known and vanished ones show."""
     with _recorded_job(spark, data_dir) as (job, _, feed):
@@ -93,17 +111,24 @@ def liveness_last_seen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silence_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let all traffic end under a watchdog; `by_watchdog` marks the failures only it finds."""
-    with _recorded_job(spark, data_dir) as (job, recording, feed), _running(job) as query:
-        watchdog = SilenceWatchdog(job, query, WATCHDOG_PATIENCE_S)
-        wait_until_idle(query)
-        watchdog.check()
-        time.sleep(WATCHDOG_PATIENCE_S)
-        watchdog.check()
-        wait_until_idle(query)
+    with _recorded_job(spark, data_dir) as (job, recording, feed):
+        _run_into_silence(job)
     closing_batch = len(recording.batch_ids)
     return _published(feed, (F.col("batch_no") > closing_batch).alias("by_watchdog"))
 
 
+def blackout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rerun a log in which traffic stops and returns, with a watchdog on its recorded fetch times."""
+    with _recorded_job(spark, data_dir, "blackout_log") as (job, recording, feed):
+        fetches = recording.messages.groupBy("batch_id").agg(F.max("fetched_time").cast("double"))
+        fetched_s = [seconds for _, seconds in sorted(fetches.collect())]
+        pauses = enumerate((later - earlier for earlier, later in pairwise(fetched_s)), start=1)
+        for done in [done for done, pause_s in pauses if pause_s >= WATCHDOG_PATIENCE_S]:
+            _run_into_silence(replace(job, source=recording.first(done)))
+        job.catch_up()
+    return _published(feed)
+
+
 def liveness_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw heartbeats over a feed with positions to a board with one row per machine."""
     folder = new_folder(spark, "board")
@@ -145,20 +170,14 @@ def liveness_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @contextmanager
 def _recorded_job(
-    spark: SparkSession, data_dir: str
+    spark: SparkSession, data_dir: str, log: str = "heartbeat_log"
 ) -> Iterator[tuple[LivenessJob, Recording, JsonLinesFolder]]:
     """A fresh job over the whole stored log, stamped by the watermark to be reproducible."""
     folder = new_folder(spark, "liveness")
     feed = JsonLinesFolder(spark, f"{folder}/feed")
-    with playback(read_table(spark, data_dir, "heartbeat_log")) as recording:
-        job = LivenessJob(
-            recording,
-            feed,
-            f"{folder}/checkpoints",
-            stamp="watermark",
-            start=EARLIEST,
-            fleet_size=recording.max_batch_rows,
-        )
+    with playback(read_table(spark, data_dir, log)) as recording:
+        checkpoints = f"{folder}/checkpoints"
+        job = LivenessJob(recording, feed, checkpoints, stamp="watermark", start=EARLIEST)
         yield job, recording, feed
 
 
@@ -171,6 +190,18 @@ def _running(job: LivenessJob) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def _run_into_silence(job: LivenessJob) -> None:
+    """Handle what has arrived, then let a watchdog's patience run out without really waiting."""
+    now_s = 0
+    with _running(job) as query:
+        watchdog = SilenceWatchdog(job, query, WATCHDOG_PATIENCE_S, clock=lambda: now_s)
+        wait_until_idle(query)
+        watchdog.check()
+        now_s += WATCHDOG_PATIENCE_S
+        watchdog.check()
+        wait_until_idle(query)
+
+
 def _published(feed: JsonLinesFolder, *more_columns: Column | str) -> DataFrame:
     return decode_statuses(feed.read()).select(
         "machine_name", "batch_no", "last_status_change_time", "status", *more_columns

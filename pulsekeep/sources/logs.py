@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
-from typing import Literal, Protocol
+from typing import Literal, Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pulsekeep.sources.stores import BatchFolder
 EARLIEST = "earliest"
 LATEST = "latest"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+ENVELOPE_COLUMNS = ("partition_id", "sequence_number", "enqueued_time", "body")
 
 # Where a fresh job begins: at either end of the log, or at an enqueue time with a zone.
 Start = Literal["earliest", "latest"] | datetime
@@ -50,6 +51,14 @@ class Sink(Protocol):
         """
 
 
+@runtime_checkable
+class StoringSink(Sink, Protocol):
+    """A sink that takes each batch number once, and can show what it took."""
+
+    def stored_bodies(self, batch_no: int) -> DataFrame | None:
+        """The `body` of each message of a batch; None if the number is still free."""
+
+
 class JsonLinesFolder:
     """A sink that writes one UTF-8 message per line, each batch exactly once."""
 
@@ -59,6 +68,9 @@ class JsonLinesFolder:
     def publish(self, messages: DataFrame, batch_no: int) -> None:
         self._folder.append(messages, batch_no)
 
+    def stored_bodies(self, batch_no: int) -> DataFrame | None:
+        return _bodies(self._folder, batch_no)
+
     def read(self) -> DataFrame:
         """The `body` and `batch_no` of every message."""
         return self._folder.read()
@@ -67,14 +79,22 @@ class JsonLinesFolder:
 class FolderLog:
     """A log kept as Parquet files of envelopes; both a source and a sink.
 
-    `files_per_batch` limits how many files a reader takes at a time. A writer spreads keys
-    over as many partitions as the session has shuffle partitions when the log is begun.
+    `files_per_batch` limits how many files a reader takes at a time. A writer that begins the
+    log spreads keys over `partitions`, by default the session's shuffle partitions. Each of
+    them is numbered by one task, so choose them for the largest batch to come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        partitions: int | None = None,
+    ) -> None:
         self.spark = spark
         self._folder = BatchFolder(spark, path, ENVELOPE_SCHEMA)
         self._files_per_batch = files_per_batch
+        self._partitions = partitions or shuffle_partitions(spark)
 
     def read(self) -> DataFrame:
         """All envelopes, as a table."""
@@ -94,14 +114,11 @@ class FolderLog:
         if self._files_per_batch:
             # A cached listing that runs out would give a batch of fewer files.
             reader = reader.options(maxFilesPerTrigger=self._files_per_batch, maxCachedFiles=0)
-        return _since(reader.parquet(str(self._folder.root)), self.pin(start))
+        return enqueued_since(reader.parquet(str(self._folder.root)), self.pin(start))
 
     def publish(self, messages: DataFrame, batch_no: int) -> None:
         """Give each message a partition and the next sequence number there."""
-        if batch_no:
-            next_numbers = self._folder.note(batch_no - 1)
-        else:
-            next_numbers = [0] * shuffle_partitions(self.spark)
+        next_numbers = self._folder.latest_note(before=batch_no) or [0] * self._partitions
         anywhere = F.hash("body", F.spark_partition_id())
         route = F.when(F.isnull("key"), anywhere).otherwise(F.hash("key"))
         routed = messages.withColumn("partition", F.pmod(route, F.lit(len(next_numbers))))
@@ -122,13 +139,17 @@ class FolderLog:
 
         self._folder.append(envelopes, batch_no, note=numbers_after)
 
+    def stored_bodies(self, batch_no: int) -> DataFrame | None:
+        return _bodies(self._folder, batch_no)
+
 
 class ConnectorLog:
     """A log behind any Spark connector; both a source and a sink.
 
     `columns` are the connector's columns, or SQL expressions, for a message's partition,
-    sequence number, enqueue time and body. Messages are written as the column `body`. A
-    retried batch is published again, which subscribers that upsert do not notice.
+    sequence number, enqueue time and body; file formats also need a `schema`. Messages are written
+    as the columns `key` and `body`. A retried batch is published again, which subscribers that
+    upsert do not notice.
     """
 
     def __init__(
@@ -136,18 +157,20 @@ class ConnectorLog:
         spark: SparkSession,
         connector: str,
         options: Mapping[str, str],
-        columns: Sequence[str] = ("partition_id", "sequence_number", "enqueued_time", "body"),
+        columns: Sequence[str] = ENVELOPE_COLUMNS,
+        schema: str | None = None,
     ) -> None:
         self.spark = spark
         self._connector, self._options, self._columns = connector, options, columns
+        self._schema = schema
 
     def pin(self, start: Start) -> Start:
         return datetime.now(UTC) if start == LATEST else start
 
     def follow(self, start: Start = EARLIEST) -> DataFrame:
         reader = self.spark.readStream.format(self._connector)
-        records = reader.options(**self.reader_options(start)).load()
-        return _since(self.to_envelopes(records), self.pin(start))
+        records = reader.options(**self.reader_options(start)).load(schema=self._schema)
+        return enqueued_since(self.to_envelopes(records), self.pin(start))
 
     def publish(self, messages: DataFrame, batch_no: int) -> None:
         writer = self.to_records(messages).write.format(self._connector).mode("append")
@@ -163,7 +186,7 @@ class ConnectorLog:
         return records.select(*[F.expr(text).cast(f.dataType).alias(f.name) for text, f in sources])
 
     def to_records(self, messages: DataFrame) -> DataFrame:
-        return messages.select("body")
+        return messages.select("key", "body")
 
 
 class KafkaLog(ConnectorLog):
@@ -202,7 +225,14 @@ class KafkaLog(ConnectorLog):
         return messages.select(F.lit(self._topic), "key", "body").toDF("topic", "key", "value")
 
 
-def _since(envelopes: DataFrame, start: Start) -> DataFrame:
+def _bodies(folder: BatchFolder, batch_no: int) -> DataFrame | None:
+    if batch_no not in folder.batches():
+        return None
+    return folder.read([batch_no]).select(F.col("body").cast("string"))
+
+
+def enqueued_since(envelopes: DataFrame, start: Start) -> DataFrame:
+    """The messages from a pinned `start` on."""
     if isinstance(start, datetime):
         return envelopes.where(F.col("enqueued_time") >= start)
     return envelopes

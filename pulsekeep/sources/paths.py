@@ -36,15 +36,22 @@ class SharedPath:
         """The entries that Spark would read; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # One call fetches the whole listing; a call per entry would be slow for large folders.
+        file_util, scala = (
+            getattr(self.spark._jvm, name) for name in ("org.apache.hadoop.fs.FileUtil", "scala.Predef")
+        )
+        paths = file_util.stat2Paths(self._fs.listStatus(self._path))
+        listing = scala.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def numbers(self) -> list[int]:
         """The values of the `column=value` folders in this one, ascending."""
         return sorted(int(name.partition("=")[2]) for name in self.names())
 
     def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        if not self.exists():
+            self._fs.mkdirs(self._path)
 
     def touch(self, modified_ms: int) -> None:
         """Set the file's modification time, creating it empty if it is missing."""
@@ -66,16 +73,15 @@ class SharedPath:
         with closing(self._fs.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    def create_once(self, write: Callable[[SharedPath], None]) -> bool:
+    def create_once(self, write: Callable[[SharedPath], bool | None]) -> bool:
         """Let `write` fill a hidden draft, then rename the draft to this path.
 
         Readers see all of the content or none. If the path is already there it stays as it
-        is, the draft is dropped and the result is False.
+        is, the draft is dropped and the result is False. So it is if `write` returns False.
         """
         draft = SharedPath(self.spark, f"{self._path.getParent()}/_drafts/{uuid.uuid4().hex}")
         try:
-            write(draft)
-            if self.exists():
+            if write(draft) is False or self.exists():
                 return False
             draft.move_to(self)
             return True

@@ -19,15 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import SECOND_MS
-from pulsekeep.session import overriding, shuffle_partitions
 from pulsekeep.sources.logs import EARLIEST, FolderLog, Start
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.workspace import new_folder
 
 _MIN_FILE_ROWS = 20_000
 _FILES_PER_CORE = 5
-_MIN_PARTITIONS = 2
-_ROWS_PER_EXTRA_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -38,18 +35,12 @@ class Recording:
     folder: SharedPath
     batch_ids: tuple[int, ...]
     files_per_batch: int
-    rows_per_file: int
     created_s: int = field(default_factory=lambda: int(time.time()))
 
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
 
-    @property
-    def max_batch_rows(self) -> int:
-        """An upper bound on the rows, and so on the machines, of one batch."""
-        return self.files_per_batch * self.rows_per_file
-
     @property
     def landing(self) -> FolderLog:
         """The log that holds the batches delivered so far."""
@@ -82,19 +73,21 @@ class Recording:
             if batch_id not in due:
                 continue
             batch = waiting / f"fetch={batch_id}"
-            files = batch.names()
-            fillers = [f"filler-{number}" for number in range(len(files), self.files_per_batch)]
-            for name in files + fillers:
-                (batch / name).touch(modified_s * SECOND_MS)
+            seal_batch(batch, self.files_per_batch, modified_s)
             batch.move_to(landing / f"fetch={batch_id}")
 
 
+def seal_batch(batch: SharedPath, files_per_batch: int, modified_s: int) -> None:
+    """Give a folder the file count of one micro-batch, and the age that sets its turn."""
+    files = batch.names()
+    fillers = [f"filler-{number}" for number in range(len(files), files_per_batch)]
+    for name in files + fillers:
+        (batch / name).touch(modified_s * SECOND_MS)
+
+
 @contextmanager
 def playback(messages: DataFrame) -> Iterator[Recording]:
-    """Offer a table of envelopes as a `Recording`; the working copy is removed afterwards.
-
-    Streams started in the block get no more state partitions than the batches can keep busy.
-    """
+    """Offer a table of envelopes as a `Recording`; the working copy is removed afterwards."""
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
     pieces = cores * _FILES_PER_CORE
@@ -112,11 +105,6 @@ def playback(messages: DataFrame) -> Iterator[Recording]:
         )
         batch_ids = tuple(waiting.numbers())
         files = max((len((waiting / f"fetch={b}").names()) for b in batch_ids), default=1)
-        recording = Recording(messages, folder, batch_ids, files, rows_per_file)
-        by_volume = recording.max_batch_rows // _ROWS_PER_EXTRA_PARTITION
-        useful = max(_MIN_PARTITIONS, min(files, cores), by_volume)
-        partitions = min(shuffle_partitions(spark), useful)
-        with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            yield recording
+        yield Recording(messages, folder, batch_ids, files)
     finally:
         folder.remove()

@@ -7,16 +7,15 @@ missing or does nothing. Each output expects one writer at a time.
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pulsekeep.functions.times import slot_of, utc_date
-from pulsekeep.primitives.joins import join_on, prefilter
+from pulsekeep.primitives.joins import join_on, prefilter, union_all
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.workspace import checkpoint_and_measure
 
@@ -26,20 +25,35 @@ _NEARBY_US = 10_000_000
 
 
 class BatchFolder:
-    """An append-only table with one `batch_no=N` folder per micro-batch."""
+    """An append-only table with one `batch_no=N` folder per micro-batch.
+
+    A batch without rows leaves nothing behind, unless the table is to `keep_empty` ones.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        keep_empty: bool = False,
     ) -> None:
         self.root = SharedPath(spark, path)
         self._schema = StructType.fromDDL(schema)
         self.columns = self._schema.fieldNames()
-        self._format = file_format
+        self._format, self._keep_empty = file_format, keep_empty
         self._written: list[int] = []
+        self._last_offered: int | None = None
 
     def batches(self) -> list[int]:
         return self.root.numbers()
 
+    def latest(self, before: float = math.inf) -> int | None:
+        """The number of the last stored batch, or of the last one before a given batch."""
+        if self._written and self._written[-1] < before:
+            return self._written[-1]
+        return max((number for number in self.batches() if number < before), default=None)
+
     def append(
         self, rows: DataFrame, batch_no: int, note: Callable[[DataFrame], Any] | None = None
     ) -> None:
@@ -48,36 +62,44 @@ class BatchFolder:
         `rows` are computed either way, because that is what commits a stream's state. `note`
         may derive a small JSON value from the written rows, to be stored with them.
         """
-        if batch_no < max(self._written[-1:] or self.batches(), default=batch_no):
+        newest = self.latest() if self._last_offered is None else self._last_offered
+        if newest is not None and batch_no < newest:
             raise ValueError(
                 f"{self.root} already holds batches after {batch_no}, so it belongs to "
                 "another checkpoint; write to a new folder"
             )
 
-        def write(draft: SharedPath) -> None:
-            rows.select(*self.columns).write.format(self._format).save(str(draft))
-            if note:
+        def write(draft: SharedPath) -> bool:
+            size = Observation()
+            counted = rows.select(*self.columns).observe(size, F.count("*").alias("rows"))
+            counted.write.format(self._format).save(str(draft))
+            wanted = self._keep_empty or bool(size.get.get("rows"))
+            if wanted and note:
                 (draft / _NOTE).write_json(note(self._reader().load(str(draft))))
+            return wanted
 
         if self._batch_path(batch_no).create_once(write):
             self._written.append(batch_no)
+        self._last_offered = batch_no
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all or some batches, with their `batch_no`."""
+        """The rows of all batches, or of some that are stored, with their `batch_no`."""
         numbers = self.batches() if batches is None else list(batches)
         if not numbers:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.root.spark.range(0).select(*nulls, F.col("id").alias("batch_no"))
+            return no_rows(self.root.spark, self._stored_schema)
         root = str(self.root)
         paths = root if batches is None else [f"{root}/batch_no={number}" for number in numbers]
         return self._reader().load(paths, basePath=root)
 
-    def note(self, batch_no: int) -> Any:
-        return (self._batch_path(batch_no) / _NOTE).read_json()
+    def latest_note(self, before: float = math.inf) -> Any:
+        """The note of the `latest` batch; None if there is no batch."""
+        number = self.latest(before)
+        return None if number is None else (self._batch_path(number) / _NOTE).read_json()
 
-    def read_previous(self, batch_no: int) -> DataFrame:
-        """The rows of the batch before `batch_no`, for summaries that are carried forward."""
-        return self.read([batch_no - 1] if batch_no else []).drop("batch_no")
+    def read_latest(self, before: float = math.inf) -> DataFrame:
+        """The rows of the `latest` batch, for summaries that are carried forward."""
+        number = self.latest(before)
+        return self.read([] if number is None else [number]).drop("batch_no")
 
     def forget_before(self, batch_no: int) -> None:
         """Remove superseded batches, but only those that this object wrote itself."""
@@ -87,9 +109,67 @@ class BatchFolder:
     def _batch_path(self, batch_no: int) -> SharedPath:
         return self.root / f"batch_no={batch_no}"
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self._schema, StructField("batch_no", LongType())])
+
     def _reader(self) -> DataFrameReader:
-        schema = StructType([*self._schema, StructField("batch_no", LongType())])
-        return self.root.spark.read.format(self._format).schema(schema)
+        return self.root.spark.read.format(self._format).schema(self._stored_schema)
+
+
+class VersionedTable:
+    """A table that changes by being replaced as a whole, in one rename.
+
+    A replaced version is removed if this object wrote it. Older ones stay for their owner to
+    remove, and `superseded` lists them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark = spark
+        self._versions = BatchFolder(spark, path, schema, keep_empty=True)
+
+    @property
+    def version(self) -> int:
+        """Counts the replacements; a table that was never written is at 0 and empty."""
+        return self._versions.latest() or 0
+
+    def read(self) -> DataFrame:
+        return self._versions.read_latest()
+
+    def replace(self, rows: DataFrame) -> None:
+        self._versions.append(rows, self.version + 1)
+        self._versions.forget_before(self.version)
+
+    def superseded(self) -> list[str]:
+        return [f"{self._versions.root}/batch_no={n}" for n in self._versions.batches()[:-1]]
+
+
+class SlottedTable:
+    """An append-only table with one `slot=N` folder per value of its whole-number `slot`.
+
+    A reader that names its slots opens no other folder, however long the table has grown. An
+    append that is repeated adds its rows again, so callers leave out what is stored already.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._root = SharedPath(spark, path)
+        self._schema = StructType.fromDDL(f"{schema}, slot bigint")
+
+    def slots(self) -> list[int]:
+        return self._root.numbers()
+
+    def append(self, rows: DataFrame) -> None:
+        """Rebalancing gives a small slot one file, and spreads a large one over many tasks."""
+        balanced = rows.select(*self._schema.fieldNames()).hint("rebalance", "slot")
+        balanced.write.partitionBy("slot").parquet(str(self._root), mode="append")
+
+    def read(self, slots: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all slots, or of some that are stored."""
+        root, spark = str(self._root), self._root.spark
+        paths = [f"{root}/slot={slot}" for slot in (self.slots() if slots is None else slots)]
+        if not paths:
+            return no_rows(spark, self._schema)
+        return spark.read.schema(self._schema).option("basePath", root).parquet(*paths)
 
 
 class UpsertTable:
@@ -118,11 +198,9 @@ class UpsertTable:
         if not any(tier.batches() for tier in self._tiers):
             self._tiers[-1].append(rows, -1)
 
-    def upsert(
-        self, rows: DataFrame, batch_no: int, note: Callable[[DataFrame], Any] | None = None
-    ) -> None:
-        """Insert or replace `rows`. `note` is as for `BatchFolder.append`."""
-        self._tiers[0].append(rows, batch_no, note)
+    def upsert(self, rows: DataFrame, batch_no: int) -> None:
+        """Insert or replace `rows`."""
+        self._tiers[0].append(rows, batch_no)
         # Compaction leaves this batch out, since a retry must see the table without it.
         for level, (lower, upper) in enumerate(pairwise(self._tiers), start=1):
             span = self._fan_in**level
@@ -133,9 +211,6 @@ class UpsertTable:
             # What was compacted just now stays a while longer, for reads that are under way.
             lower.forget_before(batch_no - span)
 
-    def note(self, batch_no: int) -> Any:
-        return self._tiers[0].note(batch_no)
-
     def versions(self, before: float = math.inf) -> DataFrame:
         """The stored rows, superseded ones included, of all batches or those before one."""
         parts, covered = [], -math.inf
@@ -143,7 +218,7 @@ class UpsertTable:
             if numbers := [number for number in tier.batches() if covered < number < before]:
                 parts.append(tier.read(numbers))
                 covered = numbers[-1]
-        return reduce(lambda left, right: left.union(right), parts or [self._tiers[0].read([])])
+        return union_all(parts or [self._tiers[0].read([])])
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table, or its state before a recent batch."""
@@ -157,6 +232,10 @@ class UpsertTable:
         return merged.select(*self._key, "winner.*").select(*columns)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     """Append those `rows`, distinct by `key`, that the Parquet table at `path` lacks.
 

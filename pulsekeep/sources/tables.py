@@ -11,6 +11,7 @@ TABLE_SCHEMAS = {
     "status_log": ENVELOPE_SCHEMA,
     "status_history": STATUS_SCHEMA,
     "machine_status": STATUS_SCHEMA,
+    "blackout_log": f"{ENVELOPE_SCHEMA}, fetched_time timestamp",
 }
 
 

@@ -27,15 +27,19 @@ def start_query(
     bounded: bool,
     output_mode: str = "update",
     settings: Mapping[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a named query that resumes from `checkpoint`.
 
     It runs batches back to back without end or, if `bounded`, stops by itself when it has
-    handled what was there at its start. `settings` apply to this query only.
+    handled what was there at its start. `settings` apply to this query only. Its state is
+    divided into `state_partitions` at its first start, by default as the session shuffles.
     """
     spark = stream.sparkSession
     trigger = {"availableNow": True} if bounded else {"processingTime": "0 seconds"}
     settings = dict(settings or {})
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     # On a mounted disk a plain rename is atomic, while the default starts a process per file.
     if SharedPath(spark, checkpoint).is_local() and not spark.conf.get(_FILE_MANAGER_SETTING, None):
         settings[_FILE_MANAGER_SETTING] = _RENAMING_FILE_MANAGER
@@ -88,7 +92,9 @@ class FollowerJob(ABC):
     def read(self) -> DataFrame:
         """The result as stored so far."""
 
-    def start(self, source: Source, bounded: bool = False) -> StreamingQuery:
+    def start(
+        self, source: Source, bounded: bool = False, state_partitions: int | None = None
+    ) -> StreamingQuery:
         return start_query(
             self.transform(source.follow()),
             self.write_batch,
@@ -97,6 +103,7 @@ class FollowerJob(ABC):
             bounded,
             self.output_mode,
             self.settings,
+            state_partitions,
         )
 
     def catch_up(self, source: Source) -> None:

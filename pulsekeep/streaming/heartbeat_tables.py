@@ -8,9 +8,14 @@ from pulsekeep.functions.wire import HEARTBEAT_FIELDS
 from pulsekeep.model import DELAY_MS, POSITION
 from pulsekeep.operators.activity import latest_heartbeats
 from pulsekeep.operators.messages import parse_heartbeats, to_heartbeats
-from pulsekeep.sources.stores import BatchFolder, UpsertTable
+from pulsekeep.primitives.joins import prefilter
+from pulsekeep.sources.stores import BatchFolder, SlottedTable, UpsertTable
 from pulsekeep.streaming.base import FollowerJob, cached
 
+# A machine time up to its minute, and enough slots to keep two years of minutes mostly apart.
+_MINUTE_CHARACTERS = len("2025-03-09T23:58")
+_MINUTE_SLOTS = 1 << 20
+
 
 class LastSeenTable(FollowerJob):
     """Keeps the time at which each machine was last heard; no row is too late to count."""
@@ -81,23 +86,17 @@ class HeartbeatRates(FollowerJob):
 class UniqueHeartbeats(FollowerJob):
     """Appends each heartbeat once, with its earliest time in the batch that first brings it.
 
-    Copies have the same name and machine time and may be any distance apart, so the state
-    remembers every heartbeat and is kept on disk. Messages that lack either field cannot be
-    compared and are quarantined, once per position.
+    Copies have the same name and machine time and may be any distance apart. The job keeps no
+    state for that. Its output is divided by the minute in the machine time's text, which copies
+    share, and a batch is held against just the minutes that it mentions. Messages that lack
+    either field cannot be compared and are quarantined.
     """
 
     name = "unique_heartbeats"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(checkpoint)
-        self._heartbeats = BatchFolder(
+        self._heartbeats = SlottedTable(
             spark,
             f"{output}/heartbeats",
             "machine_name string, machine_time string, batch_id bigint, event_time timestamp",
@@ -110,32 +109,29 @@ class UniqueHeartbeats(FollowerJob):
 
     def transform(self, envelopes: DataFrame) -> DataFrame:
         incomplete = F.col("machine_name").isNull() | F.col("machine_time").isNull()
-        messages = parse_heartbeats(envelopes).withColumns(
-            {name: F.when(incomplete, F.col(name)) for name in (*POSITION, "body")}
-        )
-        # Unlike dropDuplicates, an aggregation merges copies before the shuffle and always keeps
-        # the same one. A heartbeat is new while all its copies carry one batch's timestamp.
-        return (
-            messages.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*HEARTBEAT_FIELDS, *POSITION, "body")
-            .agg(
-                F.min("batch_id").alias("batch_id"),
-                F.min("event_time").alias("event_time"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
-        )
+        minute = F.xxhash64(F.substring("machine_time", 1, _MINUTE_CHARACTERS))
+        evidence = [F.when(incomplete, F.col(name)).alias(name) for name in (*POSITION, "body")]
+        slot = F.when(~incomplete, F.pmod(minute, F.lit(_MINUTE_SLOTS))).alias("slot")
+        parsed = parse_heartbeats(envelopes)
+        return parsed.select(*HEARTBEAT_FIELDS, "batch_id", "event_time", slot, *evidence)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        is_complete = F.col("partition_id").isNull()
         with cached(batch):
-            self._heartbeats.append(batch.where(is_complete), batch_no)
-            self.quarantine.append(batch.where(~is_complete), batch_no)
+            self.quarantine.append(batch.where(F.isnull("slot")).distinct(), batch_no)
+            complete = batch.where(F.isnotnull("slot"))
+            mentioned = set(complete.agg(F.collect_set("slot")).first()[0])
+            stored = self._heartbeats.read(mentioned.intersection(self._heartbeats.slots()))
+            earliest = complete.groupBy(*HEARTBEAT_FIELDS).agg(
+                F.coalesce(F.min("batch_id"), F.lit(batch_no)).alias("batch_id"),
+                F.min("event_time").alias("event_time"),
+                F.min("slot").alias("slot"),
+            )
+            known = prefilter(stored, complete, HEARTBEAT_FIELDS)
+            self._heartbeats.append(earliest.join(known, list(HEARTBEAT_FIELDS), "anti"))
 
     def read(self) -> DataFrame:
         """The heartbeats, under their recorded `batch_id` or else their batch's number."""
-        unique = self._heartbeats.read()
-        return unique.withColumn("batch_id", F.coalesce("batch_id", "batch_no")).drop("batch_no")
+        return self._heartbeats.read().drop("slot")
 
 
 class HeavySenders(FollowerJob):
@@ -182,7 +178,7 @@ class HeavySenders(FollowerJob):
         )
         discount = F.when(~F.col("is_total"), F.nth_value(count, first_dropped).over(whole))
         summary = (
-            batch.unionByName(self.summaries.read_previous(batch_no))
+            batch.unionByName(self.summaries.read_latest(before=batch_no))
             .groupBy("is_total", "machine_name")
             .agg(F.sum(count).alias("count"))
             .orderBy(*order)
@@ -195,7 +191,7 @@ class HeavySenders(FollowerJob):
 
     def read(self) -> DataFrame:
         """Every sender with at least `min_share` of the rows, and perhaps some just below."""
-        summary = self.summaries.read(self.summaries.batches()[-1:])
+        summary = self.summaries.read_latest()
         total = summary.where("is_total").select("count").scalar()
         estimates = summary.where(~F.col("is_total")).select(
             "machine_name", F.col("count").alias("estimated_rows"), total.alias("total_rows")

@@ -4,12 +4,14 @@ from collections.abc import Iterator
 from functools import partial
 from typing import Literal, get_args
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsekeep.model import DEFAULT_RULES, HEALTHY, INITIALIZING, UNHEALTHY, LivenessRules
+from pulsekeep.session import shuffle_partitions
 from pulsekeep.streaming.combine import combine_in_task
 
 # What a deadline is counted from, and which clock dates a change.
@@ -25,6 +27,7 @@ _STATE_SCHEMA = (
     "names array<string>, statuses array<string>, last_seen_ms array<bigint>, "
     "deadlines_ms array<bigint>"
 )
+_STATE_GROUPS_PER_PARTITION = 4
 _CHANGE_SCHEMA = "machine_name string, status string, last_seen_ms bigint, watermark_ms bigint"
 _NEVER_SEEN = 0
 
@@ -43,9 +46,8 @@ def track_liveness(
     one row per machine and batch. With `anchor="last_seen"` the grace period starts at the
     machine's own newest heartbeat, so the whole delay passes before it is reported.
 
-    State is kept per machine unless `state_groups` is given. Then machines are hashed into
-    that many state rows, which saves a Python call per machine and batch. The number must
-    stay the same for the life of a checkpoint.
+    Machines are hashed into `state_groups` state rows, each of which is advanced by array
+    operations. The number must stay the same for the life of a checkpoint.
     """
     if stamp not in get_args(Stamp) or anchor not in get_args(Anchor):
         raise ValueError(f"unknown stamp or anchor: {stamp!r}, {anchor!r}")
@@ -56,11 +58,12 @@ def track_liveness(
     if signals is not None:
         events = events.unionByName(signals)
     name, event_ms = F.col("machine_name"), F.unix_millis("event_time")
+    groups = state_groups or default_state_groups(shuffle_partitions(heartbeats.sparkSession))
     changes = (
         # Watermarks are whole milliseconds, so the times compared with them must be too.
         events.withColumn("event_time", F.timestamp_millis(event_ms))
         .withColumn("event_ms", F.coalesce(event_ms, F.lit(_NEVER_SEEN)))
-        .withColumn("key", F.pmod(F.xxhash64(name), F.lit(state_groups)) if state_groups else name)
+        .withColumn("key", F.pmod(F.xxhash64(name), F.lit(groups)))
         .withWatermark("event_time", f"{rules.delay_ms} milliseconds")
         .groupBy("key")
         .applyInPandasWithState(
@@ -78,6 +81,17 @@ def track_liveness(
     )
 
 
+def default_state_groups(state_partitions: int) -> int:
+    """Enough groups to fill all partitions, and few enough to cost few calls into Python."""
+    return _STATE_GROUPS_PER_PARTITION * state_partitions
+
+
+def last_deadline_ms(spark: SparkSession, checkpoint: str) -> int | None:
+    """The latest deadline in the committed state of a query; None if it tracks no machine."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.agg(F.max(F.array_max("value.groupState.deadlines_ms"))).first()[0]
+
+
 def _advance(
     _key: tuple,
     frames: Iterator[pd.DataFrame],
@@ -87,35 +101,40 @@ def _advance(
 ) -> Iterator[pd.DataFrame]:
     """Take the machines of one state row through one batch."""
     watermark_ms = state.getCurrentWatermarkMs()
-    tracked = {name: rest for name, *rest in zip(*state.get)} if state.exists else {}
-
-    heard = {}
-    for frame in frames:
-        for name, event_ms, signal in zip(frame.machine_name, frame.event_ms, frame.signal):
-            if signal is None:
-                heard[name] = max(event_ms, heard.get(name, event_ms))
-            elif signal != CLOCK_SIGNAL:
-                tracked.setdefault(name, (signal, _NEVER_SEEN, watermark_ms + grace_ms))
-
-    kept, changes = [], []
-    for name, newest_ms in heard.items():
-        previous, seen_ms, _ = tracked.pop(name, (None, newest_ms, None))
-        status, seen_ms = HEALTHY if previous else INITIALIZING, max(seen_ms, newest_ms)
-        anchor_ms = seen_ms if from_last_seen else watermark_ms
-        kept.append((name, status, seen_ms, max(anchor_ms + grace_ms, watermark_ms)))
-        if status != previous:
-            changes.append((name, status, seen_ms, watermark_ms))
-    for name, (status, seen_ms, deadline_ms) in tracked.items():
-        if deadline_ms < watermark_ms:
-            changes.append((name, UNHEALTHY, seen_ms, watermark_ms))
-        else:
-            kept.append((name, status, seen_ms, deadline_ms))
-
-    if kept:
-        state.update(tuple(map(list, zip(*kept))))
-        state.setTimeoutTimestamp(min(deadline_ms for *_, deadline_ms in kept))
+    known, *stored = state.get if state.exists else ([], [], [], [])
+    columns = [(frame.machine_name, frame.event_ms, frame.signal) for frame in frames]
+    senders, event_ms, signals = (np.concatenate(parts) for parts in zip(*columns))
+    is_heartbeat = pd.isna(signals) & pd.notna(event_ms)
+    is_seed = pd.notna(signals) & (signals != CLOCK_SIGNAL)
+
+    # Machines are numbered from 0. The one without a name is -1, and so takes the last place.
+    numbers, names = pd.factorize(np.concatenate([np.array(known, object), senders]))
+    names = np.append(names, None)
+    tracked, sender = np.split(numbers, [len(known)])
+    before = np.full(len(names), UNHEALTHY, object)
+    seen_ms = np.full(len(names), _NEVER_SEEN)
+    deadline_ms = np.full(len(names), watermark_ms + grace_ms)
+    before[sender[is_seed]] = signals[is_seed]
+    before[tracked], seen_ms[tracked], deadline_ms[tracked] = stored
+
+    heard = sender[is_heartbeat]
+    np.maximum.at(seen_ms, heard, event_ms[is_heartbeat].astype(np.int64))
+    anchor_ms = seen_ms[heard] if from_last_seen else watermark_ms
+    deadline_ms[heard] = np.maximum(anchor_ms + grace_ms, watermark_ms)
+    after = np.where(deadline_ms < watermark_ms, UNHEALTHY, before)
+    after[heard] = np.where(before[heard] == UNHEALTHY, INITIALIZING, HEALTHY)
+
+    if (kept := after != UNHEALTHY).any():
+        state.update(tuple(values[kept].tolist() for values in (names, after, seen_ms, deadline_ms)))
+        state.setTimeoutTimestamp(int(deadline_ms[kept].min()))
     else:
         state.remove()
-    if changes:
-        columns = ["machine_name", "status", "last_seen_ms", "watermark_ms"]
-        yield pd.DataFrame(changes, columns=columns)
+    if (changed := after != before).any():
+        yield pd.DataFrame(
+            {
+                "machine_name": names[changed],
+                "status": after[changed],
+                "last_seen_ms": seen_ms[changed],
+                "watermark_ms": watermark_ms,
+            }
+        )

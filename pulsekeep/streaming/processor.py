@@ -12,24 +12,29 @@ from pulsekeep.session import shuffle_partitions
 from pulsekeep.sources.logs import LATEST, Sink, Source, Start, parse_start
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.streaming.base import start_query
-from pulsekeep.streaming.liveness import CLOCK_SIGNAL, SIGNAL_SCHEMA, Anchor, Stamp, track_liveness
-
-_MACHINES_PER_STATE_GROUP = 2_000
-_MIN_STATE_GROUPS_PER_PARTITION = 8
+from pulsekeep.streaming.liveness import (
+    CLOCK_SIGNAL,
+    SIGNAL_SCHEMA,
+    Anchor,
+    Stamp,
+    default_state_groups,
+    last_deadline_ms,
+    track_liveness,
+)
 
 
 @dataclass(frozen=True)
 class LivenessJob:
     """Follows `source` and publishes one JSON message per status change to `sink`.
 
-    Three options count at the first start only; afterwards the checkpoint wins:
+    These options count at the first start only; afterwards the checkpoint wins:
 
     - `start`: where in the log to begin. By default the backlog is skipped.
     - `initial_statuses`: a status table whose Initializing and Healthy machines start out
       tracked, so that they do not initialize anew and are reported if they have vanished.
-    - `fleet_size`: a generous estimate of the number of machines, by which the state is
-      divided so that no part of it grows with the fleet. Without it every machine gets a
-      state row of its own, which needs no estimate but is several times slower.
+    - `state_partitions`: the tasks that share the state; by default as the session shuffles.
+    - `state_groups`: the state rows into which machines are hashed; by default a few for each
+      partition. Allow one for every 10,000 machines that the fleet may grow to.
     """
 
     source: Source
@@ -40,14 +45,19 @@ class LivenessJob:
     anchor: Anchor = "watermark"
     start: Start = LATEST
     initial_statuses: DataFrame | None = None
-    fleet_size: int | None = None
+    state_partitions: int | None = None
+    state_groups: int | None = None
     name: str = "liveness"
 
+    def prepare(self) -> None:
+        """Fix the options of the first start, such as where `latest` is, unless that is done."""
+        if not self._control.exists():
+            self._control.create_once(self._record_first_start)
+
     def launch(self, bounded: bool = False) -> StreamingQuery:
         """Start or resume the job. Unless `bounded`, it runs until it is stopped."""
+        self.prepare()
         spark, control = self.source.spark, self._control
-        if not control.exists():
-            control.create_once(self._record_first_start)
         first_start = (control / "first_start.json").read_json()
         signals = spark.readStream.schema(SIGNAL_SCHEMA).option("recursiveFileLookup", True)
         changes = track_liveness(
@@ -59,13 +69,29 @@ class LivenessJob:
             first_start["state_groups"],
         )
         messages = encode_statuses(changes, ["last_seen"] if self.anchor == "last_seen" else [])
-        checkpoint = f"{self.checkpoint_root}/{self.name}/query"
-        return start_query(messages, self.sink.publish, self.name, checkpoint, bounded)
+        return start_query(
+            messages,
+            self.sink.publish,
+            self.name,
+            str(self._folder / "query"),
+            bounded,
+            state_partitions=self.state_partitions,
+        )
 
     def catch_up(self) -> None:
         """Handle what has arrived since the last run, then return."""
         self.launch(bounded=True).awaitTermination()
 
+    def expire_tracked_machines(self) -> bool:
+        """Move event time just past every deadline; False if no machine is tracked."""
+        checkpoint = self._folder / "query"
+        if not (checkpoint / "commits").names():
+            return False
+        deadline_ms = last_deadline_ms(self.source.spark, str(checkpoint))
+        if deadline_ms is not None:
+            self.advance_clock(deadline_ms + self.rules.delay_ms + 1)
+        return deadline_ms is not None
+
     def advance_clock(self, event_ms: int) -> None:
         """Move the job's event time on to `event_ms` without making any machine present."""
         signal = self.source.spark.range(0, 1, numPartitions=1).select(
@@ -75,15 +101,17 @@ class LivenessJob:
         target = self._control / f"signals/clock-{event_ms}"
         target.create_once(lambda draft: signal.write.parquet(str(draft)))
 
+    @property
+    def _folder(self) -> SharedPath:
+        return SharedPath(self.source.spark, f"{self.checkpoint_root}/{self.name}")
+
     @property
     def _control(self) -> SharedPath:
-        return SharedPath(self.source.spark, f"{self.checkpoint_root}/{self.name}/control")
+        return self._folder / "control"
 
     def _record_first_start(self, control: SharedPath) -> None:
-        state_groups = self.fleet_size and max(
-            self.fleet_size // _MACHINES_PER_STATE_GROUP,
-            shuffle_partitions(self.source.spark) * _MIN_STATE_GROUPS_PER_PARTITION,
-        )
+        partitions = self.state_partitions or shuffle_partitions(self.source.spark)
+        state_groups = self.state_groups or default_state_groups(partitions)
         first_start = {"start": str(self.source.pin(self.start)), "state_groups": state_groups}
         (control / "first_start.json").write_json(first_start)
         (control / "signals").make_folder()

@@ -9,16 +9,15 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.statuses import ordinal_status
+from pulsekeep.functions.statuses import ordinal_ms, ordinal_status
 from pulsekeep.functions.times import MINUTE_MS
 from pulsekeep.functions.wire import STATUS_FIELDS
-from pulsekeep.model import HEALTHY, STATUS_SCHEMA, STATUSES, UNHEALTHY
-from pulsekeep.operators.changes import along_timeline, newest_changes, valid_changes
+from pulsekeep.model import HEALTHY, INITIALIZING, STATUS_SCHEMA, STATUSES, UNHEALTHY
+from pulsekeep.operators.changes import newest_changes
 from pulsekeep.operators.messages import triage_statuses
-from pulsekeep.primitives.joins import lookup, memory_bytes
-from pulsekeep.primitives.ordered import Fold
 from pulsekeep.sources.stores import BatchFolder, UpsertTable
 from pulsekeep.streaming.base import FollowerJob, cached
+from pulsekeep.streaming.timeline import StoredTimeline
 
 
 class ChangeFollower(FollowerJob):
@@ -72,64 +71,34 @@ class CurrentStatusTable(ChangeFollower):
 class StatusIntervalTable(ChangeFollower):
     """Keeps validity intervals per machine, and repairs them when a change comes late.
 
-    Changes that repeat the status before them are stored too, hidden, because a late change
-    between the two turns the repeat into the start of an interval.
+    Changes that repeat the status before them are stored too, because a late change between the
+    two turns the repeat into the start of an interval.
     """
 
     name = "status_interval_table"
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(spark, output, checkpoint)
-        self._table = UpsertTable(
-            spark,
-            f"{output}/intervals",
-            "machine_name string, valid_from timestamp, status string, valid_to timestamp, "
-            "is_repeat boolean",
-            ["machine_name", "valid_from", "status"],
-        )
+        others = {status: set(STATUSES) - {status} for status in STATUSES}
+        self.timeline = StoredTimeline(spark, f"{output}/intervals", ended_by=others)
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
-        touched = _TouchedMachines(changes)
-        # An interval that ended before its machine's earliest new change stays as it is.
-        stored = touched.join(self._table.versions(before=batch_no)).selectExpr(
-            "machine_name",
-            "valid_from AS last_status_change_time",
-            "status",
-            "valid_to < earliest AS settled",
-        )
-        with cached(_unsettled(changes, stored)) as reopened:
-            self._table.upsert(self._intervals(reopened), batch_no)
+        self.timeline.merge(changes, batch_no)
 
     def read(self) -> DataFrame:
-        intervals = self._table.read().where(~F.col("is_repeat")).drop("is_repeat")
-        return intervals.withColumn("is_current", F.col("valid_to").isNull())
-
-    @staticmethod
-    def _intervals(changes: DataFrame) -> DataFrame:
-        """Each change lasts until the next one with another status."""
-        status, change_ms = F.col("status"), F.col("change_ms")
-        timeline = along_timeline(
-            changes,
-            before={"previous": Fold(F.max, "ordinal")},
-            after={name: Fold(F.min, F.when(status == name, change_ms)) for name in STATUSES},
-        )
-        end_ms = F.least(*[F.when(status != name, F.col(name)) for name in STATUSES])
-        return timeline.withColumns(
-            {
-                "valid_from": F.timestamp_millis(change_ms),
-                "valid_to": F.timestamp_millis(end_ms),
-                "is_repeat": status.eqNullSafe(ordinal_status(F.col("previous"))),
-            }
-        )
+        """Changes with the same end form one interval, which the first of them starts."""
+        start = F.min("ordinal")
+        intervals = self.timeline.read().groupBy("machine_name", "end")
+        return intervals.agg(
+            F.timestamp_millis(ordinal_ms(start)).alias("valid_from"),
+            ordinal_status(start).alias("status"),
+            F.timestamp_millis(ordinal_ms(F.col("end"))).alias("valid_to"),
+            F.col("end").isNull().alias("is_current"),
+        ).drop("end")
 
 
 class SustainedOutageAlerts(ChangeFollower):
-    """Alerts on failures that no Healthy change follows within `patience_ms`.
-
-    Every failure has a stored `state`. It is `pending` until the feed's newest change has
-    passed its due time, then `raised`, and `resolved` by a later recovery. A recovery within
-    the due time makes it `withdrawn` for good, however late that message arrives.
-    """
+    """Alerts on failures that no Healthy change follows within `patience_ms`."""
 
     name = "sustained_outage_alerts"
 
@@ -138,82 +107,36 @@ class SustainedOutageAlerts(ChangeFollower):
     ) -> None:
         super().__init__(spark, output, checkpoint)
         self._patience_ms = patience_ms
-        self._recoveries = UpsertTable(spark, f"{output}/recoveries", STATUS_SCHEMA, STATUS_FIELDS)
-        self.failures = UpsertTable(
-            spark,
-            f"{output}/failures",
-            "machine_name string, failed_at timestamp, due_at timestamp, resolved_at timestamp, "
-            "state string",
-            ["machine_name", "failed_at"],
-        )
+        recovery = {UNHEALTHY: {HEALTHY}, INITIALIZING: set(), HEALTHY: set()}
+        self.timeline = StoredTimeline(spark, f"{output}/failures", ended_by=recovery)
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
-        touched = _TouchedMachines(changes)
-        was_ms = self._recoveries.note(batch_no - 1) if batch_no else None
-        now_ms = max((ms for ms in (was_ms, touched.newest_ms) if ms is not None), default=None)
-        status = F.col("status")
-        self._recoveries.upsert(changes.where(status == HEALTHY), batch_no, note=lambda _: now_ms)
-
-        # A stored failure can change if its machine has news or if it has not come due yet.
-        stored = (
-            touched.join(self.failures.versions(before=batch_no), "left")
-            .where(F.isnotnull("earliest") | (F.unix_millis("due_at") >= F.lit(was_ms)))
-            .selectExpr(
-                "machine_name",
-                "failed_at AS last_status_change_time",
-                f"'{UNHEALTHY}' AS status",
-                "state = 'withdrawn' OR resolved_at < earliest AS settled",
-            )
-        )
-        recoveries = touched.join(self._recoveries.versions())
-        relevant = recoveries.where("last_status_change_time >= earliest").select(*STATUS_FIELDS)
-        events = changes.where(status == UNHEALTHY).union(relevant)
-        with cached(_unsettled(events, stored)) as reopened:
-            self.failures.upsert(self._judged(reopened, now_ms), batch_no)
+        self.timeline.merge(changes, batch_no)
 
-    def read(self) -> DataFrame:
-        """The alerts that stand, open or resolved."""
-        return self.failures.read().where(F.col("state").isin("raised", "resolved")).drop("state")
+    def failures(self) -> DataFrame:
+        """Every stored failure with its `state` as of the last batch.
 
-    def _judged(self, changes: DataFrame, now_ms: int | None) -> DataFrame:
-        status, change_ms, healthy_ms = F.col("status"), F.col("change_ms"), F.col("healthy_ms")
-        due_ms = change_ms + self._patience_ms
+        It is `pending` until the feed's newest change has passed its due time, then `raised`, and
+        `resolved` by a later recovery. A recovery within the due time makes it `withdrawn` for
+        good, however late that message arrives.
+        """
+        failed_ms, healthy_ms = ordinal_ms(F.col("ordinal")), ordinal_ms(F.col("end"))
+        due_ms = failed_ms + self._patience_ms
         state = (
             F.when(healthy_ms <= due_ms, "withdrawn")
             .when(healthy_ms.isNotNull(), "resolved")
-            .when(due_ms < F.lit(now_ms), "raised")
+            .when(due_ms < F.lit(self.timeline.newest_ms()), "raised")
             .otherwise("pending")
         )
-        next_recovery = {"healthy_ms": Fold(F.min, F.when(status == HEALTHY, change_ms))}
-        failures = along_timeline(changes, after=next_recovery).where(status == UNHEALTHY)
-        return failures.withColumns(
-            {
-                "failed_at": F.timestamp_millis(change_ms),
-                "due_at": F.timestamp_millis(due_ms),
-                "resolved_at": F.timestamp_millis(healthy_ms),
-                "state": state,
-            }
+        failures = self.timeline.read().where(ordinal_status(F.col("ordinal")) == UNHEALTHY)
+        return failures.select(
+            "machine_name",
+            F.timestamp_millis(failed_ms).alias("failed_at"),
+            F.timestamp_millis(due_ms).alias("due_at"),
+            F.timestamp_millis(healthy_ms).alias("resolved_at"),
+            state.alias("state"),
         )
 
-
-class _TouchedMachines:
-    """The machines of a batch of changes, each with the time of its `earliest` one."""
-
-    def __init__(self, changes: DataFrame) -> None:
-        time = "last_status_change_time"
-        self._machines = changes.groupBy("machine_name").agg(F.min(time).alias("earliest"))
-        extent = changes.agg(F.unix_millis(F.max(time)), memory_bytes(changes))
-        self.newest_ms, self._size_bound = extent.first()
-
-    def join(self, stored: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup(stored, self._machines, ["machine_name"], how, self._size_bound)
-
-
-def _unsettled(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new `changes` together with the `stored` ones that they can still affect.
-
-    An end only ever moves to an earlier time, so one `settled` version settles a change.
-    """
-    pooled = changes.unionByName(stored, allowMissingColumns=True)
-    merged = valid_changes(pooled, F.bool_or("settled").alias("settled"))
-    return merged.where("settled IS NOT TRUE").drop("settled")
+    def read(self) -> DataFrame:
+        """The alerts that stand, open or resolved."""
+        return self.failures().where(F.col("state").isin("raised", "resolved")).drop("state")

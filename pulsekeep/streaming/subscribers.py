@@ -1,16 +1,21 @@
 """Subscribers that show the status feed: a report, a board and fleet-wide counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsekeep.functions.statuses import change_ordinal, ordinal_status, status_color
-from pulsekeep.functions.wire import is_json_null
 from pulsekeep.model import STATUS_SCHEMA, STATUSES
 from pulsekeep.operators.feed import current_status, status_lines
 from pulsekeep.operators.messages import decode_statuses, parse_statuses
 from pulsekeep.operators.positions import last_positions
 from pulsekeep.sources.stores import BatchFolder, UpsertTable
-from pulsekeep.streaming.base import FollowerJob, cached
+from pulsekeep.streaming.base import FollowerJob
+from pulsekeep.streaming.combine import combine_in_task
 
 
 class StatusReport(FollowerJob):
@@ -20,29 +25,28 @@ class StatusReport(FollowerJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(checkpoint)
-        self._heads = BatchFolder(spark, f"{checkpoint}/heads", "partition_id string, head bigint")
         self._lines = BatchFolder(
             spark,
             output,
             f"partition_id string, sequence_number bigint, {STATUS_SCHEMA}, corrupt boolean, "
             "color string, head bigint, lag bigint, line string",
+            keep_empty=True,
         )
 
     def transform(self, envelopes: DataFrame) -> DataFrame:
-        # JSON nulls get no line, but they do move the head.
-        marked = envelopes.withColumn("is_shown", ~is_json_null(F.col("body")))
-        return parse_statuses(marked).drop("body")
+        return envelopes
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        known = self._heads.read_previous(batch_no).withColumnRenamed("head", "sequence_number")
-        with cached(batch):
-            positions = batch.unionByName(known, allowMissingColumns=True)
-            self._heads.append(last_positions(positions), batch_no)
-            # Read back, the heads have a known size, by which Spark picks the kind of join.
-            heads = self._heads.read([batch_no])
-            placed = batch.where("is_shown").join(heads, "partition_id")
-            self._lines.append(status_lines(placed), batch_no)
-        self._heads.forget_before(batch_no - 1)
+        """The heads, one per partition, are read from the positions alone and kept in a note.
+
+        JSON nulls get no line, but they do move the head.
+        """
+        heads = self._lines.latest_note(before=batch_no) or {}
+        for partition, head in last_positions(batch).collect():
+            heads[partition] = max(head, heads.get(partition, head))
+        by_partition = F.from_json(F.lit(json.dumps(heads)), "map<string, bigint>")
+        placed = decode_statuses(batch).withColumn("head", by_partition[F.col("partition_id")])
+        self._lines.append(status_lines(placed), batch_no, note=lambda _: heads)
 
     def read(self) -> DataFrame:
         return self._lines.read().drop("batch_no")
@@ -51,7 +55,7 @@ class StatusReport(FollowerJob):
 class StatusBoard(FollowerJob):
     """Keeps one coloured row per machine: its last message and its number of changes.
 
-    This trusts the order of the feed, so the feed must be keyed by machine.
+    This trusts the numbering of the feed, not its clock, so the feed must be keyed by machine.
     """
 
     name = "status_board"
@@ -65,7 +69,7 @@ class StatusBoard(FollowerJob):
         self._board = UpsertTable(spark, output, schema, ["machine_name"])
 
     def transform(self, envelopes: DataFrame) -> DataFrame:
-        return current_status(decode_statuses(envelopes)).withColumns(
+        return current_status(decode_statuses(envelopes), ["sequence_number"]).withColumns(
             {"color": status_color(F.col("status")), "changes": F.col("messages")}
         )
 
@@ -77,10 +81,13 @@ class StatusBoard(FollowerJob):
 
 
 class FleetStatusCounts(FollowerJob):
-    """Appends, after every batch, how many machines have each status as their newest."""
+    """Appends, after every batch, how many machines have each status as their newest.
+
+    The state holds each machine's newest change. Only the machines of a batch are looked up, and
+    their moves from one status to another are added to the previous counts.
+    """
 
     name = "fleet_status_counts"
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(checkpoint)
@@ -89,21 +96,42 @@ class FleetStatusCounts(FollowerJob):
 
     def transform(self, envelopes: DataFrame) -> DataFrame:
         ordinal = change_ordinal(F.col("last_status_change_time"), F.col("status"))
-        newest = F.max(F.when(F.col("machine_name").isNotNull(), ordinal))
-        return (
-            parse_statuses(envelopes)
-            .groupBy("machine_name")
-            .agg(ordinal_status(newest).alias("status"), F.max("batch_id").alias("batch_id"))
+        valid = F.when(F.col("machine_name").isNotNull(), ordinal)
+        messages = parse_statuses(envelopes).withColumn("ordinal", valid)
+        newest = combine_in_task(messages, ["machine_name"], {"ordinal": "max", "batch_id": "max"})
+        return newest.groupBy("machine_name").applyInPandasWithState(
+            _move_machine,
+            "batch_id bigint, before bigint, after bigint",
+            "ordinal bigint",
+            "update",
+            GroupStateTimeout.NoTimeout,
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        counts = batch.agg(
-            F.max("batch_id").alias("batch_id"),
-            *[F.count_if(F.col("status") == status).alias(status.lower()) for status in STATUSES],
-        )
-        self._counts.append(counts, batch_no)
+        def machines(moment: str, status: str) -> Column:
+            return ordinal_status(F.col(moment)).eqNullSafe(status).cast("bigint")
+
+        moves = {name.lower(): machines("after", name) - machines("before", name) for name in STATUSES}
+        previous = self._counts.read_latest(before=batch_no)
+        terms = batch.withColumns(moves).unionByName(previous, allowMissingColumns=True)
+        sums = [F.sum(name).alias(name) for name in moves]
+        counts = terms.agg(F.max("batch_id").alias("batch_id"), *sums)
+        self._counts.append(counts.fillna(0, list(moves)), batch_no)
 
     def read(self) -> DataFrame:
         """One row per batch, under its recorded `batch_id` or else its number."""
         counts = self._counts.read()
         return counts.withColumn("batch_id", F.coalesce("batch_id", "batch_no")).drop("batch_no")
+
+
+def _move_machine(
+    _key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The ordinal of one machine's newest change before and after a batch."""
+    before = state.get[0] if state.exists else None
+    news = pd.concat(frames)
+    after = pd.Series([before, news["ordinal"].max()], dtype="Int64").max()
+    if pd.notna(after):
+        state.update((int(after),))
+    row = {"batch_id": news["batch_id"].max(), "before": before, "after": after}
+    yield pd.DataFrame([row], dtype="Int64")

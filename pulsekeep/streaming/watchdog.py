@@ -6,20 +6,20 @@ whole fleet or its network goes down, every machine would keep its status for ev
 
 import time
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsekeep.sources.logs import EPOCH
 from pulsekeep.streaming.processor import LivenessJob
 
 
 class SilenceWatchdog:
-    """Moves a job's clock past all deadlines once it has stood still for `patience_s`.
+    """Moves a job's clock past all deadlines once no message has come for `patience_s`.
 
     While heartbeats flow, or the job is busy with a backlog, the watchdog does nothing and
-    the results are those of the plain job. It acts once per silence and moves the clock no
-    further than needed, so returning machines are not taken for late.
+    the results are those of the plain job. It takes the deadlines from the job's checkpoint,
+    so it needs no memory of its own: it works after a restart in mid-silence, and for machines
+    that a warm start brought in. Any message, even a straggler, begins a new wait. The clock
+    moves no further than needed, so returning machines are not taken for late.
     """
 
     def __init__(
@@ -30,8 +30,8 @@ class SilenceWatchdog:
         clock: Callable[[], float] = time.monotonic,
     ) -> None:
         self._job, self._query, self._patience_s, self._clock = job, query, patience_s, clock
-        self._watermark_ms = self._forced_ms = 0
-        self._still_since = clock()
+        self._last_fed_batch = -1
+        self._silent_since: float | None = clock()
 
     def guard(self) -> None:
         """Watch until the query ends."""
@@ -40,20 +40,11 @@ class SilenceWatchdog:
 
     def check(self) -> bool:
         """Look at the query once; True if that moved its clock."""
-        watermark_ms = self._current_watermark_ms()
-        if watermark_ms != self._watermark_ms or self._query.status["isDataAvailable"]:
-            self._watermark_ms, self._still_since = watermark_ms, self._clock()
-        if watermark_ms <= self._forced_ms or self._clock() - self._still_since < self._patience_s:
+        fed = [report.batchId for report in self._query.recentProgress if report.numInputRows]
+        newest = max(fed, default=self._last_fed_batch)
+        if newest != self._last_fed_batch or self._query.status["isDataAvailable"]:
+            self._last_fed_batch, self._silent_since = newest, self._clock()
+        if self._silent_since is None or self._clock() - self._silent_since < self._patience_s:
             return False
-        rules = self._job.rules
-        anchor_ms = watermark_ms + (rules.delay_ms if self._job.anchor == "last_seen" else 0)
-        self._forced_ms = anchor_ms + rules.grace_ms + 1
-        self._job.advance_clock(self._forced_ms + rules.delay_ms)
-        return True
-
-    def _current_watermark_ms(self) -> int:
-        progress = self._query.lastProgress
-        text = progress.eventTime.get("watermark") if progress else None
-        if text is None:
-            return self._watermark_ms
-        return (datetime.fromisoformat(text) - EPOCH) // timedelta(milliseconds=1)
+        self._silent_since = None
+        return self._job.expire_tracked_machines()

@@ -94,6 +94,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     for rows in tables.values():
         rows += rng.sample(rows, len(rows) // 10)
         rng.shuffle(rows)
+    fetches = sorted({row[-1] for row in tables["heartbeat_log"]})
+    tables["blackout_log"] = [
+        (*row, at(fetches.index(row[-1]) // 3 * MINUTE)) for row in tables["heartbeat_log"]
+    ]
     tables["machine_status"] = [
         (name, at(rng.choice([None, 2 * DAY + near(MINUTE, 15)])), rng.choice(ODD_STATUSES))
         for name in ["hot", "a", "a ", "", "once", "unknown", *pack]

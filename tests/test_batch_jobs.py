@@ -5,9 +5,9 @@ from pyspark.errors import AnalysisException
 
 from pulsekeep.jobs import exports
 from pulsekeep.jobs.archives import HeartbeatArchive, StatusChangelog
-from pulsekeep.jobs.publishing import publish_heartbeats
+from pulsekeep.jobs.publishing import publish_heartbeats, publish_statuses
 from pulsekeep.model import HEALTHY, TICK_SCHEMA, UNHEALTHY
-from pulsekeep.sources.logs import JsonLinesFolder
+from pulsekeep.sources.logs import FolderLog, JsonLinesFolder
 from tests.builders import (
     at,
     frame,
@@ -69,6 +69,36 @@ def test_repeated_merge_keeps_one_row_per_change_and_per_reject(spark, tmp_path)
     assert rows_of(rejected) == [("0", 2, "corrupt", b"oops")]
 
 
+def test_a_feed_merged_in_two_parts_gives_the_table_of_one_merge(spark, tmp_path):
+    history = statuses(spark, [("a", 0, HEALTHY), ("b", 0, HEALTHY)])
+    feed = status_log(spark, [[("c", 0, HEALTHY)], [("a", 0, HEALTHY)]])
+    whole, stepwise = (StatusChangelog(spark, f"{tmp_path}/{n}") for n in range(2))
+    whole.merge(history, feed)
+    stepwise.merge(history, feed.where("batch_id = 0"))
+    stepwise.merge(history.limit(0), feed.where("batch_id = 1"))
+    assert rows_of(stepwise.read()) == rows_of(whole.read())
+    assert [row[-1] for row in rows_of(whole.read())] == ["both", "history", "feed"]
+
+
+@pytest.mark.parametrize("kind", [JsonLinesFolder, FolderLog])
+def test_another_table_is_refused_under_a_used_number_and_taken_under_a_new(spark, tmp_path, kind):
+    first, second = (statuses(spark, [(name, 0, HEALTHY)]) for name in "ab")
+    for _attempt in range(2):
+        publish_statuses(first, kind(spark, str(tmp_path)))
+    with pytest.raises(ValueError, match="another table"):
+        publish_statuses(second, kind(spark, str(tmp_path)))
+    publish_statuses(second, kind(spark, str(tmp_path)), batch_no=5)
+    assert kind(spark, str(tmp_path)).read().select("body").distinct().count() == 2
+
+
+@pytest.mark.parametrize("other", [[("b", at(0)), ("x", None)], [("a", at(0)), ("y", None)]])
+def test_other_ticks_or_other_rejects_are_refused_under_a_used_number(spark, tmp_path, other):
+    sink, rejects = JsonLinesFolder(spark, f"{tmp_path}/messages"), f"{tmp_path}/rejects"
+    publish_heartbeats(frame(spark, [("a", at(0)), ("x", None)], TICK_SCHEMA), sink, rejects)
+    with pytest.raises(ValueError, match="another table"):
+        publish_heartbeats(frame(spark, other, TICK_SCHEMA), sink, rejects)
+
+
 def test_any_table_can_be_published_as_heartbeats_once(spark, tmp_path):
     ticks = frame(spark, [(7, at(500)), (7, at(500)), (None, at(0))], "host bigint, seen timestamp")
     sink = JsonLinesFolder(spark, f"{tmp_path}/messages")

@@ -1,7 +1,7 @@
 from pulsekeep.cli import main
 from pulsekeep.model import HEALTHY, INITIALIZING, TICK_SCHEMA, UNHEALTHY
 from pulsekeep.plans.catalog import PLANS
-from tests.builders import at, frame, heartbeats, rows_of, statuses
+from tests.builders import at, frame, heartbeat_log, heartbeats, rows_of, statuses
 
 
 def test_sender_processor_and_subscriber_work_together(spark, tmp_path):
@@ -17,6 +17,28 @@ def test_sender_processor_and_subscriber_work_together(spark, tmp_path):
     assert lines == [f"[0/1] Machine a is {INITIALIZING}", f"[1/1] Machine a is {UNHEALTHY}"]
 
 
+def test_a_steady_machine_of_a_backlog_reaches_healthy(spark, tmp_path):
+    log = heartbeat_log(spark, [[("a", ms) for ms in range(0, 3_000, 500)]])
+    log.coalesce(1).write.parquet(f"{tmp_path}/log")
+    command = "process {0}/log jsonl:{0}/feed {0}/state --start earliest --batch-size 2 --bounded"
+    main(command.format(tmp_path).split(), spark)
+    changes = rows_of(spark.read.json(f"{tmp_path}/feed"), "batch_no", "status")
+    assert changes == [(0, INITIALIZING), (1, HEALTHY)]
+
+
+def test_any_connector_serves_as_source_and_sink(spark, tmp_path):
+    records = heartbeat_log(spark, [[("a", 0)]]).toDF("shard", "n", "sent", "payload", "unused")
+    records.write.orc(f"{tmp_path}/log")
+    command = (
+        "process connector:orc connector:json {0}/state --start earliest --bounded"
+        " --source-option path={0}/log --sink-option path={0}/feed"
+        " --source-columns shard n sent payload --source-schema"
+    )
+    main([*command.format(tmp_path).split(), records.schema.toDDL()], spark)
+    sent = spark.read.json(f"{tmp_path}/feed").selectExpr("key", "get_json_object(body, '$.status')")
+    assert rows_of(sent) == [("a", INITIALIZING), ("a", UNHEALTHY)]
+
+
 def test_replay_takes_its_settings(spark, tmp_path):
     heartbeats(spark, [("a", 0), ("a", 100)]).write.parquet(f"{tmp_path}/history")
     main(f"replay {tmp_path}/history {tmp_path}/out --slot-ms 100 --grace-ms 99".split(), spark)

@@ -6,9 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pulsekeep.model import HEALTHY, INITIALIZING, UNHEALTHY
+from pulsekeep.functions.times import DAY_MS
+from pulsekeep.model import HEALTHY, INITIALIZING, STATUSES, UNHEALTHY
 from pulsekeep.plans import followers, sql
+from pulsekeep.primitives.joins import lookup
 from pulsekeep.sources.recording import playback
+from pulsekeep.streaming import timeline
 from pulsekeep.streaming.heartbeat_tables import (
     HeartbeatRates,
     HeavySenders,
@@ -27,6 +30,7 @@ from tests.builders import (
     heartbeat_body,
     heartbeat_log,
     rows_of,
+    status_body,
     status_log,
     statuses,
 )
@@ -75,6 +79,11 @@ def test_board_follows_feed_order_and_counts_each_message_once(spark, run_with_c
     assert rows_of(run_with_crash(StatusBoard, log).read()) == [(None, UNHEALTHY, at(0), "red", 3)]
 
 
+def test_board_is_not_misled_by_a_clock_that_was_set_back(spark, run_with_crash):
+    log = envelopes(spark, [[(9, status_body("a", 0, HEALTHY))], [(1, status_body("a", 0, UNHEALTHY))]])
+    assert rows_of(run_with_crash(StatusBoard, log).read(), "status") == [(UNHEALTHY,)]
+
+
 def test_counts_ignore_older_changes_and_cover_every_batch(spark, run_with_crash):
     log = status_log(spark, [[b"null"], [("a", 5, HEALTHY)], [("a", 5, UNHEALTHY)]])
     counts = run_with_crash(FleetStatusCounts, log).read()
@@ -126,13 +135,63 @@ def test_alert_is_raised_resolved_and_withdrawn_batch_by_batch(spark, build):
         (("a", 0, UNHEALTHY), "withdrawn"),
     ]
     job = build(SustainedOutageAlerts, patience_ms=100)
-    with playback(status_log(spark, [[message] for message, _ in steps])) as recording:
-        job.catch_up(recording)
-    for done, (_, state) in enumerate(steps, 1):
-        assert rows_of(job.failures.read(before=done), "state") == [(state,)]
+    for batch_no, (message, state) in enumerate(steps):
+        job.write_batch(job.transform(status_log(spark, [[message]])), batch_no)
+        assert rows_of(job.failures(), "state") == [(state,)]
     assert rows_of(job.read()) == []
 
 
+@pytest.mark.parametrize("kind", [StatusIntervalTable, SustainedOutageAlerts])
+def test_a_batch_on_time_reads_no_more_of_a_longer_history(spark, tmp_path, monkeypatch, kind):
+    stored_rows = []
+
+    def counting_lookup(rows, *others, **options):
+        stored_rows[-1] += rows.count()
+        return lookup(rows, *others, **options)
+
+    for days in (3, 30):
+        job = kind(spark, f"{tmp_path}/{days}", f"{tmp_path}/unused")
+        past = [
+            (name, -half * DAY_MS // 2, HEALTHY if half % 2 else UNHEALTHY)
+            for name in "abc"
+            for half in range(2 * days)
+        ]
+        job.apply(statuses(spark, past), 0)
+        stored_rows.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(timeline, "lookup", counting_lookup)
+            job.apply(statuses(spark, [("a", 5, HEALTHY)]), 1)
+    assert 0 < stored_rows[0] == stored_rows[1]
+
+
+def test_changes_that_come_days_late_give_the_table_of_one_batch(spark, tmp_path):
+    rng = random.Random(7)
+    changes = [
+        (rng.choice("ab"), rng.randrange(12) * DAY_MS // 3, rng.choice(STATUSES)) for _ in range(40)
+    ]
+    whole, stepwise = (StatusIntervalTable(spark, f"{tmp_path}/{n}", "unused") for n in range(2))
+    whole.apply(statuses(spark, changes), 0)
+    for batch_no in range(10):
+        stepwise.apply(statuses(spark, changes[batch_no::10]), batch_no)
+    assert rows_of(stepwise.read()) == rows_of(whole.read())
+    assert len(list(tmp_path.glob("1/intervals/open/batch_no=*"))) == 2
+
+
+def test_counts_hear_only_of_the_machines_of_a_batch(spark, build):
+    emitted = []
+
+    class Counting(FleetStatusCounts):
+        def write_batch(self, batch, batch_no):
+            emitted.append(batch.count())
+            super().write_batch(batch, batch_no)
+
+    log = status_log(spark, [[(f"m{n}", 0, HEALTHY) for n in range(50)], [("m7", 1, UNHEALTHY)]])
+    with playback(log) as recording:
+        build(Counting).catch_up(recording)
+    assert emitted == [50, 1]
+    assert rows_of(build(FleetStatusCounts).read()) == [(0, 0, 50, 0), (1, 0, 49, 1)]
+
+
 def test_retried_batch_raises_no_alert_twice(spark, run_with_crash):
     batches = [[("a", 500, HEALTHY)], [("a", 0, UNHEALTHY)], [("a", 200, HEALTHY)]]
     job = run_with_crash(SustainedOutageAlerts, status_log(spark, batches), patience_ms=100)

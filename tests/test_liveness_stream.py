@@ -1,10 +1,13 @@
 """The liveness job as a real stream."""
 
 import json
+import re
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 from types import SimpleNamespace
 
 import pytest
@@ -71,19 +74,19 @@ def test_scenario(spark, tmp_path, scenario):
     assert expected_changes([*parse_batches(batches), []]) == parse_changes(changes)
 
 
-@pytest.mark.parametrize("fleet_size", [None, 10])
+@pytest.mark.parametrize("state_groups", [None, 1])
 @pytest.mark.parametrize("anchor", ["watermark", "last_seen"])
-def test_random_batches_in_either_state_layout(spark, tmp_path, anchor, fleet_size):
+def test_random_batches_in_any_number_of_state_groups(spark, tmp_path, anchor, state_groups):
     batches, rules = random_batches(seed=3, count=10), LivenessRules(delay_ms=2_000, grace_ms=500)
     with playback(heartbeat_log(spark, batches)) as recording:
-        job = new_job(recording, tmp_path, rules=rules, anchor=anchor, fleet_size=fleet_size)
+        job = new_job(recording, tmp_path, rules=rules, anchor=anchor, state_groups=state_groups)
         job.catch_up()
     assert published(job) == expected_changes([*batches, []], rules, anchor == "last_seen")
 
 
 def test_expired_machine_leaves_no_state(spark, tmp_path):
     with playback(heartbeat_log(spark, parse_batches("a@0 b@0 | a@500"))) as recording:
-        new_job(recording, tmp_path, fleet_size=10).catch_up()
+        new_job(recording, tmp_path, state_groups=10).catch_up()
     state = spark.read.format("statestore").load(f"{tmp_path}/checkpoints/liveness/query")
     assert [row.value.groupState.names for row in state.collect()] == [["a"]]
 
@@ -99,11 +102,11 @@ def test_restart_repeats_only_the_unfinished_batch(spark, tmp_path):
             raise RuntimeError("planned crash")
 
     with playback(heartbeat_log(spark, parse_batches(batches))) as recording:
-        job = new_job(recording, tmp_path, fleet_size=10)
+        job = new_job(recording, tmp_path, state_groups=10)
         flaky = replace(job, sink=SimpleNamespace(publish=publish_then_crash_once))
         with pytest.raises(StreamingQueryException, match="planned crash"):
             flaky.catch_up()
-        replace(flaky, fleet_size=10**9).catch_up()
+        replace(flaky, state_groups=10**9).catch_up()
     assert offered == [0, 1, 2, 3, 4, 4, 5, 6, 7]
     assert published(job) == parse_changes(changes)
 
@@ -162,6 +165,59 @@ def test_watchdog_reports_total_silence_once_and_lets_machines_return(spark, tmp
     assert history[:4] == [INITIALIZING, HEALTHY, UNHEALTHY, INITIALIZING]
 
 
+def sit_out_silences(job: LivenessJob, *deliveries) -> list[str]:
+    """Run the job through a long silence at its start and after each delivery."""
+    now = 0
+    query = job.launch()
+    watchdog = SilenceWatchdog(job, query, patience_s=10, clock=lambda: now)
+    for deliver in (lambda: None, *deliveries):
+        deliver()
+        for now in range(now, now + 400, 100):
+            wait_until_idle(query)
+            watchdog.check()
+    query.stop()
+    return [name + status[0] for _, name, status in published(job)]
+
+
+def test_watchdog_reports_a_silence_that_began_before_a_restart(spark, tmp_path):
+    with playback(heartbeat_log(spark, parse_batches("a@0 | a@500"))) as recording:
+        job = new_job(recording, tmp_path)
+        job.catch_up()
+        assert sit_out_silences(job) == ["aI", "aH", "aU"]
+        assert sit_out_silences(job) == ["aI", "aH", "aU"]
+
+
+def test_watchdog_reports_a_straggler_that_comes_after_it_has_fired(spark, tmp_path):
+    with playback(heartbeat_log(spark, parse_batches("a@0 | a@500 | b@400"))) as recording:
+        job = new_job(recording.first(2), tmp_path)
+        assert sit_out_silences(job, recording.deliver) == ["aI", "aH", "aU", "bI", "bU"]
+
+
+@pytest.mark.parametrize("stored, changes", [([("a", 0, HEALTHY)], ["aU"]), (None, [])])
+def test_watchdog_reports_a_warm_start_into_a_dead_fleet(spark, tmp_path, stored, changes):
+    initial = stored and statuses(spark, stored)
+    job = new_job(FolderLog(spark, f"{tmp_path}/log"), tmp_path, initial_statuses=initial)
+    assert sit_out_silences(job) == changes
+
+
+def test_a_healthy_fleet_writes_nothing(spark, tmp_path):
+    with playback(heartbeat_log(spark, [[("a", ms)] for ms in range(0, 2_500, 500)])) as recording:
+        new_job(recording, tmp_path, state_partitions=2).catch_up()
+    assert {path.parent.name for path in tmp_path.glob("feed/*/*")} == {"batch_no=0", "batch_no=1"}
+    assert len(list(tmp_path.glob("checkpoints/liveness/query/state/0/[0-9]*"))) == 2
+
+
+def test_blackouts_fail_the_whole_fleet_and_machines_return(spark, data_dir):
+    changes = rows_of(liveness.blackout_recovery(spark, data_dir), "batch_no", "machine_name", "status")
+    histories, alive_after_batch = defaultdict(str), []
+    for _, batch in groupby(changes, key=lambda change: change[0]):
+        for _, name, status in batch:
+            histories[name] += status[0]
+        alive_after_batch.append(sum(not life.endswith("U") for life in histories.values()))
+    assert all(re.fullmatch("(IH?U)*(IH?)?", life) for life in histories.values())
+    assert alive_after_batch[:-1].count(0) >= 2
+
+
 def test_guard_runs_on_the_wall_clock_until_the_job_stops(spark, tmp_path):
     with playback(heartbeat_log(spark, parse_batches("a@0 | a@500"))) as recording:
         job = new_job(recording, tmp_path)

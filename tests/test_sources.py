@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pulsekeep.model import ENVELOPE_SCHEMA, POSITION
+from pulsekeep.sources.backlog import Backlog
 from pulsekeep.sources.logs import EARLIEST, LATEST, ConnectorLog, FolderLog, KafkaLog, parse_start
 from pulsekeep.sources.recording import playback
 from pulsekeep.sources.stores import BatchFolder, UpsertTable, append_missing
@@ -59,10 +61,10 @@ def test_upsert_table_compacts_and_can_repeat_any_batch(spark, tmp_path):
 
 
 def test_batches_of_an_earlier_run_are_never_removed(spark, tmp_path):
-    BatchFolder(spark, str(tmp_path), PAIRS).append(frame(spark, [], PAIRS), 0)
+    BatchFolder(spark, str(tmp_path), PAIRS).append(frame(spark, [("a", 1)], PAIRS), 0)
     resumed = BatchFolder(spark, str(tmp_path), PAIRS)
     for batch_no in range(3):
-        resumed.append(frame(spark, [], PAIRS), batch_no)
+        resumed.append(frame(spark, [("a", 1)], PAIRS), batch_no)
     resumed.forget_before(2)
     assert resumed.batches() == [0, 2]
     with pytest.raises(ValueError, match="another checkpoint"):
@@ -97,6 +99,28 @@ def test_folder_log_spreads_messages_without_a_key(spark, tmp_path):
     assert log.read().select("partition_id").distinct().count() == 8
 
 
+def test_folder_log_numbers_on_across_skipped_and_empty_batches(spark, tmp_path):
+    for batch_no, bodies in [(5, "ab"), (6, ""), (9, "c")]:
+        messages = frame(spark, [(body, body) for body in bodies], "key string, body string")
+        FolderLog(spark, str(tmp_path), partitions=1).publish(messages, batch_no)
+    log = FolderLog(spark, str(tmp_path)).read()
+    assert rows_of(log, "sequence_number", "body") == [(0, b"a"), (1, b"b"), (2, b"c")]
+
+
+def test_backlog_is_cut_in_proportion_and_a_later_run_takes_only_news(spark, tmp_path):
+    seen = []
+
+    def record(batch, _batch_no):
+        seen.append([f"{partition}{number}" for partition, number in rows_of(batch, *POSITION)])
+
+    for arrivals in ("a90 a1 a2 a7 a7 a8 b5 b6", "", "a90 a91 c0", "b7"):
+        positions = [(text[0], int(text[1:])) for text in arrivals.split()]
+        frame(spark, positions, ENVELOPE_SCHEMA).write.parquet(f"{tmp_path}/log", mode="append")
+        backlog = Backlog(FolderLog(spark, f"{tmp_path}/log"), 2, f"{tmp_path}/backlog")
+        start_query(backlog.follow(), record, "test", f"{tmp_path}/query", True).awaitTermination()
+    assert seen == [["a1", "a2", "b5"], ["a7", "a8", "b6"], ["a90"], ["a91", "c0"], ["b7"]]
+
+
 def test_playback_gives_one_micro_batch_per_recorded_batch(spark, tmp_path):
     batch_id = F.when(F.col("id") == 7, 10).when(F.col("id") % 5 == 0, -2).otherwise(9)
     log = spark.range(0, 1_000, numPartitions=6).select(
@@ -110,10 +134,10 @@ def test_playback_gives_one_micro_batch_per_recorded_batch(spark, tmp_path):
         seen.append(rows_of(batch.groupBy("batch_id").count()))
 
     with playback(log) as recording:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         start_query(recording.follow(), record, "test", str(tmp_path), True).awaitTermination()
     assert seen == [[(-2, 200)], [(9, 799)], [(10, 1)]]
     assert not recording.folder.exists()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_combining_leaves_one_row_per_key_and_task(spark):
@@ -128,9 +152,9 @@ def test_any_connector_can_be_followed_from_a_time_and_published_to(spark, tmp_p
     source = ConnectorLog(spark, "rate-micro-batch", options, columns)
     sink = ConnectorLog(spark, "json", {"path": f"{tmp_path}/out"})
     for run, start in enumerate([at(0), at(1), LATEST]):
-        messages = source.follow(start).select(F.col("body").cast("string"))
+        messages = source.follow(start).selectExpr("'k' AS key", "string(body) AS body")
         start_query(messages, sink.publish, "test", f"{tmp_path}/{run}", True).awaitTermination()
-    assert rows_of(spark.read.json(f"{tmp_path}/out")) == [("0",), ("1",)]
+    assert rows_of(spark.read.json(f"{tmp_path}/out"), "key", "body") == [("k", "0"), ("k", "1")]
 
 
 def test_kafka_positions_and_envelopes(spark):
