@@ -1,4 +1,4 @@
-"""Handing texts to Python in blocks of bounded size, and shuffling numbers in packed rows."""
+"""Handing texts to Python in blocks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulsekeep.llm.arrays import bounds_of, run_heads
+from pulsekeep.llm.arrays import bounds_of
 from pulsekeep.llm.columns import with_fields
 
 # Working memory is a small multiple of this, or of the longest text, which is never cut.
@@ -70,27 +70,3 @@ def _blocks(texts: pa.Array, block_bytes: int) -> list[slice]:
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // block_bytes)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
-
-
-def pack(*columns: np.ndarray) -> bytes:
-    """Store equally long integer columns in one value, at a few bytes per number.
-
-    A Spark row per word would make a shuffle several times as large as the corpus.
-    """
-    numbers = np.concatenate([column.astype("<i8") for column in columns])
-    by_significance = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(numbers).to_bytes(8) + pa.compress(by_significance, "zstd", asbytes=True)
-
-
-def unpack(packed: bytes, columns: int) -> np.ndarray:
-    """The columns given to `pack`, as the rows of a matrix."""
-    content = pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8]), "zstd")
-    numbers = np.column_stack(np.frombuffer(content, np.uint8).reshape(8, -1))
-    return numbers.view("<i8").reshape(columns, -1)
-
-
-def by_bucket(buckets: np.ndarray) -> dict[int, np.ndarray]:
-    """The positions, ascending, at which each bucket number occurs; the least bucket first."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    heads = np.flatnonzero(run_heads(buckets[order]))
-    return dict(zip(buckets[order[heads]].tolist(), np.split(order, heads[1:])))

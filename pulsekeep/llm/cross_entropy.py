@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.arrays import expand, scramble, split_words, stable_hashes
-from pulsekeep.llm.blocks import BLOCK_BYTES, Columns, by_bucket, map_blocks, pack, unpack
+from pulsekeep.llm.blocks import BLOCK_BYTES, Columns, map_blocks
 from pulsekeep.llm.columns import text_bytes
+from pulsekeep.llm.packing import by_bucket, pack, unpack
 from pulsekeep.session import shuffle_partitions
 from pulsekeep.workspace import checkpoint_and_measure
 

@@ -23,16 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.anchors import MIN_WINDOW_BYTES, Runs, anchor_runs, window_hashes
-from pulsekeep.llm.arrays import byte_view, expand, run_heads, substrings
-from pulsekeep.llm.blocks import Columns, annotate, by_bucket, map_blocks, pack, unpack
+from pulsekeep.llm.arrays import byte_view, expand, run_heads, scramble, substrings
+from pulsekeep.llm.blocks import Columns, map_blocks, record_batch
 from pulsekeep.llm.columns import let, text_bytes
+from pulsekeep.llm.packing import by_bucket, pack, pack_rows, unpack, unpack_rows
 from pulsekeep.llm.spans import SPANS_TYPE, Spans
 from pulsekeep.llm.suffix_array import common_prefixes, suffix_array
+from pulsekeep.primitives.joins import lookup
 from pulsekeep.session import shuffle_partitions
 from pulsekeep.workspace import checkpoint_and_measure
 
-# A bucket of anchors takes far less memory per byte of text than a bucket of pieces.
-_PIECE_BUCKETS_PER_ANCHOR_BUCKET = 8
+_MIN_BUCKETS_PER_TASK = 4
+# Sorting suffixes takes far more memory than holding pieces, so a bucket is sorted in parts.
+_PARTS_PER_BUCKET = 8
 _MAX_PIECE_WINDOWS = 32
 _PIECES_AT_ONCE = 200_000
 
@@ -43,14 +46,19 @@ _MAX_COMMON_ANCHORS = 1_000_000
 
 _PLACE_COLUMNS = ["doc_id", "text_hash", "start", "size"]
 _PLACE_SCHEMA = "doc_id bigint, text_hash int, start int, size int"
+# A place that is already known to repeat travels without its `piece`.
+_PIECE_SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "text_hash": pa.int32(), "start": pa.int32(), "size": pa.int32()}
+    | {"part": pa.uint8(), "piece": pa.binary()}
+)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 << 23) -> DataFrame:
     """Remove every byte within `min_bytes` that also stand in a document with a smaller id.
 
     Returns per row `doc_id`, `n_bytes`, `n_removed`, the removed `spans` and the `kept` bytes.
     Texts are compared as UTF-8 bytes and as they came in, so a cut may split a character. There
-    is one bucket, and so one suffix array, for every `bucket_bytes` of text.
+    is one bucket for every `bucket_bytes` of text.
 
     Null counts as an empty text. Repeats within one id stay, also across rows that share it, and
     a row without an id neither loses bytes nor causes a loss. Other columns are ignored.
@@ -59,17 +67,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 <
         raise ValueError(f"min_bytes must be at least {MIN_WINDOW_BYTES}")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes())
     originals, copied, total_bytes = _set_copies_aside(texts, min_bytes)
-    tasks = shuffle_partitions(docs.sparkSession)
-    buckets = max(total_bytes // bucket_bytes, _PIECE_BUCKETS_PER_ANCHOR_BUCKET * tasks)
+    least_buckets = _MIN_BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession)
+    buckets = max(total_bytes // bucket_bytes, least_buckets)
 
     common = _common_anchors(texts, min_bytes)
-    shared = _shared_anchors(
-        originals, min_bytes, common, buckets // _PIECE_BUCKETS_PER_ANCHOR_BUCKET
-    )
-    cut = partial(_cut_pieces, width=min_bytes, common=common, buckets=buckets)
-    pieces = map_blocks(
-        originals.join(shared, "doc_id", "left"), cut, f"{_PLACE_SCHEMA}, bucket int, piece binary"
-    )
+    tagged = originals.join(_shared_anchors(originals, min_bytes, common, buckets), "doc_id", "left")
+    deal = partial(_deal_pieces, width=min_bytes, common=common, buckets=buckets)
+    pieces = map_blocks(tagged, deal, "bucket int, pieces binary")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _search_bucket(batches, min_bytes)
@@ -87,8 +91,9 @@ def _set_copies_aside(texts: DataFrame, width: int) -> tuple[DataFrame, DataFram
         F.unhex(F.sha2("text", 256)).alias("digest"),
     ).where(F.col("doc_id").isNotNull() & (F.col("size") >= width))
     digests, measured = checkpoint_and_measure(digests, total=F.sum("size"))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copied = digests.join(firsts, "digest").where(F.col("doc_id") > F.col("first_id"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    with_copies = lookup(digests, firsts.where(F.col("n") > 1), ["digest"])
+    copied = with_copies.where(F.col("doc_id") > F.col("first_id"))
     # An outer join, unlike a filter, lets all later joins reuse one shuffle of the texts.
     marked = texts.join(
         firsts.select("first_id").distinct(), F.col("doc_id") == F.col("first_id"), "left"
@@ -147,37 +152,40 @@ def _shared_anchors(texts: DataFrame, width: int, common: np.ndarray, buckets: i
     return found.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("tag").alias("tags"))
 
 
-def _cut_pieces(
+def _deal_pieces(
     block: pa.RecordBatch, width: int, common: np.ndarray, buckets: int
 ) -> Iterator[Columns]:
-    """Deal the pieces that may repeat. Places already known to repeat travel without bytes."""
+    """Cut out the pieces that may repeat, and pack them by bucket."""
     data, bounds = byte_view(block["text"])
     runs = anchor_runs(block["text"], width)
     is_common = _is_in(runs.anchor, common)
     wanted = is_common | _is_in(_tags(runs.anchor).view(np.int32), block["tags"].flatten())
     runs = runs[wanted].split(np.where(is_common[wanted], 1, _MAX_PIECE_WINDOWS))
 
-    def rows(places: Spans, keys: np.ndarray, pieces: pa.Array) -> Columns:
-        return {
+    def rows(places: Spans, keys: np.ndarray, pieces: pa.Array) -> pa.RecordBatch:
+        columns = {
             "doc_id": block["doc_id"].take(places.owner),
             "text_hash": block["text_hash"].take(places.owner),
             "start": places.start,
             "size": places.end - places.start,
-            "bucket": keys % buckets,
+            "part": keys // buckets % _PARTS_PER_BUCKET,
             "piece": pieces,
         }
+        return record_batch(columns, _PIECE_SCHEMA)
 
     for first in range(0, len(runs.start), _PIECES_AT_ONCE):
-        part = runs[first : first + _PIECES_AT_ONCE]
-        pieces = substrings(data, part.start, part.windows + width - 1)
-        later = _held_earlier(pieces, block["doc_id"].take(part.owner).to_numpy())
-        known = _places(part[later], bounds, width).merged()
-        spread = block["text_hash"].take(known.owner).to_numpy() + known.start
-        yield rows(known, spread, pa.nulls(len(spread)))
-        part = part[~later]
-        alone = _is_in(part.anchor, common)
-        part.anchor[alone] = window_hashes(data, part.start[alone], width)
-        yield rows(_places(part, bounds, width), part.anchor, pieces.filter(~later))
+        some = runs[first : first + _PIECES_AT_ONCE]
+        pieces = substrings(data, some.start, some.windows + width - 1)
+        later = _held_earlier(pieces, block["doc_id"].take(some.owner).to_numpy())
+        known, some = _places(some[later], bounds, width).merged(), some[~later]
+        anywhere = scramble(np.arange(len(known.owner), dtype=np.uint64) + some.anchor.sum())
+        keys, alone = some.anchor.copy(), _is_in(some.anchor, common)
+        keys[alone] = window_hashes(data, some.start[alone], width)
+        searched = rows(_places(some, bounds, width), keys, pieces.filter(~later))
+        together = pa.concat_batches([searched, rows(known, anywhere, pa.nulls(len(anywhere)))])
+        dealt = by_bucket(np.concatenate([keys, anywhere]) % buckets)
+        packed = [pack_rows(together.take(members)) for members in dealt.values()]
+        yield {"bucket": list(dealt), "pieces": packed}
 
 
 def _places(runs: Runs, bounds: np.ndarray, width: int) -> Spans:
@@ -199,14 +207,17 @@ def _held_earlier(pieces: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
 
 def _search_bucket(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The repeated places of a bucket. Later copies of a piece pass through and are not held."""
-    held: list[pa.RecordBatch] = []
+    held = pa.RecordBatch.from_pylist([], _PIECE_SCHEMA)
     for batch in batches:
-        yield batch.filter(batch["piece"].is_null()).select(_PLACE_COLUMNS)
-        rows = pa.concat_batches([*held, batch.drop_null()])
+        parcels = [unpack_rows(packed, _PIECE_SCHEMA) for packed in batch["pieces"].to_pylist()]
+        arrived = pa.concat_batches(parcels)
+        yield arrived.filter(arrived["piece"].is_null()).select(_PLACE_COLUMNS)
+        rows = pa.concat_batches([held, arrived.drop_null()])
         later = _held_earlier(rows["piece"], rows["doc_id"].to_numpy())
         yield rows.filter(later).select(_PLACE_COLUMNS)
-        held = [rows.filter(~later)]
-    for rows in held:
+        held = rows.filter(~later)
+    for members in by_bucket(held["part"].to_numpy()).values():
+        rows = held.take(members)
         found = _repeated_windows(rows["piece"], rows["doc_id"].to_numpy(), width)
         doc_id, text_hash, start, _ = rows.select(_PLACE_COLUMNS).take(found.owner).columns
         start = pa.array(start.to_numpy() + found.start, pa.int32())
