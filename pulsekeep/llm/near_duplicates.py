@@ -28,6 +28,10 @@ from pulsekeep.primitives.components import component_roots
 from pulsekeep.primitives.joins import lookup, prefilter
 from pulsekeep.workspace import checkpoint, checkpoint_and_measure
 
+# The ends of a candidate pair. A centre is the `partner` of its whole group, so that end is joined
+# last, when the rows are wide enough for Spark's skew join to notice and split them.
+_PAIR = ("member", "partner")
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -69,13 +73,12 @@ def group_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> Data
     nodes, copies = _merge_equal_texts(sketches)
     members = checkpoint(_bucket_members(nodes))
 
-    spokes = members.where(F.col("doc_id") != F.col("centre"))
-    spokes = spokes.select(*_ordered_pair("doc_id", "centre")).distinct()
-    stars = component_roots(_confirm(_screen(spokes, nodes, banding), texts, banding))
-    bridges = _stray_pairs(members, stars, nodes, texts, banding)
-    links = stars.select(*_ordered_pair("node", "root")).union(_confirm(bridges, texts, banding))
-
-    roots = component_roots(links.union(copies))
+    spokes = members.where(F.col("doc_id") != F.col("centre")).select("doc_id", "centre")
+    spokes = _screen(spokes.toDF(*_PAIR).distinct(), nodes, banding)
+    roots = component_roots(_confirm(spokes, texts, banding).union(copies))
+    bridges = _confirm(_stray_pairs(members, roots, nodes, texts, banding), texts, banding)
+    if not bridges.isEmpty():
+        roots = component_roots(roots.select(*_ordered_pair("node", "root")).union(bridges))
     return _with_components(sketches, roots).select(
         "doc_id",
         "n_shingles",
@@ -112,6 +115,11 @@ def _with_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("node", "root")
 
 
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate of them. Only if that is stored can Spark split a skewed key."""
+    return rows.join(checkpoint(summary), key)
+
+
 def _sketch(texts: DataFrame, banding: Banding) -> DataFrame:
     def as_lists(matrix: np.ndarray) -> pa.Array:
         return list_array(matrix.ravel(), np.full(*matrix.shape))
@@ -136,23 +144,23 @@ def _merge_equal_texts(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sketch of the first document with each sequence of words, and the others' links to it."""
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    marked = checkpoint(linkable.join(firsts, "digest"))
+    marked = checkpoint(_with_summary(linkable, firsts, "digest"))
     is_first = F.col("doc_id") == F.col("first_id")
-    return marked.where(is_first), marked.where(~is_first).select(*_ordered_pair("doc_id", "first_id"))
+    copies = marked.where(~is_first).select(*_ordered_pair("doc_id", "first_id"))
+    return marked.where(is_first), copies
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """`bucket`, `doc_id` and `centre` for the members of all buckets that have more than one.
 
     A table key is shared only if both its halves are, so only shared halves are paired. The centre
-    is the member whose halves are shared most widely: among near copies, the closest to their source.
+    is the member whose halves are shared most widely: of near copies, the closest to their source.
     """
     halves = nodes.select("doc_id", "digest", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
-    popular = (
-        halves.join(shared, "half")
-        .groupBy("doc_id", "digest")
-        .agg(F.array_sort(F.collect_set("half")).alias("halves"), F.sum("count").alias("popularity"))
+    by_node = _with_summary(halves, shared, "half").groupBy("doc_id", "digest")
+    popular = by_node.agg(
+        F.array_sort(F.collect_set("half")).alias("halves"), F.sum("count").alias("popularity")
     )
 
     def keys_with_later(half: Column, place: Column) -> Column:
@@ -163,7 +171,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = checkpoint(popular).select(keys.alias("bucket"), "doc_id", "popularity")
     centre = F.min_by("doc_id", F.struct(-F.col("popularity"), "doc_id"))
     buckets = entries.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("size"))
-    return entries.join(buckets.where(F.col("size") > 1), "bucket").drop("popularity")
+    return _with_summary(entries.drop("popularity"), buckets.where(F.col("size") > 1), "bucket")
 
 
 def _profiles(nodes: DataFrame) -> DataFrame:
@@ -182,26 +190,26 @@ def _may_link(one: Column, other: Column, banding: Banding) -> Column:
 
 
 def _screen(pairs: DataFrame, nodes: DataFrame, banding: Banding) -> DataFrame:
-    for end in ("low", "high"):
+    for end in _PAIR:
         pairs = pairs.join(_profiles(nodes).toDF(end, f"{end}_profile"), end)
-    plausible = _may_link(F.col("low_profile"), F.col("high_profile"), banding)
-    return pairs.where(plausible).select("low", "high")
+    plausible = _may_link(F.col("member_profile"), F.col("partner_profile"), banding)
+    return pairs.where(plausible).select(*_PAIR)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """The pairs that are links, judged on the shingles themselves."""
+    """The pairs that are links, judged on the shingles themselves, as `low` and `high`."""
     pairs, seen = checkpoint_and_measure(pairs, pairs=F.count("*"))
     if not seen["pairs"]:
-        return pairs
-    wanted = pairs.select(F.explode(F.array("low", "high")).alias("doc_id"))
+        return pairs.toDF("low", "high")
+    wanted = pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id"))
     needed = checkpoint(prefilter(texts, wanted, ["doc_id"]))
-    for end in ("low", "high"):
+    for end in _PAIR:
         pairs = pairs.join(needed.toDF(end, f"{end}_text"), end)
     measure = partial(overlaps, width=banding.shingle_words)
-    both = [F.col("low_text"), F.col("high_text")]
+    both = [F.col(f"{end}_text") for end in _PAIR]
     measured = annotate(pairs, both, measure, "intersection bigint, union bigint")
     similar = 100 * F.col("intersection") >= banding.min_percent * F.col("union")
-    return measured.where(similar & (F.col("union") > 0)).select("low", "high")
+    return checkpoint(measured.where(similar & (F.col("union") > 0)).select(*_ordered_pair(*_PAIR)))
 
 
 def _stray_pairs(
@@ -228,9 +236,8 @@ def _open_buckets(placed: DataFrame) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("strays"),
         F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
     )
-    joined = placed.select("bucket", "doc_id", "component_id").join(
-        summary.where(F.col("strays") > 0), "bucket"
-    )
+    members = placed.select("bucket", "doc_id", "component_id")
+    joined = _with_summary(members, summary.where(F.col("strays") > 0), "bucket")
     return joined.withColumn("stray", F.col("component_id") != F.col("largest")).drop("largest")
 
 
@@ -250,7 +257,9 @@ def _loners(crowd: DataFrame, banding: Banding) -> DataFrame:
 
     shingles = map_blocks(crowd, members, "shingle bigint, doc_id bigint, n_shingles bigint")
     holders = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"), *[F.min(name).alias(name) for name in ("doc_id", "n_shingles")]
+        F.count("*").alias("holders"), *[
+            F.min(name).alias(name) for name in ("doc_id", "n_shingles")
+        ]
     )
     own = holders.where(F.col("holders") == 1).groupBy("doc_id", "n_shingles").count()
     alone = 100 * (F.col("n_shingles") - F.col("count")) < banding.min_percent * F.col("n_shingles")
@@ -280,5 +289,6 @@ def _compare_in_tiles(members: DataFrame, banding: Banding) -> DataFrame:
         strays.join(everyone, ["bucket", "row", "column"])
         .where(once & _may_link(F.col("a.profile"), F.col("b.profile"), banding))
         .select(*_ordered_pair("a.doc_id", "b.doc_id"))
+        .toDF(*_PAIR)
         .distinct()
     )
