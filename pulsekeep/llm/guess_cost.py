@@ -9,6 +9,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -28,7 +29,9 @@ _KEYBOARD_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _KEY_PLACES = {key: (y, x) for y, row in enumerate(_KEYBOARD_ROWS) for x, key in enumerate(row)}
 # Rows are staggered, so a key touches two keys in the row above and two in the row below.
 _KEY_MOVES = frozenset([(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)])
-_UNSHIFT = str.maketrans(string.ascii_uppercase + "!@#$%^&*()", string.ascii_lowercase + "1234567890")
+_UNSHIFT = str.maketrans(
+    string.ascii_uppercase + "!@#$%^&*()", string.ascii_lowercase + "1234567890"
+)
 _UNDO_LEET = str.maketrans(string.ascii_uppercase + "4@310$57", string.ascii_lowercase + "aaeiosst")
 
 _YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", "(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
@@ -48,6 +51,7 @@ _BRUTE_FORCE = "brute force"
 _BRUTE_FORCE_COST = 1.0
 _PATTERN_COST = 0.5
 _MIN_WALK_KEYS = 3
+_STRETCH = 4096
 
 
 class Segment(NamedTuple):
@@ -74,7 +78,19 @@ class GuessModel:
             yield from find(value)
 
     def cheapest_reading(self, value: str) -> list[Segment]:
-        """The chain of least total cost that covers `value`, by dynamic programming."""
+        """The chain of least total cost that covers `value`.
+
+        To bound memory, a value of many thousand characters is read one stretch after another.
+        """
+        read = cache(self._cheapest_chain)
+        return [
+            step._replace(start=first + step.start, end=first + step.end)
+            for first in range(0, len(value), _STRETCH)
+            for step in read(value[first : first + _STRETCH])
+        ]
+
+    def _cheapest_chain(self, value: str) -> list[Segment]:
+        """Dynamic programming: the best chain to a position ends in the best segment to it."""
         ending_at = defaultdict(list)
         for match in self.matches(value):
             ending_at[match.end].append(match)

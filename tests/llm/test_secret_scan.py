@@ -20,7 +20,9 @@ def scanned(spark, texts):
 
 def plain_shapes(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    found = [
+        ("assign", m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8
+    ]
     found += [("access", m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda finding: finding[1][0])
@@ -89,11 +91,13 @@ def test_overlapping_findings_are_redacted_once_and_for_good(spark):
 
 
 def test_very_long_texts_and_values(spark):
-    (row,) = scanned(spark, ["word " * 600_000 + "f" * 50_000])
-    assert [(f.start, f.end, f.reading) for f in row.findings] == [(3_000_000, 3_050_000, "repeat")]
+    (row,) = scanned(spark, ["word " * 600_000 + "f" * 5_000_000])
+    assert [(f.start, f.end, f.reading) for f in row.findings] == [(3_000_000, 8_000_000, "repeat")]
 
 
 def test_odd_rows_and_no_rows(spark):
     found = scan_secrets(documents(spark, ODD_ROWS, "findings", "redacted"))
-    assert rows_of(found, "doc_id", "findings", "redacted") == in_order((n, [], None) for n, _ in ODD_ROWS)
+    assert rows_of(found, "doc_id", "findings", "redacted") == in_order(
+        (n, [], None) for n, _ in ODD_ROWS
+    )
     assert scanned(spark, []) == []
