@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -36,6 +37,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def is_in(values: np.ndarray | pa.Array, members: np.ndarray | pa.Array) -> np.ndarray:
+    """Membership by hashing, which unlike NumPy's own test needs no sorting."""
+    return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)
+
+
 def row_classes(matrix: np.ndarray) -> np.ndarray:
     """Number the distinct rows of a matrix in the order in which they first appear."""
     kind = pa.binary(matrix.shape[1] * matrix.itemsize)

@@ -10,7 +10,7 @@ every block with the totals. A frequent n-gram thus costs one entry per block, n
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pulsekeep.llm.arrays import expand, scramble, split_words, stable_hashes
 from pulsekeep.llm.blocks import BLOCK_BYTES, Columns, map_blocks
 from pulsekeep.llm.columns import text_bytes
-from pulsekeep.llm.packing import by_bucket, pack, unpack
+from pulsekeep.llm.packing import FAN_OUT, PARCEL_SCHEMA, Entries, Mail, combine, pack, unpack
 from pulsekeep.session import shuffle_partitions
 from pulsekeep.workspace import checkpoint_and_measure
 
@@ -35,7 +35,8 @@ _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 MIN_WORD_SHARE = 1e-6
 _MIN_BUCKETS_PER_TASK = 4
 
-_BLOCK_SCHEMA = "doc_ids array<bigint>, in_target array<boolean>, sizes array<bigint>, tokens binary"
+_SIDES = ("target", "background")
+_BLOCK_SCHEMA = "ids array<bigint>, in_target array<boolean>, sizes array<bigint>, tokens binary"
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -57,6 +58,7 @@ def score_cross_entropy(
     prior_weight: float = 200.0,
     block_bytes: int = BLOCK_BYTES,
     bucket_ngrams: int = 1_000_000,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Give each row's `doc_id`, `n_tokens`, both losses in bits per token, and their difference.
 
@@ -65,7 +67,7 @@ def score_cross_entropy(
     one end mark. Words seen only once, or below `MIN_WORD_SHARE` in both corpora, are one unknown
     token. Each order falls back on the next lower one as a Dirichlet prior of `prior_weight`. A
     row's own counts are left out when it is scored, so being in the target earns it nothing.
-    `block_bytes` and `bucket_ngrams` set how much a task holds at once and leave scores alone.
+    The last three settings divide the work among tasks and leave the scores alone.
 
     A null or empty text is scored on its end mark. Every row counts and is scored, also if its id
     is null or repeated. Null `in_target` is false, and if nothing is in the target all scores are
@@ -77,23 +79,31 @@ def score_cross_entropy(
     texts = docs.select(F.col("doc_id").cast("bigint"), flag, text_bytes())
     vocabulary = _shared_vocabulary(texts)
     encoded = map_blocks(texts, partial(_encode, vocabulary=vocabulary), _BLOCK_SCHEMA, block_bytes)
-    blocks, tokens, text_counts = _store_blocks(encoded)
-    models = _Models(order, prior_weight, len(vocabulary) + 2, tokens, text_counts)
+    blocks, seen = _store_blocks(encoded)
+    tokens, counts = ((seen[f"target_{unit}"], seen[unit]) for unit in ("tokens", "texts"))
+    models = _Models(order, prior_weight, len(vocabulary) + 2, tokens, counts)
     least_buckets = _MIN_BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession)
     buckets = max(order * tokens[1] // bucket_ngrams, least_buckets)
+    requests = Mail(buckets, ("block", "key", *_SIDES), fan_out=fan_out)
+    # Answers find their block in one of as many boxes as there are blocks.
+    answers = replace(requests, buckets=max(seen["blocks"], 1))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_requests(block, order, buckets) for block in batch.to_struct_array())
+            yield from (_ask(block, order, requests) for block in batch.to_struct_array())
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(block.to_struct_array()[0], answers, models, buckets)
+    def answer(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(list(_answer(bucket, requests, answers)))
 
-    message = "block bigint, bucket bigint, counts binary"
-    answers = blocks.mapInArrow(ask, message).groupBy("bucket").applyInArrow(_answer, message)
-    losses = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    difference = F.col("target_loss") - F.col("background_loss")
-    return losses.applyInArrow(score, _SCORE_SCHEMA).withColumn("score", difference)
+    def score(owners: pa.Table, box: pa.Table) -> pa.Table:
+        blocks = owners.to_struct_array()
+        return pa.concat_tables(_score(block, answers.open(box), models) for block in blocks)
+
+    asked = requests.deliver(blocks.mapInArrow(ask, PARCEL_SCHEMA))
+    answered = answers.deliver(asked.applyInArrow(answer, PARCEL_SCHEMA))
+    waiting = blocks.withColumn("lane", F.pmod("block", F.lit(answers.buckets))).groupBy("lane")
+    losses = waiting.cogroup(answered).applyInArrow(score, _SCORE_SCHEMA)
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def _shared_vocabulary(texts: DataFrame) -> pa.Array:
@@ -109,9 +119,10 @@ def _shared_vocabulary(texts: DataFrame) -> pa.Array:
             "background": np.bincount(ids),
         }
 
-    sums = {side: F.sum(side).alias(side) for side in ("target", "background")}
+    sums = {side: F.sum(side).alias(side) for side in _SIDES}
     partial_counts = map_blocks(texts, count, "word bigint, target bigint, background bigint")
-    counts, totals = checkpoint_and_measure(partial_counts.groupBy("word").agg(*sums.values()), **sums)
+    counts = partial_counts.groupBy("word").agg(*sums.values())
+    counts, totals = checkpoint_and_measure(counts, **sums)
     in_target, in_background = (
         F.col(side) >= max(2, MIN_WORD_SHARE * (totals[side] or 0)) for side in sums
     )
@@ -125,37 +136,41 @@ def _encode(block: pa.RecordBatch, vocabulary: pa.Array) -> Iterator[Columns]:
     ids, distinct = words.encode()
     ranks = pc.index_in(stable_hashes(distinct).view(np.int64), vocabulary)
     token_of = pc.add(ranks, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+    tokens = np.insert(token_of[ids], np.cumsum(words.counts), _END)
     yield {
-        "doc_ids": [block["doc_id"].to_pylist()],
+        "ids": [block["doc_id"].to_pylist()],
         "in_target": [block["in_target"].to_pylist()],
         "sizes": [words.counts + 1],
-        "tokens": [pack(np.insert(token_of[ids], np.cumsum(words.counts), _END))],
+        "tokens": [pack(tokens.astype(np.int64).reshape(1, -1))],
     }
 
 
-def _store_blocks(encoded: DataFrame) -> tuple[DataFrame, tuple[int, int], tuple[int, int]]:
-    """Number the blocks for good, so that answers find them after any retry; count their content."""
+def _store_blocks(encoded: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Name the blocks for good, so that answers find them after any retry; count their content.
+
+    Should two blocks get the same name, each merely skips the totals that it did not ask for.
+    """
 
     def total(values: Column) -> Column:
         zero = F.lit(0).cast("bigint")
         return F.coalesce(F.sum(F.aggregate(values, zero, lambda sum, n: sum + n)), zero)
 
     flags = F.col("in_target").cast("array<bigint>")
-    blocks, seen = checkpoint_and_measure(
-        encoded.withColumn("block", F.monotonically_increasing_id()),
+    return checkpoint_and_measure(
+        encoded.withColumn("block", F.xxhash64(F.monotonically_increasing_id())),
+        blocks=F.count("*"),
         target_tokens=total(F.zip_with("sizes", flags, lambda size, flag: size * flag)),
         tokens=total(F.col("sizes")),
         target_texts=total(flags),
         texts=total(F.array(F.size("sizes"))),
     )
-    return blocks, (seen["target_tokens"], seen["tokens"]), (seen["target_texts"], seen["texts"])
 
 
 class _NGrams:
     """The distinct n-grams of a block as `keys`, and per order, the one that ends at each token."""
 
-    def __init__(self, block: pa.StructScalar, order: int, buckets: int) -> None:
-        (tokens,) = unpack(block["tokens"].as_py(), 1)
+    def __init__(self, block: pa.StructScalar, order: int) -> None:
+        (tokens,), _ = unpack(block["tokens"].as_py())
         self.sizes = block["sizes"].values.to_numpy()
         self.owner, self.place = expand(self.sizes)
         self.in_target = block["in_target"].values.to_numpy(zero_copy_only=False)[self.owner]
@@ -165,42 +180,43 @@ class _NGrams:
             grams.append(grams[-1] | earlier << (back * _TOKEN_BITS))
         self.keys, ending_at = np.unique(np.concatenate(grams), return_inverse=True)
         self.ending_at = ending_at.reshape(order, -1)
-        self.dealt = by_bucket(scramble(self.keys.view(np.uint64)) % np.uint64(buckets))
-
-
-def _requests(block: pa.StructScalar, order: int, buckets: int) -> pa.RecordBatch:
-    grams = _NGrams(block, order, buckets)
-    target = np.bincount(grams.ending_at[:, grams.in_target].ravel(), minlength=len(grams.keys))
-    background = np.bincount(grams.ending_at.ravel())
-    counts = [
-        pack(np.diff(grams.keys[rows], prepend=0), target[rows], background[rows])
-        for rows in grams.dealt.values()
-    ]
-    senders = pa.repeat(block["block"], len(counts))
-    return pa.record_batch({"block": senders, "bucket": list(grams.dealt), "counts": counts})
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """Replace each block's own counts by the corpus totals, in the same order."""
-    parts = [unpack(counts, 3) for counts in requests["counts"].to_pylist()]
-    keys = pa.array(np.concatenate([np.cumsum(part[0]) for part in parts]))
-    gram = keys.dictionary_encode().indices.to_numpy()
-    target, background = (
-        np.bincount(gram, np.concatenate([part[side] for part in parts])) for side in (1, 2)
+
+
+def _ask(block: pa.StructScalar, order: int, requests: Mail) -> pa.RecordBatch:
+    grams = _NGrams(block, order)
+    in_target = grams.ending_at[:, grams.in_target]
+    return requests.send(
+        {
+            "bucket": scramble(grams.keys.view(np.uint64)) % requests.buckets,
+            "block": np.full(len(grams.keys), block["block"].as_py()),
+            "key": grams.keys,
+            "target": np.bincount(in_target.ravel(), minlength=len(grams.keys)),
+            "background": np.bincount(grams.ending_at.ravel()),
+        }
     )
-    asked = np.split(gram, np.cumsum([part.shape[1] for part in parts])[:-1])
-    totals = pa.array([pack(target[rows], background[rows]) for rows in asked])
-    return requests.drop_columns("counts").append_column("counts", totals)
 
 
-def _score_block(block: pa.StructScalar, answers: pa.Table, models: _Models, buckets: int) -> pa.Table:
-    grams = _NGrams(block, models.order, buckets)
-    totals = np.empty((2, len(grams.keys)), np.int64)
-    for answer in answers.to_pylist():
-        totals[:, grams.dealt[answer["bucket"]]] = unpack(answer["counts"], 2)
+def _answer(bucket: pa.Table, requests: Mail, answers: Mail) -> Iterator[pa.RecordBatch]:
+    """Return each request with the corpus totals in place of its block's own counts."""
+    totals = combine(requests.open(bucket), "key", "sum", *_SIDES)
+    for asked in requests.open(bucket):
+        gram = pc.index_in(asked["key"], totals["key"]).to_numpy()
+        counts = {side: totals[side][gram] for side in _SIDES}
+        yield answers.send({**asked, **counts, "bucket": asked["block"] % answers.buckets})
+
+
+def _score(block: pa.StructScalar, answers: Iterator[Entries], models: _Models) -> pa.Table:
+    grams = _NGrams(block, models.order)
+    totals = np.empty((len(_SIDES), len(grams.keys)), np.int64)
+    for answer in answers:
+        own = np.flatnonzero(answer["block"] == block["block"].as_py())
+        gram = np.searchsorted(grams.keys[:-1], answer["key"][own])
+        asked = grams.keys[gram] == answer["key"][own]
+        totals[:, gram[asked]] = [answer[side][own[asked]] for side in _SIDES]
     own_counts = []
     for ending in grams.ending_at:
-        _, same, counts = np.unique(grams.owner << 32 | ending, False, True, True)
+        pairs = grams.owner << 32 | ending
+        _, same, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         own_counts.append(counts[same])
 
     def mean_loss(side: int, counted: np.ndarray | bool) -> np.ndarray:
@@ -217,7 +233,7 @@ def _score_block(block: pa.StructScalar, answers: pa.Table, models: _Models, buc
 
     return pa.table(
         {
-            "doc_id": block["doc_ids"].values,
+            "doc_id": block["ids"].values,
             "n_tokens": grams.sizes,
             "target_loss": mean_loss(0, grams.in_target),
             "background_loss": mean_loss(1, True),

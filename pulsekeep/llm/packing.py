@@ -1,46 +1,117 @@
-"""Packing what a block sends to one bucket into a single row, to keep shuffles small."""
-
-import numpy as np
-import pyarrow as pa
-
-from pulsekeep.llm.arrays import run_heads
-
-
-def pack(*columns: np.ndarray) -> bytes:
-    """Store equally long integer columns in one value, at a few bytes per number.
-
-    A Spark row per word would make a shuffle several times as large as the corpus.
-    """
-    numbers = np.concatenate([column.astype("<i8") for column in columns])
-    by_significance = numbers.view(np.uint8).reshape(-1, 8).T
-    return _compress(by_significance.tobytes())
-
-
-def unpack(packed: bytes, columns: int) -> np.ndarray:
-    """The columns given to `pack`, as the rows of a matrix."""
-    numbers = np.column_stack(np.frombuffer(_decompress(packed), np.uint8).reshape(8, -1))
-    return numbers.view("<i8").reshape(columns, -1)
+"""Shuffling very many small entries as few, compressed Spark rows.
 
+A Spark row per word or window would make a shuffle several times as large as the corpus. So all
+that a block sends one way travels as one *parcel*. That pays only while parcels are well filled,
+so a block sends at most `FAN_OUT` of them. Where there are more buckets, a parcel is addressed to
+a *lane* of neighbouring buckets, and each further shuffle repacks parcels for narrower lanes.
+"""
 
-def pack_rows(rows: pa.RecordBatch) -> bytes:
-    """Like `pack`, for rows of any type."""
-    return _compress(rows.serialize())
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import pairwise
 
-
-def unpack_rows(packed: bytes, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.ipc.read_record_batch(_decompress(packed), schema)
-
-
-def _compress(content: bytes | pa.Buffer) -> bytes:
-    return len(content).to_bytes(8) + pa.compress(content, "zstd", asbytes=True)
-
-
-def _decompress(packed: bytes) -> pa.Buffer:
-    return pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")
-
-
-def by_bucket(buckets: np.ndarray) -> dict[int, np.ndarray]:
-    """The positions, ascending, at which each bucket number occurs; the least bucket first."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    heads = np.flatnonzero(run_heads(buckets[order]))
-    return dict(zip(buckets[order[heads]].tolist(), np.split(order, heads[1:])))
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from pulsekeep.llm.arrays import binary_array, byte_view, run_heads
+
+PARCEL_SCHEMA = "lane bigint, parcel binary"
+FAN_OUT = 1024
+
+_ENTRIES_AT_ONCE = 250_000
+
+Entries = Mapping[str, np.ndarray | pa.Array]
+
+
+def pack(matrix: np.ndarray, extra: bytes = b"") -> bytes:
+    """Compress rows of 64-bit integers, best where neighbours are close, and any further bytes."""
+    steps = np.diff(matrix, prepend=0)
+    unsigned = np.ascontiguousarray(steps << 1 ^ steps >> 63, "<i8")
+    content = unsigned.view(np.uint8).reshape(-1, 8).T.tobytes() + extra
+    header = np.array([*matrix.shape, len(content)], "<u4").tobytes()
+    return header + pa.compress(content, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix and the bytes that were given to `pack`."""
+    rows, columns, size = np.frombuffer(packed, "<u4", 3).tolist()
+    content = np.frombuffer(pa.decompress(packed[12:], size, "zstd"), np.uint8)
+    by_significance, extra = np.split(content, [8 * rows * columns])
+    unsigned = np.stack(by_significance.reshape(8, -1), axis=1).view("<u8").reshape(rows, columns)
+    steps = (unsigned >> 1 ^ -(unsigned & 1)).view(np.int64)
+    return np.cumsum(steps, axis=1), extra
+
+
+@dataclass(frozen=True)
+class Mail:
+    """Entries for one of `buckets`, with the integer fields `numbers` and perhaps a `string`."""
+
+    buckets: int
+    numbers: tuple[str, ...]
+    string: str | None = None
+    fan_out: int = FAN_OUT
+
+    def send(self, entries: Entries) -> pa.RecordBatch:
+        """In a task: turn entries, which name their `bucket`, into rows of `PARCEL_SCHEMA`."""
+        return self._parcels(entries, self._lane_widths()[0])
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Bring the parcels that were sent together, one group per bucket."""
+        for wide, narrow in pairwise(self._lane_widths()):
+            parcels = self._repack(parcels, wide, narrow)
+        return parcels.groupBy("lane")
+
+    def open(self, group: pa.Table) -> Iterator[Entries]:
+        """In a task: a group's entries, in portions, so that only packed ones are held at once."""
+        portion, size = [], 0
+        for number, parcel in enumerate(group["parcel"], 1):
+            portion.append(unpack(parcel.as_py()))
+            size += portion[-1][0].shape[1]
+            if size >= _ENTRIES_AT_ONCE or number == len(group):
+                matrix, content = (np.concatenate(parts, axis=-1) for parts in zip(*portion))
+                portion, size = [], 0
+                strings = {self.string: binary_array(content, matrix[-1])} if self.string else {}
+                yield dict(zip(("bucket", *self.numbers), matrix), **strings)
+
+    def _lane_widths(self) -> list[int]:
+        widths = [1]
+        while widths[0] * self.fan_out < self.buckets:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
+
+    def _repack(self, parcels: DataFrame, wide: int, narrow: int) -> DataFrame:
+        """A lane is shared out among as many groups as it has buckets, to keep groups small."""
+
+        def repack(group: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([self._parcels(part, narrow) for part in self.open(group)])
+
+        shared_out = parcels.withColumn("share", F.pmod(F.xxhash64("parcel"), F.lit(wide)))
+        return shared_out.groupBy("lane", "share").applyInArrow(repack, PARCEL_SCHEMA)
+
+    def _parcels(self, entries: Entries, width: int) -> pa.RecordBatch:
+        lanes = np.asarray(entries["bucket"]).astype(np.int64) // width
+        order = np.argsort((lanes % self.fan_out).astype(np.uint16), kind="stable")
+        fields = [np.asarray(entries[name])[order] for name in ("bucket", *self.numbers)]
+        content, bounds = np.empty(0, np.uint8), np.zeros(len(order) + 1, np.int64)
+        if self.string:
+            content, bounds = byte_view(entries[self.string].take(order))
+            fields.append(np.diff(bounds))
+        matrix = np.stack(fields, dtype=np.int64, casting="unsafe")
+        heads = np.flatnonzero(run_heads(lanes[order]))
+        parcels = [
+            pack(matrix[:, start:stop], content[bounds[start] : bounds[stop]].tobytes())
+            for start, stop in pairwise([*heads, len(order)])
+        ]
+        return pa.record_batch({"lane": lanes[order[heads]], "parcel": pa.array(parcels, "binary")})
+
+
+def combine(portions: Iterable[Entries], key: str, how: str, *values: str) -> Entries:
+    """The distinct keys of all portions, each with the `sum` or the `min` of its `values`."""
+    names, held = [key, *values], []
+    for entries in portions:
+        table = pa.concat_tables([*held, pa.table({name: entries[name] for name in names})])
+        combined = table.group_by(key, use_threads=False).aggregate([(v, how) for v in values])
+        held = [combined.rename_columns(names)]
+    return {key: held[0][key].combine_chunks(), **{v: held[0][v].to_numpy() for v in values}}

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.anchors import MIN_WINDOW_BYTES, Runs, anchor_runs, window_hashes
-from pulsekeep.llm.arrays import byte_view, expand, run_heads, scramble, substrings
-from pulsekeep.llm.blocks import Columns, map_blocks, record_batch
+from pulsekeep.llm.arrays import byte_view, expand, is_in, run_heads, scramble, substrings
+from pulsekeep.llm.blocks import Columns, map_blocks
 from pulsekeep.llm.columns import let, text_bytes
-from pulsekeep.llm.packing import by_bucket, pack, pack_rows, unpack, unpack_rows
+from pulsekeep.llm.packing import FAN_OUT, PARCEL_SCHEMA, Mail, combine
 from pulsekeep.llm.spans import SPANS_TYPE, Spans
 from pulsekeep.llm.suffix_array import common_prefixes, suffix_array
 from pulsekeep.primitives.joins import lookup
@@ -44,21 +44,18 @@ _PROBE_STEP = 128
 _MIN_PROBE_HITS = 32
 _MAX_COMMON_ANCHORS = 1_000_000
 
-_PLACE_COLUMNS = ["doc_id", "text_hash", "start", "size"]
-_PLACE_SCHEMA = "doc_id bigint, text_hash int, start int, size int"
-# A place that is already known to repeat travels without its `piece`.
-_PIECE_SCHEMA = pa.schema(
-    {"doc_id": pa.int64(), "text_hash": pa.int32(), "start": pa.int32(), "size": pa.int32()}
-    | {"part": pa.uint8(), "piece": pa.binary()}
-)
+# Rows that share an id are told apart by a hash of their text.
+_PLACE = ("doc_id", "text_hash", "start", "size")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 << 23) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 << 23, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Remove every byte within `min_bytes` that also stand in a document with a smaller id.
 
     Returns per row `doc_id`, `n_bytes`, `n_removed`, the removed `spans` and the `kept` bytes.
     Texts are compared as UTF-8 bytes and as they came in, so a cut may split a character. There
-    is one bucket for every `bucket_bytes` of text.
+    is one bucket for every `bucket_bytes` of text; neither that nor `fan_out` affects the result.
 
     Null counts as an empty text. Repeats within one id stay, also across rows that share it, and
     a row without an id neither loses bytes nor causes a loss. Other columns are ignored.
@@ -71,14 +68,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 1 <
     buckets = max(total_bytes // bucket_bytes, least_buckets)
 
     common = _common_anchors(texts, min_bytes)
-    tagged = originals.join(_shared_anchors(originals, min_bytes, common, buckets), "doc_id", "left")
-    deal = partial(_deal_pieces, width=min_bytes, common=common, buckets=buckets)
-    pieces = map_blocks(tagged, deal, "bucket int, pieces binary")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _search_bucket(batches, min_bytes)
-
-    repeated = pieces.groupBy("bucket").applyInArrow(search, _PLACE_SCHEMA)
+    anchor_mail = Mail(buckets, ("tag", "doc_id"), fan_out=fan_out)
+    shared = _shared_anchors(originals, min_bytes, common, anchor_mail)
+    piece_mail = Mail(buckets, (*_PLACE, "part"), "piece", fan_out)
+    tagged = originals.join(shared, "doc_id", "left")
+    repeated = _find_repeats(tagged, min_bytes, common, piece_mail)
     return _cut_out(texts, repeated.unionByName(copied))
 
 
@@ -91,8 +85,10 @@ def _set_copies_aside(texts: DataFrame, width: int) -> tuple[DataFrame, DataFram
         F.unhex(F.sha2("text", 256)).alias("digest"),
     ).where(F.col("doc_id").isNotNull() & (F.col("size") >= width))
     digests, measured = checkpoint_and_measure(digests, total=F.sum("size"))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    with_copies = lookup(digests, firsts.where(F.col("n") > 1), ["digest"])
+    firsts = digests.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("holders")
+    )
+    with_copies = lookup(digests, firsts.where(F.col("holders") > 1), ["digest"])
     copied = with_copies.where(F.col("doc_id") > F.col("first_id"))
     # An outer join, unlike a filter, lets all later joins reuse one shuffle of the texts.
     marked = texts.join(
@@ -101,140 +97,138 @@ def _set_copies_aside(texts: DataFrame, width: int) -> tuple[DataFrame, DataFram
     searched = F.when(F.col("first_id").isNotNull(), F.col("text"))
     return (
         marked.select("doc_id", F.hash("text").alias("text_hash"), searched.alias("text")),
-        copied.withColumn("start", F.lit(0)).select(*_PLACE_COLUMNS),
+        copied.withColumn("start", F.lit(0)).select(*_PLACE),
         measured["total"] or 0,
     )
 
 
 def _common_anchors(texts: DataFrame, width: int) -> np.ndarray:
     def anchors(block: pa.RecordBatch) -> Iterator[Columns]:
-        yield {"anchor": anchor_runs(block["text"], width).anchor.view(np.int64)}
+        runs = anchor_runs(block["text"], width)
+        yield {"anchor": runs.anchor.view(np.int64), "doc_id": block["doc_id"].take(runs.owner)}
 
     probed = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_PROBE_STEP)) == 0)
-    counts = map_blocks(probed, anchors, "anchor bigint").groupBy("anchor").count()
-    common = counts.where(F.col("count") >= _MIN_PROBE_HITS).orderBy(F.desc("count"), "anchor")
-    return common.limit(_MAX_COMMON_ANCHORS).toArrow()["anchor"].to_numpy().view(np.uint64)
-
-
-def _is_in(values: np.ndarray, members: np.ndarray | pa.Array) -> np.ndarray:
-    return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)
+    hits = map_blocks(probed, anchors, "anchor bigint, doc_id bigint").distinct()
+    common = hits.groupBy("anchor").count().where(F.col("count") >= _MIN_PROBE_HITS)
+    commonest = common.orderBy(F.desc("count"), "anchor").limit(_MAX_COMMON_ANCHORS)
+    return commonest.toArrow()["anchor"].to_numpy().view(np.uint64)
 
 
 def _tags(anchors: np.ndarray) -> np.ndarray:
     """Half of each anchor's bits. A chance agreement only sends a piece to be searched in vain."""
-    return (anchors >> np.uint64(32)).astype(np.uint32)
+    return (anchors >> np.uint64(33)).astype(np.int32)
 
 
-def _shared_anchors(texts: DataFrame, width: int, common: np.ndarray, buckets: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, width: int, common: np.ndarray, mail: Mail) -> DataFrame:
     """Per document, the `tags` of its anchors, other than common ones, that another one has too."""
 
-    def deal(block: pa.RecordBatch) -> Iterator[Columns]:
+    def send(block: pa.RecordBatch) -> Iterator[Columns]:
         runs = anchor_runs(block["text"], width)
-        runs = runs[~_is_in(runs.anchor, common)]
-        tags, doc_ids = _tags(runs.anchor), block["doc_id"].take(runs.owner).to_numpy()
-        dealt = by_bucket(runs.anchor % np.uint64(buckets))
-        packed = [pack(tags[rows], np.diff(doc_ids[rows], prepend=0)) for rows in dealt.values()]
-        yield {"bucket": list(dealt), "anchors": packed}
+        runs = runs[~is_in(runs.anchor, common)]
+        holders, buckets = block["doc_id"].take(runs.owner), runs.anchor % mail.buckets
+        yield mail.send({"bucket": buckets, "tag": _tags(runs.anchor), "doc_id": holders})
 
     def find_shared(bucket: pa.Table) -> pa.Table:
-        parts = [unpack(packed, 2) for packed in bucket["anchors"].to_pylist()]
-        tags = np.concatenate([tags.astype(np.int32) for tags, _ in parts])
-        doc_ids = np.concatenate([np.cumsum(steps) for _, steps in parts])
+        tags, doc_ids = np.hstack([[part["tag"], part["doc_id"]] for part in mail.open(bucket)])
         order = np.argsort(tags)
         tags, doc_ids = tags[order], doc_ids[order]
         heads = run_heads(tags)
         group = np.cumsum(heads)
         shared = np.isin(group, group[run_heads(doc_ids) & ~heads], kind="table")
-        return pa.table({"doc_id": doc_ids[shared], "tag": tags[shared]})
+        return pa.table({"doc_id": doc_ids[shared], "tag": tags[shared].astype(np.int32)})
 
-    dealt = map_blocks(texts, deal, "bucket int, anchors binary")
-    found = dealt.groupBy("bucket").applyInArrow(find_shared, "doc_id bigint, tag int")
+    buckets = mail.deliver(map_blocks(texts, send, PARCEL_SCHEMA))
+    found = buckets.applyInArrow(find_shared, "doc_id bigint, tag int")
     return found.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("tag").alias("tags"))
 
 
-def _deal_pieces(
-    block: pa.RecordBatch, width: int, common: np.ndarray, buckets: int
-) -> Iterator[Columns]:
-    """Cut out the pieces that may repeat, and pack them by bucket."""
-    data, bounds = byte_view(block["text"])
-    runs = anchor_runs(block["text"], width)
-    is_common = _is_in(runs.anchor, common)
-    wanted = is_common | _is_in(_tags(runs.anchor).view(np.int32), block["tags"].flatten())
-    runs = runs[wanted].split(np.where(is_common[wanted], 1, _MAX_PIECE_WINDOWS))
-
-    def rows(places: Spans, keys: np.ndarray, pieces: pa.Array) -> pa.RecordBatch:
-        columns = {
-            "doc_id": block["doc_id"].take(places.owner),
-            "text_hash": block["text_hash"].take(places.owner),
-            "start": places.start,
-            "size": places.end - places.start,
-            "part": keys // buckets % _PARTS_PER_BUCKET,
-            "piece": pieces,
-        }
-        return record_batch(columns, _PIECE_SCHEMA)
+def _find_repeats(tagged: DataFrame, width: int, common: np.ndarray, mail: Mail) -> DataFrame:
+    """The places, which may overlap, of all windows that an earlier document holds."""
+
+    def send(block: pa.RecordBatch) -> Iterator[Columns]:
+        runs = anchor_runs(block["text"], width)
+        is_common = is_in(runs.anchor, common)
+        wanted = is_common | is_in(_tags(runs.anchor), block["tags"].flatten())
+        runs = runs[wanted].split(np.where(is_common[wanted], 1, _MAX_PIECE_WINDOWS))
+        entries = partial(_piece_entries, block, width=width, common=common, buckets=mail.buckets)
+        for first in range(0, len(runs.start), _PIECES_AT_ONCE):
+            yield mail.send(entries(runs[first : first + _PIECES_AT_ONCE]))
 
-    for first in range(0, len(runs.start), _PIECES_AT_ONCE):
-        some = runs[first : first + _PIECES_AT_ONCE]
-        pieces = substrings(data, some.start, some.windows + width - 1)
-        later = _held_earlier(pieces, block["doc_id"].take(some.owner).to_numpy())
-        known, some = _places(some[later], bounds, width).merged(), some[~later]
-        anywhere = scramble(np.arange(len(known.owner), dtype=np.uint64) + some.anchor.sum())
-        keys, alone = some.anchor.copy(), _is_in(some.anchor, common)
-        keys[alone] = window_hashes(data, some.start[alone], width)
-        searched = rows(_places(some, bounds, width), keys, pieces.filter(~later))
-        together = pa.concat_batches([searched, rows(known, anywhere, pa.nulls(len(anywhere)))])
-        dealt = by_bucket(np.concatenate([keys, anywhere]) % buckets)
-        packed = [pack_rows(together.take(members)) for members in dealt.values()]
-        yield {"bucket": list(dealt), "pieces": packed}
+    def search(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(list(_search_bucket(bucket, mail, width)))
 
+    buckets = mail.deliver(map_blocks(tagged, send, PARCEL_SCHEMA))
+    return buckets.applyInArrow(search, ", ".join(f"{name} bigint" for name in _PLACE))
 
-def _places(runs: Runs, bounds: np.ndarray, width: int) -> Spans:
-    start = runs.start - bounds[runs.owner]
-    return Spans(runs.owner, start, start + runs.windows + width - 1)
 
+def _piece_entries(
+    block: pa.RecordBatch, runs: Runs, width: int, common: np.ndarray, buckets: int
+) -> Columns:
+    """Address the piece of each run to its bucket.
 
-def _least_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    least = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, groups, values)
-    return least
-
-
-def _held_earlier(pieces: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
-    """Mark the pieces that equal one from a document with a smaller id."""
-    groups = pieces.dictionary_encode().indices.to_numpy()
-    return doc_ids > _least_per_group(groups, doc_ids)[groups]
-
-
-def _search_bucket(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The repeated places of a bucket. Later copies of a piece pass through and are not held."""
-    held = pa.RecordBatch.from_pylist([], _PIECE_SCHEMA)
-    for batch in batches:
-        parcels = [unpack_rows(packed, _PIECE_SCHEMA) for packed in batch["pieces"].to_pylist()]
-        arrived = pa.concat_batches(parcels)
-        yield arrived.filter(arrived["piece"].is_null()).select(_PLACE_COLUMNS)
-        rows = pa.concat_batches([held, arrived.drop_null()])
-        later = _held_earlier(rows["piece"], rows["doc_id"].to_numpy())
-        yield rows.filter(later).select(_PLACE_COLUMNS)
-        held = rows.filter(~later)
-    for members in by_bucket(held["part"].to_numpy()).values():
-        rows = held.take(members)
-        found = _repeated_windows(rows["piece"], rows["doc_id"].to_numpy(), width)
-        doc_id, text_hash, start, _ = rows.select(_PLACE_COLUMNS).take(found.owner).columns
-        start = pa.array(start.to_numpy() + found.start, pa.int32())
-        size = pa.array(found.end - found.start, pa.int32())
-        yield pa.record_batch([doc_id, text_hash, start, size], _PLACE_COLUMNS)
-
-
-def _repeated_windows(pieces: pa.Array, doc_ids: np.ndarray, width: int) -> Spans:
-    """The stretches of the pieces whose windows also stand in a piece with a smaller id."""
+    A piece that an earlier document of the same block holds is known to repeat. Its place alone
+    goes, with an empty piece, to any bucket.
+    """
+    data, bounds = byte_view(block["text"])
+    starts, sizes = runs.start - bounds[runs.owner], runs.windows + width - 1
+    pieces = substrings(data, runs.start, sizes)
+    holders = block["doc_id"].take(runs.owner).to_numpy()
+    later = holders > _least_in_group(pieces.dictionary_encode().indices.to_numpy(), holders)
+    known = Spans(runs.owner[later], starts[later], (starts + sizes)[later]).merged()
+
+    keys, alone = runs.anchor.copy(), is_in(runs.anchor, common)
+    keys[alone] = window_hashes(data, runs.start[alone], width)
+    anywhere = scramble(np.arange(len(known.owner), dtype=np.uint64) + keys.sum())
+    keys, owner = np.append(keys[~later], anywhere), np.append(runs.owner[~later], known.owner)
+    return {
+        "bucket": keys % buckets,
+        "part": keys // buckets % _PARTS_PER_BUCKET,
+        "doc_id": block["doc_id"].take(owner),
+        "text_hash": block["text_hash"].take(owner),
+        "start": np.append(starts[~later], known.start),
+        "size": np.append(sizes[~later], known.end - known.start),
+        "piece": pa.concat_arrays([pieces.filter(~later), pa.nulls(len(anywhere), pieces.type)]),
+    }
+
+
+def _search_bucket(bucket: pa.Table, mail: Mail, width: int) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of the distinct pieces, then judge each entry by its piece's windows."""
+    distinct = combine(mail.open(bucket), "piece", "min", "doc_id", "part")
+    _, bounds = byte_view(distinct["piece"])
+    first_holder = np.empty(bounds[-1], np.int64)
+    for part in np.unique(distinct["part"]):
+        inside = distinct["part"] == part
+        found = _first_holders(distinct["piece"].filter(inside), distinct["doc_id"][inside], width)
+        first_holder[np.repeat(inside, np.diff(bounds))] = found
+
+    for entries in mail.open(bucket):
+        piece = pc.index_in(entries["piece"], distinct["piece"]).to_numpy()
+        known = bounds[piece] == bounds[piece + 1]
+        yield pa.record_batch({name: entries[name][known] for name in _PLACE})
+        entry, offset = expand(np.where(known, 0, entries["size"] - width + 1))
+        later = first_holder[bounds[piece][entry] + offset] < entries["doc_id"][entry]
+        spans = Spans(entry[later], offset[later], offset[later] + width).merged()
+        doc_id, text_hash, start, _ = (entries[name][spans.owner] for name in _PLACE)
+        places = [doc_id, text_hash, start + spans.start, spans.end - spans.start]
+        yield pa.record_batch(places, list(_PLACE))
+
+
+def _first_holders(pieces: pa.Array, doc_ids: np.ndarray, width: int) -> np.ndarray:
+    """For each byte that starts a window: the least id of any piece with the same window."""
     data, bounds = byte_view(pieces)
-    piece_at, offset_at = expand(np.diff(bounds))
+    piece_at = np.repeat(np.arange(len(pieces)), np.diff(bounds))
     order = suffix_array(data, width)
     order = order[(np.arange(len(data)) + width <= bounds[piece_at + 1])[order]]
     window = np.cumsum(common_prefixes(data, order, width) < width)
-    holder = doc_ids[piece_at[order]]
-    later = order[holder > _least_per_group(window, holder)[window]]
-    return Spans(piece_at[later], offset_at[later], offset_at[later] + width).merged()
+    holders = doc_ids[piece_at]
+    holders[order] = _least_in_group(window, holders[order])
+    return holders
+
+
+def _least_in_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    least = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, values)
+    return least[groups]
 
 
 def _cut_out(texts: DataFrame, places: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from tests.llm.brute_force import cross_entropies
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 1 << 20), (2, 1 << 20), (2, 300), (3, 1_000)])
-def test_losses_equal_models_counted_in_one_place(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, layout",
+    [(1, {}), (2, {}), (2, {"block_bytes": 300, "fan_out": 4}), (3, {"block_bytes": 1_000})],
+)
+def test_losses_equal_models_counted_in_one_place(spark, order, layout):
     rng = random.Random(order)
     rows = [(n, prose(rng, rng.randrange(60), "de" if n % 3 else "en").title()) for n in range(60)]
     docs = documents(spark, rows + ODD_ROWS, "in_target", "score", "block", "tokens")
-    scored = score_cross_entropy(docs, F.col("doc_id") % 3 == 0, order, 5.0, block_bytes)
+    scored = score_cross_entropy(docs, F.col("doc_id") % 3 == 0, order, 5.0, **layout)
     flagged = [(n, text, n is not None and n % 3 == 0) for n, text in rows + ODD_ROWS]
     found = rows_of(scored, "doc_id", "target_loss", "background_loss")
     assert found == [pytest.approx(row) for row in in_order(cross_entropies(flagged, order, 5.0))]
@@ -26,7 +29,9 @@ def test_unlabelled_texts_like_the_target_score_lowest(spark):
     rng = random.Random(4)
     rows = [(n, prose(rng, 80, ("en", "de", "fr")[n % 3])) for n in range(300)]
     in_target = (F.col("doc_id") % 3 == 0) & (F.col("doc_id") < 150)
-    scores = dict(rows_of(score_cross_entropy(documents(spark, rows), in_target), "doc_id", "score"))
+    scores = dict(
+        rows_of(score_cross_entropy(documents(spark, rows), in_target), "doc_id", "score")
+    )
     assert all((score < 0) == (n % 3 == 0) for n, score in scores.items())
     inside, outside = ([scores[n] for n in range(first, first + 150, 3)] for first in (0, 150))
     assert np.mean(inside) == pytest.approx(np.mean(outside), abs=0.1)
@@ -46,5 +51,5 @@ def test_without_a_target_or_without_rows(spark):
 
 @pytest.mark.parametrize("values", [[], [0, -1, 2**63 - 1, -(2**63)]])
 def test_packed_numbers_come_back_unchanged(values):
-    column = np.array(values, np.int64)
-    assert unpack(pack(column, column[::-1]), 2).tolist() == [values, values[::-1]]
+    matrix, extra = unpack(pack(np.array([values, values[::-1]], np.int64), b"more"))
+    assert (matrix.tolist(), bytes(extra)) == ([values, values[::-1]], b"more")

@@ -57,8 +57,10 @@ def test_limit_is_exact_and_only_earlier_documents_count(spark):
     assert [row for row in found if row[1]] == [(7, 50, b"[[]]")]
 
 
-@pytest.mark.parametrize("width, bucket_bytes", [(50, 1 << 20), (50, 2_000), (8, 1 << 20)])
-def test_copies_edits_and_splices_equal_brute_force(spark, width, bucket_bytes):
+@pytest.mark.parametrize(
+    "width, layout", [(50, {}), (50, {"bucket_bytes": 2_000, "fan_out": 5}), (8, {})]
+)
+def test_copies_edits_and_splices_equal_brute_force(spark, width, layout):
     rng = random.Random(2)
     texts = [prose(rng, 80, lang) for lang in ("en", "de", "fr") for _ in range(10)]
     texts += ["ab" * 300, "a" * 700, "ba" * 40, "\0" * 60, "\0" * 70, "a" * 55]
@@ -67,8 +69,10 @@ def test_copies_edits_and_splices_equal_brute_force(spark, width, bucket_bytes):
         splice = one[: rng.randrange(300)] + other[rng.randrange(300) :]
         texts.append(rng.choice([one, edited(rng, one, 1), splice or one]))
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    rows += [(None, texts[0]), (9005, texts[1]), (9005, texts[2][5:]), rows[3], (2**63 - 1, texts[4])]
-    assert_like_brute_force(spark, rows + ODD_ROWS, width, bucket_bytes=bucket_bytes)
+    rows += [
+        (None, texts[0]), (9005, texts[1]), (9005, texts[2][5:]), rows[3], (2**63 - 1, texts[4])
+    ]
+    assert_like_brute_force(spark, rows + ODD_ROWS, width, **layout)
 
 
 def test_a_passage_in_every_document_is_dealt_window_by_window(spark, monkeypatch):
@@ -86,6 +90,11 @@ def test_very_long_texts_are_searched_to_their_end(spark):
     assert_like_brute_force(spark, [(1, ending), (2, long + ending), (3, long[7:])])
 
 
+def test_very_long_runs_of_one_byte(spark):
+    rows = [(1, "a" * 5_000_000), (2, "b" + "a" * 4_000_000)]
+    assert rows_of(remove_repeats(documents(spark, rows)), "n_removed") == [(0,), (4_000_000,)]
+
+
 def test_tables_with_nothing_to_search(spark):
     assert_like_brute_force(spark, [])
     assert_like_brute_force(spark, [(1, None), (2, "short"), (3, "short")])
