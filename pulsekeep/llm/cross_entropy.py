@@ -34,6 +34,8 @@ _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
 # At most a million words can have this share of either corpus, which bounds the vocabulary.
 MIN_WORD_SHARE = 1e-6
 _MIN_BUCKETS_PER_TASK = 4
+# Answers reach a block in a box that its name picks; with this many, few blocks share one.
+_BOXES_PER_BLOCK = 2
 
 _SIDES = ("target", "background")
 _BLOCK_SCHEMA = "ids array<bigint>, in_target array<boolean>, sizes array<bigint>, tokens binary"
@@ -85,8 +87,7 @@ def score_cross_entropy(
     least_buckets = _MIN_BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession)
     buckets = max(order * tokens[1] // bucket_ngrams, least_buckets)
     requests = Mail(buckets, ("block", "key", *_SIDES), fan_out=fan_out)
-    # Answers find their block in one of as many boxes as there are blocks.
-    answers = replace(requests, buckets=max(seen["blocks"], 1))
+    answers = replace(requests, buckets=_BOXES_PER_BLOCK * max(seen["blocks"], 1))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -82,12 +82,15 @@ class Mail:
         return widths
 
     def _repack(self, parcels: DataFrame, wide: int, narrow: int) -> DataFrame:
-        """A lane is shared out among as many groups as it has buckets, to keep groups small."""
+        """A lane is shared out among as many groups as it has buckets, to keep groups small.
+
+        The share goes by sending task: a retried task may pack the same entries differently.
+        """
 
         def repack(group: pa.Table) -> pa.Table:
             return pa.Table.from_batches([self._parcels(part, narrow) for part in self.open(group)])
 
-        shared_out = parcels.withColumn("share", F.pmod(F.xxhash64("parcel"), F.lit(wide)))
+        shared_out = parcels.withColumn("share", F.pmod(F.spark_partition_id(), F.lit(wide)))
         return shared_out.groupBy("lane", "share").applyInArrow(repack, PARCEL_SCHEMA)
 
     def _parcels(self, entries: Entries, width: int) -> pa.RecordBatch:

@@ -157,7 +157,8 @@ def _find_repeats(tagged: DataFrame, width: int, common: np.ndarray, mail: Mail)
     def search(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_search_bucket(bucket, mail, width)))
 
-    buckets = mail.deliver(map_blocks(tagged, send, PARCEL_SCHEMA))
+    # What is sent where depends on the blocks, so a retried task must form the same ones.
+    buckets = mail.deliver(map_blocks(tagged.sortWithinPartitions("doc_id"), send, PARCEL_SCHEMA))
     return buckets.applyInArrow(search, ", ".join(f"{name} bigint" for name in _PLACE))
 
 
@@ -178,7 +179,8 @@ def _piece_entries(
 
     keys, alone = runs.anchor.copy(), is_in(runs.anchor, common)
     keys[alone] = window_hashes(data, runs.start[alone], width)
-    anywhere = scramble(np.arange(len(known.owner), dtype=np.uint64) + keys.sum())
+    known_ids = block["doc_id"].take(known.owner).to_numpy()
+    anywhere = scramble((known_ids + known.start).view(np.uint64))
     keys, owner = np.append(keys[~later], anywhere), np.append(runs.owner[~later], known.owner)
     return {
         "bucket": keys % buckets,
