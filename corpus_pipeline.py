@@ -90,7 +90,7 @@ def _wrap(docs: DataFrame) -> DataFrame:
 
 
 def _unwrap_edited(wrapped: DataFrame, new_text: Column) -> DataFrame:
-    """The given columns, with `text` and `n_chars` brought up to date where there is a `new_text`."""
+    """The given columns, with `text` and `n_chars` updated where there is a `new_text`."""
     row = F.col("row").withField("text", F.coalesce(new_text, "row.text"))
     if "n_chars" in wrapped.schema["row"].dataType.names:
         row = row.withField("n_chars", F.coalesce(F.length(new_text), "row.n_chars"))

@@ -74,7 +74,8 @@ def main_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """Run both passes over the blocks of one page."""
     labelled = [(block, rules.label(block)) for block in blocks]
     prose = [block for block, label in labelled if label == GOOD]
-    inside = sum(len(block.text) for block, label in labelled if block.zone == ARTICLE and label != BAD)
+    usable = [block for block, label in labelled if label != BAD]
+    inside = sum(len(block.text) for block in usable if block.zone == ARTICLE)
     outside = sum(len(block.text) for block in prose if block.zone != ARTICLE)
     if not inside and not prose:
         labelled = [(block, GOOD if label == NEAR_GOOD else label) for block, label in labelled]

@@ -105,7 +105,8 @@ def _count(texts: pa.Array) -> Columns:
 
 def _count_bytes(texts: pa.Array) -> dict[str, np.ndarray]:
     data, bounds = byte_view(texts)
-    histograms = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
+    by_text = np.split(data, bounds[1:-1])
+    histograms = np.array([np.bincount(text, minlength=256) for text in by_text])
     return {name: histograms[:, list(kind)].sum(axis=1) for name, kind in _COUNTED_BYTES.items()}
 
 

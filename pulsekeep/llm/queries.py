@@ -1,4 +1,4 @@
-"""Ready-made reports: each operator with its usual settings, on the whole corpus of a data folder."""
+"""Ready-made reports: each operator with its usual settings, on a data folder's whole corpus."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +85,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def span(finding: Column) -> Column:
+        return F.concat_ws(":", finding["kind"], finding["start"], finding["end"])
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(findings, span), ",")
 
     return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -117,7 +119,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
-    """Fit the domains of `TARGET_WEIGHTS` on the `lang` of a bounded sample of labelled documents."""
+    """Fit the domains of `TARGET_WEIGHTS` on the `lang` of a bounded sample of labelled rows."""
     examples = docs.select("doc_id", "text", F.col("lang").alias("domain"))
     sample = labelled_sample(examples, labels, "quality", DEFAULT_SAMPLE_ROWS)
     return fit_domain_classifier(sample, TARGET_WEIGHTS)

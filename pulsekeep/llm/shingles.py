@@ -23,8 +23,8 @@ PARITY_WORDS = 16
 class ShingleSets:
     """Each text's distinct runs of `width` words; all its words as one if it has fewer.
 
-    Words lie between ASCII white space, with A-Z lower-cased. `owner` and `shingle` list the members
-    of all sets, text by text; equal shingles of one block have the same number.
+    Words lie between ASCII white space, with A-Z lower-cased. `owner` and `shingle` list the
+    members of all sets, text by text; equal shingles of one block have the same number.
     """
 
     def __init__(self, texts: pa.Array, width: int) -> None:

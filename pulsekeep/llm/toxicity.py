@@ -128,11 +128,12 @@ def _sentences(texts: pa.Array) -> Columns:
 
 def _count_words(examples: DataFrame) -> DataFrame:
     """Per word, the `toxic` and the `clean` texts that hold it, and whether it is `suspect`."""
-    words = examples.select("label", F.explode(F.array_distinct(F.flatten("sentences"))).alias("word"))
+    word = F.explode(F.array_distinct(F.flatten("sentences"))).alias("word")
     toxic, clean = F.count_if("label"), F.count_if(~F.col("label"))
     suspect = (toxic >= _MIN_WITNESS_TEXTS) & (toxic > 2 * clean)
     return (
-        words.where(F.length("word") > 0)
+        examples.select("label", word)
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(toxic.alias("toxic"), clean.alias("clean"), suspect.alias("suspect"))
     )

@@ -22,7 +22,9 @@ def benchmark(spark, items):
 @given(st.lists(TOKENS, max_size=5), TOKENS, st.integers(1, 5))
 def test_automaton_finds_what_comparing_everywhere_finds(items, text, width):
     def holders(end, size):
-        return [n for n, item in enumerate(items) if tuple(text[end - size : end]) in grams(item, size)]
+        return [
+            n for n, item in enumerate(items) if tuple(text[end - size : end]) in grams(item, size)
+        ]
 
     expected = {
         (end, size, max(n for n in range(1, end + 1) if holders(end, n)), number)
@@ -45,7 +47,8 @@ def test_hits_equal_brute_force_in_any_number_of_parts(spark, part_bytes):
         words = rng.choice(items[:30])[1].split()
         return rng.choice([" ", ", ", "_"]).join(words[rng.randrange(3) : rng.randint(10, 40)])
 
-    rows = [(n, f"{excerpt()} {prose(rng, n % 7)} {excerpt().title()}") for n in range(200)] + ODD_ROWS
+    rows = [(n, f"{excerpt()} {prose(rng, n % 7)} {excerpt().title()}") for n in range(200)]
+    rows += ODD_ROWS
     docs = documents(spark, rows, "spans", "item_ids", "n_hit", "clean_text")
     found = decontaminate(docs, benchmark(spark, items), part_bytes=part_bytes).collect()
     assert all(row.n_hit == sum(end - start for start, end in row.spans) for row in found)

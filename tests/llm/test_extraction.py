@@ -76,14 +76,18 @@ def test_references_white_space_and_breaks():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&;#=\"' \n![]-?x", "<p>", "</p>", "<a ", "<main>", "<![", "&#"])))
+@given(
+    st.lists(st.sampled_from([*"<>/&;#=\"' \n![]-?x", "<p>", "</p>", "<a ", "<main>", "<![", "&#"]))
+)
 def test_broken_markup_never_raises(parts):
     assert all(text == " ".join(text.split()) != "" for text in extracted("".join(parts)))
 
 
 def test_odd_and_very_long_pages(spark):
     deep = "<div><b>" * 20_000 + f"<p>{GOOD}" * 10_000 + "</i>" * 20_000
-    cases = [(1, None, ""), (2, "", ""), (None, GOOD, GOOD), (4, deep, "\n\n".join([GOOD] * 10_000))]
+    cases = [
+        (1, None, ""), (2, "", ""), (None, GOOD, GOOD), (4, deep, "\n\n".join([GOOD] * 10_000))
+    ]
     cases += [(3, "<main>😀</main>", "😀")] * 2
     pages = frame(spark, cases, "page_id bigint, html string").withColumn("text", F.lit(0))
     assert rows_of(extract_main_text(pages), "page_id", "text", "n_chars") == in_order(

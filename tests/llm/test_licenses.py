@@ -47,7 +47,9 @@ def test_words_of_a_notice_that_lie_far_apart_are_no_match(spark):
 
 def test_a_long_text_gives_each_notice_at_its_first_place(spark):
     text = "word " * 200_000 + "All rights reserved. Under the MIT License. All rights reserved."
-    ((license, matches),) = rows_of(scan_licenses(documents(spark, [(1, text)])), "license", "matches")
+    ((license, matches),) = rows_of(
+        scan_licenses(documents(spark, [(1, text)])), "license", "matches"
+    )
     assert license == "MIT"
     assert [(m["start"], m["end"]) for m in matches] == [(200_003, 200_007), (200_000, 200_003)]
 
@@ -62,7 +64,9 @@ def test_odd_rows_are_each_scanned_on_their_own(spark):
 def test_no_documents_and_no_usable_templates(spark):
     assert rows_of(scan_licenses(documents(spark, []))) == []
     for templates in ([], [("short", "two words"), ("none", None)]):
-        assert rows_of(scan_licenses(documents(spark, [(1, "two words")]), templates)) == [(1, None, [])]
+        assert rows_of(scan_licenses(documents(spark, [(1, "two words")]), templates)) == [
+            (1, None, [])
+        ]
 
 
 def test_templates_too_large_to_broadcast_are_refused(spark):

@@ -21,7 +21,9 @@ def classifier(spark):
 
 def members(spark, tokens, shares):
     """Documents that belong to the domains a, b and c in the given shares."""
-    rows = [(n, int(size), *map(float, share)) for n, (size, share) in enumerate(zip(tokens, shares))]
+    rows = [
+        (n, int(size), *map(float, share)) for n, (size, share) in enumerate(zip(tokens, shares))
+    ]
     table = frame(spark, rows, "doc_id bigint, n_tokens bigint, a double, b double, c double")
     return table.selectExpr("doc_id", "n_tokens", "map('a', a, 'b', b, 'c', c) AS memberships")
 
@@ -83,4 +85,5 @@ def test_without_examples_or_without_rows(spark, classifier):
     blind = fit_domain_classifier(frame(spark, [], "text string, domain string"), ["en"])
     mixed = mix_to_targets(with_memberships(documents(spark, [(1, "word")]), blind), {"en": 1})
     assert rows_of(mixed, "rate", "copies") == [(1.0, 1)]
-    assert rows_of(mix_to_targets(with_memberships(documents(spark, []), classifier), {"en": 1})) == []
+    nothing = with_memberships(documents(spark, []), classifier)
+    assert rows_of(mix_to_targets(nothing, {"en": 1})) == []

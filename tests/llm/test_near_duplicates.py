@@ -44,7 +44,9 @@ def work(monkeypatch):
 def test_tensoring_needs_few_hashes_and_its_halves_agree_as_often_as_promised():
     banding = Banding(min_percent=80)
     assert banding.collections == 21
-    texts = [numbered(1_000 * n + shift, 1_000 * n + 94 + shift) for n in range(500) for shift in (0, 10)]
+    texts = [
+        numbered(1_000 * n + shift, 1_000 * n + 94 + shift) for n in range(500) for shift in (0, 10)
+    ]
     sets = ShingleSets(pa.array(texts), 5)
     halves = sets.half_keys(sets.hashes(), banding.collections, banding.hashes_per_collection)
     agreeing = (halves[::2] == halves[1::2]).sum(axis=1)
@@ -88,14 +90,18 @@ def test_large_groups_and_common_passages_take_linear_work(spark, work):
     texts = [source] * 2_000 + [edited(rng, source, 1) for _ in range(2_000)]
     texts += [f"{passage} {numbered(30 * n, 30 * n + 20)}" for n in range(4_000)]
     groups = group_near_duplicates(documents(spark, enumerate(texts)))
-    assert rows_of(groups, "doc_id", "component_id") == [(n, n * (n >= 4_000)) for n in range(8_000)]
+    assert rows_of(groups, "doc_id", "component_id") == [
+        (n, n * (n >= 4_000)) for n in range(8_000)
+    ]
     assert work["_confirm"] < len(texts) and work["_compare_in_tiles"] < len(texts)
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = documents(spark, [*ODD_ROWS, (9007, "ONE ID")], "kept", "count", "row")
     survivors = {row for row in ODD_ROWS if row != (9005, "with two texts")}
-    assert rows_of(drop_near_duplicates(docs)) == in_order((*row, *["clash"] * 3) for row in survivors)
+    assert rows_of(drop_near_duplicates(docs)) == in_order(
+        (*row, *["clash"] * 3) for row in survivors
+    )
 
 
 def test_no_rows(spark):

@@ -36,7 +36,9 @@ def test_base_limits_are_exact(spark):
 
 def test_first_applying_rule_decides(spark):
     large, huge = Condition("x", True, 1), Condition("x", True, 5)
-    rules = DecisionList((Rule((huge,), True), Rule((large, Condition("x", False, 7)), False)), True)
+    rules = DecisionList(
+        (Rule((huge,), True), Rule((large, Condition("x", False, 7)), False)), True
+    )
     values = frame(spark, [(1,), (5,), (6,)], "x bigint")
     assert rows_of(values.select("x", rules.verdict(), rules.reason())) == [
         (1, True, None),

@@ -32,7 +32,9 @@ def test_license_scan_finds_the_documents_with_a_notice(spark, data_dir, texts):
 def test_quality_rules_agree_with_the_labels(spark, data_dir):
     judged = queries.quality_rules(spark, data_dir)
     kept = dict(rows_of(judged.where("NOT base_failed"), "doc_id", "kept"))
-    right = [kept[n] == good for n, good in table(data_dir, "labels", "doc_id", "quality") if n in kept]
+    right = [
+        kept[n] == good for n, good in table(data_dir, "labels", "doc_id", "quality") if n in kept
+    ]
     assert sum(right) > 0.98 * len(right)
 
 
@@ -81,7 +83,9 @@ def test_domain_mixture_meets_the_target_weights(spark, data_dir):
 
 def test_secret_scan_lists_and_digests_its_spans(spark, data_dir, texts):
     found = rows_of(queries.secret_scan(spark, data_dir), "doc_id", "n_hex", "spans", "base_sha256")
-    assert [row[:2] for row in found] == [(n, len(re.findall("[0-9a-f]{32,}", t))) for n, t in texts]
+    assert [row[:2] for row in found] == [
+        (n, len(re.findall("[0-9a-f]{32,}", t))) for n, t in texts
+    ]
     for _, _, spans, digest in found:
         shapes = [span for span in spans.split(",") if not span.startswith("guess:")]
         assert digest == sha256(",".join(shapes).encode()).hexdigest()

@@ -30,7 +30,9 @@ def known(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, rows, known):
-    return fit_toxicity(documents(spark, rows + ODD_ROWS, "label", "sentences"), known, landmarks=128)
+    return fit_toxicity(
+        documents(spark, rows + ODD_ROWS, "label", "sentences"), known, landmarks=128
+    )
 
 
 def verdicts(spark, model, texts):
@@ -45,7 +47,8 @@ def test_kernel_equals_listing_all_subsequences():
             found[framed[i], framed[j], framed[k]] += GAP_DECAY ** (k - i - 2)
         return {key: value / math.hypot(*found.values()) for key, value in found.items()}
 
-    words, landmarks = ["dimwit", "diimwit", "a", "aaaa", "größe", "zzz", ""], ["dimwit", "aa", "grö"]
+    words = ["dimwit", "diimwit", "a", "aaaa", "größe", "zzz", ""]
+    landmarks = ["dimwit", "aa", "grö"]
     expected = [
         [sum(v * features(b).get(key, 0) for key, v in features(a).items()) for b in landmarks]
         for a in words
@@ -63,7 +66,9 @@ def test_pieces_cover_long_words_in_whole_characters():
 
 
 def test_unlabelled_documents_are_judged_rightly(spark, rows, model):
-    assert verdicts(spark, model, [text for _, text in rows[600:]]) == [n % 6 == 0 for n in range(300)]
+    assert verdicts(spark, model, [text for _, text in rows[600:]]) == [
+        n % 6 == 0 for n in range(300)
+    ]
 
 
 def test_disguised_insults_are_caught(spark, model):
