@@ -7,6 +7,7 @@ from pulsekeep.functions.times import SECOND_MS, ceil_to, slot_of
 from pulsekeep.model import HEALTHY, INITIALIZING, UNHEALTHY
 from pulsekeep.operators.changes import along_timeline, observation_end
 from pulsekeep.primitives.ordered import Fold, running
+from pulsekeep.workspace import checkpoint
 
 _DURATIONS_PER_CHUNK = 86_400
 
@@ -63,6 +64,7 @@ def outage_episodes(changes: DataFrame) -> DataFrame:
 
 def reliability(changes: DataFrame) -> DataFrame:
     """Mean time between failures and to recovery, observed from each machine's first change."""
+    changes = checkpoint(changes)
     observed = (
         changes.groupBy("machine_name")
         .agg(F.min("change_ms").alias("first_ms"))
