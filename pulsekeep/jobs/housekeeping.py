@@ -24,8 +24,8 @@ IDLE_LIMIT_MS = 7 * DAY_MS
 def with_retention_reasons(envelopes: DataFrame, retention_ms: int = RETENTION_MS) -> DataFrame:
     """Add `kept_as`, the first reason for which a feed message must stay, or null.
 
-    A message is `recent` within the retention time of the newest one. Its machine's `latest` change
-    lets a new subscriber learn the status, and a partition's `head` keeps positions from going back.
+    A message is `recent` within the retention time of the newest one. Its machine's `latest`
+    change lets a new subscriber learn the status, and a partition's `head` keeps its position.
     """
     ordinal = change_ordinal(F.col("last_status_change_time"), F.col("status"))
     latest = (
@@ -43,7 +43,8 @@ def with_retention_reasons(envelopes: DataFrame, retention_ms: int = RETENTION_M
         .when(F.col("sequence_number") == F.col("head"), "head")
     )
     placed = lookup(envelopes, last_positions(envelopes), ["partition_id"])
-    return lookup(placed, latest, POSITION, "left").select(*envelopes.columns, reason.alias("kept_as"))
+    placed = lookup(placed, latest, POSITION, "left")
+    return placed.select(*envelopes.columns, reason.alias("kept_as"))
 
 
 def thin_feed(feed: VersionedTable, retention_ms: int = RETENTION_MS) -> None:

@@ -23,7 +23,8 @@ def publishing_delays(envelopes: DataFrame) -> DataFrame:
         .where(change_fault().isNull())
         .groupBy(*STATUS_FIELDS)
         .agg(F.unix_millis(F.min("enqueued_time")).alias("arrived_ms"))
-        .groupBy(utc_date(arrived_ms).alias("feed_date"), (arrived_ms - change_ms).alias("delay_ms"))
+        .withColumns({"feed_date": utc_date(arrived_ms), "delay_ms": arrived_ms - change_ms})
+        .groupBy("feed_date", "delay_ms")
         .count()
     )
     return (

@@ -29,7 +29,9 @@ def throttle_alerts(
     failures = checkpoint(_pointers(failure_times(statuses), quiet_ms, chunk))
     followed = failures.join(_followers(failures), _FAILURE, "semi")
     notified = failures.where("notified").union(followed)
-    return notified.select("machine_name", F.timestamp_millis("at_ms").alias("notified_at"), "silenced")
+    return notified.select(
+        "machine_name", F.timestamp_millis("at_ms").alias("notified_at"), "silenced"
+    )
 
 
 def _pointers(failures: DataFrame, quiet_ms: int, chunk: Rows) -> DataFrame:

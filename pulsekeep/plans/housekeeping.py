@@ -12,7 +12,7 @@ from pulsekeep.workspace import new_folder
 
 
 def status_feed_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the old, superseded messages from a copy of the feed; shows why each other one stays."""
+    """Delete old, superseded messages from a copy of the feed; shows why each other one stays."""
     feed = VersionedTable(spark, new_folder(spark, "feed"), TABLE_SCHEMAS["status_log"])
     feed.replace(read_table(spark, data_dir, "status_log").distinct())
     thin_feed(feed)

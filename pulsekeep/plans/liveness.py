@@ -81,7 +81,7 @@ def liveness_processor_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def liveness_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the stored log from the command line, in sixteen batches that the job cuts itself."""
+    """Work off the stored log from the command line, in 16 batches that the job cuts itself."""
     # The command line lists these plans, so it cannot be imported before them.
     from pulsekeep.cli import main
 
@@ -118,7 +118,7 @@ def silence_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blackout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rerun a log in which traffic stops and returns, with a watchdog on its recorded fetch times."""
+    """Rerun a log in which traffic stops and returns, with a watchdog in each long pause."""
     with _recorded_job(spark, data_dir, "blackout_log") as (job, recording, feed):
         fetches = recording.messages.groupBy("batch_id").agg(F.max("fetched_time").cast("double"))
         fetched_s = [seconds for _, seconds in sorted(fetches.collect())]

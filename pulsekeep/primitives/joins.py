@@ -64,8 +64,8 @@ def grid_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = 512)
         placed = rows.where(F.col(other) > 0).withColumn(own, tile)
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    tiles = spread("_rows", "_columns").join(spread("_columns", "_rows").hint("merge"), [on, *sides])
-    return tiles.drop(*sides)
+    by_row, by_column = spread("_rows", "_columns"), spread("_columns", "_rows")
+    return by_row.join(by_column.hint("merge"), [on, *sides]).drop(*sides)
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -82,7 +82,9 @@ def running(
     return accumulate(together, [*keys, "_chunk"], order, is_data).where(is_data).drop("_chunk")
 
 
-def cut_by_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+def cut_by_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+) -> DataFrame:
     """Add a `_chunk` number that rises along the whole `order`, about every `limit` rows of a key.
 
     Only the keys with more rows than that pay for a shuffle into ranges.
@@ -92,7 +94,8 @@ def cut_by_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limi
     hot, size = checkpoint_and_measure(hot, rows=F.sum("count"), bytes=memory_bytes(hot))
     if not size["rows"]:
         return rows.withColumn("_chunk", F.lit(0))
-    cut, whole = (lookup(rows, hot.select(*keys), keys, how, size["bytes"]) for how in ("semi", "anti"))
+    hot = hot.select(*keys)
+    cut, whole = (lookup(rows, hot, keys, how, size["bytes"]) for how in ("semi", "anti"))
     ranges = cut.repartitionByRange(-(-size["rows"] // limit), *keys, *order)
     numbered = checkpoint(ranges.withColumn("_chunk", F.spark_partition_id()))
     return numbered.union(whole.withColumn("_chunk", F.lit(0)))

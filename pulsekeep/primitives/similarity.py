@@ -83,7 +83,8 @@ def similar_groups(members: DataFrame, overlap: Overlap) -> DataFrame:
     leaders = twins.where(F.col("owner") == F.col("low")).select("owner", "size")
 
     theirs = lookup(tokens.select("owner", "token"), leaders.select("owner"), ["owner"], "semi")
-    links = checkpoint(_matches(*_profile(theirs, leaders, overlap), overlap).select("owner_a", "owner_b"))
+    matches = _matches(*_profile(theirs, leaders, overlap), overlap)
+    links = checkpoint(matches.select("owner_a", "owner_b"))
     linked = links.select(F.explode(F.array("owner_a", "owner_b")).alias("low")).distinct()
     alike = F.col("shareable") >= overlap.needed(2 * F.col("size"))
     followers = lookup(twins, linked.withColumn("linked", F.lit(True)), ["low"], "left").where(
@@ -97,7 +98,7 @@ def _sizes(members: DataFrame) -> DataFrame:
 
 
 def _profile(members: DataFrame, sizes: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
-    """The members whose token has a `crowd` above one, and their owners' `size` and `crowded` ones."""
+    """The members with a `crowd` above one, and per owner its `size` and `crowded` tokens."""
     crowds = members.groupBy("token").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     tokens = checkpoint(lookup(members, crowds, ["token"]))
     crowded = tokens.groupBy("owner").agg(F.count_if(overlap.is_crowded()).alias("crowded"))
@@ -106,7 +107,9 @@ def _profile(members: DataFrame, sizes: DataFrame, overlap: Overlap) -> tuple[Da
 
 def _matches(tokens: DataFrame, owners: DataFrame, overlap: Overlap) -> DataFrame:
     leads = overlap.is_crowded() & (F.col("crowded") >= overlap.needed(2 * F.col("size")))
-    tokens, found = checkpoint_and_measure(lookup(tokens, owners, ["owner"]), leads=F.count_if(leads))
+    tokens, found = checkpoint_and_measure(
+        lookup(tokens, owners, ["owner"]), leads=F.count_if(leads)
+    )
     crowded = tokens.where(overlap.is_crowded())
     calm = tokens.where(~overlap.is_crowded())
     meetings = _meetings(calm, calm).withColumn("shared", F.lit(1))
@@ -141,8 +144,8 @@ def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
         side.select("token", *[F.col(name).alias(f"{name}_{suffix}") for name in _OWNER])
         for side, suffix in ((smaller, "a"), (larger, "b"))
     )
-    a, b = (F.struct(F.col(f"size_{x}").alias("size"), F.col(f"owner_{x}").alias("owner")) for x in "ab")
-    return grid_join(left, right, "token").where(a < b).drop("token")
+    in_order = "size_a < size_b OR (size_a = size_b AND owner_a < owner_b)"
+    return grid_join(left, right, "token").where(in_order).drop("token")
 
 
 def _token_pairs(crowded: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
@@ -163,11 +166,9 @@ def _token_pairs(crowded: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataF
 
     def pairs(rows: DataFrame, needed: Column) -> DataFrame:
         prefix = rows.where(F.coalesce("above", F.lit(0)) >= needed - classes - 1)
+        by_class = prefix.groupBy(*_OWNER, level, F.pmod(F.xxhash64("token"), classes))
         return (
-            checkpoint(
-                prefix.groupBy(*_OWNER, level, F.pmod(F.xxhash64("token"), classes).alias("class"))
-                .agg(F.sort_array(F.collect_list("token")).alias("held"))
-            )
+            checkpoint(by_class.agg(F.sort_array(F.collect_list("token")).alias("held")))
             .select("*", F.posexplode(held).alias("index", "second"))
             .withColumn("first", F.explode(F.slice(held, 1, F.col("index"))))
             .select(*_OWNER, F.xxhash64(level, "first", "second").alias("token"))

@@ -55,7 +55,8 @@ class Backlog:
             heads = last_positions(waiting.limit(0))
         placed = lookup(waiting, heads, ["partition_id"], "left")
         new = placed.where(F.isnull("head") | (F.col("sequence_number") > F.col("head")))
-        new, size = checkpoint_and_measure(new.drop("head", "batch_id").distinct(), rows=F.count("*"))
+        new = new.drop("head", "batch_id").distinct()
+        new, size = checkpoint_and_measure(new, rows=F.count("*"))
         if size["rows"]:
             write = partial(self._write, self._with_turns(new, size["rows"]), heads, layout)
             (self._folder / f"cut={cuts}").create_once(write)
@@ -67,8 +68,8 @@ class Backlog:
         quotas = messages.groupBy("partition_id").agg(quota.alias("quota"))
         earlier = {"earlier": Fold(F.sum, F.lit(1))}
         ranked = running(messages, POSITION[:1], POSITION[1:], _POSITIONS_PER_CHUNK, earlier)
-        turn = slot_of(F.coalesce("earlier", F.lit(0)), F.col("quota"))
-        return lookup(ranked, quotas, ["partition_id"]).select(*messages.columns, turn.alias("turn"))
+        turn = slot_of(F.coalesce("earlier", F.lit(0)), F.col("quota")).alias("turn")
+        return lookup(ranked, quotas, ["partition_id"]).select(*messages.columns, turn)
 
     def _write(self, messages: DataFrame, heads: DataFrame, layout: dict, cut: SharedPath) -> None:
         files, first_turn = layout["files_per_batch"], layout["next_turn"]

@@ -37,11 +37,9 @@ class SharedPath:
         if not self.exists():
             return []
         # One call fetches the whole listing; a call per entry would be slow for large folders.
-        file_util, scala = (
-            getattr(self.spark._jvm, name) for name in ("org.apache.hadoop.fs.FileUtil", "scala.Predef")
-        )
+        file_util = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
         paths = file_util.stat2Paths(self._fs.listStatus(self._path))
-        listing = scala.genericWrapArray(paths).mkString("\0")
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         names = (path.rpartition("/")[2] for path in listing.split("\0"))
         return sorted(name for name in names if name and not name.startswith(("_", ".")))
 

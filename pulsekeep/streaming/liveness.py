@@ -125,7 +125,7 @@ def _advance(
     after[heard] = np.where(before[heard] == UNHEALTHY, INITIALIZING, HEALTHY)
 
     if (kept := after != UNHEALTHY).any():
-        state.update(tuple(values[kept].tolist() for values in (names, after, seen_ms, deadline_ms)))
+        state.update(tuple(field[kept].tolist() for field in (names, after, seen_ms, deadline_ms)))
         state.setTimeoutTimestamp(int(deadline_ms[kept].min()))
     else:
         state.remove()

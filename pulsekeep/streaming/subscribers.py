@@ -108,10 +108,11 @@ class FleetStatusCounts(FollowerJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        def machines(moment: str, status: str) -> Column:
-            return ordinal_status(F.col(moment)).eqNullSafe(status).cast("bigint")
+        def balance(status: str) -> Column:
+            was, now = (ordinal_status(F.col(at)).eqNullSafe(status) for at in ("before", "after"))
+            return now.cast("bigint") - was.cast("bigint")
 
-        moves = {name.lower(): machines("after", name) - machines("before", name) for name in STATUSES}
+        moves = {status.lower(): balance(status) for status in STATUSES}
         previous = self._counts.read_latest(before=batch_no)
         terms = batch.withColumns(moves).unionByName(previous, allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in moves]

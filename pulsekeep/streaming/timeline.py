@@ -83,10 +83,12 @@ class StoredTimeline:
             F.when(status == name, F.array_min(F.array(*sorted(enders))) if enders else ordinal)
             for name, enders in self._ended_by.items()
         ]
-        timeline = along_timeline(changes, after=following)
-        return timeline.select("machine_name", ordinal, "stored_end", F.coalesce(*ends).alias("end"))
+        timeline = along_timeline(changes, after=following).withColumn("end", F.coalesce(*ends))
+        return timeline.select("machine_name", ordinal, "stored_end", "end")
 
-    def _store(self, reworked: DataFrame, untouched: DataFrame, last_ms: int, batch_no: int) -> None:
+    def _store(
+        self, reworked: DataFrame, untouched: DataFrame, last_ms: int, batch_no: int
+    ) -> None:
         end = F.col("end")
         newest_ms = max(ms for ms in (last_ms, self._open.latest_note(batch_no)) if ms is not None)
         superseded_before = self._open.latest(before=batch_no) or 0

@@ -35,7 +35,9 @@ def test_any_connector_serves_as_source_and_sink(spark, tmp_path):
         " --source-columns shard n sent payload --source-schema"
     )
     main([*command.format(tmp_path).split(), records.schema.toDDL()], spark)
-    sent = spark.read.json(f"{tmp_path}/feed").selectExpr("key", "get_json_object(body, '$.status')")
+    sent = spark.read.json(f"{tmp_path}/feed").selectExpr(
+        "key", "get_json_object(body, '$.status')"
+    )
     assert rows_of(sent) == [("a", INITIALIZING), ("a", UNHEALTHY)]
 
 

@@ -80,7 +80,9 @@ def test_board_follows_feed_order_and_counts_each_message_once(spark, run_with_c
 
 
 def test_board_is_not_misled_by_a_clock_that_was_set_back(spark, run_with_crash):
-    log = envelopes(spark, [[(9, status_body("a", 0, HEALTHY))], [(1, status_body("a", 0, UNHEALTHY))]])
+    log = envelopes(
+        spark, [[(9, status_body("a", 0, HEALTHY))], [(1, status_body("a", 0, UNHEALTHY))]]
+    )
     assert rows_of(run_with_crash(StatusBoard, log).read(), "status") == [(UNHEALTHY,)]
 
 

@@ -80,7 +80,8 @@ def test_a_shared_name_needs_three_crowded_seconds_that_are_a_tenth_of_all(beats
 def test_only_ticks_strictly_inside_a_silence_blame_the_network(spark, beats):
     spooled = {"a": [1, 2, 2_999], "b": [0, 1, 2, 2.5, 3_000], "c": [1, 2]}
     spool = frame(spark, [(name, at(ms)) for name in spooled for ms in spooled[name]], TICK_SCHEMA)
-    assert rows_of(activity.silence_causes(beats(a=[0, 3_000], b=[0, 3_000], c=[0, 2_000]), spool)) == [
+    history = beats(a=[0, 3_000], b=[0, 3_000], c=[0, 2_000])
+    assert rows_of(activity.silence_causes(history, spool)) == [
         ("a", at(0), at(3_000), 3_000, 3, "network"),
         ("b", at(0), at(3_000), 3_000, 2, "unexplained"),
     ]
@@ -152,7 +153,9 @@ def test_a_grace_period_that_is_only_reached_fails_nobody(beats):
 
 
 def test_a_row_exactly_on_the_watermark_is_late(spark):
-    log = heartbeat_log(spark, [[("a", 10_000)], [("a", 0)], [("a", 5_000), ("a", 5_001), (None, 1)]])
+    log = heartbeat_log(
+        spark, [[("a", 10_000)], [("a", 0)], [("a", 5_000), ("a", 5_001), (None, 1)]]
+    )
     assert rows_of(watermarks.delay_sweep(log, [0, 5, 10])) == [
         (0, 3, 2, 2),
         (5, 2, 2, 1),
@@ -162,5 +165,9 @@ def test_a_row_exactly_on_the_watermark_is_late(spark):
 
 def test_a_grace_period_is_learned_from_a_hundred_gaps_up_to_the_midpoint(beats):
     later = [151_500, 153_001, 300_000]
-    history = beats(a=[*range(0, 150_001, 1_500), *later], b=[*range(1_500, 150_001, 1_500), *later])
-    assert rows_of(adaptive_grace(history)) == [("a", 100, 3, 1_500, 3, 2), ("b", 99, 3, 1_000, 3, 3)]
+    history = beats(
+        a=[*range(0, 150_001, 1_500), *later], b=[*range(1_500, 150_001, 1_500), *later]
+    )
+    assert rows_of(adaptive_grace(history)) == [
+        ("a", 100, 3, 1_500, 3, 2), ("b", 99, 3, 1_000, 3, 3)
+    ]

@@ -4,7 +4,7 @@ import pytest
 
 from pulsekeep.cli import main
 from pulsekeep.jobs.housekeeping import Retirement, thin_feed, with_retention_reasons
-from pulsekeep.model import ENVELOPE_SCHEMA, HEALTHY, STATUS_SCHEMA, UNHEALTHY
+from pulsekeep.model import ENVELOPE_SCHEMA, HEALTHY, UNHEALTHY
 from pulsekeep.sources.stores import VersionedTable
 from tests.builders import at, frame, heartbeats, rows_of, status_body, status_log, statuses
 
@@ -31,12 +31,15 @@ def stored(spark, path, rows):
 @pytest.fixture
 def tables(spark, tmp_path):
     contents = {"machine_status": CURRENT, "status_history": HISTORY}
-    return {name: stored(spark, tmp_path / name, statuses(spark, contents[name])) for name in contents}
+    return {
+        name: stored(spark, tmp_path / name, statuses(spark, contents[name])) for name in contents
+    }
 
 
 @pytest.fixture
 def evidence(spark):
-    return status_log(spark, [[("on the feed", 950, None)]]), heartbeats(spark, [("beating", 1_000)])
+    feed = status_log(spark, [[("on the feed", 950, None)]])
+    return feed, heartbeats(spark, [("beating", 1_000)])
 
 
 def test_thinning_keeps_recent_latest_and_head_messages_unchanged(spark, tmp_path):

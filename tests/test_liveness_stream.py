@@ -208,7 +208,9 @@ def test_a_healthy_fleet_writes_nothing(spark, tmp_path):
 
 
 def test_blackouts_fail_the_whole_fleet_and_machines_return(spark, data_dir):
-    changes = rows_of(liveness.blackout_recovery(spark, data_dir), "batch_no", "machine_name", "status")
+    changes = rows_of(
+        liveness.blackout_recovery(spark, data_dir), "batch_no", "machine_name", "status"
+    )
     histories, alive_after_batch = defaultdict(str), []
     for _, batch in groupby(changes, key=lambda change: change[0]):
         for _, name, status in batch:

@@ -46,7 +46,9 @@ def test_gaps_take_one_scan_of_the_heartbeats(spark, data_root, capsys, name):
 
 def test_throttle_stays_in_the_jvm(spark, data_root, monkeypatch, capsys):
     checkpoint = type(spark.range(0)).checkpoint
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr(
+        type(spark.range(0)), "checkpoint", lambda rows: rows.explain() or checkpoint(rows)
+    )
     PLANS["alert_throttle"](spark, str(data_root / "sf0.001")).explain()
     assert not re.search("Python|Pandas|Arrow|collect_", capsys.readouterr().out)
 

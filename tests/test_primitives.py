@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pulsekeep.primitives import similarity
 from pulsekeep.primitives.components import component_roots
 from pulsekeep.primitives.joins import BROADCAST_LIMIT_SETTING, join_on, lookup, prefilter
-from pulsekeep.primitives.ordered import SINGLE_CHUNK_SETTING, Fold, Rows, cut_by_rows, fill_range, running
+from pulsekeep.primitives.ordered import (
+    SINGLE_CHUNK_SETTING,
+    Fold,
+    Rows,
+    cut_by_rows,
+    fill_range,
+    running,
+)
 from pulsekeep.primitives.ranks import percentile, rank_histogram
 from pulsekeep.primitives.runs import consecutive_runs
 from pulsekeep.primitives.similarity import Overlap, similar_groups, similar_pairs
@@ -154,7 +161,9 @@ def test_tokens_that_everybody_holds_count_without_pairing_everybody(spark):
 
 
 def test_crowded_tokens_are_split_without_losing_or_repeating_pairs(spark):
-    pairs = similar_pairs(members_of(spark, {f"m{n}": {1, 2, 3} for n in range(600)}), Overlap(3, 10))
+    pairs = similar_pairs(
+        members_of(spark, {f"m{n}": {1, 2, 3} for n in range(600)}), Overlap(3, 10)
+    )
     assert rows_of(pairs.groupBy("shared", "either").count()) == [(3, 3, 600 * 599 // 2)]
 
 
@@ -175,7 +184,8 @@ def fleet(spark, owners: int, other_tokens: int, holders: int):
     """Owners that all hold the same three tokens, and others with only so many `holders`."""
     place = F.explode(F.sequence(F.lit(-3), F.lit(other_tokens - 1))).alias("place")
     token = F.expr(f"if(place < 0, place, owner div {holders} * 100 + place)")
-    return spark.range(owners).toDF("owner").select("owner", place).select("owner", token.alias("token"))
+    places = spark.range(owners).toDF("owner").select("owner", place)
+    return places.select("owner", token.alias("token"))
 
 
 @pytest.mark.parametrize("holders", [1, 2])
@@ -193,10 +203,14 @@ def test_a_clique_is_grouped_without_listing_its_pairs(spark, meetings):
 
 def test_twins_too_large_to_match_each_other_are_grouped_through_a_common_match(spark):
     def twins(name, shared, first):
-        return {f"{name}{n}": {*shared, *range(first + 20 * n, first + 20 * n + 17)} for n in range(2)}
+        return {
+            f"{name}{n}": {*shared, *range(first + 20 * n, first + 20 * n + 17)} for n in range(2)
+        }
 
     sets = {**twins("a", (1, 2, 3), 100), **twins("b", (4, 5, 6), 200), "c": {1, 2, 3}}
-    assert rows_of(similar_groups(members_of(spark, sets), Overlap(3, 10))) == [("a1", "a0"), ("c", "a0")]
+    assert rows_of(similar_groups(members_of(spark, sets), Overlap(3, 10))) == [
+        ("a1", "a0"), ("c", "a0")
+    ]
 
 
 @pytest.mark.parametrize("hot_rows", [5_000, 50_000])

@@ -16,7 +16,9 @@ from tests.builders import at, envelopes, rows_of, status_body, statuses
 SUNDAY, MONDAY = date(2023, 12, 31), date(2024, 1, 1)
 
 # Machine a fails and recovers within one millisecond, and later needs two starts; b stays down.
-OUTAGES = [("a", 0, HEALTHY), ("a", 0, UNHEALTHY), ("a", 1_000, UNHEALTHY), ("a", 1_100, INITIALIZING)]
+OUTAGES = [
+    ("a", 0, HEALTHY), ("a", 0, UNHEALTHY), ("a", 1_000, UNHEALTHY), ("a", 1_100, INITIALIZING)
+]
 OUTAGES += [("a", 1_200, UNHEALTHY), ("a", 3_000, HEALTHY), ("a", 3_000, INITIALIZING)]
 OUTAGES += [("b", 3_999, UNHEALTHY), ("c", 5_000, HEALTHY)]
 
@@ -47,7 +49,9 @@ def test_a_resend_or_an_invalid_message_changes_no_delay(spark):
 
 
 def test_only_a_strictly_earlier_and_newer_message_overtakes(spark):
-    log = log_of(spark, *[(ms, "a", time, None) for ms, time in [(0, 9), (0, 1), (1, 9), (0.001, 8)]])
+    log = log_of(
+        spark, *[(ms, "a", time, None) for ms, time in [(0, 9), (0, 1), (1, 9), (0.001, 8)]]
+    )
     assert rows_of(feed.overtaken_messages(decode_statuses(log))) == [("0", 3, "a", at(8), 1)]
 
 
@@ -118,7 +122,9 @@ def test_a_failure_exactly_ten_minutes_earlier_adds_no_load(failing):
 
 
 @pytest.mark.parametrize("fleet, incidents", [(60, 1), (61, 0)])
-def test_an_incident_takes_three_machines_and_a_twentieth_of_the_fleet(spark, failing, fleet, incidents):
+def test_an_incident_takes_three_machines_and_a_twentieth_of_the_fleet(
+    spark, failing, fleet, incidents
+):
     slot = 5 * MINUTE_MS
     history = failing(a=[0, 1, slot, 2 * slot], b=[0, slot, 2 * slot], c=[slot - 1, 2 * slot - 1])
     idle = statuses(spark, [(f"idle-{n}", None, None) for n in range(fleet - 3)])

@@ -18,7 +18,9 @@ def notifications(times: set[int], quiet_ms: int) -> dict[int, int]:
     return silenced
 
 
-@pytest.mark.parametrize("quiet_ms, chunk", [(1_000, Rows()), (7_000, Rows(500)), (3_600_000, Rows())])
+@pytest.mark.parametrize(
+    "quiet_ms, chunk", [(1_000, Rows()), (7_000, Rows(500)), (3_600_000, Rows())]
+)
 def test_pointers_give_the_same_chain_as_one_pass(spark, quiet_ms, chunk):
     rng, span = random.Random(quiet_ms), 200 * quiet_ms
     failures = {
