@@ -16,7 +16,7 @@ from pulsekeep.llm.arrays import bounds_of
 from pulsekeep.llm.columns import with_fields
 
 # Working memory is a small multiple of this, or of the longest text, which is never cut.
-BLOCK_BYTES = 2 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 
 Columns = Mapping[str, Any] | pa.RecordBatch
 
@@ -66,7 +66,9 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([convert(columns[field.name], field.type) for field in schema], schema)
 
 
-def _blocks(texts: pa.Array, block_bytes: int) -> list[slice]:
+def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // block_bytes)) + 1
-    return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Workers outlive their tasks, and Arrow would keep what they have freed.
+    pa.default_memory_pool().release_unused()

@@ -20,9 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.arrays import expand, scramble, split_words, stable_hashes
-from pulsekeep.llm.blocks import BLOCK_BYTES, Columns, map_blocks
+from pulsekeep.llm.blocks import Columns, map_blocks
 from pulsekeep.llm.columns import text_bytes
-from pulsekeep.llm.packing import FAN_OUT, PARCEL_SCHEMA, Entries, Mail, combine, pack, unpack
+from pulsekeep.llm.packing import (
+    FAN_OUT,
+    PARCEL_SCHEMA,
+    SENDING_BLOCK_BYTES,
+    Entries,
+    Mail,
+    combine,
+    pack,
+    unpack,
+)
 from pulsekeep.session import shuffle_partitions
 from pulsekeep.workspace import checkpoint_and_measure
 
@@ -58,7 +67,7 @@ def score_cross_entropy(
     in_target: Column,
     order: int = 2,
     prior_weight: float = 200.0,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = SENDING_BLOCK_BYTES,
     bucket_ngrams: int = 1_000_000,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:

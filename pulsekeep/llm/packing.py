@@ -19,6 +19,7 @@ from pulsekeep.llm.arrays import binary_array, byte_view, run_heads
 
 PARCEL_SCHEMA = "lane bigint, parcel binary"
 FAN_OUT = 1024
+SENDING_BLOCK_BYTES = 2 * 1024 * 1024
 
 _ENTRIES_AT_ONCE = 250_000
 

@@ -26,7 +26,7 @@ from pulsekeep.llm.anchors import MIN_WINDOW_BYTES, Runs, anchor_runs, window_ha
 from pulsekeep.llm.arrays import byte_view, expand, is_in, run_heads, scramble, substrings
 from pulsekeep.llm.blocks import Columns, map_blocks
 from pulsekeep.llm.columns import let, text_bytes
-from pulsekeep.llm.packing import FAN_OUT, PARCEL_SCHEMA, Mail, combine
+from pulsekeep.llm.packing import FAN_OUT, PARCEL_SCHEMA, SENDING_BLOCK_BYTES, Mail, combine
 from pulsekeep.llm.spans import SPANS_TYPE, Spans
 from pulsekeep.llm.suffix_array import common_prefixes, suffix_array
 from pulsekeep.primitives.joins import lookup
@@ -137,7 +137,7 @@ def _shared_anchors(texts: DataFrame, width: int, common: np.ndarray, mail: Mail
         shared = np.isin(group, group[run_heads(doc_ids) & ~heads], kind="table")
         return pa.table({"doc_id": doc_ids[shared], "tag": tags[shared].astype(np.int32)})
 
-    buckets = mail.deliver(map_blocks(texts, send, PARCEL_SCHEMA))
+    buckets = mail.deliver(map_blocks(texts, send, PARCEL_SCHEMA, SENDING_BLOCK_BYTES))
     found = buckets.applyInArrow(find_shared, "doc_id bigint, tag int")
     return found.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("tag").alias("tags"))
 
@@ -158,7 +158,8 @@ def _find_repeats(tagged: DataFrame, width: int, common: np.ndarray, mail: Mail)
         return pa.Table.from_batches(list(_search_bucket(bucket, mail, width)))
 
     # What is sent where depends on the blocks, so a retried task must form the same ones.
-    buckets = mail.deliver(map_blocks(tagged.sortWithinPartitions("doc_id"), send, PARCEL_SCHEMA))
+    ordered = tagged.sortWithinPartitions("doc_id")
+    buckets = mail.deliver(map_blocks(ordered, send, PARCEL_SCHEMA, SENDING_BLOCK_BYTES))
     return buckets.applyInArrow(search, ", ".join(f"{name} bigint" for name in _PLACE))
 
 
