@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pulsekeep.session import overriding
+
 pytest.register_assert_rewrite("tests.comparison")
 
 
@@ -32,6 +34,13 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def few_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams pay for every state partition in every batch, however few rows they get."""
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

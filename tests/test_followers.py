@@ -36,6 +36,8 @@ from tests.builders import (
 )
 from tests.comparison import run_sql
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 
 @pytest.fixture
 def build(spark, tmp_path):

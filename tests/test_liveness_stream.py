@@ -25,6 +25,8 @@ from tests.builders import heartbeat_log, in_order, rows_of, statuses
 from tests.comparison import assert_same_rows, run_sql
 from tests.liveness_model import expected_changes, random_batches
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 # Batches are separated by bars and `a@500` is a heartbeat of a at 500 ms. In the results,
 # `4bU` says that b turns Unhealthy in batch 4.
 SCENARIOS = {
