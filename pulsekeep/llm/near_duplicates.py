@@ -217,14 +217,12 @@ def _stray_pairs(
 ) -> DataFrame:
     """The pairs within a bucket that may be links and that `stars` do not connect yet."""
     placed = _with_components(members.where(F.col("size") > 2), stars)
-    open_members, seen = checkpoint_and_measure(
-        _open_buckets(placed), crowded=F.count_if(F.col("strays") > banding.tile_rows)
-    )
-    if seen["crowded"]:
-        crowd = open_members.where(F.col("strays") > banding.tile_rows).select("doc_id").distinct()
-        loners = _loners(lookup(texts, crowd, ["doc_id"], "semi"), banding).toDF("loner")
-        excused = (F.col("doc_id") == F.col("loner")) & (F.col("strays") > banding.tile_rows)
-        open_members = checkpoint(_open_buckets(open_members.join(loners, excused, "anti")))
+    is_crowded = F.col("size") > banding.tile_rows
+    open_members, seen = checkpoint_and_measure(_open_buckets(placed), rows=F.count_if(is_crowded))
+    if seen["rows"]:
+        thinned = _without_loners(open_members.where(is_crowded), nodes, texts, banding)
+        remaining = checkpoint(open_members.where(~is_crowded).unionByName(thinned))
+        open_members = checkpoint(_open_buckets(remaining))
     return _compare_in_tiles(open_members.join(_profiles(nodes), "doc_id"), banding)
 
 
@@ -241,30 +239,36 @@ def _open_buckets(placed: DataFrame) -> DataFrame:
     return joined.withColumn("stray", F.col("component_id") != F.col("largest")).drop("largest")
 
 
-def _loners(crowd: DataFrame, banding: Banding) -> DataFrame:
-    """The documents with too many shingles of their own to be linked with any other of `crowd`.
+def _without_loners(
+    crowd: DataFrame, nodes: DataFrame, texts: DataFrame, banding: Banding
+) -> DataFrame:
+    """Leave out the members with too many shingles of their own for any link in their bucket.
 
-    This empties the buckets that a common passage fills with otherwise different texts.
+    At best such a text shares all its other shingles, with a partner no smaller than the bucket's
+    smallest member. That rules out heavily edited copies, and texts with only a passage in common.
     """
+    involved = lookup(texts, crowd.select("doc_id").distinct(), ["doc_id"], "semi")
+    own = _own_shingles(involved, banding)
+    sizes = nodes.select("doc_id", "n_shingles").join(own, "doc_id", "left").fillna(0, ["own"])
+    sized = checkpoint(crowd.join(sizes, "doc_id"))
+    smallest = sized.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    shared = F.col("n_shingles") - F.col("own")
+    hopeful = 100 * shared >= banding.min_percent * (F.col("own") + F.greatest("smallest", shared))
+    return _with_summary(sized, smallest, "bucket").where(hopeful).select(crowd.columns)
+
+
+def _own_shingles(texts: DataFrame, banding: Banding) -> DataFrame:
+    """For the ids with a single row, how many shingles are their `own` among these texts."""
 
     def members(block: pa.RecordBatch) -> Iterator[Columns]:
         sets = ShingleSets(block["text"], banding.shingle_words)
-        yield {
-            "shingle": sets.hashes().view(np.int64),
-            "doc_id": block["doc_id"].take(sets.owner),
-            "n_shingles": sets.sizes[sets.owner],
-        }
+        yield {"shingle": sets.hashes().view(np.int64), "doc_id": block["doc_id"].take(sets.owner)}
 
-    shingles = map_blocks(crowd, members, "shingle bigint, doc_id bigint, n_shingles bigint")
-    holders = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"), *[
-            F.min(name).alias(name) for name in ("doc_id", "n_shingles")
-        ]
-    )
-    own = holders.where(F.col("holders") == 1).groupBy("doc_id", "n_shingles").count()
-    alone = 100 * (F.col("n_shingles") - F.col("count")) < banding.min_percent * F.col("n_shingles")
-    with_several_texts = crowd.groupBy("doc_id").count().where(F.col("count") > 1)
-    return own.where(alone).join(with_several_texts, "doc_id", "anti").select("doc_id")
+    holders = map_blocks(texts, members, "shingle bigint, doc_id bigint").groupBy("shingle")
+    alone = holders.agg(F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id")).dropna()
+    repeated_ids = texts.groupBy("doc_id").count().where(F.col("count") > 1)
+    own = alone.groupBy("doc_id").agg(F.count("*").alias("own"))
+    return own.join(repeated_ids, "doc_id", "anti")
 
 
 def _compare_in_tiles(members: DataFrame, banding: Banding) -> DataFrame:

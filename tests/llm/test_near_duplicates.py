@@ -96,6 +96,22 @@ def test_large_groups_and_common_passages_take_linear_work(spark, work):
     assert work["_confirm"] < len(texts) and work["_compare_in_tiles"] < len(texts)
 
 
+def test_copies_just_short_of_the_threshold_are_not_held_against_a_large_group(spark, monkeypatch):
+    def copy(n, edits):
+        places = range(5 + n % 30, 190, 38)[:edits]
+        return " ".join(f"x{n}" if at in places else f"w{at}" for at in range(200))
+
+    def compare_small_buckets_only(members, banding):
+        assert members.where(members["size"] > banding.tile_rows).isEmpty()
+        return compare(members, banding)
+
+    compare = near_duplicates._compare_in_tiles
+    monkeypatch.setattr(near_duplicates, "_compare_in_tiles", compare_small_buckets_only)
+    rows = [(n, copy(n, 1 if n < 1_000 else 5)) for n in range(2_000)]
+    groups = rows_of(group_near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+    assert groups == [(n, n * (n >= 1_000)) for n in range(2_000)]
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = documents(spark, [*ODD_ROWS, (9007, "ONE ID")], "kept", "count", "row")
     survivors = {row for row in ODD_ROWS if row != (9005, "with two texts")}
