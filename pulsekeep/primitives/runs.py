@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsekeep.primitives.joins import lookup
+from pulsekeep.primitives.ordered import Fold, running
+
 _WORD_SHIFT = 6
 _WORD_BITS = 1 << _WORD_SHIFT
+_WORDS_PER_CHUNK = 1 << 16
 
 
 def pack_numbers(
@@ -28,6 +32,17 @@ def packed_count() -> Column:
     return F.sum(F.bit_count("bits"))
 
 
+def with_ranks(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Add `rank`: how many distinct smaller numbers the row's key has. No row is sorted for it."""
+    earlier = {"earlier": Fold(F.sum, F.bit_count("bits"))}
+    words = running(pack_numbers(rows, keys, number), keys, ["word"], _WORDS_PER_CHUNK, earlier)
+    located = rows.withColumn("word", F.shiftright(number, _WORD_SHIFT))
+    position = F.col(number).bitwiseAND(_WORD_BITS - 1).cast("int")
+    from_here = F.bit_count(F.call_function("shiftrightunsigned", F.col("bits"), position))
+    rank = F.coalesce("earlier", F.lit(0)) + F.bit_count("bits") - from_here
+    return lookup(located, words, [*keys, "word"]).select(*rows.columns, rank.alias("rank"))
+
+
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Cover each key's numbers with disjoint ranges from `first` through `last`.
 

@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import slot_of
 from pulsekeep.model import POSITION
-from pulsekeep.operators.positions import last_positions
+from pulsekeep.operators.positions import feed_heads, last_positions
 from pulsekeep.primitives.joins import lookup
-from pulsekeep.primitives.ordered import Fold, running
+from pulsekeep.primitives.runs import with_ranks
 from pulsekeep.session import shuffle_partitions
 from pulsekeep.sources.logs import EARLIEST, FolderLog, Start, enqueued_since
 from pulsekeep.sources.paths import SharedPath
 from pulsekeep.sources.recording import seal_batch
 from pulsekeep.workspace import checkpoint_and_measure
 
-_POSITIONS_PER_CHUNK = 1 << 20
-
 
 class Backlog:
     """A source that hands out what `log` holds in batches of about `batch_size` messages.
@@ -55,25 +53,25 @@ class Backlog:
             heads = last_positions(waiting.limit(0))
         placed = lookup(waiting, heads, ["partition_id"], "left")
         new = placed.where(F.isnull("head") | (F.col("sequence_number") > F.col("head")))
-        new = new.drop("head", "batch_id").distinct()
-        new, size = checkpoint_and_measure(new, rows=F.count("*"))
-        if size["rows"]:
-            write = partial(self._write, self._with_turns(new, size["rows"]), heads, layout)
+        sizes, total = checkpoint_and_measure(feed_heads(new), messages=F.sum("messages"))
+        if total["messages"]:
+            messages = self._with_turns(new.drop("head", "batch_id"), sizes, total["messages"])
+            write = partial(self._write, messages, heads, layout)
             (self._folder / f"cut={cuts}").create_once(write)
         return FolderLog(self.spark, str(self._folder), layout["files_per_batch"]).follow()
 
-    def _with_turns(self, messages: DataFrame, total: int) -> DataFrame:
+    def _with_turns(self, messages: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
         """Add `turn`, the number of the batch that takes each message."""
-        quota = slot_of(F.count("*").cast("decimal(19, 0)") * self._batch_size + total - 1, total)
-        quotas = messages.groupBy("partition_id").agg(quota.alias("quota"))
-        earlier = {"earlier": Fold(F.sum, F.lit(1))}
-        ranked = running(messages, POSITION[:1], POSITION[1:], _POSITIONS_PER_CHUNK, earlier)
-        turn = slot_of(F.coalesce("earlier", F.lit(0)), F.col("quota")).alias("turn")
+        share = F.col("messages").cast("decimal(19, 0)") * self._batch_size
+        quotas = sizes.select("partition_id", slot_of(share + total - 1, total).alias("quota"))
+        ranked = with_ranks(messages, ["partition_id"], "sequence_number")
+        turn = slot_of(F.col("rank"), F.col("quota")).alias("turn")
         return lookup(ranked, quotas, ["partition_id"]).select(*messages.columns, turn)
 
     def _write(self, messages: DataFrame, heads: DataFrame, layout: dict, cut: SharedPath) -> None:
         files, first_turn = layout["files_per_batch"], layout["next_turn"]
-        spread = messages.repartition("turn", F.pmod(F.hash(*POSITION), F.lit(files)))
+        filed = messages.withColumn("file", F.pmod(F.hash(*POSITION), F.lit(files)))
+        spread = filed.repartition("turn", "file").distinct().drop("file")
         spread.write.partitionBy("turn").option("maxRecordsPerFile", 0).parquet(str(cut))
         written = self.spark.read.parquet(str(cut)).select(*POSITION)
         last_positions(written.union(heads)).write.parquet(str(cut / "_reached/heads"))
