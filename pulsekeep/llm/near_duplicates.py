@@ -151,14 +151,15 @@ def _merge_equal_texts(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """`bucket`, `doc_id` and `centre` for the members of all buckets that have more than one.
+    """The members of every `bucket` that has more than one, with its `size` and `centre`.
 
     A table key is shared only if both its halves are, so only shared halves are paired. The centre
     is the member whose halves are shared most widely: of near copies, the closest to their source.
     """
-    halves = nodes.select("doc_id", "digest", F.explode("halves").alias("half"))
+    node = ["doc_id", "digest", "n_shingles"]
+    halves = nodes.select(*node, F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
-    by_node = _with_summary(halves, shared, "half").groupBy("doc_id", "digest")
+    by_node = _with_summary(halves, shared, "half").groupBy(node)
     popular = by_node.agg(
         F.array_sort(F.collect_set("half")).alias("halves"), F.sum("count").alias("popularity")
     )
@@ -168,7 +169,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         return F.transform(later, lambda other: F.xxhash64(half, other))
 
     keys = F.explode(F.flatten(F.transform("halves", keys_with_later)))
-    entries = checkpoint(popular).select(keys.alias("bucket"), "doc_id", "popularity")
+    entries = checkpoint(popular).select(keys.alias("bucket"), "doc_id", "n_shingles", "popularity")
     centre = F.min_by("doc_id", F.struct(-F.col("popularity"), "doc_id"))
     buckets = entries.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("size"))
     return _with_summary(entries.drop("popularity"), buckets.where(F.col("size") > 1), "bucket")
@@ -220,52 +221,54 @@ def _stray_pairs(
     is_crowded = F.col("size") > banding.tile_rows
     open_members, seen = checkpoint_and_measure(_open_buckets(placed), rows=F.count_if(is_crowded))
     if seen["rows"]:
-        thinned = _without_loners(open_members.where(is_crowded), nodes, texts, banding)
-        remaining = checkpoint(open_members.where(~is_crowded).unionByName(thinned))
-        open_members = checkpoint(_open_buckets(remaining))
+        crowd = open_members.where(is_crowded).select("doc_id").distinct()
+        own = _own_shingles(lookup(texts, crowd, ["doc_id"], "semi"), banding)
+        doubted = is_crowded & F.col("stray")
+        hopeful = _without_loners(open_members.where(doubted), own, banding)
+        open_members = checkpoint(_open_buckets(open_members.where(~doubted).union(hopeful)))
     return _compare_in_tiles(open_members.join(_profiles(nodes), "doc_id"), banding)
 
 
 def _open_buckets(placed: DataFrame) -> DataFrame:
     """The members of buckets with several components; a `stray` is outside the largest of them."""
-    parts = placed.groupBy("bucket", "component_id").count()
+    parts = placed.groupBy("bucket", "component_id").agg(
+        F.count("*").alias("count"), F.min("n_shingles").alias("smallest")
+    )
     summary = parts.groupBy("bucket").agg(
+        F.min("smallest").alias("smallest"),
         F.sum("count").alias("size"),
         (F.sum("count") - F.max("count")).alias("strays"),
         F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
     )
-    members = placed.select("bucket", "doc_id", "component_id")
+    members = placed.select("bucket", "doc_id", "n_shingles", "component_id")
     joined = _with_summary(members, summary.where(F.col("strays") > 0), "bucket")
     return joined.withColumn("stray", F.col("component_id") != F.col("largest")).drop("largest")
 
 
-def _without_loners(
-    crowd: DataFrame, nodes: DataFrame, texts: DataFrame, banding: Banding
-) -> DataFrame:
-    """Leave out the members with too many shingles of their own for any link in their bucket.
+def _without_loners(strays: DataFrame, own: DataFrame, banding: Banding) -> DataFrame:
+    """Leave out the strays with too many shingles of their `own` for any link in their bucket.
 
     At best such a text shares all its other shingles, with a partner no smaller than the bucket's
     smallest member. That rules out heavily edited copies, and texts with only a passage in common.
     """
-    involved = lookup(texts, crowd.select("doc_id").distinct(), ["doc_id"], "semi")
-    own = _own_shingles(involved, banding)
-    sizes = nodes.select("doc_id", "n_shingles").join(own, "doc_id", "left").fillna(0, ["own"])
-    sized = checkpoint(crowd.join(sizes, "doc_id"))
-    smallest = sized.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     shared = F.col("n_shingles") - F.col("own")
     hopeful = 100 * shared >= banding.min_percent * (F.col("own") + F.greatest("smallest", shared))
-    return _with_summary(sized, smallest, "bucket").where(hopeful).select(crowd.columns)
+    judged = strays.join(own, "doc_id", "left").fillna(0, ["own"])
+    return checkpoint(judged.where(hopeful).select(strays.columns))
 
 
 def _own_shingles(texts: DataFrame, banding: Banding) -> DataFrame:
     """For the ids with a single row, how many shingles are their `own` among these texts."""
 
-    def members(block: pa.RecordBatch) -> Iterator[Columns]:
+    def count_holders(block: pa.RecordBatch) -> Iterator[Columns]:
         sets = ShingleSets(block["text"], banding.shingle_words)
-        yield {"shingle": sets.hashes().view(np.int64), "doc_id": block["doc_id"].take(sets.owner)}
+        shingles, first, holders = np.unique(sets.hashes(), return_index=True, return_counts=True)
+        doc_ids = block["doc_id"].take(sets.owner[first])
+        yield {"shingle": shingles.view(np.int64), "doc_id": doc_ids, "holders": holders}
 
-    holders = map_blocks(texts, members, "shingle bigint, doc_id bigint").groupBy("shingle")
-    alone = holders.agg(F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id")).dropna()
+    counted = map_blocks(texts, count_holders, "shingle bigint, doc_id bigint, holders bigint")
+    only_holder = F.when(F.sum("holders") == 1, F.min("doc_id")).alias("doc_id")
+    alone = counted.groupBy("shingle").agg(only_holder).dropna()
     repeated_ids = texts.groupBy("doc_id").count().where(F.col("count") > 1)
     own = alone.groupBy("doc_id").agg(F.count("*").alias("own"))
     return own.join(repeated_ids, "doc_id", "anti")
