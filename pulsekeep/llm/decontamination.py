@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pulsekeep.llm.arrays import Words, bounds_of, byte_view, split_words
+from pulsekeep.llm.arrays import Words, bounds_of, byte_view, is_in, split_words
 from pulsekeep.llm.blocks import Columns, annotate
 from pulsekeep.llm.columns import text_bytes
 from pulsekeep.llm.spans import SPANS_TYPE, Spans
@@ -94,7 +94,7 @@ class _Index:
         """
         ids, distinct = words.encode()
         tokens = pc.index_in(distinct, self._vocabulary).fill_null(-1).to_numpy()[ids]
-        linked = pc.is_in(self._pair_keys(tokens), self._pairs).to_numpy(zero_copy_only=False)
+        linked = is_in(self._pair_keys(tokens), self._pairs)
         cuts = np.flatnonzero(~linked | (np.diff(words.owner) > 0)) + 1
         starts, ends = np.append(0, cuts), np.append(cuts, len(tokens))
         long = np.flatnonzero(ends - starts >= self._shortest)

@@ -4,11 +4,18 @@ import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.llm.arrays import WHITE_SPACE, Words, byte_view, row_classes, run_heads, split_words
+from pulsekeep.llm.arrays import (
+    WHITE_SPACE,
+    Words,
+    byte_view,
+    is_in,
+    row_classes,
+    run_heads,
+    split_words,
+)
 from pulsekeep.llm.blocks import Columns, annotate
 from pulsekeep.llm.columns import text_bytes
 from pulsekeep.llm.decision_list import DecisionList, learn_decision_list
@@ -92,7 +99,7 @@ def _count(texts: pa.Array) -> Columns:
     words = split_words(texts)
     ids, distinct = words.encode()
     stop_words = pa.array([*STOP_WORDS, *map(str.title, STOP_WORDS)], distinct.type)
-    is_stop_word = pc.is_in(distinct, stop_words).to_numpy(zero_copy_only=False)
+    is_stop_word = is_in(distinct, stop_words)
     return {
         **_count_bytes(texts),
         **_count_lines(texts, words),

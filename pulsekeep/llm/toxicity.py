@@ -27,8 +27,6 @@ from pulsekeep.workspace import checkpoint
 _MIN_SPACED_LETTERS = 3
 _TOXIC_SENTENCES_PER_TEXT = 3
 _MIN_WITNESS_TEXTS = 2
-_MAX_WITNESSES = 4_000
-_MAX_CLEAN_WORDS = 200_000
 _MINING_PASSES = 3
 _CLEAN_WORDS_PER_PASS = 2_000
 _ERROR_COST = 5.0
@@ -48,19 +46,23 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = DEFAULT_SAMPLE_ROWS,
+    max_witnesses: int = 4_000,
+    max_clean_words: int = 200_000,
     landmarks: int = 512,
 ) -> ToxicityModel | None:
     """Learn `labels.toxic` from at most `max_examples` texts.
 
-    There is no model unless some texts are clean and some word marks at least two toxic ones.
+    Sentences are cut and their words counted on the cluster. The machine is then fitted on the
+    commonest `max_witnesses` and `max_clean_words` of that sample. There is no model unless some
+    texts are clean and some word marks at least two toxic ones.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_examples)
     sample = checkpoint(sample)
     examples = _annotate_texts(sample, _sentences, "sentences array<array<string>>")
     counts = checkpoint(_count_words(examples))
     clean = counts.where(~F.col("suspect") & (F.col("clean") > 0))
-    witnesses = _most_common(_witnesses(examples, counts), _MAX_WITNESSES)
-    harmless = _most_common(clean.withColumn("count", F.col("clean")), _MAX_CLEAN_WORDS)
+    witnesses = _most_common(_witnesses(examples, counts), max_witnesses)
+    harmless = _most_common(clean.withColumn("count", F.col("clean")), max_clean_words)
     if not len(witnesses) or not len(harmless):
         return None
     svm = _fit_svm(witnesses, harmless, landmarks)
