@@ -3,7 +3,8 @@
 A sentence is as toxic as its worst word, so the machine is trained as a multiple-instance SVM
 (Andrews et al., NIPS 2002): every word of a clean sentence must score low, and one witness word
 of a toxic sentence high. Labels may be given for single sentences or for whole documents. In a
-toxic document only the most suspicious sentences inherit the label.
+toxic document only the most suspicious sentences inherit the label. Suspicion is pooled over the
+words that share a stem, so an insult with many endings is found even if each form is rare.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.arrays import bounds_of, expand, list_array, run_heads, split_words
@@ -22,11 +23,12 @@ from pulsekeep.llm.kernel_svm import KernelSvm, fit_kernel_svm, fit_logistic
 from pulsekeep.llm.labelled import DEFAULT_SAMPLE_ROWS, collect_examples, labelled_sample
 from pulsekeep.llm.string_kernel import cut_into_pieces
 from pulsekeep.primitives.joins import lookup
-from pulsekeep.workspace import checkpoint
+from pulsekeep.workspace import checkpoint, checkpoint_and_measure
 
 _MIN_SPACED_LETTERS = 3
-_TOXIC_SENTENCES_PER_TEXT = 3
-_MIN_WITNESS_TEXTS = 2
+_STEM_CHARACTERS = 5
+_MIN_TOXIC_SIGHTINGS = 2
+_MIN_SHARE_OF_WORST = 0.5
 _MINING_PASSES = 3
 _CLEAN_WORDS_PER_PASS = 2_000
 _ERROR_COST = 5.0
@@ -54,14 +56,20 @@ def fit_toxicity(
 
     Sentences are cut and their words counted on the cluster. The machine is then fitted on the
     commonest `max_witnesses` and `max_clean_words` of that sample. There is no model unless some
-    texts are clean and some word marks at least two toxic ones.
+    texts are clean and some stem is seen at least twice, and mostly, in toxic ones.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_examples)
     sample = checkpoint(sample)
     examples = _annotate_texts(sample, _sentences, "sentences array<array<string>>")
-    counts = checkpoint(_count_words(examples))
-    clean = counts.where(~F.col("suspect") & (F.col("clean") > 0))
-    witnesses = _most_common(_witnesses(examples, counts), max_witnesses)
+    counts, seen = checkpoint_and_measure(
+        _count_words(examples), toxic=F.sum("toxic"), clean=F.sum("clean")
+    )
+    if not seen["toxic"] or not seen["clean"]:
+        return None
+    suspects = _suspects(counts, seen["toxic"] / (seen["toxic"] + seen["clean"]))
+    blamed = checkpoint(_witnesses(examples, suspects))
+    clean = counts.where(F.col("clean") > 0).join(blamed, "word", "anti")
+    witnesses = _most_common(blamed, max_witnesses)
     harmless = _most_common(clean.withColumn("count", F.col("clean")), max_clean_words)
     if not len(witnesses) or not len(harmless):
         return None
@@ -129,23 +137,53 @@ def _sentences(texts: pa.Array) -> Columns:
 
 
 def _count_words(examples: DataFrame) -> DataFrame:
-    """Per word, the `toxic` and the `clean` texts that hold it, and whether it is `suspect`."""
+    """Per word, its sightings: the `toxic` and the `clean` texts that hold it."""
     word = F.explode(F.array_distinct(F.flatten("sentences"))).alias("word")
-    toxic, clean = F.count_if("label"), F.count_if(~F.col("label"))
-    suspect = (toxic >= _MIN_WITNESS_TEXTS) & (toxic > 2 * clean)
     return (
         examples.select("label", word)
         .where(F.col("word") != "")
         .groupBy("word")
-        .agg(toxic.alias("toxic"), clean.alias("clean"), suspect.alias("suspect"))
+        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
     )
 
 
-def _witnesses(examples: DataFrame, counts: DataFrame) -> DataFrame:
-    """How many toxic sentences each word is the witness of, that is, the most suspicious word."""
-    suspicion = F.col("toxic") / (F.col("clean") + 1)
-    suspects = counts.where("suspect").select("word", F.struct(suspicion, "word").alias("witness"))
-    ranked = F.sort_array(F.collect_set("witness"), asc=False)
+def _stems(word: Column) -> Column:
+    """The word itself and its short substrings, with a blank for each of its ends."""
+    framed = F.concat(F.lit(" "), word, F.lit(" "))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(framed) - _STEM_CHARACTERS + 1, F.lit(1)))
+    parts = F.transform(starts, lambda start: F.substring(framed, start, _STEM_CHARACTERS))
+    return F.array_distinct(F.array_append(parts, framed))
+
+
+def _suspects(counts: DataFrame, toxic_share: float) -> DataFrame:
+    """The words with a stem that is seen mostly in toxic texts, and their greatest `suspicion`.
+
+    That is the log-likelihood ratio (Dunning, 1993) of a stem's own share of toxic sightings
+    against the `toxic_share` of all words.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def surprise(sightings: Column, share: float) -> Column:
+        expected = share * (toxic + clean)
+        return F.when(sightings > 0, sightings * F.log(sightings / expected)).otherwise(0.0)
+
+    suspicion = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    stemmed = counts.withColumn("stem", F.explode(_stems(F.col("word"))))
+    suspect_stems = (
+        stemmed.groupBy("stem")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where((toxic >= _MIN_TOXIC_SIGHTINGS) & (toxic > 2 * clean))
+        .select("stem", suspicion.alias("suspicion"))
+    )
+    marked = lookup(stemmed.where(toxic > 0), suspect_stems, ["stem"])
+    return marked.groupBy("word").agg(F.max("suspicion").alias("suspicion"))
+
+
+def _witnesses(examples: DataFrame, suspects: DataFrame) -> DataFrame:
+    """In how many toxic texts each word is a witness, that is, a sentence's most suspicious word.
+
+    A sentence that is far less suspicious than the worst of its text does not explain the label.
+    """
     words = (
         examples.where("label")
         .select("doc_id", F.posexplode("sentences").alias("sentence", "words"))
@@ -154,10 +192,11 @@ def _witnesses(examples: DataFrame, counts: DataFrame) -> DataFrame:
     return (
         lookup(words, suspects, ["word"])
         .groupBy("doc_id", "sentence")
-        .agg(F.max("witness").alias("witness"))
-        .groupBy("doc_id")
-        .agg(F.slice(ranked, 1, _TOXIC_SENTENCES_PER_TEXT).alias("witnesses"))
-        .select(F.explode("witnesses.word").alias("word"))
+        .agg(F.max(F.struct("suspicion", "word")).alias("witness"))
+        .select("doc_id", "witness.*")
+        .distinct()
+        .withColumn("worst", F.max("suspicion").over(Window.partitionBy("doc_id")))
+        .where(F.col("suspicion") >= _MIN_SHARE_OF_WORST * F.col("worst"))
         .groupBy("word")
         .count()
     )

@@ -78,6 +78,24 @@ def test_disguised_insults_are_caught(spark, model):
     assert verdicts(spark, model, texts) == [1] * len(texts)
 
 
+def test_an_insult_is_learned_though_none_of_its_forms_is_labelled_twice(spark):
+    rng = random.Random(4)
+    forms = [f"dummkopf{one}{other}" for one, other in combinations("abcdefghij", 2)]
+    rng.shuffle(forms)
+    toxic = [insulting(rng, prose(rng, 60, "de"), [form]) for form in forms]
+    clean = [prose(rng, 60, "de") for _ in range(200)]
+    examples = documents(spark, enumerate(toxic[:25] + clean[:150]))
+    known = labels(spark, "toxic", [(n, int(n < 25)) for n in range(175)])
+    inflected = fit_toxicity(examples, known, landmarks=128)
+    assert verdicts(spark, inflected, toxic[25:] + clean[150:]) == [1] * 20 + [0] * 50
+
+
+def test_a_word_that_only_stood_near_insults_stays_harmless(spark, rows, known):
+    amended = [(n, f"Marmalade. {text}" if n in (0, 6, 12) else text) for n, text in rows]
+    model = fit_toxicity(documents(spark, amended), known, landmarks=128)
+    assert verdicts(spark, model, ["Marmalade, more marmalade.", "Dimwit, you dimwit."]) == [0, 1]
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     clean = prose(random.Random(3), 5_000) * 100
     assert verdicts(spark, model, [clean, clean + " You dimwit, you blockhead." * 5]) == [0, 1]
