@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import slot_of
 from pulsekeep.primitives.components import component_roots
-from pulsekeep.primitives.joins import grid_join, lookup
+from pulsekeep.primitives.joins import grid_join, lookup, union_all
 from pulsekeep.primitives.ordered import Fold, Rows, running
 from pulsekeep.workspace import checkpoint, checkpoint_and_measure
 
@@ -61,14 +61,15 @@ def similar_pairs(members: DataFrame, overlap: Overlap) -> DataFrame:
     `shared` (tokens in both) and `either` (tokens in at least one).
     """
     members = checkpoint(members)
-    return _matches(*_profile(members, _sizes(members), overlap), overlap)
+    return _Search(members, _sizes(members), overlap).all_matches()
 
 
 def similar_groups(members: DataFrame, overlap: Overlap) -> DataFrame:
     """Map each `node` to `root`, the least owner that a chain of matches links it to.
 
     Owners of one size that differ only in tokens that nobody else holds are twins and match the
-    same owners. One of them stands for all, so a clique of twins never has its pairs listed.
+    same owners, so one of them stands for all. Among the rest, only enough matches are sought to
+    connect each group, so a clique does not have its pairs listed.
     """
     members = checkpoint(members)
     tokens, owners = _profile(members, _sizes(members), overlap)
@@ -83,8 +84,7 @@ def similar_groups(members: DataFrame, overlap: Overlap) -> DataFrame:
     leaders = twins.where(F.col("owner") == F.col("low")).select("owner", "size")
 
     theirs = lookup(tokens.select("owner", "token"), leaders.select("owner"), ["owner"], "semi")
-    matches = _matches(*_profile(theirs, leaders, overlap), overlap)
-    links = checkpoint(matches.select("owner_a", "owner_b"))
+    links = checkpoint(_Search(theirs, leaders, overlap).spanning_links())
     linked = links.select(F.explode(F.array("owner_a", "owner_b")).alias("low")).distinct()
     alike = F.col("shareable") >= overlap.needed(2 * F.col("size"))
     followers = lookup(twins, linked.withColumn("linked", F.lit(True)), ["low"], "left").where(
@@ -105,37 +105,97 @@ def _profile(members: DataFrame, sizes: DataFrame, overlap: Overlap) -> tuple[Da
     return tokens, sizes.join(crowded, "owner")
 
 
-def _matches(tokens: DataFrame, owners: DataFrame, overlap: Overlap) -> DataFrame:
-    leads = overlap.is_crowded() & (F.col("crowded") >= overlap.needed(2 * F.col("size")))
-    tokens, found = checkpoint_and_measure(
-        lookup(tokens, owners, ["owner"]), leads=F.count_if(leads)
-    )
-    crowded = tokens.where(overlap.is_crowded())
-    calm = tokens.where(~overlap.is_crowded())
-    meetings = _meetings(calm, calm).withColumn("shared", F.lit(1))
-    if found["leads"]:
-        on_pairs = _meetings(*_token_pairs(crowded, overlap))
-        meetings = meetings.union(on_pairs.withColumn("shared", F.lit(0)))
-
-    shared, sizes = F.col("shared"), F.col("size_a") + F.col("size_b")
-    pair = [name for name in meetings.columns if name != "shared"]
-    candidates = checkpoint(
-        meetings.groupBy(pair)
-        .agg(F.sum(shared).alias("shared"))
-        .where(shared + F.least("crowded_a", "crowded_b") >= overlap.needed(sizes))
-    )
-    return (
-        candidates.union(_shared_crowded_tokens(candidates, crowded))
-        .groupBy(pair)
-        .agg(F.sum(shared).alias("shared"))
-        .where(shared >= overlap.needed(sizes))
-        .select(
-            F.least("owner_a", "owner_b").alias("owner_a"),
-            F.greatest("owner_a", "owner_b").alias("owner_b"),
-            shared,
-            (sizes - shared).alias("either"),
+class _Search:
+    """The places where owners meet, and the exact count that decides on those who met."""
+
+    def __init__(self, members: DataFrame, sizes: DataFrame, overlap: Overlap) -> None:
+        tokens, owners = _profile(members, sizes, overlap)
+        leads = overlap.is_crowded() & (F.col("crowded") >= overlap.needed(2 * F.col("size")))
+        tokens, found = checkpoint_and_measure(
+            lookup(tokens, owners, ["owner"]), leads=F.count_if(leads)
         )
-    )
+        calm = tokens.where(~overlap.is_crowded())
+        self._overlap = overlap
+        self._crowded = tokens.where(overlap.is_crowded())
+        self._calm_meetings = _meetings(calm, calm).withColumn("shared", F.lit(1))
+        self._crowds_can_match = found["leads"] > 0
+
+    def all_matches(self) -> DataFrame:
+        if not self._crowds_can_match:
+            return self._matches(self._calm_meetings)
+        on_pairs = _pair_meetings(*_token_pairs(self._crowded, self._overlap))
+        return self._matches(self._calm_meetings, on_pairs)
+
+    def spanning_links(self) -> DataFrame:
+        """Links of `owner_a` < `owner_b` that connect just the owners that all matches connect.
+
+        On each pair of tokens, owners first meet only its smallest holder, the easiest to match.
+        That settles a clique. Those left outside the pair's largest group then meet all others.
+        """
+        ends = ["owner_a", "owner_b"]
+        if not self._crowds_can_match:
+            return self.all_matches().select(ends)
+        smaller, larger = _token_pairs(self._crowded, self._overlap)
+        easiest = F.struct("size", -F.col("crowded"), "owner")
+        centres = smaller.groupBy("token").agg(F.min_by(F.struct(*_OWNER), easiest).alias("centre"))
+        spokes = _pair_meetings(checkpoint(centres.select("token", "centre.*")), larger)
+        roots = component_roots(
+            self._matches(self._calm_meetings, spokes).select(ends).toDF("low", "high")
+        )
+        stars = roots.select("root", "node").toDF(*ends)
+
+        smaller, larger = _mark_strays(smaller, larger, roots)
+        if smaller.union(larger).where("stray").isEmpty():
+            return stars
+        bridges = self._matches(
+            _pair_meetings(smaller.where("stray"), larger),
+            _pair_meetings(smaller.where("NOT stray"), larger.where("stray")),
+        )
+        return stars.union(bridges.select(ends))
+
+    def _matches(self, *meetings: DataFrame) -> DataFrame:
+        """Those who met and match. Tokens with a small crowd count only if met on."""
+        shared, sizes = F.col("shared"), F.col("size_a") + F.col("size_b")
+        needed = self._overlap.needed(sizes)
+        pair = [name for name in meetings[0].columns if name != "shared"]
+        candidates = checkpoint(
+            union_all(meetings)
+            .groupBy(pair)
+            .agg(F.sum(shared).alias("shared"))
+            .where(shared + F.least("crowded_a", "crowded_b") >= needed)
+        )
+        return (
+            candidates.union(_shared_crowded_tokens(candidates, self._crowded))
+            .groupBy(pair)
+            .agg(F.sum(shared).alias("shared"))
+            .where(shared >= needed)
+            .select(
+                F.least("owner_a", "owner_b").alias("owner_a"),
+                F.greatest("owner_a", "owner_b").alias("owner_b"),
+                shared,
+                (sizes - shared).alias("either"),
+            )
+        )
+
+
+def _mark_strays(smaller: DataFrame, larger: DataFrame, roots: DataFrame) -> list[DataFrame]:
+    """Tell on both sides who is a `stray`, outside the largest group of a token's holders."""
+    roots = roots.toDF("owner", "root")
+    sides = [
+        lookup(side, roots, ["owner"], "left").withColumn("root", F.coalesce("root", "owner"))
+        for side in (smaller, larger)
+    ]
+    groups = union_all(sides).groupBy("token", "root").count()
+    main = groups.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    stray = (F.col("root") != F.col("main")).alias("stray")
+    return [
+        checkpoint(lookup(side, main, ["token"]).select("token", *_OWNER, stray)) for side in sides
+    ]
+
+
+def _pair_meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Meetings on pairs of crowded tokens, which name candidates but count nothing yet."""
+    return _meetings(smaller, larger).withColumn("shared", F.lit(0))
 
 
 def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:

@@ -201,6 +201,28 @@ def test_a_clique_is_grouped_without_listing_its_pairs(spark, meetings):
     assert sum(meetings) == 0
 
 
+def test_a_clique_without_twins_is_grouped_without_listing_its_pairs(spark, meetings):
+    # Each owner also shares one token with either neighbour. All pairs would be 50 million.
+    sets = {f"m{n:05}": {-1, -2, -3, n, n + 1} for n in range(10_000)}
+    roots = similar_groups(members_of(spark, sets), Overlap(3, 10))
+    assert rows_of(roots.groupBy("root").count()) == [("m00000", 9_999)]
+    assert sum(meetings) < 5 * len(sets)
+
+
+def test_groups_equal_chains_of_all_pairs_compared(spark):
+    # With so few tokens most owners meet, but few match the smallest holder of a pair of tokens.
+    rng = random.Random(5)
+    sets = {f"m{n:03}": set(rng.sample(range(16), rng.randint(4, 9))) for n in range(160)}
+    groups = {owner: {owner} for owner in sets}
+    for a, b in combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 65 * len(sets[a] | sets[b]):
+            joined = groups[a] | groups[b]
+            groups |= dict.fromkeys(joined, joined)
+    expected = [(owner, min(group)) for owner, group in groups.items() if owner != min(group)]
+    assert len({root for _, root in expected}) > 5
+    assert rows_of(similar_groups(members_of(spark, sets), Overlap(3, 65, 0))) == expected
+
+
 def test_twins_too_large_to_match_each_other_are_grouped_through_a_common_match(spark):
     def twins(name, shared, first):
         return {
