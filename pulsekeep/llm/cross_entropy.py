@@ -7,11 +7,14 @@ scaled to the target's size, so that only their content differs.
 The n-gram tables grow with the corpus and are never gathered in one place. Each block of texts
 sends its distinct n-grams, with its own counts, to buckets. A bucket adds them up and answers
 every block with the totals. A frequent n-gram thus costs one entry per block, not per document.
+
+Nor is the vocabulary gathered. Beforehand each block sends its distinct words, as 64-bit hashes,
+the same way, and a bucket answers with their tokens: small numbers, which pack far better.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekeep.llm.arrays import expand, scramble, split_words, stable_hashes
+from pulsekeep.llm.arrays import bounds_of, expand, scramble, split_words, stable_hashes
 from pulsekeep.llm.blocks import Columns, map_blocks
 from pulsekeep.llm.columns import text_bytes
 from pulsekeep.llm.packing import (
@@ -32,22 +35,24 @@ from pulsekeep.llm.packing import (
     pack,
     unpack,
 )
-from pulsekeep.session import shuffle_partitions
+from pulsekeep.session import overriding, shuffle_partitions
 from pulsekeep.workspace import checkpoint_and_measure
 
-# An n-gram is its tokens side by side in one number. No token is 0, so orders cannot be confused.
-_TOKEN_BITS = 21
 _MAX_ORDER = 3
+# An n-gram is its tokens, the last first, filled up with 0. No token is 0, so orders stay apart.
 _START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+_TOKEN_FIELDS = tuple(f"back{back}" for back in range(_MAX_ORDER))
 
-# At most a million words can have this share of either corpus, which bounds the vocabulary.
-MIN_WORD_SHARE = 1e-6
+_MIN_WORD_COUNT = 2
 _MIN_BUCKETS_PER_TASK = 4
 # Answers reach a block in a box that its name picks; with this many, few blocks share one.
 _BOXES_PER_BLOCK = 2
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SIDES = ("target", "background")
-_BLOCK_SCHEMA = "ids array<bigint>, in_target array<boolean>, sizes array<bigint>, tokens binary"
+_BLOCK_SCHEMA = (
+    "ids array<bigint>, in_target array<boolean>, sizes array<bigint>, hashes binary, words binary"
+)
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -75,7 +80,7 @@ def score_cross_entropy(
 
     The lower `score`, target loss minus background loss, the more a text is like those for which
     `in_target` is true. Tokens are the words between ASCII white space, with A-Z lower-cased, and
-    one end mark. Words seen only once, or below `MIN_WORD_SHARE` in both corpora, are one unknown
+    one end mark. Words seen only once, and no others however large the corpus, are one unknown
     token. Each order falls back on the next lower one as a Dirichlet prior of `prior_weight`. A
     row's own counts are left out when it is scored, so being in the target earns it nothing.
     The last three settings divide the work among tasks and leave the scores alone.
@@ -88,77 +93,59 @@ def score_cross_entropy(
         raise ValueError(f"order must be from 1 to {_MAX_ORDER}")
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("bigint"), flag, text_bytes())
-    vocabulary = _shared_vocabulary(texts)
-    encoded = map_blocks(texts, partial(_encode, vocabulary=vocabulary), _BLOCK_SCHEMA, block_bytes)
-    blocks, seen = _store_blocks(encoded)
+    blocks, seen = _store_blocks(map_blocks(texts, _encode, _BLOCK_SCHEMA, block_bytes))
     tokens, counts = ((seen[f"target_{unit}"], seen[unit]) for unit in ("tokens", "texts"))
-    models = _Models(order, prior_weight, len(vocabulary) + 2, tokens, counts)
     least_buckets = _MIN_BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession)
     buckets = max(order * tokens[1] // bucket_ngrams, least_buckets)
-    requests = Mail(buckets, ("block", "key", *_SIDES), fan_out=fan_out)
-    answers = replace(requests, buckets=_BOXES_PER_BLOCK * max(seen["blocks"], 1))
+    boxes = _BOXES_PER_BLOCK * max(seen["blocks"], 1)
+    words = Mail(buckets, ("block", "slot", "word", "count"), fan_out=fan_out)
+    numbering = Mail(boxes, ("block", "slot", "token"), fan_out=fan_out)
+    blocks, known = _with_tokens(blocks, words, numbering)
+    models = _Models(order, prior_weight, known + 2, tokens, counts)
+    requests = Mail(buckets, ("block", "slot", *_TOKEN_FIELDS[:order], *_SIDES), fan_out=fan_out)
+    answers = Mail(boxes, ("block", "slot", *_SIDES), fan_out=fan_out)
+    grams = partial(_NGrams, order=order, numbering=numbering, buckets=buckets)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_ask(block, order, requests) for block in batch.to_struct_array())
+            yield from (_ask(block, grams(block), requests) for block in batch.to_struct_array())
 
     def answer(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_answer(bucket, requests, answers)))
 
     def score(owners: pa.Table, box: pa.Table) -> pa.Table:
         blocks = owners.to_struct_array()
-        return pa.concat_tables(_score(block, answers.open(box), models) for block in blocks)
+        scores = (_score(block, grams(block), answers.open(box), models) for block in blocks)
+        return pa.concat_tables(scores)
 
     asked = requests.deliver(blocks.mapInArrow(ask, PARCEL_SCHEMA))
     answered = answers.deliver(asked.applyInArrow(answer, PARCEL_SCHEMA))
-    waiting = blocks.withColumn("lane", F.pmod("block", F.lit(answers.buckets))).groupBy("lane")
-    losses = waiting.cogroup(answered).applyInArrow(score, _SCORE_SCHEMA)
+    losses = blocks.groupBy("lane").cogroup(answered).applyInArrow(score, _SCORE_SCHEMA)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _shared_vocabulary(texts: DataFrame) -> pa.Array:
-    """The hashes of the words that get a token of their own, the commonest first."""
+def _encode(block: pa.RecordBatch) -> Iterator[Columns]:
+    """Give the `words` as slots among their distinct `hashes`, the commonest first.
 
-    def count(block: pa.RecordBatch) -> Iterator[Columns]:
-        words = split_words(block["text"], lower=True)
-        ids, distinct = words.encode()
-        in_target = block["in_target"].to_numpy(zero_copy_only=False)[words.owner]
-        yield {
-            "word": stable_hashes(distinct).view(np.int64),
-            "target": np.bincount(ids[in_target], minlength=len(distinct)),
-            "background": np.bincount(ids),
-        }
-
-    sums = {side: F.sum(side).alias(side) for side in _SIDES}
-    partial_counts = map_blocks(texts, count, "word bigint, target bigint, background bigint")
-    counts = partial_counts.groupBy("word").agg(*sums.values())
-    counts, totals = checkpoint_and_measure(counts, **sums)
-    in_target, in_background = (
-        F.col(side) >= max(2, MIN_WORD_SHARE * (totals[side] or 0)) for side in sums
-    )
-    frequent = counts.where(in_target | in_background).toArrow()
-    ranked = frequent.sort_by([("background", "descending"), ("word", "ascending")])
-    return ranked["word"].combine_chunks()
-
-
-def _encode(block: pa.RecordBatch, vocabulary: pa.Array) -> Iterator[Columns]:
+    The slots are small but far from their neighbours, so their running sum is what packs well.
+    """
     words = split_words(block["text"], lower=True)
     ids, distinct = words.encode()
-    ranks = pc.index_in(stable_hashes(distinct).view(np.int64), vocabulary)
-    token_of = pc.add(ranks, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-    tokens = np.insert(token_of[ids], np.cumsum(words.counts), _END)
+    hashes = stable_hashes(distinct).view(np.int64)
+    ranked = np.lexsort((hashes, -np.bincount(ids)))
     yield {
         "ids": [block["doc_id"].to_pylist()],
         "in_target": [block["in_target"].to_pylist()],
         "sizes": [words.counts + 1],
-        "tokens": [pack(tokens.astype(np.int64).reshape(1, -1))],
+        "hashes": [pack(hashes[ranked].reshape(1, -1))],
+        "words": [pack(np.argsort(ranked)[ids].cumsum().reshape(1, -1))],
     }
 
 
 def _store_blocks(encoded: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Name the blocks for good, so that answers find them after any retry; count their content.
 
-    Should two blocks get the same name, each merely skips the totals that it did not ask for.
+    No two blocks get the same name, since the hash of a single 64-bit number is one to one.
     """
 
     def total(values: Column) -> Column:
@@ -176,53 +163,138 @@ def _store_blocks(encoded: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     )
 
 
+def _with_tokens(blocks: DataFrame, words: Mail, numbering: Mail) -> tuple[DataFrame, int]:
+    """Give each block its `lane` and the parcels with its `tokens`; count the known words."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_ask_for_tokens(block, words) for block in batch.to_struct_array())
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        return _number_words(bucket, words, numbering)
+
+    asked = words.deliver(blocks.mapInArrow(ask, PARCEL_SCHEMA))
+    answered = asked.applyInArrow(answer, f"{PARCEL_SCHEMA}, known bigint")
+    # Nothing reads the shuffled words once their answers are stored.
+    with overriding(blocks.sparkSession, {_DROP_SHUFFLE_FILES: "true"}):
+        answered, measured = checkpoint_and_measure(answered, known=F.sum("known"))
+    boxes = numbering.deliver(answered.drop("known")).agg(F.collect_list("parcel").alias("tokens"))
+    waiting = blocks.drop("hashes").withColumn("lane", F.pmod("block", F.lit(numbering.buckets)))
+    # Both sides grow with the corpus, so neither may be broadcast.
+    return waiting.join(boxes.hint("merge"), "lane", "left"), measured["known"] or 0
+
+
+def _word_slots(block: pa.StructScalar) -> np.ndarray:
+    (sums,), _ = unpack(block["words"].as_py())
+    return np.diff(sums, prepend=0)
+
+
+def _ask_for_tokens(block: pa.StructScalar, words: Mail) -> pa.RecordBatch:
+    """A bucket takes a range of hashes, so that their slots come in runs."""
+    (hashes,), _ = unpack(block["hashes"].as_py())
+    return words.send(
+        {
+            "bucket": hashes.view(np.uint64) // np.uint64(2**64 // words.buckets + 1),
+            "block": np.full(len(hashes), block["block"].as_py()),
+            "slot": np.arange(len(hashes)),
+            "word": hashes,
+            "count": np.bincount(_word_slots(block)),
+        }
+    )
+
+
+def _number_words(bucket: pa.Table, words: Mail, numbering: Mail) -> pa.Table:
+    """Answer each word with its token; the first parcel also tells how many words are `known`.
+
+    The buckets take the numbers in turn, and each gives its lowest to its commonest words.
+    """
+    totals = combine(words.open(bucket), "word", "sum", "count")
+    rank = np.argsort(np.lexsort((totals["word"].to_numpy(), -totals["count"])))
+    known = totals["count"] >= _MIN_WORD_COUNT
+
+    def answer(asked: Entries) -> pa.RecordBatch:
+        word = pc.index_in(asked["word"], totals["word"]).to_numpy()
+        number = _FIRST_WORD + rank[word] * words.buckets + asked["bucket"]
+        token, box = np.where(known[word], number, _UNKNOWN), asked["block"] % numbering.buckets
+        return numbering.send({**asked, "token": token, "bucket": box})
+
+    parcels = pa.Table.from_batches([answer(asked) for asked in words.open(bucket)])
+    return parcels.append_column("known", [np.pad([known.sum()], (0, len(parcels) - 1))])
+
+
 class _NGrams:
-    """The distinct n-grams of a block as `keys`, and per order, the one that ends at each token."""
+    """The distinct n-grams of a block as `keys`, and per order, the one that ends at each token.
+
+    The keys are in the order of their `bucket`, so that the slots in a parcel come in one run.
+    """
 
-    def __init__(self, block: pa.StructScalar, order: int) -> None:
-        (tokens,), _ = unpack(block["tokens"].as_py())
+    def __init__(self, block: pa.StructScalar, order: int, numbering: Mail, buckets: int) -> None:
         self.sizes = block["sizes"].values.to_numpy()
         self.owner, self.place = expand(self.sizes)
         self.in_target = block["in_target"].values.to_numpy(zero_copy_only=False)[self.owner]
-        grams = [tokens]
+        slots = _word_slots(block)
+        token_of = np.empty(slots.max(initial=-1) + 1, np.int64)
+        for answer in numbering.open(pa.table({"parcel": block["tokens"].values or []})):
+            own = answer["block"] == block["block"].as_py()
+            token_of[answer["slot"][own]] = answer["token"][own]
+
+        # Within the block, a token goes by its index in `tokens`.
+        tokens, index = np.unique(np.append(token_of, [_START, _END]), return_inverse=True)
+        start, end = index[-2:]
+        text = np.insert(index[slots], np.cumsum(self.sizes - 1), end)
+        keys, ending_at = [np.pad(tokens[:, None], ((0, 0), (0, order - 1)))], [text]
         for back in range(1, order):
-            earlier = np.where(self.place >= back, np.roll(tokens, back), _START)
-            grams.append(grams[-1] | earlier << (back * _TOKEN_BITS))
-        self.keys, ending_at = np.unique(np.concatenate(grams), return_inverse=True)
-        self.ending_at = ending_at.reshape(order, -1)
+            earlier = np.where(self.place >= back, np.roll(text, back), start)
+            pairs, ending = np.unique(ending_at[-1] * len(tokens) + earlier, return_inverse=True)
+            keys.append(keys[-1][pairs // len(tokens)])
+            keys[-1][:, back] = tokens[pairs % len(tokens)]
+            ending_at.append(ending)
+        ending_at = np.stack(ending_at) + bounds_of([len(part) for part in keys])[:-1, None]
+        keys = np.concatenate(keys)
+
+        hashes = reduce(lambda mixed, token: scramble(mixed + token), keys.view(np.uint64).T, 0)
+        dealt = np.argsort(hashes % buckets, kind="stable")
+        self.keys, self.bucket = keys[dealt], hashes[dealt] % buckets
+        self.ending_at = np.argsort(dealt)[ending_at]
 
 
-def _ask(block: pa.StructScalar, order: int, requests: Mail) -> pa.RecordBatch:
-    grams = _NGrams(block, order)
+def _ask(block: pa.StructScalar, grams: _NGrams, requests: Mail) -> pa.RecordBatch:
     in_target = grams.ending_at[:, grams.in_target]
     return requests.send(
         {
-            "bucket": scramble(grams.keys.view(np.uint64)) % requests.buckets,
+            "bucket": grams.bucket,
             "block": np.full(len(grams.keys), block["block"].as_py()),
-            "key": grams.keys,
+            "slot": np.arange(len(grams.keys)),
+            **dict(zip(_TOKEN_FIELDS, grams.keys.T)),
             "target": np.bincount(in_target.ravel(), minlength=len(grams.keys)),
-            "background": np.bincount(grams.ending_at.ravel()),
+            "background": np.bincount(grams.ending_at.ravel(), minlength=len(grams.keys)),
         }
     )
 
 
+def _with_key(asked: Entries) -> Entries:
+    """Add each n-gram's tokens side by side, as one `key`."""
+    tokens = np.stack([asked[name] for name in _TOKEN_FIELDS if name in asked], axis=1)
+    kind = pa.binary(tokens.shape[1] * tokens.itemsize)
+    return {**asked, "key": pa.Array.from_buffers(kind, len(tokens), [None, pa.py_buffer(tokens)])}
+
+
 def _answer(bucket: pa.Table, requests: Mail, answers: Mail) -> Iterator[pa.RecordBatch]:
     """Return each request with the corpus totals in place of its block's own counts."""
-    totals = combine(requests.open(bucket), "key", "sum", *_SIDES)
-    for asked in requests.open(bucket):
+    totals = combine(map(_with_key, requests.open(bucket)), "key", "sum", *_SIDES)
+    for asked in map(_with_key, requests.open(bucket)):
         gram = pc.index_in(asked["key"], totals["key"]).to_numpy()
         counts = {side: totals[side][gram] for side in _SIDES}
         yield answers.send({**asked, **counts, "bucket": asked["block"] % answers.buckets})
 
 
-def _score(block: pa.StructScalar, answers: Iterator[Entries], models: _Models) -> pa.Table:
-    grams = _NGrams(block, models.order)
+def _score(
+    block: pa.StructScalar, grams: _NGrams, answers: Iterator[Entries], models: _Models
+) -> pa.Table:
     totals = np.empty((len(_SIDES), len(grams.keys)), np.int64)
     for answer in answers:
         own = np.flatnonzero(answer["block"] == block["block"].as_py())
-        gram = np.searchsorted(grams.keys[:-1], answer["key"][own])
-        asked = grams.keys[gram] == answer["key"][own]
-        totals[:, gram[asked]] = [answer[side][own[asked]] for side in _SIDES]
+        totals[:, answer["slot"][own]] = [answer[side][own] for side in _SIDES]
     own_counts = []
     for ending in grams.ending_at:
         pairs = grams.owner << 32 | ending

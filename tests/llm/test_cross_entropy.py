@@ -43,6 +43,21 @@ def test_every_token_of_a_very_long_text_is_scored(spark):
     assert rows_of(scored.where(~F.isnan("score")), "doc_id", "n_tokens") == [(1, 900_001), (2, 4)]
 
 
+def test_every_word_seen_twice_is_known_among_millions(spark):
+    texts, length, prior = 110, 20_000, 5.0
+    words = f"transform(sequence(1, {length}), n -> concat(id % {texts}, '_', n))"
+    docs = spark.range(2 * texts).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    scored = score_cross_entropy(docs, F.col("doc_id") < texts, prior_weight=prior)
+
+    # The target holds each word and each pair of words of a text outside it exactly once.
+    tokens, vocabulary = texts * (length + 1), texts * length + 2
+    word, end = np.array([2, texts + 1]) / (tokens + vocabulary)
+    chances = (1 + prior * np.array([word, word, end])) / (np.array([texts, 1, 1]) + prior)
+    expected = -np.log2(chances) @ [1, length - 1, 1] / (length + 1)
+    found = rows_of(scored.where(F.col("doc_id") >= texts), "target_loss")
+    assert [loss for (loss,) in found] == pytest.approx([expected] * texts, rel=1e-10)
+
+
 def test_without_a_target_or_without_rows(spark):
     scored = score_cross_entropy(documents(spark, ODD_ROWS), F.lit(None))
     assert rows_of(scored, "score") == [(0.0,)] * len(ODD_ROWS)
