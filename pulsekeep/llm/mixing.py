@@ -6,6 +6,8 @@ totals and their targets. Each step is one aggregation over all documents; only
 domain leaves the cluster. Everything is written in DataFrame functions.
 """
 
+import math
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,24 +17,27 @@ from pulsekeep.llm.columns import let, with_fields
 from pulsekeep.workspace import checkpoint
 
 _DRAW_STEPS = 1 << 30
+_REPORTED_MISS = 0.01
 
 
 def mix_to_targets(
     members: DataFrame,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 50,
     seed: int = 0,
 ) -> DataFrame:
-    """Add a `rate` from 0 to `max_rate`, and the whole number of `copies` drawn with that mean.
+    """Add a nonnegative `rate`, and the whole number of `copies` drawn with that mean.
 
     `members` has `doc_id`, and `n_tokens` and `memberships` as from `with_memberships`. The
     `weights` share out `total_tokens`, by default as many as there are. A domain without a weight
     is aimed at 0, and the weight of a domain without tokens goes to the others. Where the targets
     cannot be met, the fit comes as close as it can. It ends when a step moves no domain's total by
-    more than `tolerance` of all tokens, or after `max_steps`.
+    more than `tolerance` of all tokens, or after `max_steps`. Rates have no upper bound unless
+    `max_rate` sets one. A warning gives the reached and target totals of each domain that ends
+    further from its target than both 1% of it and the `tolerance`.
 
     A text without tokens gets rate 0. If no weighted domain has tokens, all other rates are 1.
     Draws depend on the id and `seed` alone, so repeated rows get the same copies, and null ids
@@ -54,6 +59,7 @@ def mix_to_targets(
             steps.append({name: (targets[name] - totals[name]) / supply[name] for name in supply})
             previous, totals = totals, _domain_totals(shares, _rate(steps, max_rate))
             moved = max(abs(totals[name] - previous[name]) for name in supply)
+        _report_misses(totals, targets, tolerance * budget)
 
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_DRAW_STEPS)) / _DRAW_STEPS
     drawn = let(
@@ -69,6 +75,16 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.where(F.col("copies") > 0).withColumn("copy_no", F.explode(numbers))
 
 
+def _report_misses(totals: Mapping[str, float], targets: Mapping[str, float], slack: float) -> None:
+    missed = [
+        f"{name} has {totals[name]:.0f} tokens for a target of {target:.0f}"
+        for name, target in sorted(targets.items())
+        if abs(totals[name] - target) > max(_REPORTED_MISS * target, slack)
+    ]
+    if missed:
+        warnings.warn(f"the mixture misses its targets: {'; '.join(missed)}", stacklevel=3)
+
+
 def _rate(steps: Sequence[Mapping[str, float]], max_rate: float) -> Column:
     """Start at 1, and for each step move against the gradient and project onto the allowed range.
 

@@ -62,7 +62,7 @@ def test_expected_totals_meet_the_targets_under_soft_memberships(spark):
     [
         ({"a": 1, "b": 1}, [0.625, 50 / 19, 0]),
         ({"a": 1, "b": 1, "absent": 5}, [0.625, 50 / 19, 0]),
-        ({"a": 1, "c": 1}, [0.625, 0, 8]),
+        ({"a": 1, "c": 1}, [0.625, 0, 50]),
         ({"absent": 1}, [1, 1, 1]),
     ],
 )
@@ -71,6 +71,25 @@ def test_hard_memberships_give_the_plain_ratios_within_the_limits(spark, weights
     assert rates_of(mixed) == pytest.approx(expected)
 
 
+@pytest.mark.filterwarnings("error:the mixture misses")
+def test_a_rare_domain_reaches_its_target(spark):
+    tokens = np.array([9_000, 990, 10])
+    shares = np.array([[0.99, 0.01, 0], [0.02, 0.98, 0], [0.03, 0.02, 0.95]])
+    mixed = mix_to_targets(members(spark, tokens, shares), {"a": 3, "b": 1, "c": 1})
+    assert (rates_of(mixed) * tokens) @ shares == pytest.approx([6_000, 2_000, 2_000], rel=1e-3)
+
+
+def test_a_target_missed_under_a_chosen_bound_is_reported(spark):
+    with pytest.warns(UserWarning, match="c has 8 tokens for a target of 50"):
+        mixed = mix_to_targets(members(spark, [80, 19, 1], np.eye(3)), {"a": 1, "c": 1}, max_rate=8)
+    assert rates_of(mixed) == pytest.approx([0.625, 0, 8])
+
+
+def test_a_target_that_no_rates_can_meet_is_reported(spark):
+    with pytest.warns(UserWarning, match="b has 10 tokens for a target of 50"):
+        mix_to_targets(members(spark, [100], [[0.9, 0.1, 0]]), {"a": 1, "b": 1})
+
+
 def test_odd_rows_get_a_rate_unless_they_are_blank(spark, classifier, capsys):
     docs = with_memberships(documents(spark, ODD_ROWS, "rate", "copies", "memberships"), classifier)
     mixed = mix_to_targets(docs, {"en": 1, "de": 1})
