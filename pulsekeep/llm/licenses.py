@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsekeep.llm.columns import let
 from pulsekeep.llm.license_templates import LICENSE_TEMPLATES
 from pulsekeep.primitives.joins import join_on
 from pulsekeep.workspace import checkpoint
@@ -37,9 +38,9 @@ def scan_licenses(
 
     `templates` are pairs of a licence and a text. Words are runs of letters and digits, in any
     case. A match has a `license`, its `containment`, and `start` and `end` counted in words.
-    Each template is reported at its best place, the first on a tie, unless a better match
-    overlaps that place. There are enough bands of `band_rows` hashes to miss even the least
-    similar matching window with at most `miss_probability`.
+    Of matches that overlap the better one stays, and each licence is then reported at its best
+    remaining place, the first on a tie. There are enough bands of `band_rows` hashes to miss even
+    the least similar matching window with at most `miss_probability`.
 
     Null and empty texts, and templates shorter than a shingle, match nothing. Rows with a null
     or repeated id are each scanned on their own. Other columns are ignored.
@@ -75,15 +76,23 @@ def _shingles(texts: DataFrame, keys: list[str], width: int) -> DataFrame:
 def _profile_templates(
     spark: SparkSession, templates: Sequence[tuple[str, str]], width: int, min_containment: float
 ) -> DataFrame:
-    """Per template: its `shingles`, how many a match has `needed`, and its class's `stride`."""
+    """Per template: its `shingles`, how many a match has `needed`, and its class's `stride`.
+
+    `offsets` maps each shingle to its `first` and `last` position in the template.
+    """
     pairs = F.lit([list(pair) for pair in templates]).cast("array<array<string>>")
     listed = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
     texts = listed.withColumns({"license": F.col("pair")[0], "text": F.col("pair")[1]})
-    stride = F.pow(F.lit(2), F.ceil(F.log2(F.count("*") * _ROOM_FOR_INSERTIONS))).cast("int")
+    stride = F.pow(F.lit(2), F.ceil(F.log2(F.sum("uses") * _ROOM_FOR_INSERTIONS))).cast("int")
+    offset = F.struct(F.min("position").alias("first"), F.max("position").alias("last"))
+    offsets = F.map_from_entries(F.collect_list(F.struct("shingle", "offset")))
     return (
         _shingles(texts, ["template", "license"], width)
+        .groupBy("template", "license", "shingle")
+        .agg(offset.alias("offset"), F.count("*").alias("uses"))
         .groupBy("template", "license")
-        .agg(F.collect_set("shingle").alias("shingles"), stride.alias("stride"))
+        .agg(offsets.alias("offsets"), stride.alias("stride"))
+        .withColumn("shingles", F.map_keys("offsets"))
         .withColumn("needed", F.ceil(F.round(F.size("shingles") * min_containment, 9)))
         .withColumn("shingle_words", F.lit(width))
     )
@@ -133,35 +142,83 @@ def _retrieve(windows: DataFrame, profiles: DataFrame, band_rows: int) -> DataFr
 
 
 def _verify(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Count shared shingles exactly. The better of two matches sorts first."""
-    shared = F.size(F.array_intersect("places.shingle", "shingles"))
+    """Count shared shingles exactly, at every place. The better of two matches sorts first."""
+
+    def with_offset(place: Column) -> Column:
+        return place.withField("offset", F.try_element_at("offsets", place["shingle"]))
+
+    hits = F.filter(F.transform("places", with_offset), lambda hit: hit["offset"].isNotNull())
+    shared = _distinct_shingles(F.col("notice"))
     missing = F.size("shingles") - shared
-    hits = F.filter("places", lambda place: F.array_contains("shingles", place["shingle"]))
     match = F.struct(
         (missing - shared).alias("rank"),
-        F.array_min(hits["position"]).alias("start"),
-        (F.array_max(hits["position"]) + F.col("shingle_words")).alias("end"),
+        F.array_min("notice.position").alias("start"),
+        (F.array_max("notice.position") + F.col("shingle_words")).alias("end"),
         "license",
         (shared / F.size("shingles")).alias("containment"),
     )
     return (
         candidates.join(F.broadcast(profiles), "template")
-        .where(shared >= F.col("needed"))
-        .groupBy(*_TEXT_KEY, "template")
-        .agg(F.min(match).alias("match"))
+        .where(F.size(F.array_intersect("places.shingle", "shingles")) >= F.col("needed"))
+        .withColumn("notice", F.explode(let(hits, _notices)))
+        .select(*_TEXT_KEY, match.alias("match"))
     )
 
 
+def _distinct_shingles(hits: Column) -> Column:
+    return F.size(F.array_distinct(hits["shingle"]))
+
+
+def _notices(hits: Column) -> Column:
+    """Tell apart the notices in one window, so that a match does not reach into its neighbour.
+
+    If the template's wording comes again, the hits are cut wherever they go back in the template,
+    and each run that matches alone is a notice. Otherwise all hits together are one.
+    """
+
+    def is_cut(at: Column) -> Column:
+        goes_back = F.get(hits, at)["offset"]["last"] <= F.get(hits, at - 1)["offset"]["first"]
+        return (at == 0) | (at == F.size(hits)) | goes_back
+
+    def between(cuts: Column) -> Column:
+        stops = F.slice(cuts, 2, F.size(cuts) - 1)
+        return F.transform(stops, lambda stop, n: F.slice(hits, cuts[n] + 1, stop - cuts[n]))
+
+    unique = F.filter(hits, lambda hit: hit["offset"]["first"] == hit["offset"]["last"])
+    comes_again = F.size(unique) > _distinct_shingles(unique)
+    runs = let(F.filter(F.sequence(F.lit(0), F.size(hits)), is_cut), between)
+    matching = F.filter(runs, lambda run: _distinct_shingles(run) >= F.col("needed"))
+    return F.when(comes_again & (F.size(matching) > 0), matching).otherwise(F.array(hits))
+
+
 def _best_matches(matches: DataFrame) -> DataFrame:
-    """Related licences share most of their wording, so only the best match at a place stays."""
+    """Per text, the best place of each licence that is left once overlaps are settled."""
+    by_license = _settle_overlaps(matches).groupBy(*_TEXT_KEY, "match.license")
+    best = by_license.agg(F.min("match").alias("match"))
+    return best.groupBy(*_TEXT_KEY).agg(F.array_sort(F.collect_list("match")).alias("matches"))
 
-    def unbeaten(match: Column) -> Column:
-        def beats(other: Column) -> Column:
-            overlaps = (other["start"] < match["end"]) & (match["start"] < other["end"])
-            return overlaps & (other < match)
 
-        return ~F.exists("ranked", beats)
+def _settle_overlaps(matches: DataFrame) -> DataFrame:
+    """Related licences share most of their wording, so only the best match at a place stays.
+
+    A beaten match beats no other. Each chain of overlapping matches is settled on its own, so
+    the notices of a long text are not all compared with each other.
+    """
 
-    best = F.transform(F.filter("ranked", unbeaten), lambda match: match.dropFields("rank"))
-    ranked = matches.groupBy(*_TEXT_KEY).agg(F.array_sort(F.collect_set("match")).alias("ranked"))
-    return ranked.select(*_TEXT_KEY, best.alias("matches"))
+    def admit(kept: Column, match: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["start"] < match["end"]) & (match["start"] < other["end"])
+
+        return F.when(F.exists(kept, overlaps), kept).otherwise(F.concat(kept, F.array(match)))
+
+    in_order = Window.partitionBy(*_TEXT_KEY).orderBy("start")
+    reach = F.max("match.end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    unbeaten = F.aggregate("ranked", F.slice("ranked", 1, 0), admit)
+    return (
+        matches.withColumn("start", F.col("match.start"))
+        .withColumn("apart", F.col("start") >= reach)
+        .withColumn("chain", F.count_if("apart").over(in_order))
+        .groupBy(*_TEXT_KEY, "chain")
+        .agg(F.array_sort(F.collect_set("match")).alias("ranked"))
+        .select(*_TEXT_KEY, F.explode(unbeaten).alias("match"))
+    )

@@ -54,6 +54,22 @@ def test_a_long_text_gives_each_notice_at_its_first_place(spark):
     assert [(m["start"], m["end"]) for m in matches] == [(200_003, 200_007), (200_000, 200_003)]
 
 
+def test_a_licence_beaten_at_one_place_is_found_where_it_stands_alone(spark):
+    rng = random.Random(4)
+    texts = {name: text for name, text in sorted(LICENSE_TEMPLATES, key=lambda pair: len(pair[1]))}
+    rows, expected = [], []
+    for names in (["BSD-3-Clause", "BSD-2-Clause"], ["BSD-2-Clause", "BSD-3-Clause"]):
+        for gap in (0, 1, 5, 20, 60, 150, 400, 2_000):
+            words = ["word"] * rng.randrange(300)
+            for name in names:
+                notice = re.findall(r"[^\W_]+", texts[name])
+                expected.append((len(rows), name, len(words), len(words) + len(notice)))
+                words += notice + ["word"] * gap
+            rows.append((len(rows), " ".join(words)))
+    found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "inline(matches)")
+    assert rows_of(found, "doc_id", "license", "start", "end") == in_order(expected)
+
+
 def test_odd_rows_are_each_scanned_on_their_own(spark):
     notices = [(doc_id, "Released under the MIT License.") for doc_id in (None, 9005, 7, 7)]
     docs = documents(spark, ODD_ROWS + notices, "license", "matches", "shingle", "text_hash")
