@@ -1,17 +1,22 @@
 """Finding and removing passages of benchmark items from training documents.
 
-The items are built into a suffix automaton, which travels to the tasks; the corpus streams through
-it and is never shuffled. A benchmark too large for one automaton is taken in several parts.
+A task builds the items into a suffix automaton and stores it in the shared folder, from where the
+scanning tasks load it; the corpus streams through it and is never shuffled. A benchmark too large
+for one automaton is taken in several parts, which are built side by side.
 """
 
+import math
 import string
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.arrays import Words, bounds_of, byte_view, is_in, split_words
@@ -19,9 +24,10 @@ from pulsekeep.llm.blocks import Columns, annotate
 from pulsekeep.llm.columns import text_bytes
 from pulsekeep.llm.spans import SPANS_TYPE, Spans
 from pulsekeep.llm.suffix_automaton import SuffixAutomaton
-from pulsekeep.workspace import checkpoint
+from pulsekeep.workspace import checkpoint, checkpoint_and_measure, new_folder
 
 _SEPARATORS = bytes(range(128)).translate(None, (string.ascii_letters + string.digits).encode())
+_INDEX_SCHEMA = "index binary, part bigint"
 _SCHEMA = (
     f"n_words bigint, n_hit bigint, longest_match bigint, spans {SPANS_TYPE},"
     " item_ids array<string>, clean_text binary"
@@ -41,16 +47,17 @@ def decontaminate(
     is `window_words` consecutive words of an item, or all of a shorter one. The columns added are
     `n_words`, `n_hit`, the hit `spans` in words, the `longest_match` that holds a window, the
     sorted `item_ids` as strings, `clean_text` without the spans, and `contaminated`, which is true
-    once the hits reach `max_hit_percent` of the words. One automaton holds up to `part_bytes` of
-    items, or a single longer item; each further part costs another pass over the corpus.
+    once the hits reach `max_hit_percent` of the words. There is one automaton for every
+    `part_bytes` of items, which are never split; each further one costs another pass over the
+    corpus. Tasks open the shared folder with Arrow, so it must be a file system that Arrow knows.
 
     A null text has no words and stays null. An item without words matches nothing, one without an
     id hits but is not listed, and a repeated id is listed once. Every row is handled on its own, so
     ids may be null or repeated. Columns of the same name as an added one are replaced.
     """
     found = [F.array().cast(SPANS_TYPE), F.array().cast("array<string>"), F.lit(0).cast("bigint")]
-    for number, items in enumerate(_benchmark_parts(benchmark, part_bytes)):
-        scan = partial(_scan, _Index(items, window_words))
+    for number, path in enumerate(_store_indexes(benchmark, window_words, part_bytes)):
+        scan = _StoredIndex(path).scan
         docs = annotate(checkpoint(docs) if number else docs, [text_bytes(), *found], scan, _SCHEMA)
         found = [F.col("spans"), F.col("item_ids"), F.col("longest_match")]
     hit = F.col("n_hit") > 0
@@ -62,30 +69,36 @@ def decontaminate(
     )
 
 
-def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[Row]]:
-    """At least one list of items; only one partition of the table is fetched at a time."""
-    part, size = [], 0
-    for item in benchmark.select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator():
-        if part and size + len(item.text) > part_bytes:
-            yield part
-            part, size = [], 0
-        part.append(item)
-        size += len(item.text) + 1
-    yield part
+def _store_indexes(benchmark: DataFrame, window_words: int, part_bytes: int) -> list[str]:
+    """Deal the items to parts by hash and build each in a task; give one file per part."""
+
+    def build(part: pa.Table) -> pa.Table:
+        index = cloudpickle.dumps(_Index(part, window_words))
+        return pa.table({"index": [index], "part": part["part"][:1]})
+
+    spark = benchmark.sparkSession
+    # An item without words matches nothing, and gives even an empty benchmark its one part.
+    blank = spark.sql("SELECT CAST(NULL AS string) AS item_id, X'' AS text")
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).unionByName(blank)
+    items, measured = checkpoint_and_measure(items, size=F.sum(F.length("text") + 1))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(measured["size"] / part_bytes)))
+    indexes = items.withColumn("part", part).groupBy("part").applyInArrow(build, _INDEX_SCHEMA)
+    folder = new_folder(spark, "benchmark")
+    indexes.write.partitionBy("part").parquet(folder)
+    return sorted(spark.read.schema(_INDEX_SCHEMA).parquet(folder).inputFiles())
 
 
 class _Index:
     """One part of the benchmark: its words, its pairs of adjacent words, and its automaton."""
 
-    def __init__(self, items: list[Row], window_words: int) -> None:
-        texts = pa.array([item.text for item in items], pa.binary())
-        words = split_words(texts, _SEPARATORS, lower=True)
+    def __init__(self, items: pa.Table, window_words: int) -> None:
+        words = split_words(items["text"].combine_chunks(), _SEPARATORS, lower=True)
         tokens, self._vocabulary = words.encode()
         self._pairs = pa.array(np.unique(self._pair_keys(tokens)))
         self._shortest = words.counts[words.counts > 0].min(initial=window_words)
         sequences = [part.tolist() for part in np.split(tokens, bounds_of(words.counts)[1:-1])]
         self.automaton = SuffixAutomaton(sequences, window_words)
-        self.item_ids = [item.item_id for item in items]
+        self.item_ids = items["item_id"].to_pylist()
 
     def stretches(self, words: Words) -> Iterator[tuple[int, list[int]]]:
         """The first word and the tokens of each stretch that is long enough to hold a window.
@@ -106,6 +119,23 @@ class _Index:
         return tokens[:-1].astype(np.int64) << 32 | tokens[1:]
 
 
+class _StoredIndex:
+    """Travels to a task as a path, and is loaded there once."""
+
+    def __init__(self, path: str) -> None:
+        # Hadoop and Arrow spell this scheme differently.
+        self._path = path.replace("s3a://", "s3://", 1)
+
+    @cached_property
+    def _index(self) -> _Index:
+        files, path = FileSystem.from_uri(self._path)
+        with pq.ParquetFile(path, filesystem=files) as stored:
+            return cloudpickle.loads(stored.read(use_threads=False)["index"][0].as_py())
+
+    def scan(self, *columns: pa.Array) -> Columns:
+        return _scan(self._index, *columns)
+
+
 def _scan(
     index: _Index, texts: pa.Array, spans: pa.Array, item_ids: pa.Array, longest: pa.Array
 ) -> Columns:

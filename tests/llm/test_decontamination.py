@@ -58,6 +58,19 @@ def test_hits_equal_brute_force_in_any_number_of_parts(spark, part_bytes):
     ) == in_order(contamination(rows, items))
 
 
+def test_the_benchmark_is_indexed_without_leaving_the_cluster(spark, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("this belongs in a task")
+
+    rows = [(n, f"item {n} {n} {n}") for n in range(12)]
+    docs, items = documents(spark, rows), benchmark(spark, rows)
+    with monkeypatch.context() as patch:
+        for fetch in ("toLocalIterator", "collect", "toArrow", "toPandas"):
+            patch.setattr(type(items), fetch, refuse)
+        found = decontaminate(docs, items, part_bytes=60)
+    assert rows_of(found, "doc_id", "item_ids") == [(n, [str(n)]) for n, _ in rows]
+
+
 def test_limits_are_exact_and_spans_are_cut_out(spark):
     twelve, thirteen = (" ".join(ITEM.split()[:size]) for size in (12, 13))
     texts = [twelve, thirteen + " x" * 247, thirteen + " x" * 248, f"é: {ITEM.upper()}. End"]
