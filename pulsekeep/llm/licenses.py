@@ -195,7 +195,9 @@ def _best_matches(matches: DataFrame) -> DataFrame:
     """Per text, the best place of each licence that is left once overlaps are settled."""
     by_license = _settle_overlaps(matches).groupBy(*_TEXT_KEY, "match.license")
     best = by_license.agg(F.min("match").alias("match"))
-    return best.groupBy(*_TEXT_KEY).agg(F.array_sort(F.collect_list("match")).alias("matches"))
+    ranked = F.array_sort(F.collect_list("match"))
+    listed = F.transform(ranked, lambda match: match.dropFields("rank"))
+    return best.groupBy(*_TEXT_KEY).agg(listed.alias("matches"))
 
 
 def _settle_overlaps(matches: DataFrame) -> DataFrame:

@@ -67,6 +67,7 @@ def test_a_licence_beaten_at_one_place_is_found_where_it_stands_alone(spark):
                 words += notice + ["word"] * gap
             rows.append((len(rows), " ".join(words)))
     found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "inline(matches)")
+    assert found.columns == ["doc_id", "start", "end", "license", "containment"]
     assert rows_of(found, "doc_id", "license", "start", "end") == in_order(expected)
 
 
