@@ -80,16 +80,23 @@ def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the known shapes."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the known shapes.
+
+    The span of a known shape is its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
-    def span(finding: Column) -> Column:
-        return F.concat_ws(":", finding["kind"], finding["start"], finding["end"])
+    def span(finding: Column, place: Column) -> Column:
+        is_shape = finding["kind"].isin(*SHAPE_KINDS)
+        start = F.when(is_shape, finding["match_start"]).otherwise(finding["start"])
+        label = F.concat_ws(":", finding["kind"], start, finding["end"])
+        order = [start.alias("start"), (~is_shape).alias("is_added"), place.alias("place")]
+        return F.struct(*order, label.alias("label"))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, span), ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["label"], ",")
 
     return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",

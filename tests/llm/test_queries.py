@@ -5,6 +5,7 @@ import re
 import zlib
 from hashlib import sha256
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,24 @@ def test_secret_scan_lists_and_digests_its_spans(spark, data_dir, texts):
         assert digest == sha256(",".join(shapes).encode()).hexdigest()
 
 
+def test_secret_scan_reports_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    # These credentials are made up for the test.
+    digits = "0123456789abcdef" * 2
+    cases = [
+        (f'é😀 token = "{digits}"', (1, 0, 1), "assign:3:44,hex:12:44"),
+        ("API_KEY:AKIAABCDEFGH1234", (1, 1, 0), "assign:0:24,access:8:24"),
+        (f"{digits}apikey=abcdefgh", (1, 0, 1), "hex:0:33,assign:32:47"),
+        ("password=abcdefg", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = pa.table({"doc_id": range(len(cases)), "text": [text for text, _, _ in cases]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    assert rows_of(queries.secret_scan(spark, str(tmp_path))) == [
+        (n, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for n, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, data_dir, texts):
     found = queries.near_duplicate_groups(spark, data_dir).drop("kept")
     assert rows_of(found) == brute_force.near_duplicate_groups(texts, 85)
