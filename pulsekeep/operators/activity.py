@@ -176,13 +176,23 @@ def live_machine_count(heartbeats: DataFrame, memory_s: int = 5) -> DataFrame:
 
 
 def shared_names(heartbeats: DataFrame, min_seconds: int = 3, min_percent: int = 10) -> DataFrame:
-    """Names that often have more beats in a second than one sender can produce."""
-    beats, crowded = F.col("count"), F.col("crowded_seconds")
+    """Names that often have more beats in a second than one sender can produce.
+
+    The beats of a second are neighbours in their minute's array and are counted right there,
+    so a task keeps one total per name and none per second.
+    """
+    seconds, cuts, number = F.col("seconds"), F.col("cuts"), F.col("number")
+    beats, crowded = F.col("beats"), F.col("crowded_seconds")
+
+    def is_cut(index: Column) -> Column:
+        return ~F.get(seconds, index).eqNullSafe(F.get(seconds, index - 1))
+
     return (
         by_minute(heartbeats)
-        .select("machine_name", "minute_ms", F.explode("times").alias("at_ms"))
-        .groupBy("machine_name", "minute_ms", slot_of(F.col("at_ms"), SECOND_MS))
-        .count()
+        .withColumn("seconds", F.transform("times", lambda at_ms: floor_to(at_ms, SECOND_MS)))
+        .withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size(seconds)), is_cut))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.size(cuts) - 1)))
+        .select("machine_name", (cuts[number] - cuts[number - 1]).cast("bigint").alias("beats"))
         .groupBy("machine_name")
         .agg(
             F.count("*").alias("active_seconds"),

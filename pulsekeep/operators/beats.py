@@ -8,7 +8,7 @@ is ordered per machine is at most one summary row per minute.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekeep.functions.times import MINUTE_MS, floor_to
+from pulsekeep.functions.times import MINUTE_MS, floor_to, slot_of
 
 
 def named_times(rows: DataFrame, time: str = "event_time") -> DataFrame:
@@ -20,8 +20,16 @@ def named_times(rows: DataFrame, time: str = "event_time") -> DataFrame:
 
 
 def by_minute(rows: DataFrame, time: str = "event_time") -> DataFrame:
-    """Per machine and minute, the ascending array `times` of its distinct milliseconds."""
-    minutes = named_times(rows, time).groupBy("machine_name", "minute_ms")
+    """Per machine and minute, the ascending array `times` of its distinct milliseconds.
+
+    Collecting sorts all rows of a task, and a file split holds tens of millions of these narrow
+    rows. They are therefore first dealt into tasks of the session's advisory partition size.
+    """
+    minute = slot_of(F.col("at_ms"), MINUTE_MS).alias("minute")
+    dealt = named_times(rows, time).select("machine_name", "at_ms", minute)
+    dealt = dealt.hint("rebalance", "machine_name", "minute")
+    # Grouping by the very columns that deal the rows would forbid splitting a busy name's minute.
+    minutes = dealt.groupBy("machine_name", (F.col("minute") * MINUTE_MS).alias("minute_ms"))
     return minutes.agg(F.sort_array(F.collect_set("at_ms")).alias("times"))
 
 

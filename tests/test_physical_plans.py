@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pulsekeep.operators.activity import shared_names
 from pulsekeep.plans.catalog import PLANS
+from pulsekeep.session import overriding
+from tests.builders import heartbeats, rows_of
 
 
 @pytest.fixture
@@ -44,6 +48,25 @@ def test_gaps_take_one_scan_of_the_heartbeats(spark, data_root, capsys, name):
     assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 1
 
 
+def test_shared_names_keep_no_group_per_second(spark, capsys):
+    times = [-1_000, -2, -1, 0, 0, 0.9, 1, 59_997, 59_998, 59_999, *range(60_000, 60_004), 120_000]
+    found = shared_names(heartbeats(spark, [(name, ms) for name in ("", None) for ms in times]))
+    assert rows_of(found) == [("", 5, 3, 4)]
+    found.explain()
+    keys = re.findall(r" HashAggregate\(keys=\[(.*?)\]", capsys.readouterr().out)
+    assert keys and all(re.fullmatch(r"machine_name#\d+", key) for key in keys)
+
+
+def test_a_busy_minute_is_collected_in_tasks_of_bounded_size(spark, capsys):
+    time = F.timestamp_millis(F.col("id") % 60_000).alias("event_time")
+    clones = spark.range(120_000, numPartitions=8).select(time, F.lit("a").alias("machine_name"))
+    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        found = shared_names(clones)
+        assert found.collect() == [("a", 60, 60, 1_000)]
+    found.explain()
+    assert re.search("AQEShuffleRead.* skewed", capsys.readouterr().out)
+
+
 def test_throttle_stays_in_the_jvm(spark, data_root, monkeypatch, capsys):
     checkpoint = type(spark.range(0)).checkpoint
     monkeypatch.setattr(
