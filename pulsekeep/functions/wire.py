@@ -21,6 +21,7 @@ _JSON_WHITE_SPACE = " \t\r\n"
 _UNPARSED = "unparsed"
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
 _PLAIN_HEARTBEAT = rf'\A\{{"machine_name":"({_UNESCAPED})","machine_time":"{_UNESCAPED}"\}}\z'
+_PLAIN_VALUES = rf'\A\{{"machine_name":"({_UNESCAPED}","machine_time":"{_UNESCAPED})"\}}\z'
 
 
 def json_fields(body: Column, names: Sequence[str]) -> Column:
@@ -43,6 +44,14 @@ def plain_sender(body: Column) -> Column:
     return F.regexp_extract(body.cast("string"), _PLAIN_HEARTBEAT, 1)
 
 
+def plain_values(body: Column) -> Column:
+    """Like `plain_sender`, but the text from the name through the time.
+
+    Neither value holds a quote, so the name ends at the first and the time follows the last.
+    """
+    return F.regexp_extract(body.cast("string"), _PLAIN_VALUES, 1)
+
+
 def is_json_null(body: Column) -> Column:
     return F.btrim(body.cast("string"), F.lit(_JSON_WHITE_SPACE)).eqNullSafe("null")
 

@@ -15,10 +15,23 @@ def parse_heartbeats(envelopes: DataFrame) -> DataFrame:
     """Add `event_time`, `machine_name`, `machine_time` and `is_object` to heartbeat messages.
 
     Event time is the broker's, so a wrong machine clock has no effect on liveness. No row
-    is dropped: an unreadable body gives null fields.
+    is dropped: an unreadable body gives null fields. Only bodies that depart from the layout
+    that senders write go through the JSON parser.
     """
-    parsed = _with_fields(envelopes, F.col("body"), wire.HEARTBEAT_FIELDS)
-    return parsed.withColumn("event_time", F.col("enqueued_time"))
+    values, body = F.col("_plain_values"), F.col("body")
+    is_plain = values != ""
+    plain = {
+        "machine_name": F.substring_index(values, '"', 1),
+        "machine_time": F.substring_index(values, '"', -1),
+        "is_object": F.lit(True),
+    }
+    fields = {name: F.when(is_plain, plain[name]).otherwise(F.col(name)) for name in plain}
+    screened = envelopes.withColumn("_plain_values", _computed_once(wire.plain_values(body)))
+    return (
+        _with_fields(screened, F.when(~is_plain, body), wire.HEARTBEAT_FIELDS)
+        .withColumns({**fields, "event_time": F.col("enqueued_time")})
+        .drop("_plain_values")
+    )
 
 
 def to_heartbeats(envelopes: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Tables kept from the raw heartbeat stream."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import SECOND_MS
@@ -15,6 +17,13 @@ from pulsekeep.streaming.base import FollowerJob, cached
 # A machine time up to its minute, and enough slots to keep two years of minutes mostly apart.
 _MINUTE_CHARACTERS = len("2025-03-09T23:58")
 _MINUTE_SLOTS = 1 << 20
+# A minute is worth a file of its own if it is among a batch's busiest or has this many rows.
+_BUSIEST_MINUTES = 8
+_BUSY_MINUTE_ROWS = 2_000
+_SPARSE_SLOT = -1
+# A batch too large to broadcast its heartbeats still has few periods of ten seconds per machine.
+_LARGE_BATCH_ROWS = 1_000_000
+_PERIOD_CHARACTERS = len("2025-03-09T23:58:0")
 
 
 class LastSeenTable(FollowerJob):
@@ -90,9 +99,18 @@ class UniqueHeartbeats(FollowerJob):
     state for that. Its output is divided by the minute in the machine time's text, which copies
     share, and a batch is held against just the minutes that it mentions. Messages that lack
     either field cannot be compared and are quarantined.
+
+    Every wrong clock brings minutes of its own, with a few rows each. Such sparse minutes share
+    one folder, which every batch reads, so that a large fleet does not cost a file per clock.
     """
 
     name = "unique_heartbeats"
+    settings = {
+        # Nearly all of a batch lies in one or two minutes, whose files many tasks should share.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        # Names and times hardly repeat within a cached block, so compressing it only costs time.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    }
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(checkpoint)
@@ -119,20 +137,39 @@ class UniqueHeartbeats(FollowerJob):
         with cached(batch):
             self.quarantine.append(batch.where(F.isnull("slot")).distinct(), batch_no)
             complete = batch.where(F.isnotnull("slot"))
-            mentioned = set(complete.agg(F.collect_set("slot")).first()[0])
-            stored = self._heartbeats.read(mentioned.intersection(self._heartbeats.slots()))
-            earliest = complete.groupBy(*HEARTBEAT_FIELDS).agg(
+            minute_rows = Counter(dict(complete.groupBy("slot").count().collect()))
+            # With a hash leading the key, the join's sort seldom has to compare the texts.
+            key, key_hash = ["key_hash", *HEARTBEAT_FIELDS], F.hash(*HEARTBEAT_FIELDS)
+            copies = complete.withColumn("key_hash", key_hash).groupBy(*key)
+            earliest = copies.agg(
                 F.coalesce(F.min("batch_id"), F.lit(batch_no)).alias("batch_id"),
                 F.min("event_time").alias("event_time"),
                 F.min("slot").alias("slot"),
             )
-            known = prefilter(stored, complete, HEARTBEAT_FIELDS)
-            self._heartbeats.append(earliest.join(known, list(HEARTBEAT_FIELDS), "anti"))
+            known = self._possible_copies(complete, minute_rows).withColumn("key_hash", key_hash)
+            new = earliest.join(known, key, "anti")
+            self._heartbeats.append(new.withColumn("slot", _storage_slot(minute_rows)))
 
     def read(self) -> DataFrame:
         """The heartbeats, under their recorded `batch_id` or else their batch's number."""
         return self._heartbeats.read().drop("slot")
 
+    def _possible_copies(self, batch: DataFrame, minute_rows: Counter[int]) -> DataFrame:
+        """All stored heartbeats that `batch` repeats, and perhaps others."""
+        wanted = {*minute_rows, _SPARSE_SLOT}
+        stored = self._heartbeats.read(wanted.intersection(self._heartbeats.slots()))
+        time = F.col("machine_time")
+        if minute_rows.total() >= _LARGE_BATCH_ROWS:
+            time = F.substring(time, 1, _PERIOD_CHARACTERS)
+        return prefilter(stored, batch, ["machine_name", time])
+
+
+def _storage_slot(minute_rows: Counter[int]) -> Column:
+    """A row's own `slot` if its minute is busy in this batch, else that of the sparse minutes."""
+    busy = {slot for slot, _ in minute_rows.most_common(_BUSIEST_MINUTES)}
+    busy |= {slot for slot, rows in minute_rows.items() if rows >= _BUSY_MINUTE_ROWS}
+    return F.when(F.col("slot").isin(sorted(busy)), F.col("slot")).otherwise(_SPARSE_SLOT)
+
 
 class HeavySenders(FollowerJob):
     """Finds the names that flood the stream, with a fixed number of counters.

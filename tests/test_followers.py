@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from pulsekeep.functions.times import DAY_MS
 from pulsekeep.model import HEALTHY, INITIALIZING, STATUSES, UNHEALTHY
+from pulsekeep.operators.messages import parse_heartbeats
 from pulsekeep.plans import followers, sql
 from pulsekeep.primitives.joins import lookup
 from pulsekeep.sources.recording import playback
-from pulsekeep.streaming import timeline
+from pulsekeep.streaming import heartbeat_tables, timeline
 from pulsekeep.streaming.heartbeat_tables import (
     HeartbeatRates,
     HeavySenders,
@@ -223,6 +224,41 @@ def test_no_copy_gets_through_a_restart(spark, run_with_crash):
     assert rows_of(job.quarantine.read(), "sequence_number", "body") == [(3, b"oops")]
 
 
+def test_wrong_clocks_do_not_cost_a_file_each(spark, tmp_path, build):
+    log = envelopes(spark, [[(0, heartbeat_body(f"m{n}", n * DAY_MS)) for n in range(100)]])
+    job = build(UniqueHeartbeats)
+    job.write_batch(job.transform(log), 0)
+    assert job.read().count() == 100
+    assert len(list(tmp_path.glob("out/heartbeats/*/*.parquet"))) < 10
+
+
+@pytest.mark.parametrize("large_batch_rows", [1, 1_000])
+def test_copies_meet_whether_their_minute_is_busy_or_sparse(
+    spark, run_with_crash, monkeypatch, large_batch_rows
+):
+    monkeypatch.setattr(heartbeat_tables, "_LARGE_BATCH_ROWS", large_batch_rows)
+    everywhere = [("a", day) for day in range(20)]
+    early, late = ([("b", day) for day in days] for days in (range(8), range(12, 20)))
+    batches = [everywhere + early, everywhere + late + [("c", 10)], early + late + [("c", 10)]]
+    messages = [[(0, heartbeat_body(name, day * DAY_MS)) for name, day in b] for b in batches]
+    job = run_with_crash(UniqueHeartbeats, envelopes(spark, messages))
+    first = {beat: no for no in (2, 1, 0) for beat in batches[no]}
+    assert rows_of(job.read()) == sorted(
+        (name, at(day * DAY_MS).isoformat(), no, at(0)) for (name, day), no in first.items()
+    )
+
+
+def test_copies_read_alike_in_the_usual_layout_and_any_other(spark):
+    values = [b"", b"a", b" a ", "é😀".encode(), b"\xff", b"\xe2\x82", rb"\"", rb"\u0061", b"\t"]
+    layout = b'{"machine_name":"%s","machine_time":"%s"}'
+    bodies = [layout % (name, time) for name in values for time in values]
+    usual, padded = (
+        rows_of(parse_heartbeats(envelopes(spark, [[(0, b + pad) for b in bodies]])).drop("body"))
+        for pad in (b"", b" ")
+    )
+    assert usual == padded
+
+
 def test_each_heartbeat_of_the_sample_data_is_a_copy_from_its_first_batch(spark, data_dir):
     query = f"""
         WITH {sql.statement("shared/logged_heartbeats")}
