@@ -1,12 +1,9 @@
 """Subscribers that show the status feed: a report, a board and fleet-wide counts."""
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsekeep.functions.statuses import change_ordinal, ordinal_status, status_color
 from pulsekeep.model import STATUS_SCHEMA, STATUSES
@@ -83,8 +80,8 @@ class StatusBoard(FollowerJob):
 class FleetStatusCounts(FollowerJob):
     """Appends, after every batch, how many machines have each status as their newest.
 
-    The state holds each machine's newest change. Only the machines of a batch are looked up, and
-    their moves from one status to another are added to the previous counts.
+    A table beside the checkpoint holds each machine's newest change. One aggregation merges a
+    batch into the table of the batch before, which stays in case the batch is repeated.
     """
 
     name = "fleet_status_counts"
@@ -93,46 +90,37 @@ class FleetStatusCounts(FollowerJob):
         super().__init__(checkpoint)
         schema = "batch_id bigint, initializing bigint, healthy bigint, unhealthy bigint"
         self._counts = BatchFolder(spark, output, schema)
+        self._newest = BatchFolder(
+            spark,
+            f"{checkpoint}/newest",
+            "machine_name string, ordinal bigint, batch_id bigint",
+            keep_empty=True,
+        )
 
     def transform(self, envelopes: DataFrame) -> DataFrame:
+        """Messages that are no valid change share one nameless row, for their `batch_id`."""
+        name = F.col("machine_name")
         ordinal = change_ordinal(F.col("last_status_change_time"), F.col("status"))
-        valid = F.when(F.col("machine_name").isNotNull(), ordinal)
-        messages = parse_statuses(envelopes).withColumn("ordinal", valid)
-        newest = combine_in_task(messages, ["machine_name"], {"ordinal": "max", "batch_id": "max"})
-        return newest.groupBy("machine_name").applyInPandasWithState(
-            _move_machine,
-            "batch_id bigint, before bigint, after bigint",
-            "ordinal bigint",
-            "update",
-            GroupStateTimeout.NoTimeout,
+        messages = (
+            parse_statuses(envelopes)
+            .withColumn("ordinal", F.when(name.isNotNull(), ordinal))
+            .withColumn("machine_name", F.when(F.isnotnull("ordinal"), name))
         )
+        return combine_in_task(messages, ["machine_name"], {"ordinal": "max", "batch_id": "max"})
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        def balance(status: str) -> Column:
-            was, now = (ordinal_status(F.col(at)).eqNullSafe(status) for at in ("before", "after"))
-            return now.cast("bigint") - was.cast("bigint")
+        # Asked for by its number, a missing table is an error and not an empty fleet.
+        previous = self._newest.read([batch_no - 1] if batch_no else []).drop("batch_no")
+        batch_id = F.max("batch_id").alias("batch_id")
+        machines = batch.unionByName(previous).groupBy("machine_name")
+        self._newest.append(machines.agg(F.max("ordinal").alias("ordinal"), batch_id), batch_no)
 
-        moves = {status.lower(): balance(status) for status in STATUSES}
-        previous = self._counts.read_latest(before=batch_no)
-        terms = batch.withColumns(moves).unionByName(previous, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in moves]
-        counts = terms.agg(F.max("batch_id").alias("batch_id"), *sums)
-        self._counts.append(counts.fillna(0, list(moves)), batch_no)
+        newest = ordinal_status(F.col("ordinal"))
+        counts = [F.count_if(newest == status).alias(status.lower()) for status in STATUSES]
+        self._counts.append(self._newest.read_latest().agg(batch_id, *counts), batch_no)
+        self._newest.forget_before(batch_no - 1)
 
     def read(self) -> DataFrame:
         """One row per batch, under its recorded `batch_id` or else its number."""
         counts = self._counts.read()
         return counts.withColumn("batch_id", F.coalesce("batch_id", "batch_no")).drop("batch_no")
-
-
-def _move_machine(
-    _key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """The ordinal of one machine's newest change before and after a batch."""
-    before = state.get[0] if state.exists else None
-    news = pd.concat(frames)
-    after = pd.Series([before, news["ordinal"].max()], dtype="Int64").max()
-    if pd.notna(after):
-        state.update((int(after),))
-    row = {"batch_id": news["batch_id"].max(), "before": before, "after": after}
-    yield pd.DataFrame([row], dtype="Int64")

@@ -4,13 +4,14 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from pulsekeep.functions.times import DAY_MS
 from pulsekeep.model import HEALTHY, INITIALIZING, STATUSES, UNHEALTHY
 from pulsekeep.operators.messages import parse_heartbeats
 from pulsekeep.plans import followers, sql
 from pulsekeep.primitives.joins import lookup
+from pulsekeep.sources.logs import FolderLog
 from pulsekeep.sources.recording import playback
 from pulsekeep.streaming import heartbeat_tables, timeline
 from pulsekeep.streaming.heartbeat_tables import (
@@ -197,6 +198,42 @@ def test_counts_hear_only_of_the_machines_of_a_batch(spark, build):
     assert rows_of(build(FleetStatusCounts).read()) == [(0, 0, 50, 0), (1, 0, 49, 1)]
 
 
+def test_counts_make_no_python_call_per_machine(spark, build, capsys):
+    with playback(status_log(spark, [[("a", 0, HEALTHY)]])) as recording:
+        query = build(FleetStatusCounts).start(recording, bounded=True)
+        query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "InPandas" not in plan
+
+
+def test_counts_of_odd_repeated_and_late_messages_survive_a_restart(spark, run_with_crash):
+    invalid = [(None, 9, HEALTHY), ("x", None, HEALTHY), ("a", 9, None), ("a", 9, "healthy"), b""]
+    batches = [
+        [(name, 5, INITIALIZING) for name in ("a", "a", "A", "a ", "a\0", "")],
+        [("a", 5, HEALTHY), ("a", 5, HEALTHY), ("A", 4, HEALTHY), ("", 6, UNHEALTHY), *invalid],
+        invalid,
+        [("x", -30_000 * DAY_MS, UNHEALTHY), ("a", 6, UNHEALTHY), ("a", 6, INITIALIZING)],
+    ]
+    log = status_log(spark, batches)
+    counts = run_with_crash(FleetStatusCounts, log.withColumn("batch_id", log.batch_id * 10)).read()
+    assert rows_of(counts) == [(0, 5, 0, 0), (10, 3, 1, 1), (20, 3, 1, 1), (30, 4, 0, 2)]
+
+
+def test_counts_number_empty_batches_and_those_without_a_recorded_id(spark, tmp_path, build):
+    job, log = build(FleetStatusCounts), FolderLog(spark, f"{tmp_path}/log")
+    for messages in ([], [("a", 0, HEALTHY)], []):
+        status_log(spark, [messages]).drop("batch_id").write.parquet(f"{tmp_path}/log", "append")
+        job.catch_up(log)
+    assert rows_of(job.read()) == [(0, 0, 0, 0), (1, 0, 1, 0), (2, 0, 1, 0)]
+
+
+def test_counts_do_not_start_anew_when_the_machines_are_lost(spark, build):
+    job = build(FleetStatusCounts)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job.write_batch(job.transform(status_log(spark, [[("a", 0, HEALTHY)]])), 3)
+
+
 def test_retried_batch_raises_no_alert_twice(spark, run_with_crash):
     batches = [[("a", 500, HEALTHY)], [("a", 0, UNHEALTHY)], [("a", 200, HEALTHY)]]
     job = run_with_crash(SustainedOutageAlerts, status_log(spark, batches), patience_ms=100)
