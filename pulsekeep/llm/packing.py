cross_entropy_difference: pack and unpack parcels with less work

Symptom: Scoring documents cost 1,022 CPU seconds a GB, 949 of them in Python.
Evidence: Over 0.51 GB the two stages that send and answer n-grams took 142 and 140 task seconds. A profile put most of that on slow NumPy calls made for every parcel, above all tobytes on a transposed view.
Fix: pack, unpack and Mail make the same bytes with plain slices and fewer passes, and an opened parcel no longer keeps its decompressed content alive. suffix_array_dedup shares this code; its rows are the same and its cost was not measured.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 799 -> 579 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6941 -> 4740 s, shuffle 44.31 -> 44.31 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 349 -> 366 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -28,9 +28,11 @@ Entries = Mapping[str, np.ndarray | pa.Array]
 
 def pack(matrix: np.ndarray, extra: bytes = b"") -> bytes:
     """Compress rows of 64-bit integers, best where neighbours are close, and any further bytes."""
-    steps = np.diff(matrix, prepend=0)
+    steps = matrix.astype(np.int64)
+    steps[:, 1:] -= matrix[:, :-1]
     unsigned = np.ascontiguousarray(steps << 1 ^ steps >> 63, "<i8")
-    content = unsigned.view(np.uint8).reshape(-1, 8).T.tobytes() + extra
+    # On a transposed view, `tobytes` alone takes several times as long as it does after a copy.
+    content = unsigned.view(np.uint8).reshape(-1, 8).T.copy().tobytes() + extra
     header = np.array([*matrix.shape, len(content)], "<u4").tobytes()
     return header + pa.compress(content, "zstd", asbytes=True)
 
@@ -39,10 +41,11 @@ def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The matrix and the bytes that were given to `pack`."""
     rows, columns, size = np.frombuffer(packed, "<u4", 3).tolist()
     content = np.frombuffer(pa.decompress(packed[12:], size, "zstd"), np.uint8)
-    by_significance, extra = np.split(content, [8 * rows * columns])
-    unsigned = np.stack(by_significance.reshape(8, -1), axis=1).view("<u8").reshape(rows, columns)
+    by_significance, extra = content[: 8 * rows * columns], content[8 * rows * columns :]
+    unsigned = by_significance.reshape(8, -1).T.copy().view("<u8").reshape(rows, columns)
     steps = (unsigned >> 1 ^ -(unsigned & 1)).view(np.int64)
-    return np.cumsum(steps, axis=1), extra
+    # A view of the further bytes, even an empty one, would keep all of `content` in memory.
+    return steps.cumsum(axis=1), extra.copy()
 
 
 @dataclass(frozen=True)
@@ -97,12 +100,13 @@ class Mail:
     def _parcels(self, entries: Entries, width: int) -> pa.RecordBatch:
         lanes = np.asarray(entries["bucket"]).astype(np.int64) // width
         order = np.argsort((lanes % self.fan_out).astype(np.uint16), kind="stable")
-        fields = [np.asarray(entries[name])[order] for name in ("bucket", *self.numbers)]
+        matrix = np.empty((1 + len(self.numbers) + bool(self.string), len(order)), np.int64)
+        for row, name in zip(matrix, ("bucket", *self.numbers)):
+            row[:] = np.asarray(entries[name])[order]
         content, bounds = np.empty(0, np.uint8), np.zeros(len(order) + 1, np.int64)
         if self.string:
             content, bounds = byte_view(entries[self.string].take(order))
-            fields.append(np.diff(bounds))
-        matrix = np.stack(fields, dtype=np.int64, casting="unsafe")
+            matrix[-1] = np.diff(bounds)
         heads = np.flatnonzero(run_heads(lanes[order]))
         parcels = [
             pack(matrix[:, start:stop], content[bounds[start] : bounds[stop]].tobytes())

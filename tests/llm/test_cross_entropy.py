@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pulsekeep.llm.cross_entropy import score_cross_entropy
-from pulsekeep.llm.packing import pack, unpack
+from pulsekeep.llm.packing import Mail, pack, unpack
 from tests.builders import in_order, rows_of
 from tests.llm.brute_force import cross_entropies
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -68,3 +69,22 @@ def test_without_a_target_or_without_rows(spark):
 def test_packed_numbers_come_back_unchanged(values):
     matrix, extra = unpack(pack(np.array([values, values[::-1]], np.int64), b"more"))
     assert (matrix.tolist(), bytes(extra)) == ([values, values[::-1]], b"more")
+
+
+@pytest.mark.parametrize("extra", [b"", b"more"])
+def test_further_bytes_do_not_hold_on_to_the_whole_parcel(extra):
+    _, found = unpack(pack(np.arange(10_000).reshape(2, -1), extra))
+    assert bytes(found) == extra and found.base is None
+
+
+def test_parcels_keep_repeated_entries_and_empty_or_null_strings():
+    mail, numbers = Mail(3, ("n",), "text"), np.array([-(2**63), 7, 2**63 - 1, 7])
+    texts = pa.array([None, b"a", b"", b"a"])
+    sent = mail.send({"bucket": np.array([2, 0, 2, 0], np.uint64), "n": numbers, "text": texts})
+    (found,) = mail.open(pa.table(sent))
+    assert list(zip(found["bucket"], found["n"], found["text"].to_pylist())) == [
+        (0, 7, b"a"),
+        (0, 7, b"a"),
+        (2, -(2**63), b""),
+        (2, 2**63 - 1, b""),
+    ]
