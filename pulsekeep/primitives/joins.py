@@ -15,6 +15,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Every key with more than this share of the rows is salted.
 HOT_KEY_SHARE = 0.001
 
+# What `memory_bytes` allows for a row of one number.
+_HASH_BYTES = 48
+
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null. The result keeps the keys of `left`."""
@@ -72,16 +75,20 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.union(right), tables)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str], wanted_rows: int | None = None
+) -> DataFrame:
     """Spare a later shuffle the `rows` whose key is not `wanted`, if a broadcast can do that.
 
-    This is only a saving: rows with other keys may remain.
+    This is only a saving: rows with other keys may remain. If the wanted keys seldom repeat, their
+    number as `wanted_rows` saves the pass that finds and measures the distinct ones.
     """
     key_hash = F.xxhash64(*key)
-    hashes = wanted.select(key_hash.alias("_hash")).distinct()
-    hashes, size = checkpoint_and_measure(hashes, bytes=memory_bytes(hashes))
-    if not _fits_broadcast(rows.sparkSession, size["bytes"]):
-        return rows
+    spark, hashes = rows.sparkSession, wanted.select(key_hash.alias("_hash"))
+    if wanted_rows is None or not _fits_broadcast(spark, wanted_rows * _HASH_BYTES):
+        hashes, size = checkpoint_and_measure(hashes.distinct(), bytes=memory_bytes(hashes))
+        if not _fits_broadcast(spark, size["bytes"]):
+            return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("_hash"), "semi")
 
 

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import SECOND_MS
@@ -135,9 +135,8 @@ class UniqueHeartbeats(FollowerJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            self.quarantine.append(batch.where(F.isnull("slot")).distinct(), batch_no)
+            minute_rows = self._quarantine_and_count(batch, batch_no)
             complete = batch.where(F.isnotnull("slot"))
-            minute_rows = Counter(dict(complete.groupBy("slot").count().collect()))
             # With a hash leading the key, the join's sort seldom has to compare the texts.
             key, key_hash = ["key_hash", *HEARTBEAT_FIELDS], F.hash(*HEARTBEAT_FIELDS)
             copies = complete.withColumn("key_hash", key_hash).groupBy(*key)
@@ -154,14 +153,27 @@ class UniqueHeartbeats(FollowerJob):
         """The heartbeats, under their recorded `batch_id` or else their batch's number."""
         return self._heartbeats.read().drop("slot")
 
+    def _quarantine_and_count(self, batch: DataFrame, batch_no: int) -> Counter[int]:
+        """Store each incomplete message once and, in the same pass, count the others by minute.
+
+        Only incomplete messages carry a position and a body, so the others form a group per slot.
+        """
+        slot, observation = F.col("slot"), Observation()
+        event_time = F.when(slot.isNull(), F.col("event_time")).alias("event_time")
+        groups = batch.groupBy(slot, *POSITION, event_time, "body").count()
+        minutes = F.collect_list(F.when(slot.isNotNull(), F.struct(slot, "count")))
+        observed = groups.observe(observation, minutes.alias("minutes"))
+        self.quarantine.append(observed.where(slot.isNull()), batch_no)
+        return Counter(dict(observation.get.get("minutes", [])))
+
     def _possible_copies(self, batch: DataFrame, minute_rows: Counter[int]) -> DataFrame:
         """All stored heartbeats that `batch` repeats, and perhaps others."""
         wanted = {*minute_rows, _SPARSE_SLOT}
         stored = self._heartbeats.read(wanted.intersection(self._heartbeats.slots()))
-        time = F.col("machine_time")
-        if minute_rows.total() >= _LARGE_BATCH_ROWS:
-            time = F.substring(time, 1, _PERIOD_CHARACTERS)
-        return prefilter(stored, batch, ["machine_name", time])
+        if minute_rows.total() < _LARGE_BATCH_ROWS:
+            return prefilter(stored, batch, HEARTBEAT_FIELDS, minute_rows.total())
+        period = F.substring("machine_time", 1, _PERIOD_CHARACTERS)
+        return prefilter(stored, batch, ["machine_name", period])
 
 
 def _storage_slot(minute_rows: Counter[int]) -> Column:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from pulsekeep.functions.times import DAY_MS
 from pulsekeep.model import HEALTHY, INITIALIZING, STATUSES, UNHEALTHY
@@ -261,6 +262,34 @@ def test_no_copy_gets_through_a_restart(spark, run_with_crash):
     assert rows_of(job.quarantine.read(), "sequence_number", "body") == [(3, b"oops")]
 
 
+def test_a_batch_of_heartbeats_takes_few_jobs(spark, build):
+    job, context = build(UniqueHeartbeats), spark.sparkContext
+    job.write_batch(job.transform(heartbeat_log(spark, [[("a", 0)]])), 0)
+    batch = job.transform(heartbeat_log(spark, [[("a", 0), ("a", 500), (None, 500)]]))
+    context.setLocalProperty("spark.jobGroup.id", "unique heartbeats")
+    try:
+        job.write_batch(batch, 1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("unique heartbeats")) <= 9
+
+
+def test_heartbeats_in_empty_incomplete_and_doubled_batches(spark, build):
+    beat, nameless = heartbeat_body("a", 0), heartbeat_body(None, 0)
+    blank, timeless = b'{"machine_name":"","machine_time":""}', b'{"machine_name":"a"}'
+    incomplete = [(1, None), (2, b""), (3, nameless), (3, nameless), (4, timeless)]
+    batches = [[], incomplete, [(6, beat), (5, beat)], [], [(0, beat), (7, blank), (8, None)]]
+    job = build(UniqueHeartbeats)
+    for batch_no, messages in enumerate(batches):
+        log = envelopes(spark, [messages]).withColumn("batch_id", F.lit(None).cast("bigint"))
+        job.write_batch(job.transform(log.union(log)), batch_no)
+    assert rows_of(job.read()) == [("", "", 4, at(7)), ("a", at(0).isoformat(), 2, at(5))]
+    assert rows_of(job.quarantine.read(), "batch_no", "event_time", "body") == [
+        *[(1, at(ms), body) for ms, body in incomplete],
+        (4, at(8), None),
+    ]
+
+
 def test_wrong_clocks_do_not_cost_a_file_each(spark, tmp_path, build):
     log = envelopes(spark, [[(0, heartbeat_body(f"m{n}", n * DAY_MS)) for n in range(100)]])
     job = build(UniqueHeartbeats)

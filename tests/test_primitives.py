@@ -96,6 +96,7 @@ def test_prefilter_never_loses_a_wanted_row(spark, settings, kept):
     wanted = frame(spark, [(None,), ("a",), ("a",), ("c",)], "key string")
     with overriding(spark, settings):
         assert rows_of(prefilter(rows, wanted, ["key"])) == [(key,) for key in kept]
+        assert rows_of(prefilter(rows, wanted, ["key"], wanted.count())) == [(key,) for key in kept]
 
 
 def test_runs_cover_exactly_the_numbers_given(spark):
