cross_entropy_difference: sort and look up n-grams by narrow numbers

Symptom: Scoring documents still cost 774 CPU seconds a GB, 709 of them in Python.
Evidence: Over 0.51 GB the stages that send, answer and score n-grams took 93, 106 and 106 task seconds. Each block ordered its n-grams with two 64-bit sorts, and buckets hashed them as byte strings.
Fix: A block orders its n-grams with one sort of narrow bucket numbers, and a bucket keys them by one integer wherever the vocabulary fits, otherwise as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 799 -> 579 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6941 -> 4740 s, shuffle 44.31 -> 44.31 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 349 -> 366 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -100,7 +100,7 @@ def score_cross_entropy(
     boxes = _BOXES_PER_BLOCK * max(seen["blocks"], 1)
     words = Mail(buckets, ("block", "slot", "word", "count"), fan_out=fan_out)
     numbering = Mail(boxes, ("block", "slot", "token"), fan_out=fan_out)
-    blocks, known = _with_tokens(blocks, words, numbering)
+    blocks, known, token_limit = _with_tokens(blocks, words, numbering)
     models = _Models(order, prior_weight, known + 2, tokens, counts)
     requests = Mail(buckets, ("block", "slot", *_TOKEN_FIELDS[:order], *_SIDES), fan_out=fan_out)
     answers = Mail(boxes, ("block", "slot", *_SIDES), fan_out=fan_out)
@@ -111,7 +111,7 @@ def score_cross_entropy(
             yield from (_ask(block, grams(block), requests) for block in batch.to_struct_array())
 
     def answer(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_answer(bucket, requests, answers)))
+        return pa.Table.from_batches(list(_answer(bucket, requests, answers, token_limit)))
 
     def score(owners: pa.Table, box: pa.Table) -> pa.Table:
         blocks = owners.to_struct_array()
@@ -163,8 +163,11 @@ def _store_blocks(encoded: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     )
 
 
-def _with_tokens(blocks: DataFrame, words: Mail, numbering: Mail) -> tuple[DataFrame, int]:
-    """Give each block its `lane` and the parcels with its `tokens`; count the known words."""
+def _with_tokens(blocks: DataFrame, words: Mail, numbering: Mail) -> tuple[DataFrame, int, int]:
+    """Give each block its `lane` and the parcels with its `tokens`.
+
+    Also tell how many words are known, and a number that all tokens are below.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,11 +180,14 @@ def _with_tokens(blocks: DataFrame, words: Mail, numbering: Mail) -> tuple[DataF
     answered = asked.applyInArrow(answer, f"{PARCEL_SCHEMA}, known bigint")
     # Nothing reads the shuffled words once their answers are stored.
     with overriding(blocks.sparkSession, {_DROP_SHUFFLE_FILES: "true"}):
-        answered, measured = checkpoint_and_measure(answered, known=F.sum("known"))
+        answered, measured = checkpoint_and_measure(
+            answered, known=F.sum("known"), most=F.max("known")
+        )
+    token_limit = _FIRST_WORD + (measured["most"] or 0) * words.buckets
     boxes = numbering.deliver(answered.drop("known")).agg(F.collect_list("parcel").alias("tokens"))
     waiting = blocks.drop("hashes").withColumn("lane", F.pmod("block", F.lit(numbering.buckets)))
     # Both sides grow with the corpus, so neither may be broadcast.
-    return waiting.join(boxes.hint("merge"), "lane", "left"), measured["known"] or 0
+    return waiting.join(boxes.hint("merge"), "lane", "left"), measured["known"] or 0, token_limit
 
 
 def _word_slots(block: pa.StructScalar) -> np.ndarray:
@@ -225,7 +231,8 @@ def _number_words(bucket: pa.Table, words: Mail, numbering: Mail) -> pa.Table:
 class _NGrams:
     """The distinct n-grams of a block as `keys`, and per order, the one that ends at each token.
 
-    The keys are in the order of their `bucket`, so that the slots in a parcel come in one run.
+    `dealt` lists the keys in the order of their `bucket`. A key's place in that list is its slot,
+    so that the slots in a parcel come in one run.
     """
 
     def __init__(self, block: pa.StructScalar, order: int, numbering: Mail, buckets: int) -> None:
@@ -242,47 +249,55 @@ class _NGrams:
         tokens, index = np.unique(np.append(token_of, [_START, _END]), return_inverse=True)
         start, end = index[-2:]
         text = np.insert(index[slots], np.cumsum(self.sizes - 1), end)
-        keys, ending_at = [np.pad(tokens[:, None], ((0, 0), (0, order - 1)))], [text]
+        keys, ending_at = [np.pad([tokens], ((0, order - 1), (0, 0)))], [text]
         for back in range(1, order):
             earlier = np.where(self.place >= back, np.roll(text, back), start)
             pairs, ending = np.unique(ending_at[-1] * len(tokens) + earlier, return_inverse=True)
-            keys.append(keys[-1][pairs // len(tokens)])
-            keys[-1][:, back] = tokens[pairs % len(tokens)]
+            shorter, first = np.divmod(pairs, len(tokens))
+            keys.append(keys[-1].take(shorter, axis=1))
+            keys[-1][back] = tokens[first]
             ending_at.append(ending)
-        ending_at = np.stack(ending_at) + bounds_of([len(part) for part in keys])[:-1, None]
-        keys = np.concatenate(keys)
+        offsets = bounds_of([part.shape[1] for part in keys])
+        self.ending_at = np.stack(ending_at) + offsets[:-1, None]
+        self.keys = np.hstack(keys)
 
-        hashes = reduce(lambda mixed, token: scramble(mixed + token), keys.view(np.uint64).T, 0)
-        dealt = np.argsort(hashes % buckets, kind="stable")
-        self.keys, self.bucket = keys[dealt], hashes[dealt] % buckets
-        self.ending_at = np.argsort(dealt)[ending_at]
+        hashes = reduce(lambda mixed, token: scramble(mixed + token), self.keys.view(np.uint64), 0)
+        # NumPy sorts types of up to 16 bits in linear time.
+        self.bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+        self.dealt = np.argsort(self.bucket, kind="stable")
 
 
 def _ask(block: pa.StructScalar, grams: _NGrams, requests: Mail) -> pa.RecordBatch:
-    in_target = grams.ending_at[:, grams.in_target]
+    dealt, in_target = grams.dealt, grams.ending_at[:, grams.in_target]
     return requests.send(
         {
-            "bucket": grams.bucket,
-            "block": np.full(len(grams.keys), block["block"].as_py()),
-            "slot": np.arange(len(grams.keys)),
-            **dict(zip(_TOKEN_FIELDS, grams.keys.T)),
-            "target": np.bincount(in_target.ravel(), minlength=len(grams.keys)),
-            "background": np.bincount(grams.ending_at.ravel(), minlength=len(grams.keys)),
+            "bucket": grams.bucket[dealt],
+            "block": np.full(len(dealt), block["block"].as_py()),
+            "slot": np.arange(len(dealt)),
+            **dict(zip(_TOKEN_FIELDS, grams.keys.take(dealt, axis=1))),
+            "target": np.bincount(in_target.ravel(), minlength=len(dealt))[dealt],
+            "background": np.bincount(grams.ending_at.ravel(), minlength=len(dealt))[dealt],
         }
     )
 
 
-def _with_key(asked: Entries) -> Entries:
-    """Add each n-gram's tokens side by side, as one `key`."""
-    tokens = np.stack([asked[name] for name in _TOKEN_FIELDS if name in asked], axis=1)
+def _with_key(asked: Entries, token_limit: int) -> Entries:
+    """Add each n-gram's tokens as one `key`: a number, which is quicker to look up, if they fit."""
+    fields = [asked[name] for name in _TOKEN_FIELDS if name in asked]
+    if token_limit ** len(fields) < 2**63:
+        return {**asked, "key": reduce(lambda key, token: key * token_limit + token, fields)}
+    tokens = np.stack(fields, axis=1)
     kind = pa.binary(tokens.shape[1] * tokens.itemsize)
     return {**asked, "key": pa.Array.from_buffers(kind, len(tokens), [None, pa.py_buffer(tokens)])}
 
 
-def _answer(bucket: pa.Table, requests: Mail, answers: Mail) -> Iterator[pa.RecordBatch]:
+def _answer(
+    bucket: pa.Table, requests: Mail, answers: Mail, token_limit: int
+) -> Iterator[pa.RecordBatch]:
     """Return each request with the corpus totals in place of its block's own counts."""
-    totals = combine(map(_with_key, requests.open(bucket)), "key", "sum", *_SIDES)
-    for asked in map(_with_key, requests.open(bucket)):
+    with_key = partial(_with_key, token_limit=token_limit)
+    totals = combine(map(with_key, requests.open(bucket)), "key", "sum", *_SIDES)
+    for asked in map(with_key, requests.open(bucket)):
         gram = pc.index_in(asked["key"], totals["key"]).to_numpy()
         counts = {side: totals[side][gram] for side in _SIDES}
         yield answers.send({**asked, **counts, "bucket": asked["block"] % answers.buckets})
@@ -291,10 +306,12 @@ def _answer(bucket: pa.Table, requests: Mail, answers: Mail) -> Iterator[pa.Reco
 def _score(
     block: pa.StructScalar, grams: _NGrams, answers: Iterator[Entries], models: _Models
 ) -> pa.Table:
-    totals = np.empty((len(_SIDES), len(grams.keys)), np.int64)
+    totals = np.empty((len(_SIDES), len(grams.dealt)), np.int64)
     for answer in answers:
         own = np.flatnonzero(answer["block"] == block["block"].as_py())
-        totals[:, answer["slot"][own]] = [answer[side][own] for side in _SIDES]
+        gram = grams.dealt[answer["slot"][own]]
+        for counts, side in zip(totals, _SIDES):
+            counts[gram] = answer[side][own]
     own_counts = []
     for ending in grams.ending_at:
         pairs = grams.owner << 32 | ending

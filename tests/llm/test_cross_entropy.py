@@ -1,11 +1,12 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pulsekeep.llm.cross_entropy import score_cross_entropy
+from pulsekeep.llm.cross_entropy import _with_key, score_cross_entropy
 from pulsekeep.llm.packing import Mail, pack, unpack
 from tests.builders import in_order, rows_of
 from tests.llm.brute_force import cross_entropies
@@ -59,6 +60,18 @@ def test_every_word_seen_twice_is_known_among_millions(spark):
     assert [loss for (loss,) in found] == pytest.approx([expected] * texts, rel=1e-10)
 
 
+@pytest.mark.parametrize(
+    "order, token_limit, is_number",
+    [(1, 5, True), (2, 2**31, True), (2, 2**40, False), (3, 2**21 - 1, True), (3, 2**32, False)],
+)
+def test_keys_are_numbers_where_they_fit_and_tell_all_ngrams_apart(order, token_limit, is_number):
+    grams = list(product([0, 1, token_limit // 2, token_limit - 1], repeat=order))
+    asked = dict(zip(("back0", "back1", "back2"), np.array(grams * 2).T))
+    keys = pa.array(_with_key(asked, token_limit)["key"])
+    assert pa.types.is_int64(keys.type) == is_number
+    assert keys.dictionary_encode().indices.to_pylist() == [*range(len(grams))] * 2
+
+
 def test_without_a_target_or_without_rows(spark):
     scored = score_cross_entropy(documents(spark, ODD_ROWS), F.lit(None))
     assert rows_of(scored, "score") == [(0.0,)] * len(ODD_ROWS)
